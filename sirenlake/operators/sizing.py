@@ -1,0 +1,19 @@
+"""Choosing how to join an intermediate result from its measured size."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sirenlake.sources.storage import checkpointed
+
+BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Compute the rows once; mark them for broadcast if they are small, else for a shuffle join.
+
+    Spark guesses the size of an aggregate from its input. Left alone it would shuffle the large
+    side of the join before it learns that the other side is tiny.
+    """
+    rows = checkpointed(rows)
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
