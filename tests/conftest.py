@@ -4,6 +4,7 @@ import time
 import pytest
 
 from sirenlake.session import local_session
+from tests.awkward_tables import AwkwardTables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,3 +20,21 @@ def spark():
 @pytest.fixture(scope="session")
 def recorded_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(7).tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def foreign_time_zone(spark):
+    """A session zone that is not a whole number of hours from UTC, which no result may follow."""
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -111,3 +111,14 @@ each_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: que
 @each_query
 def test_on_recorded_tables(spark, recorded_dir, query):
     assert_matches_sql(query(spark, recorded_dir), DEFINITIONS[query], recorded_dir)
+
+
+@each_query
+@pytest.mark.usefixtures("foreign_time_zone")
+def test_on_awkward_tables(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), DEFINITIONS[query], awkward_dir)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), DEFINITIONS[query], empty_dir)
