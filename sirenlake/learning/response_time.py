@@ -4,14 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import utc_hour
 from sirenlake.functions.geo import SERVICE_AREA, km_from
 from sirenlake.learning.features import indicators, numbers
 from sirenlake.operators.marts import RESPONSE
-from sirenlake.vocabulary import SEVERITIES
+from sirenlake.schemas import DOUBLE, schema
+from sirenlake.sources.literals import literal_table
+from sirenlake.vocabulary import RESPONSE_TARGET_MINUTES, SEVERITIES
 
 # Waits outside this range are clock faults. They are clamped in training and never predicted.
 PLAUSIBLE_MINUTES = (0.5, 24 * 60.0)
@@ -30,7 +32,12 @@ class ResponseTimeModel:
 
     @classmethod
     def train(cls, incidents: DataFrame, stations: DataFrame) -> "ResponseTimeModel":
-        examples = _with_features(incidents, stations).select(
+        """One blank incident reached right on target is added, so even no history gives a model."""
+        blank = literal_table(
+            incidents.sparkSession, [(RESPONSE_TARGET_MINUTES,)], schema(**{RESPONSE: DOUBLE})
+        )
+        history = incidents.unionByName(blank, allowMissingColumns=True)
+        examples = _with_features(history, stations).select(
             "features", F.log(_plausible(F.col(RESPONSE))).alias("label")
         )
         return cls(stations, LinearRegression(solver="normal", regParam=1e-3).fit(examples))
@@ -42,7 +49,7 @@ class ResponseTimeModel:
         return scored.select(*incidents.columns, minutes.alias("predicted_minutes"))
 
 
-def _plausible(minutes):
+def _plausible(minutes: Column) -> Column:
     shortest, longest = map(F.lit, PLAUSIBLE_MINUTES)
     return F.least(F.greatest(minutes, shortest), longest)
 

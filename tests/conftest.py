@@ -5,6 +5,7 @@ import pytest
 
 from sirenlake.session import local_session
 from tests.awkward_tables import AwkwardTables, write_tables
+from tests.support import setting
 
 
 @pytest.fixture(scope="session")
@@ -32,9 +33,20 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["recorded", "awkward", "empty"])
+def any_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def foreign_time_zone(spark):
     """A session zone that is not a whole number of hours from UTC, which no result may follow."""
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    yield
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
+        yield
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keep small shuffles spread over several tasks, as large ones are."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

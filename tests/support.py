@@ -1,13 +1,19 @@
 """Building small tables and comparing results."""
 
 import datetime as dt
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from sirenlake.operators.incidents import with_durations
+from sirenlake.operators.marts import fact_incidents
+from sirenlake.sources import lake
 from sirenlake.sources.literals import literal_table
 from sirenlake.sources.recorded import SCHEMAS
 from sirenlake.vocabulary import STAGE_TIMES
@@ -50,6 +56,16 @@ def record(incident_id, response: float = 10, total: float = 50, call=None, **at
     }
 
 
+def fact_of(spark, records: list[dict]) -> DataFrame:
+    return fact_incidents(with_durations(table(spark, "incident_records", records)))
+
+
+def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
+    north, east = math.radians(b[0] - a[0]) / 2, math.radians(b[1] - a[1]) / 2
+    width = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
+    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin(north) ** 2 + width * math.sin(east) ** 2)))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
     return in_order((frame.select(*columns) if columns else frame).collect())
@@ -101,6 +117,39 @@ def data_files(path) -> dict[str, int]:
     }
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def setting(spark, name: str, value: str):
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_while_replacing():
+    """Stop a job at the worst moment: the old files are gone and the new ones not yet in place."""
+
+    def lose_old_files(table, rows, dates):
+        for day in dates:
+            folder = Path(table.path, f"event_date={day or lake.UNDATED_FOLDER}")
+            for file in folder.glob("*.parquet"):
+                file.unlink()
+        raise Stopped
+
+    return mock.patch.object(lake.DatedTable, "_swap_in", lose_old_files)
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float | int):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
