@@ -72,12 +72,12 @@ def settle(responses: DataFrame, key: str) -> DataFrame:
             waited.alias("wait_seconds"),
         )
     )
-    return with_predictions(settled)
+    return with_predictions(settled).select(
+        key, "pred_type", "pred_severity", "outcome", "attempts", "wait_seconds"
+    )
 
 
-def attach_outcomes(calls: DataFrame, responses: DataFrame, key: str = "incident_id") -> DataFrame:
-    """Every call with the settled result of its responses; ``no_reply`` if it has none."""
-    joined = calls.join(settle(responses, key), key, "left")
-    return joined.fillna({"outcome": NO_REPLY, "attempts": 0, "wait_seconds": 0.0}).select(
-        *calls.columns, "pred_type", "pred_severity", "outcome", "attempts", "wait_seconds"
-    )
+def attach_outcomes(calls: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every call with the settled result of its incident's responses, or ``no_reply``."""
+    joined = calls.join(settle(responses, "incident_id"), "incident_id", "left")
+    return joined.fillna({"outcome": NO_REPLY, "attempts": 0, "wait_seconds": 0.0})

@@ -13,9 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sirenlake.classifier import client
 from sirenlake.classifier.prompt import DEFAULT_MODEL, chat_request, user_content
-from sirenlake.classifier.replies import attach_outcomes
+from sirenlake.classifier.replies import attach_outcomes, settle
+from sirenlake.operators.joins import salted_join
 from sirenlake.schemas import MODEL_RESPONSE, STRING, schema
-from sirenlake.sources.storage import checkpointed
+from sirenlake.sources.storage import stored
 
 cloudpickle.register_pickle_by_value(client)
 
@@ -39,7 +40,7 @@ class RecordedService:
     def classify(self, calls: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
         responses = self.responses
         asked = calls.select("incident_id")
-        if asked.limit(FEW_CALLS + 1).count() <= FEW_CALLS:
+        if asked.count() <= FEW_CALLS:
             responses = responses.join(F.broadcast(asked), "incident_id", "left_semi")
         return attach_outcomes(calls, responses)
 
@@ -65,9 +66,9 @@ class HostedService:
             .repartition(self.connections, "content")
             .select(F.sha2("content", 256), chat_request(F.col("content"), model))
         )
-        responses = checkpointed(self._send(requests)).withColumn("reply_id", F.col("attempt"))
+        responses = stored(self._send(requests)).withColumn("reply_id", F.col("attempt"))
         keyed = calls.withColumn("text_key", F.sha2(content, 256))
-        return attach_outcomes(keyed, responses, "text_key").drop("text_key")
+        return salted_join(keyed, settle(responses, "text_key"), ["text_key"]).drop("text_key")
 
     def _send(self, requests: DataFrame) -> DataFrame:
         interval = 60 * self.connections / self.requests_per_minute

@@ -1,15 +1,15 @@
 """Handing data to other systems: a message topic, a replayable log and the dashboard's extract."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.json_text import json_line
 from sirenlake.operators import dashboard
 from sirenlake.operators.messages import encode_events, is_publishable, with_event_fields
-from sirenlake.operators.ordering import number_as_stored
 from sirenlake.schemas import BOOLEAN, DOUBLE, EVENT, LONG, STRING, schema
 from sirenlake.session import run_together
 from sirenlake.sources import files
@@ -28,7 +28,9 @@ EXTRACT = schema(
     station=STRING,
     rain=BOOLEAN,
 )
-LOG_ORDER = ("event_ts", "incident_key", "event_type")
+
+# Spark numbers part files with five digits; any more would not sort by name.
+MOST_LOG_FILES = 100_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,10 @@ def export_event_log(events: DataFrame, path: str) -> ExportCounts:
     The source partition is the last sort key. It lets the sort spread a flood of events that tie
     on everything else over many tasks.
     """
-    timed = _with_incident_key(events.dropna(subset=["event_type", "event_ts"]))
-    in_order = timed.withColumn("source", F.spark_partition_id()).orderBy(*LOG_ORDER, "source")
+    if int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MOST_LOG_FILES:
+        raise ValueError(f"an ordered export needs at most {MOST_LOG_FILES} shuffle partitions")
+    timed = events.dropna(subset=["event_type", "event_ts"]).select(EVENT.names)
+    in_order = timed.withColumn("source", F.spark_partition_id()).orderBy(*log_order(), "source")
     written = Observation()
     counted = in_order.observe(
         written,
@@ -79,13 +83,27 @@ def export_event_log(events: DataFrame, path: str) -> ExportCounts:
     return counts
 
 
-def read_event_log(spark: SparkSession, path: str) -> DataFrame:
-    """An exported log: each ``line`` with its ``line_no`` across the files and its event fields."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    numbered = number_as_stored(
-        lines, "line_no", ["_metadata.file_name", "_metadata.file_block_start"]
+def read_event_log(
+    spark: SparkSession, path: str, fields: Sequence[str] = tuple(EVENT.names)
+) -> DataFrame:
+    """An exported log: each ``line`` with its ``line_no`` across the files and event ``fields``.
+
+    Lines are numbered within their file, which is one task's worth, and only the files' lengths
+    are added up in one place.
+    """
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_block_start"
+    )
+    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
+    starts = lines.groupBy("file_name").count().select("file_name", before.alias("before"))
+    in_file = Window.partitionBy("file_name").orderBy("file_block_start", "read_order")
+    numbered = (
+        lines.withColumn("read_order", F.monotonically_increasing_id())
+        .withColumn("in_file", F.row_number().over(in_file))
+        .join(starts, "file_name")
+        .select((F.col("before") + F.col("in_file")).alias("line_no"), "line")
     )
-    return _with_incident_key(with_event_fields(numbered, "line"))
+    return with_event_fields(numbered, "line", fields)
 
 
 def write_dashboard_extract(fact: DataFrame, path: str) -> int:
@@ -100,5 +118,7 @@ def read_dashboard_extract(spark: SparkSession, path: str) -> DataFrame:
     return files.read_json(spark, path, EXTRACT)
 
 
-def _with_incident_key(events: DataFrame) -> DataFrame:
-    return events.withColumn("incident_key", F.coalesce("incident_id", F.lit("")))
+def log_order() -> list[Column]:
+    """What an exported log is sorted by."""
+    incident_key = F.coalesce("incident_id", F.lit("")).alias("incident_key")
+    return [F.col("event_ts"), incident_key, F.col("event_type")]

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import midnight
 from sirenlake.operators import incidents
-from sirenlake.operators.sizing import broadcast_if_small
-from sirenlake.sources import lake
-from sirenlake.sources.storage import checkpointed
+from sirenlake.operators.joins import broadcast_if_small
+from sirenlake.sources import lake, storage
 from sirenlake.vocabulary import CALL
 
 log = logging.getLogger(__name__)
@@ -74,7 +73,7 @@ def merge(delivery: DataFrame, raw_path: str, incident_path: str) -> list[dt.dat
 
     touched = _incident_ids(delivery)
     restitched = _clean_incidents_among(lake.raw_table(spark, raw_path).read(), touched)
-    changes = checkpointed(
+    changes = storage.stored(
         incidents.incident_changes(stored.join(touched, "incident_id", "left_semi"), restitched)
         .where(F.col("change") != "unchanged")
         .select("incident_id", "new", F.array("old.event_date", "new.event_date").alias("dates"))

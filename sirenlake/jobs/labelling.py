@@ -129,7 +129,7 @@ def label_pending(
             (F.zeroifnull("submissions") + 1).alias("submissions"),
         )
     )
-    table.update(service.classify(storage.checkpointed(pending), model), run)
+    table.update(service.classify(storage.stored(pending), model), run)
     return run
 
 

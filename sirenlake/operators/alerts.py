@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.operators.marts import LEAST_INCIDENTS, RESPONSE
-from sirenlake.operators.quantiles import duration_histogram, quantile, tally
+from sirenlake.operators.quantiles import MEDIAN, durations_by, quantile, tally
 
 DIGEST_HEADLINE = "degraded response times detected"
 DIGEST_LINE = "- %s: median %.1f min, %.1f%% over 15 min"
@@ -60,12 +60,9 @@ def baseline_alerts(fact: DataFrame, days: int = 30, ratio: float = 1.4) -> Data
     The normal is the mean daily median of the ``days`` before. Unlike fixed thresholds, this also
     catches a fast town that slows down.
     """
-    keys = ["town", "call_date"]
     named = fact.where(F.isnotnull("town")).withColumnRenamed("event_date", "call_date")
-    daily = (
-        duration_histogram(named, keys, RESPONSE)
-        .groupBy(keys)
-        .agg(tally().alias("incidents"), quantile(0.5).alias("median_response_min"))
+    daily = durations_by(named, ["town", "call_date"], RESPONSE).agg(
+        tally().alias("incidents"), quantile(MEDIAN).alias("median_response_min")
     )
     recent = Window.partitionBy("town").orderBy(F.unix_date("call_date")).rangeBetween(-days, -1)
     compared = daily.withColumns(

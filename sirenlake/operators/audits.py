@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sirenlake.functions.clock import MICROS_PER_SECOND, micros_between, utc_date
 from sirenlake.functions.geo import SERVICE_AREA, Area
 from sirenlake.operators.checks import AcceptedValues, suspect_values
-from sirenlake.operators.quantiles import selected_quantiles
+from sirenlake.operators.quantiles import MEDIAN, selected_quantiles
 from sirenlake.schemas import ATTRIBUTES, STRING
 from sirenlake.vocabulary import CALL, INCIDENT_TYPES, SEVERITIES, STAGES
 
@@ -134,7 +134,7 @@ def arrival_lag(events: DataFrame) -> DataFrame:
             F.max("lag").alias("longest"),
         )
     )
-    medians = selected_quantiles(arrivals, "arrival_date", "lag", {"median": 0.5})
+    medians = selected_quantiles(arrivals, "arrival_date", "lag", {"median": MEDIAN})
     in_seconds = {
         "median_lag_s": F.col("median") / MICROS_PER_SECOND,
         "max_lag_s": F.col("longest") / MICROS_PER_SECOND,

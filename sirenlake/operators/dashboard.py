@@ -7,16 +7,19 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.rounding import hundredths, percent, rounded_mean, rounded_ratio
+from sirenlake.functions.rounding import percent, rounded_mean, rounded_ratio
 from sirenlake.operators.alerts import THRESHOLDS
 from sirenlake.operators.marts import RESPONSE, response_stats
 from sirenlake.operators.ordering import number_rows
 from sirenlake.operators.quantiles import (
     BELOW,
     DURATION,
+    MEDIAN,
+    P90,
     TOTAL,
     WEIGHT,
     duration_histogram,
+    durations_by,
     rounded_quantile,
     tally,
     with_positions,
@@ -33,6 +36,11 @@ from sirenlake.vocabulary import (
 
 ANY = "all"
 WEATHER_SETTINGS = ("rain", "dry", ANY)
+SEVERITY_SETTINGS = {
+    "+".join(chosen): chosen
+    for size in range(len(SEVERITIES))
+    for chosen in combinations(SEVERITIES, size + 1)
+}
 
 
 @dataclass(frozen=True)
@@ -85,15 +93,17 @@ def extract(fact: DataFrame) -> DataFrame:
 
 def kpi_summary(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
     """The headline figures of one slice, beside the size of the whole table."""
-    cells = _kpi_cells(fact.withColumn("shown", view.matches()), ["shown"], "town", "ambulance_id")
     shown = F.col("shown")
-    incidents, *figures = _kpi_figures(shown & F.col("by_duration"))
-    return cells.agg(
-        incidents,
-        tally(F.col("by_duration")).alias("all_incidents"),
-        *figures,
-        F.count_if(shown & F.isnotnull("town")).alias("towns"),
-        F.count_if(shown & F.isnotnull("ambulance_id")).alias("ambulances"),
+    cells = _kpi_histogram(fact.withColumn("shown", view.matches()), ["shown"])
+    incidents, *figures = _kpi_figures(shown)
+    distinct = F.struct(
+        F.count_distinct("town").alias("towns"), F.count_distinct("ambulance_id").alias("ambulances")
+    )
+    reach = fact.where(view.matches()).agg(distinct).scalar()
+    return (
+        with_positions(cells, ["shown"])
+        .agg(incidents, tally().alias("all_incidents"), *figures)
+        .withColumns({"towns": reach["towns"], "ambulances": reach["ambulances"]})
     )
 
 
@@ -103,33 +113,30 @@ def kpi_filter_cube(fact: DataFrame) -> DataFrame:
     Incidents are reduced to cells per severity, type and weather first. Only the cells are then
     copied to the settings that include them.
     """
+    cell = ["severity", "type", "sky"]
     setting = ["severities", "incident_type", "weather"]
-    severity_sets = [
-        "+".join(chosen)
-        for size in range(len(SEVERITIES))
-        for chosen in combinations(SEVERITIES, size + 1)
-    ]
     known_type = F.when(F.col("incident_type").isin(*INCIDENT_TYPES), F.col("incident_type"))
     labelled = fact.where(DEFAULT_SLICE.matches()).withColumns(
         {"type": known_type, "sky": F.when(_rained(), "rain").otherwise("dry")}
     )
-    including = F.filter(
-        F.lit(severity_sets), lambda names: F.array_contains(F.split(names, r"\+"), F.col("severity"))
+    histograms = (
+        _per_setting(_kpi_histogram(labelled, cell))
+        .groupBy(*setting, DURATION)
+        .agg(*[F.sum(name).alias(name) for name in (WEIGHT, "critical", "in_time")])
     )
-    figures = (
-        _kpi_cells(labelled, ["severity", "type", "sky"], "town")
-        .withColumn("severities", F.explode(including))
-        .withColumn("incident_type", F.explode(F.array_compact(F.array("type", F.lit(ANY)))))
-        .withColumn("weather", F.explode(F.array("sky", F.lit(ANY))))
+    figures = with_positions(histograms, setting).groupBy(setting).agg(*_kpi_figures(F.lit(True)))
+    towns = (
+        _per_setting(labelled.select(*cell, "town").distinct())
         .groupBy(setting)
-        .agg(*_kpi_figures(F.col("by_duration")), F.count_distinct("town").alias("towns"))
+        .agg(F.count_distinct("town").alias("towns"))
     )
     settings = literal_table(
         fact.sparkSession,
-        product(severity_sets, (*INCIDENT_TYPES, ANY), WEATHER_SETTINGS),
+        product(SEVERITY_SETTINGS, (*INCIDENT_TYPES, ANY), WEATHER_SETTINGS),
         schema(**dict.fromkeys(setting, STRING)),
     )
-    return settings.join(figures, setting, "left").fillna(0, ["incidents", "towns"])
+    filled = settings.join(figures, setting, "left").join(towns, setting, "left")
+    return filled.fillna(0, ["incidents", "towns"])
 
 
 def town_profile(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
@@ -138,17 +145,12 @@ def town_profile(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
     The discrete one is a response that really occurred: the upper of the two that the other
     interpolates between.
     """
-    histogram = duration_histogram(fact.where(view.matches()), ["town"], RESPONSE)
     up_to_p90 = F.when(F.col(BELOW) * 10 <= F.col(TOTAL) * 9, F.col(DURATION))
-    towns = (
-        with_positions(histogram, ["town"])
-        .groupBy("town")
-        .agg(
-            tally().alias("incidents"),
-            rounded_quantile(0.5).alias("median_response_min"),
-            rounded_quantile(0.9).alias("p90_response_min"),
-            rounded_ratio(F.max(up_to_p90), F.lit(100)).alias("p90_discrete_min"),
-        )
+    towns = durations_by(fact.where(view.matches()), ["town"], RESPONSE).agg(
+        tally().alias("incidents"),
+        rounded_quantile(MEDIAN).alias("median_response_min"),
+        rounded_quantile(P90).alias("p90_response_min"),
+        rounded_ratio(F.max(up_to_p90), F.lit(100)).alias("p90_discrete_min"),
     )
     over_target = F.col("median_response_min") > RESPONSE_TARGET_MINUTES
     return towns.withColumns({"band": _band(), "over_target": over_target})
@@ -179,13 +181,9 @@ def type_counts(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
     """
     shown_response = F.when(view.matches(), F.col(RESPONSE))
     typed = fact.where(F.isnotnull("incident_type"))
-    types = (
-        duration_histogram(typed, ["incident_type"], shown_response)
-        .groupBy("incident_type")
-        .agg(
-            tally(F.isnotnull(DURATION)).alias("incidents"),
-            rounded_quantile(0.5).alias("median_response_min"),
-        )
+    types = durations_by(typed, ["incident_type"], shown_response).agg(
+        tally(F.isnotnull(DURATION)).alias("incidents"),
+        rounded_quantile(MEDIAN).alias("median_response_min"),
     )
     return (
         number_rows(types, "list_position", ["incident_type"])
@@ -225,27 +223,30 @@ def _band() -> Column:
     return F.when(degraded, "degraded").when(~degraded, "ok").otherwise("no_data")
 
 
-def _kpi_cells(fact: DataFrame, keys: list[str], *distinct: str) -> DataFrame:
-    """From one scan, per group: a response histogram and a row per value of each ``distinct``."""
-    critical = F.col("severity") == CRITICAL
-    details = (DURATION, *distinct)
+def _per_setting(cells: DataFrame) -> DataFrame:
+    """Copy each cell of one ``severity``, ``type`` and ``sky`` to the settings that include it."""
+    sets_with = [[name for name, chosen in SEVERITY_SETTINGS.items() if s in chosen] for s in SEVERITIES]
+    including = F.map_from_arrays(F.lit(list(SEVERITIES)), F.lit(sets_with))[F.col("severity")]
+    types = F.when(F.isnull("type"), F.lit([ANY])).otherwise(F.array("type", F.lit(ANY)))
     return (
-        fact.withColumn(DURATION, hundredths(RESPONSE))
-        .groupingSets([[*keys, detail] for detail in details], *keys, *details)
-        .agg(
-            (F.grouping(DURATION) == 0).alias("by_duration"),
-            F.count("*").alias(WEIGHT),
-            F.count_if(critical).alias("critical"),
-            F.count_if(critical & (F.col("total_minutes") <= GOLDEN_HOUR_MINUTES)).alias("in_time"),
-        )
+        cells.withColumn("severities", F.explode(including))
+        .withColumn("incident_type", F.explode(types))
+        .withColumn("weather", F.explode(F.array("sky", F.lit(ANY))))
     )
 
 
+def _kpi_histogram(fact: DataFrame, keys: list[str]) -> DataFrame:
+    critical = F.col("severity") == CRITICAL
+    in_time = critical & (F.col("total_minutes") <= GOLDEN_HOUR_MINUTES)
+    counts = F.count_if(critical).alias("critical"), F.count_if(in_time).alias("in_time")
+    return duration_histogram(fact, keys, RESPONSE, *counts)
+
+
 def _kpi_figures(counted: Column) -> list[Column]:
     in_time, critical = (F.sum(F.when(counted, F.col(name))) for name in ("in_time", "critical"))
     return [
         tally(counted).alias("incidents"),
-        rounded_quantile(0.5, counted).alias("median_response_min"),
-        rounded_quantile(0.9, counted).alias("p90_response_min"),
+        rounded_quantile(MEDIAN, counted).alias("median_response_min"),
+        rounded_quantile(P90, counted).alias("p90_response_min"),
         percent(in_time, critical, places=0).cast("long").alias("golden_hour_pct"),
     ]

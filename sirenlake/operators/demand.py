@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import each_hour, utc_date, utc_hour, utc_weekday
 from sirenlake.operators.marts import RESPONSE
-from sirenlake.operators.quantiles import duration_histogram, quantile, tally
+from sirenlake.operators.quantiles import MEDIAN, durations_by, quantile, tally
 
 # The planning model of demand: calls per hour, its factor for each hour from 0, and for rain.
 BASE_CALLS_PER_HOUR = 10.0
@@ -109,15 +109,11 @@ def rain_impact(fact: DataFrame, weather: DataFrame) -> DataFrame:
     rain, dry = F.col("day_rain"), ~F.col("day_rain")
     day_counts = F.struct(F.count_if(rain).alias("rain"), F.count_if(dry).alias("dry"))
     days = _recorded_days(fact, weather).agg(day_counts).scalar()
-    towns = (
-        duration_histogram(known, ["town", "day_rain"], RESPONSE)
-        .groupBy("town")
-        .agg(
-            tally(rain).alias("rain_calls"),
-            tally(dry).alias("dry_calls"),
-            quantile(0.5, rain).alias("rain_median_min"),
-            quantile(0.5, dry).alias("dry_median_min"),
-        )
+    towns = durations_by(known, ["town"], RESPONSE, split_by=["day_rain"]).agg(
+        tally(rain).alias("rain_calls"),
+        tally(dry).alias("dry_calls"),
+        quantile(MEDIAN, rain).alias("rain_median_min"),
+        quantile(MEDIAN, dry).alias("dry_median_min"),
     )
     return towns.select(
         "town",

@@ -16,7 +16,7 @@ from sirenlake.functions.clock import (
     utc_month,
 )
 from sirenlake.operators.ordering import Timeline, after, before
-from sirenlake.operators.quantiles import selected_quantiles
+from sirenlake.operators.quantiles import MEDIAN, P90, selected_quantiles
 from sirenlake.sources.storage import checkpointed
 from sirenlake.vocabulary import AT_HOSPITAL, AVAILABLE, DISPATCHED
 
@@ -173,7 +173,7 @@ def turnarounds(events: DataFrame) -> DataFrame:
 def turnaround_by_hospital(events: DataFrame) -> DataFrame:
     """How long each hospital keeps ambulances from being available again."""
     arrivals = checkpointed(turnarounds(events).select("hospital", "micros"))
-    wanted = {"median_turnaround_min": 0.5, "p90_turnaround_min": 0.9}
+    wanted = {"median_turnaround_min": MEDIAN, "p90_turnaround_min": P90}
     quantiles = selected_quantiles(arrivals, "hospital", "micros", wanted).toDF("timed", *wanted)
     counts = arrivals.groupBy("hospital").agg(
         F.count("*").alias("arrivals"), F.count("micros").alias("matched")

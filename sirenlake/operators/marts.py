@@ -10,8 +10,10 @@ from sirenlake.functions.rounding import percent, rounded_mean, rounded_ratio
 from sirenlake.operators.ordering import rank_descending
 from sirenlake.operators.quantiles import (
     DURATION,
+    MEDIAN,
+    P90,
     WEIGHT,
-    duration_histogram,
+    durations_by,
     longer_than,
     rounded_quantile,
     tally,
@@ -48,16 +50,12 @@ def fact_incidents(incidents: DataFrame) -> DataFrame:
 def response_stats(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of incidents and the published figures of their response."""
     total = F.sum(F.col(DURATION) * F.col(WEIGHT))
-    return (
-        duration_histogram(fact, keys, RESPONSE)
-        .groupBy(*keys)
-        .agg(
-            tally().alias("incidents"),
-            rounded_quantile(0.5).alias("median_response_min"),
-            rounded_quantile(0.9).alias("p90_response_min"),
-            rounded_ratio(total, tally(F.isnotnull(DURATION)) * 100).alias("avg_response_min"),
-            percent(tally(longer_than(RESPONSE_TARGET_MINUTES)), tally()).alias("pct_over_15min"),
-        )
+    return durations_by(fact, keys, RESPONSE).agg(
+        tally().alias("incidents"),
+        rounded_quantile(MEDIAN).alias("median_response_min"),
+        rounded_quantile(P90).alias("p90_response_min"),
+        rounded_ratio(total, tally(F.isnotnull(DURATION)) * 100).alias("avg_response_min"),
+        percent(tally(longer_than(RESPONSE_TARGET_MINUTES)), tally()).alias("pct_over_15min"),
     )
 
 
@@ -75,12 +73,11 @@ def golden_hour(fact: DataFrame, minutes: float = GOLDEN_HOUR_MINUTES) -> DataFr
     critical_total = F.when(F.col("severity") == CRITICAL, F.col("total_minutes"))
     critical = tally(F.isnotnull(DURATION))
     return (
-        duration_histogram(fact, ["call_month"], critical_total)
-        .groupBy("call_month")
+        durations_by(fact, ["call_month"], critical_total)
         .agg(
             critical.alias("critical_incidents"),
             percent(tally(~longer_than(minutes)), critical).alias("golden_hour_pct"),
-            rounded_quantile(0.5).alias("median_critical_total_min"),
+            rounded_quantile(MEDIAN).alias("median_critical_total_min"),
         )
         .orderBy("call_month")
     )

@@ -3,6 +3,8 @@
 Everything but ``schema_drift`` works row by row, on streams as well as on tables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +23,21 @@ from sirenlake.schemas import (
 from sirenlake.vocabulary import ACCEPTED_VALUES
 
 # The event as it travels: its time is still text.
-PAYLOAD = schema(**{field.name: field.dataType for field in EVENT} | {"event_ts": STRING})
-
-
-def with_event_fields(rows: DataFrame, payload: str) -> DataFrame:
-    """Add the 13 event fields from a column of JSON text. Whatever is unreadable becomes null."""
-    event = whole_object(F.col(payload), PAYLOAD.simpleString(), "event_type")
-    fields = rows.withColumn("_event", event).select(*rows.columns, "_event.*")
-    return fields.withColumn("event_ts", iso_timestamp(F.col("event_ts")))
+PAYLOAD_TYPES = {field.name: field.dataType for field in EVENT} | {"event_ts": STRING}
+
+
+def with_event_fields(
+    rows: DataFrame, payload: str, fields: Sequence[str] = tuple(EVENT.names)
+) -> DataFrame:
+    """Add event fields from a column of JSON text. Whatever is unreadable becomes null."""
+    shape = schema(**{name: PAYLOAD_TYPES[name] for name in (*REQUIRED_EVENT_FIELDS, *fields)})
+    event = whole_object(F.col(payload), shape.simpleString(), "event_type")
+    return (
+        rows.withColumn("_event", event)
+        .select(*rows.columns, "_event.*")
+        .withColumn("event_ts", iso_timestamp(F.col("event_ts")))
+        .select(*rows.columns, *fields)
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -62,10 +71,8 @@ def payload_violations(messages: DataFrame) -> DataFrame:
 
     Decoding forgives all of these, so this is where a faulty sender shows up.
     """
-    payloads = messages.select(
-        "msg_offset",
-        whole_object(_payload_text(), "map<string, variant>", "event_type").alias("payload"),
-    )
+    typed = whole_object(F.col("text"), "map<string, variant>", "event_type")
+    payloads = _doubtful_payloads(messages).select("msg_offset", typed.alias("payload"))
     payload = F.col("payload")
     unknown_keys = F.array_except(F.map_keys(payload), F.lit(EVENT.names))
     findings = F.concat(
@@ -104,6 +111,25 @@ def _payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+def _doubtful_payloads(messages: DataFrame) -> DataFrame:
+    """Leave out the plainly valid payloads, as finding each value's JSON type is four times slower.
+
+    A payload is plainly valid if it decodes to a publishable event with a value for each of its
+    keys, and none of its texts starts the way a number, boolean, list or object would.
+    """
+    payloads = messages.select("msg_offset", _payload_text().alias("text"))
+    values = sum(F.isnotnull(name).cast("int") for name in EVENT.names)
+    initials = [F.substring(field.name, 1, 1) for field in EVENT if field.dataType == STRING]
+    plainly_valid = (
+        is_publishable()
+        & (values == F.size(F.json_object_keys("text")))
+        & ~F.concat_ws("", *initials).rlike(r"[-\dtf\[{]")
+    )
+    # A filter would be pushed below the decoding and repeat it for every field; a generator is not.
+    doubtful = F.explode(F.when(plainly_valid, None).otherwise(F.array("text")))
+    return with_event_fields(payloads, "text").select("msg_offset", doubtful.alias("text"))
+
+
 def _finding(field: Column, problem: Column) -> Column:
     return F.struct(field.alias("field"), problem.alias("problem"))
 

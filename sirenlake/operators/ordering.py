@@ -10,30 +10,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sirenlake.operators.sizing import broadcast_if_small
+from sirenlake.operators.joins import SPLIT_ABOVE_ROWS, broadcast_if_small, hot_keys
 from sirenlake.sources.storage import checkpointed
 
-# A key outside this many busiest ones holds under a thousandth of the rows, and needs no splitting.
-BUSIEST_KEYS = 1000
-
 
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number each group's rows from 1. Ranges of the whole order balance any skew or ties."""
-    return number_as_stored(rows.orderBy(*within, *order), name, [F.spark_partition_id()], within)
-
+    """Number each group's rows from 1. Ranges of the whole order balance any skew or ties.
 
-def number_as_stored(
-    rows: DataFrame, name: str, piece: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Number each group's rows from 1 in the order they already have, without moving them.
-
-    ``piece`` names and orders the stretches of consecutive rows that one task reads.
+    Spark picks the ranges from a random sample, so they are fixed before anything is counted.
     """
+    piece = F.struct(*within, F.spark_partition_id())
     placed = checkpointed(
-        rows.withColumns(
-            {"_piece": F.struct(*within, *piece), "_place": F.monotonically_increasing_id()}
+        rows.orderBy(*within, *order).withColumns(
+            {"_piece": piece, "_place": F.monotonically_increasing_id()}
         )
     )
     pieces = placed.groupBy("_piece").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
@@ -96,7 +87,7 @@ class Timeline:
     time: str
     ties: Sequence[str] = ()
     slice_seconds: int = 60
-    split_above_rows: int = 10_000
+    split_above_rows: int = SPLIT_ABOVE_ROWS
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add running aggregates to rows with a non-null key."""
@@ -128,13 +119,6 @@ class Timeline:
         )
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
-        busiest = (
-            rows.groupBy(self.key)
-            .agg(F.count("*").alias("_rows"))
-            .where(F.col("_rows") > self.split_above_rows)
-            .orderBy(F.desc("_rows"), self.key)
-            .limit(BUSIEST_KEYS)
-        )
         time_slice = F.floor(F.unix_seconds(self.time) / self.slice_seconds)
-        marked = rows.join(F.broadcast(busiest), self.key, "left")
+        marked = rows.join(hot_keys(rows, [self.key], self.split_above_rows), self.key, "left")
         return marked.withColumn("_slice", F.when(F.isnotnull("_rows"), time_slice))

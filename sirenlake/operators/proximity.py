@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.geo import EARTH_RADIUS_KM, Area, cartesian_km, km_from
-from sirenlake.sources.storage import checkpointed
+from sirenlake.operators.joins import salted_join
+from sirenlake.sources.storage import checkpointed, stored
 
 # Up to this many sites are sent to every executor; more are joined by shuffle.
 BROADCAST_SITES = 500
@@ -57,26 +58,25 @@ def sites_within(
     Each point looks up one cube, on the finest grid whose cubes are as wide as its reach. Each site
     is listed under its own cube and the 26 around it, so that one lookup finds all sites in reach.
     """
-    level = F.ceil(F.log2(F.greatest(reach_km, F.lit(2.0 ** LEVELS[0]))))
-    searching = points.where((F.col("lat") + F.col("lon") + reach_km).isNotNull()).withColumns(
-        {
-            "_reach": reach_km,
-            "_level": F.least(level, F.lit(LEVELS[-1])),
-            **dict(zip(("_x", "_y", "_z"), cartesian_km(), strict=True)),
-        }
+    level = F.ceil(F.log2(F.greatest("_reach", F.lit(2.0 ** LEVELS[0]))))
+    searching = (
+        points.withColumns(dict(zip(("_x", "_y", "_z"), cartesian_km(), strict=True)))
+        .withColumn("_reach", reach_km)
+        .withColumn("_level", F.least(level, F.lit(LEVELS[-1])))
+        .withColumn("_cube", _cube("_x", "_y", "_z"))
     )
-    if sites.limit(broadcast_sites + 1).count() <= broadcast_sites:
-        listed = F.broadcast(_listed_by_cube(sites, list(LEVELS)))
+    if sites.count() <= broadcast_sites:
+        neighbours = searching.join(F.broadcast(_listed_by_cube(sites, list(LEVELS))), "_cube")
     else:
+        searching = stored(searching)
         levels_in_use = searching.agg(F.collect_set("_level")).first()[0] or [LEVELS[-1]]
-        listed = _listed_by_cube(sites, levels_in_use).hint("merge")
+        neighbours = salted_join(searching, _listed_by_cube(sites, levels_in_use), ["_cube"])
 
     # The chord is never longer than the arc, and discards most neighbours without trigonometry.
     chord_km = F.sqrt(sum(F.pow(F.col(f"_{axis}") - F.col(f"_site_{axis}"), 2) for axis in "xyz"))
+    km = F.when(chord_km <= F.col("_reach") + 1e-6, km_from(F.col("site")))
     return (
-        searching.withColumn("_cube", _cube("_x", "_y", "_z"))
-        .join(listed, "_cube")
-        .withColumn("km", F.when(chord_km <= F.col("_reach") + 1e-6, km_from(F.col("site"))))
+        neighbours.withColumn("km", km)
         .where(F.col("km") <= F.col("_reach"))
         .select(*points.columns, "site", "km")
     )
@@ -87,9 +87,12 @@ def _match(site: Column) -> Column:
 
 
 def _cube(*axes: str) -> Column:
-    """The level and the three cube indices packed into one number."""
+    """The level and the three cube indices packed into one number.
+
+    It is never null. For a nullable join key Spark adds a filter that computes it a second time.
+    """
     indices = [F.floor(F.col(axis) / F.pow(2.0, "_level")) for axis in axes]
-    return reduce(lambda packed, index: packed * AXIS_SPAN + index, indices, F.col("_level"))
+    return F.zeroifnull(reduce(lambda key, index: key * AXIS_SPAN + index, indices, F.col("_level")))
 
 
 def _listed_by_cube(sites: DataFrame, levels: list[int]) -> DataFrame:
@@ -120,7 +123,7 @@ def _nearest_by_widening(points: DataFrame, sites: DataFrame, broadcast_sites: i
         unmatched = checkpointed(unmatched.join(found[-1], position, "left_anti"))
         if unmatched.isEmpty():
             break
-    return points.join(reduce(DataFrame.unionByName, found), position, "left")
+    return salted_join(points, reduce(DataFrame.unionByName, found), position, "left")
 
 
 def _nearest_by_shortlist(points: DataFrame, sites: pa.Table) -> DataFrame:

@@ -1,41 +1,61 @@
 """Exact quantiles that never bring a group's rows into one task.
 
 Stage durations are whole seconds, so a group of any size reduces to a histogram of a few thousand
-distinct values. ``duration_histogram`` builds it, spreading a hot group over all its values, and
-the aggregates below read statistics off it. Microsecond values have no such small histogram;
+distinct values. ``durations_by`` builds it, spreading a hot group over all its values, and the
+aggregates below read statistics off it. Microsecond values have no such small histogram;
 ``selected_quantiles`` narrows down on them in two passes instead.
 """
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.rounding import hundredths, rounded_ratio
-from sirenlake.operators.sizing import broadcast_if_small
+from sirenlake.operators.joins import broadcast_if_small
 
+# The columns of a histogram cell.
 DURATION = "hundredths"
 WEIGHT = "weight"
 BELOW = "below"
 TOTAL = "total"
 
+MEDIAN = Fraction(1, 2)
+P90 = Fraction(9, 10)
 
-def duration_histogram(rows: DataFrame, keys: Sequence[Column | str], minutes: Column | str):
-    """Per group and distinct duration in hundredths of a minute, the number of rows."""
+
+def duration_histogram(
+    rows: DataFrame, keys: Sequence[str], minutes: Column | str, *others: Column
+) -> DataFrame:
+    """Per group and duration in hundredths of a minute, the rows and any other aggregates."""
     cells = rows.groupBy(*keys, hundredths(minutes).alias(DURATION))
-    return cells.agg(F.count("*").alias(WEIGHT))
+    return cells.agg(F.count("*").alias(WEIGHT), *others)
 
 
 def with_positions(histogram: DataFrame, keys: Sequence[str], value: str = DURATION) -> DataFrame:
-    """Add to each cell the number of its group's rows below it, and in total."""
+    """Add to each cell how many of its group's non-null values are below it, and how many in all."""
     ordered = Window.partitionBy(*keys).orderBy(value)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.sum(F.when(F.isnotnull(value), F.col(WEIGHT)))
     return histogram.withColumns(
-        {BELOW: F.sum(WEIGHT).over(so_far) - F.col(WEIGHT), TOTAL: F.sum(WEIGHT).over(whole)}
+        {BELOW: known.over(so_far) - F.col(WEIGHT), TOTAL: known.over(whole)}
     )
 
 
+def durations_by(
+    rows: DataFrame, keys: Sequence[str], minutes: Column | str, split_by: Sequence[str] = ()
+) -> GroupedData:
+    """Each group's histogram, ready for the aggregates below.
+
+    With ``split_by``, a group holds several histograms, and a quantile's ``where`` picks one.
+    """
+    parts = [*keys, *split_by]
+    cells = duration_histogram(rows, parts, minutes)
+    return with_positions(cells.repartition(*keys) if split_by else cells, parts).groupBy(*keys)
+
+
 def longer_than(minutes: float) -> Column:
     """Selects the histogram cells strictly above a duration."""
     return F.col(DURATION) > round(minutes * 100)
@@ -46,62 +66,73 @@ def tally(where: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(_only(WEIGHT, where)))
 
 
-def quantile(p: float, where: Column | None = None) -> Column:
+def quantile(p: Fraction, where: Column | None = None) -> Column:
     """Aggregate: the linearly interpolated quantile, in minutes."""
-    return _interpolated(p, where) / 100
-
+    return F.sum(_only(DURATION, where) * _share(p)) / (100 * p.denominator)
 
-def rounded_quantile(p: float, where: Column | None = None) -> Column:
-    """Aggregate: ``quantile`` to one decimal, for a ``p`` that is a multiple of 0.1.
-
-    Such a quantile is a whole number of thousandths, so snapping to that removes float error.
-    """
-    return rounded_ratio(F.rint(_interpolated(p, where) * 10), F.lit(1000))
-
-
-def _interpolated(p: float, where: Column | None) -> Column:
-    return F.percentile(_only(DURATION, where), p, F.col(WEIGHT))
 
-
-def _only(name: str, where: Column | None) -> Column | str:
-    return name if where is None else F.when(where, F.col(name))
+def rounded_quantile(p: Fraction, where: Column | None = None) -> Column:
+    """Aggregate: ``quantile`` to one decimal, free of float error."""
+    return rounded_ratio(F.sum(_only(DURATION, where) * _share(p)), F.lit(100 * p.denominator))
 
 
 def selected_quantiles(
-    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, float], bucket_bits: int = 20
+    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction], bucket_bits: int = 20
 ) -> DataFrame:
     """Per key, exact interpolated quantiles of a whole-number column, skipping nulls.
 
-    The first pass counts rows per bucket of ``2**bucket_bits`` values, about a second of
-    microseconds, and finds the few buckets that hold the wanted ranks. The second pass counts
-    single values in those buckets only. Neither shuffles more than counts.
+    The first pass counts rows per bucket of nearby values and finds the few buckets that hold the
+    wanted ranks. The second pass counts single values in those buckets only. Neither shuffles more
+    than counts.
     """
     values = rows.where(F.isnotnull(value)).select(
         F.struct(key).alias("group"),
-        F.shiftright(value, bucket_bits).alias("bucket"),
+        _bucket(F.col(value), bucket_bits).alias("bucket"),
         F.col(value).alias("value"),
     )
-    ranks = {name: (F.col(TOTAL) - 1) * p for name, p in quantiles.items()}
-    below, weight = F.col(BELOW), F.col(WEIGHT)
-
     buckets = values.groupBy("group", "bucket").agg(F.count("*").alias(WEIGHT))
-    holds_rank = [(below <= F.ceil(r)) & (F.floor(r) < below + weight) for r in ranks.values()]
-    wanted = with_positions(buckets, ["group"], "bucket")
-    wanted = wanted.where(F.array_contains(F.array(*holds_rank), True)).drop(WEIGHT)
-
-    in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
+    wanted = (
+        with_positions(buckets, ["group"], "bucket")
+        .where(sum(map(_share, quantiles.values())) > 0)
+        .drop(WEIGHT)
+    )
+    up_to_value = F.sum(WEIGHT).over(Window.partitionBy("group", "bucket").orderBy("value"))
     cells = (
         values.join(broadcast_if_small(wanted), ["group", "bucket"])
         .groupBy("group", "bucket", BELOW, TOTAL, "value")
         .agg(F.count("*").alias(WEIGHT))
-        .withColumn(BELOW, below + F.sum(WEIGHT).over(in_bucket) - weight)
+        .withColumn(BELOW, F.col(BELOW) + up_to_value - F.col(WEIGHT))
     )
-
-    def interpolated(rank: Column) -> Column:
-        low = F.max(F.when(below <= F.floor(rank), F.col("value")))
-        high = F.max(F.when(below <= F.ceil(rank), F.col("value")))
-        return low + (high - low) * F.max(rank - F.floor(rank))
-
     return cells.groupBy(F.col("group")[key].alias(key)).agg(
-        *[interpolated(rank).alias(name) for name, rank in ranks.items()]
+        *[
+            (F.sum(F.col("value") * _share(p)) / p.denominator).alias(name)
+            for name, p in quantiles.items()
+        ]
     )
+
+
+def _share(p: Fraction) -> Column:
+    """How many ``p.denominator``-ths of the quantile a cell's value makes up.
+
+    Lay the n sorted values side by side, each one unit wide. The interpolated quantile is their
+    mean over the unit that starts at ``p * (n - 1)``, and a cell's share is its overlap with that.
+    """
+    parts = p.denominator
+    cell_start = F.col(BELOW) * parts - (F.col(TOTAL) - 1) * p.numerator
+    cell_end = cell_start + F.col(WEIGHT) * parts
+    zero = F.lit(0)
+    return F.greatest(F.least(cell_end, F.lit(parts)) - F.greatest(cell_start, zero), zero)
+
+
+def _bucket(value: Column, widest_bits: int) -> Column:
+    """The value cut to its nine leading bits, but by no more than ``widest_bits``.
+
+    Buckets are thus narrow where small values crowd, and at most a second of microseconds wide.
+    """
+    spare_bits = F.floor(F.log2(F.abs(value))) - 8
+    bits = F.least(F.greatest(spare_bits, F.lit(0)), F.lit(widest_bits)).cast("int")
+    return F.call_function("shiftleft", F.call_function("shiftright", value, bits), bits)
+
+
+def _only(name: str, where: Column | None) -> Column:
+    return F.col(name) if where is None else F.when(where, F.col(name))

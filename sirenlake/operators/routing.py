@@ -111,7 +111,7 @@ def _promising_depots(calls: DataFrame, units: DataFrame) -> DataFrame:
         *calls.columns, (_eta_minutes(first_start) + SLACK_MINUTES).alias("deadline")
     )
     return (
-        sites_within(checkpointed(bounded), depots, _reach_km(F.col("ts")))
+        sites_within(bounded, depots, _reach_km(F.col("ts")))
         .where(F.col("km") <= _reach_km(first_start))
         .withColumn("depot", F.struct("site.lat", "site.lon"))
         .select("depot", "ts", "call_id", "call_ts", "is_raining", "km")

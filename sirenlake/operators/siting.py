@@ -9,10 +9,10 @@ from sirenlake.operators.components import least_connected
 from sirenlake.operators.marts import RESPONSE
 from sirenlake.operators.ordering import rank_descending
 from sirenlake.operators.proximity import nearest_site, sites_within
-from sirenlake.operators.quantiles import duration_histogram, quantile, tally
+from sirenlake.operators.quantiles import MEDIAN, durations_by, quantile, tally
 from sirenlake.schemas import DOUBLE, LONG, schema
 from sirenlake.sources.literals import literal_table
-from sirenlake.sources.storage import checkpointed
+from sirenlake.sources.storage import checkpointed, stored
 from sirenlake.vocabulary import RESPONSE_TARGET_MINUTES
 
 EXPANSION_PLAN = schema(
@@ -31,15 +31,11 @@ def out_of_area_dispatches(
         RESPONSE,
     )
     elsewhere = F.col("elsewhere")
-    areas = (
-        duration_histogram(homed, ["home", "elsewhere"], RESPONSE)
-        .groupBy("home")
-        .agg(
-            tally().alias("area_incidents"),
-            tally(elsewhere).alias("served_elsewhere"),
-            quantile(0.5, ~elsewhere).alias("median_own_min"),
-            quantile(0.5, elsewhere).alias("median_elsewhere_min"),
-        )
+    areas = durations_by(homed, ["home"], RESPONSE, split_by=["elsewhere"]).agg(
+        tally().alias("area_incidents"),
+        tally(elsewhere).alias("served_elsewhere"),
+        quantile(MEDIAN, ~elsewhere).alias("median_own_min"),
+        quantile(MEDIAN, elsewhere).alias("median_elsewhere_min"),
     )
     listed = stations.select("station").join(areas, F.equal_null("station", "home"), "left")
     return listed.drop("home").fillna(0, ["area_incidents", "served_elsewhere"])
@@ -49,7 +45,7 @@ def rank_sites(
     incidents: DataFrame, stations: DataFrame, sites: DataFrame, area: Area = SERVICE_AREA
 ) -> DataFrame:
     """Candidate sites ranked by the driving minutes that each alone would have saved."""
-    savings = _savings(_options(checkpointed(_demand(incidents, stations, area)), sites))
+    savings = _savings(_options(_demand(incidents, stations, area), sites))
     scored = (
         sites.select("site_id")
         .join(savings.select("site_id", "incidents_helped", "minutes_saved"), "site_id", "left")
@@ -75,7 +71,7 @@ def plan_expansion(
     today = Observation()
     cost = F.sum(F.col("incidents") * F.col("minutes")).alias("minutes")
     demand = checkpointed(_demand(incidents, stations, area).observe(today, cost))
-    options = checkpointed(_options(demand, sites))
+    options = stored(_options(demand, sites))
     minutes_left = today.get["minutes"]
 
     plan = []
@@ -100,7 +96,7 @@ def relocate_stations(
 
     This is k-means started from today's stations. A station that no incident is nearest to stays.
     """
-    places = checkpointed(incidents.where(area.contains()).groupBy("lat", "lon").count())
+    places = stored(incidents.where(area.contains()).groupBy("lat", "lon").count())
     centres = stations.select("station", "lat", "lon", F.lit(0).cast("long").alias("incidents"))
     weight = F.col("count")
 
@@ -186,12 +182,10 @@ def _options(demand: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def _savings(options: DataFrame) -> DataFrame:
+    """Per site that helps anyone, the incidents it helps and the minutes it saves them."""
     saving = F.col("minutes") - F.col("site_minutes")
-    return (
-        options.where(saving > 0)
-        .groupBy("site.site_id", "site.lat", "site.lon")
-        .agg(
-            F.sum("incidents").alias("incidents_helped"),
-            F.sum(F.col("incidents") * saving).alias("minutes_saved"),
-        )
+    helped = F.when(saving > 0, F.col("incidents"))
+    sites = options.groupBy("site.site_id", "site.lat", "site.lon").agg(
+        F.sum(helped).alias("incidents_helped"), F.sum(helped * saving).alias("minutes_saved")
     )
+    return sites.where(F.col("incidents_helped") > 0)

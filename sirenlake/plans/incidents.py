@@ -14,7 +14,7 @@ from sirenlake.plans.inputs import load_events
 from sirenlake.schemas import MESSAGE
 from sirenlake.sources import lake
 from sirenlake.sources.recorded import load, table_path
-from sirenlake.sources.storage import checkpointed, work_folder
+from sirenlake.sources.storage import stored, work_folder
 from sirenlake.streaming.replay import replay
 
 
@@ -53,7 +53,7 @@ def upsert_incident_table(
 ) -> DataFrame:
     """Merge all later arrivals into the table as of ``built_on``; show what each incident became."""
     table = _table_as_of(spark, data_dir, built_on)
-    before = checkpointed(table.read())
+    before = stored(table.read())
     delivery = load_events(spark, data_dir).where(F.col("kafka_ts") >= midnight(built_on))
     incident_table.merge(delivery, table_path(data_dir, "dispatch_events"), table.path)
     shown = ["severity", "hospital", "ts_call", "minutes_to_scene", "total_minutes", "event_date"]

@@ -80,7 +80,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     received = topic.read(spark).select(
         F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
     )
-    return messages.with_event_fields(received, "msg_value").select(
+    return messages.with_event_fields(received, "msg_value", ["event_type", "event_ts"]).select(
         "msg_key",
         "msg_value",
         F.array_join(F.json_object_keys("msg_value"), ",").alias("json_keys"),
@@ -93,7 +93,8 @@ def export_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the events as time-ordered JSON lines; return the numbered lines read back."""
     path = f"{work_folder(spark, 'export')}/event_log"
     exports.export_event_log(load_events(spark, data_dir), path)
-    return exports.read_event_log(spark, path).select("line_no", *exports.LOG_ORDER, "line")
+    lines = exports.read_event_log(spark, path, ["event_type", "event_ts", "incident_id"])
+    return lines.select("line_no", *exports.log_order(), "line")
 
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from sirenlake.learning import hourly_demand
 from sirenlake.learning.call_text import CallTextModel
 from sirenlake.learning.response_time import ResponseTimeModel
 from sirenlake.operators.marts import RESPONSE
-from sirenlake.operators.quantiles import duration_histogram, quantile
+from sirenlake.operators.quantiles import MEDIAN, durations_by, quantile
 from sirenlake.plans.inputs import load_incidents
 from sirenlake.sources import storage
 from sirenlake.sources.recorded import load
@@ -31,7 +31,7 @@ def learn_incident_type(
     past, later = _split(spark, data_dir, held_out_from)
     CallTextModel.train(past, "incident_type", INCIDENT_TYPES).save(spark, f"{folder}/model")
     labelled = CallTextModel.load(spark, f"{folder}/model").label(later, "pred_type")
-    labelled = storage.checkpointed(
+    labelled = storage.stored(
         labelled.select("incident_id", "incident_type", "pred_type", "confidence")
     )
     # The row without a type is the overall one.
@@ -48,7 +48,7 @@ def learn_severity(
     past, later = _split(spark, data_dir, held_out_from)
     model = CallTextModel.train(past, "severity", SEVERITIES)
     baseline = F.lit(model.commonest_label).alias("baseline_severity")
-    labelled = storage.checkpointed(
+    labelled = storage.stored(
         model.label(later, "pred_severity").select(
             "incident_id", "severity", baseline, "pred_severity"
         )
@@ -67,8 +67,8 @@ def learn_response_time(
     """Predict the later callers' waits, beside always guessing the median wait so far."""
     past, later = _split(spark, data_dir, held_out_from)
     model = ResponseTimeModel.train(past, load(spark, data_dir, "stations"))
-    median = duration_histogram(past, [], RESPONSE).agg(quantile(0.5)).scalar()
-    predicted = storage.checkpointed(
+    median = durations_by(past, [], RESPONSE).agg(quantile(MEDIAN)).scalar()
+    predicted = storage.stored(
         model.predict(later).select(
             "incident_id",
             F.col(RESPONSE).alias("actual_minutes"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.sources.recorded import SCHEMAS, table_path
+from sirenlake.sources.recorded import load, table_path
 from sirenlake.sources.storage import work_folder
 from sirenlake.streaming import boards
 from sirenlake.streaming.live_table import LiveTable
@@ -42,5 +42,6 @@ def stream_town_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _play(spark: SparkSession, data_dir: str, table: str, board: type[LiveTable]) -> DataFrame:
-    stream = replay(spark, table_path(data_dir, table), SCHEMAS[table], BATCHES)
+    needed = load(spark, data_dir, table).select(*board.INPUTS).schema
+    stream = replay(spark, table_path(data_dir, table), needed, BATCHES)
     return board(spark, work_folder(spark, "live")).catch_up(stream)

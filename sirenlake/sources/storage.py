@@ -52,6 +52,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``checkpointed`` for large results: as Parquet they take less room and are read faster."""
+    path = f"{work_folder(rows.sparkSession, 'stored')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

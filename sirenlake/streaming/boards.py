@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import whole_seconds
-from sirenlake.functions.rounding import hundredths, percent
+from sirenlake.functions.clock import minutes_between, utc_date, whole_seconds
+from sirenlake.functions.rounding import hundredths, percent, rounded_ratio
 from sirenlake.operators.alerts import THRESHOLDS
-from sirenlake.operators.incidents import is_clean, stage_time, stage_times, with_durations
-from sirenlake.operators.marts import RESPONSE
-from sirenlake.operators.quantiles import DURATION, WEIGHT, longer_than, rounded_quantile, tally
+from sirenlake.operators.incidents import is_clean, stage_time, stage_times
 from sirenlake.schemas import BOOLEAN, DATE, DOUBLE, EVENT, LONG, STRING, TIMES, TIMESTAMP, schema
 from sirenlake.session import run_together
 from sirenlake.sources.versioned import VersionedTable, newest_per, summed_per
@@ -43,6 +41,8 @@ class DistinctEvents(LiveTable):
     into one row per task first.
     """
 
+    INPUTS = EVENT.names
+
     @property
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.path, EVENT)
@@ -55,6 +55,7 @@ class DistinctEvents(LiveTable):
 class IncidentBoard(LiveTable):
     """Each incident's stage times so far, and whether it is open, clean or rejected."""
 
+    INPUTS = ("event_type", "event_ts", "incident_id")
     SCHEMA = schema(schema(incident_id=STRING), TIMES, status=STRING)
 
     @property
@@ -70,6 +71,7 @@ class IncidentBoard(LiveTable):
 class CallWindows(LiveTable):
     """Calls per town in a sliding hour. A call counts once, and as critical once any copy is."""
 
+    INPUTS = ("event_type", "event_ts", "incident_id", "town", "severity")
     SCHEMA = schema(
         town=STRING, window_start=TIMESTAMP, window_end=TIMESTAMP, calls=LONG, critical_calls=LONG
     )
@@ -105,6 +107,7 @@ class CallWindows(LiveTable):
 class FleetBoard(LiveTable):
     """Each ambulance's latest report by event time, so a late old report changes nothing."""
 
+    INPUTS = ("event_type", "event_ts", "incident_id", "ambulance_id", "station")
     SCHEMA = schema(
         ambulance_id=STRING,
         last_event=STRING,
@@ -144,6 +147,7 @@ class TownAlerts(LiveTable):
     The state of a town-day is a count per distinct response, so the median stays exact.
     """
 
+    INPUTS = ("town", "ts_call", "ts_scene")
     SCHEMA = schema(
         town=STRING,
         call_date=DATE,
@@ -158,15 +162,15 @@ class TownAlerts(LiveTable):
         return VersionedTable(self.spark, self.path, self.SCHEMA, newest_per("town", "call_date"))
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        late = tally(longer_than(RESPONSE_TARGET_MINUTES))
+        response = minutes_between("ts_call", "ts_scene")
+        late = F.count_if(response > RESPONSE_TARGET_MINUTES)
+        twice_the_median = F.median(hundredths(response)) * 2
         return (
-            with_durations(stream)
-            .withColumns({DURATION: hundredths(RESPONSE), WEIGHT: F.lit(1)})
-            .groupBy("town", F.col("event_date").alias("call_date"))
+            stream.groupBy("town", utc_date("ts_call").alias("call_date"))
             .agg(
-                tally().alias("incidents"),
-                rounded_quantile(0.5).alias("median_response_min"),
-                percent(late, tally()).alias("pct_over_15min"),
+                F.count("*").alias("incidents"),
+                rounded_ratio(twice_the_median, F.lit(200)).alias("median_response_min"),
+                percent(late, F.count("*")).alias("pct_over_15min"),
             )
             .withColumn("alert", THRESHOLDS.breached())
         )
@@ -180,6 +184,7 @@ class ResponseBreaches(LiveTable):
     the target after the previous batch. The watch list carries the clock along too.
     """
 
+    INPUTS = ("event_type", "event_ts", "incident_id")
     SCHEMA = schema(
         incident_id=STRING,
         breach=STRING,

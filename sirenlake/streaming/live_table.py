@@ -1,7 +1,7 @@
 """What all live tables share: a stateful aggregate whose changed rows are stored after each batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ class LiveTable(ABC):
     hot key costs no more than any other, and their result does not depend on batch boundaries.
     """
 
+    # The columns of the stream that the table needs.
+    INPUTS: Sequence[str]
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sirenlake.operators.joins import broadcast_if_small, salted_join
 from sirenlake.operators.ordering import Timeline, after, before, number_rows, rank_descending
-from sirenlake.operators.sizing import broadcast_if_small
 from tests.support import physical_plan, rows_of
 
 
@@ -67,3 +67,13 @@ def test_only_a_measured_small_side_is_broadcast(skewed, max_bytes, join):
     joined = skewed.join(broadcast_if_small(skewed.groupBy("key").count(), max_bytes), "key")
     assert join in physical_plan(joined)
     assert joined.count() == 3000
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_gives_the_plain_rows_from_many_tasks(spark, skewed, how):
+    other = spark.sql("values ('hot', 1), ('hot', 2), ('k1', 3), ('unused', 4)").toDF("key", "tag")
+    joined = salted_join(skewed, other, ["key"], how, split_above_rows=100)
+    assert rows_of(joined) == rows_of(skewed.join(other, "key", how))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 'hot'").select("task")
+    assert tasks.distinct().count() > 4

@@ -5,11 +5,14 @@ import numpy as np
 import pytest
 
 from sirenlake.operators.quantiles import (
-    duration_histogram,
+    MEDIAN,
+    P90,
+    durations_by,
     quantile,
     rounded_quantile,
     selected_quantiles,
     tally,
+    with_positions,
 )
 from sirenlake.schemas import DOUBLE, LONG, STRING, schema
 from sirenlake.sources.literals import literal_table
@@ -29,12 +32,11 @@ def test_histogram_statistics_equal_exact_arithmetic(spark):
     rows = [(key, value / 100) for key, values in groups.items() for value in values]
     frame = literal_table(spark, rows, schema(key=LONG, minutes=DOUBLE))
 
-    cells = duration_histogram(frame, ["key"], "minutes").groupBy("key")
-    found = cells.agg(tally(), quantile(0.5), rounded_quantile(0.5), rounded_quantile(0.9))
+    cells = durations_by(frame, ["key"], "minutes")
+    found = cells.agg(tally(), quantile(MEDIAN), rounded_quantile(MEDIAN), rounded_quantile(P90))
 
-    half, most = Fraction(1, 2), Fraction(9, 10)
     expected = [
-        (key, len(v), float(np.median(v)) / 100, exact_tenths(v, half), exact_tenths(v, most))
+        (key, len(v), float(np.median(v)) / 100, exact_tenths(v, MEDIAN), exact_tenths(v, P90))
         for key, v in groups.items()
     ]
     assert_same_rows(found.collect(), expected)
@@ -42,8 +44,8 @@ def test_histogram_statistics_equal_exact_arithmetic(spark):
 
 def test_quantiles_stay_exact_for_trillions_of_rows(spark):
     cells = [(2000, 9 * 10**11), (2050, 10**11)]
-    histogram = literal_table(spark, cells, schema(hundredths=LONG, weight=LONG))
-    assert rows_of(histogram.agg(tally(), rounded_quantile(0.9))) == [(10**12, 20.1)]
+    histogram = with_positions(literal_table(spark, cells, schema(hundredths=LONG, weight=LONG)), [])
+    assert rows_of(histogram.agg(tally(), rounded_quantile(P90))) == [(10**12, 20.1)]
 
 
 @pytest.mark.parametrize("bucket_bits", [0, 4, 20, 62])
@@ -52,6 +54,7 @@ def test_selection_equals_sorting(spark, bucket_bits):
     groups = {
         "spread": [rng.randrange(-(10**12), 10**12) for _ in range(500)],
         "crowded": [rng.randrange(40) for _ in range(1001)],
+        "all sizes": [rng.choice((-1, 1)) * 2 ** (n % 40) + n % 3 - 1 for n in range(500)],
         "far apart": [1, 10**15],
         "single": [-7],
         None: [5, 5, 5, 6],
@@ -59,8 +62,8 @@ def test_selection_equals_sorting(spark, bucket_bits):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     frame = literal_table(spark, [*rows, ("no values", None)], schema(key=STRING, micros=LONG))
 
-    wanted = {"least": 0.0, "median": 0.5, "p90": 0.9, "most": 1.0}
+    wanted = {"least": Fraction(0), "median": MEDIAN, "p90": P90, "most": Fraction(1)}
     found = selected_quantiles(frame, "key", "micros", wanted, bucket_bits)
 
-    expected = [(key, *np.quantile(v, list(wanted.values())).tolist()) for key, v in groups.items()]
+    expected = [(key, *np.quantile(v, [0, 0.5, 0.9, 1]).tolist()) for key, v in groups.items()]
     assert_same_rows(found.collect(), expected)
