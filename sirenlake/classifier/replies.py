@@ -1,6 +1,6 @@
 """From a log of the model's responses to one outcome and pair of labels per request."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.classifier.client import (
@@ -23,7 +23,7 @@ FENCES = r"\A(?:```json)?(?:```)?|```\z"
 
 
 def with_predictions(rows: DataFrame, reply: str = "reply_text") -> DataFrame:
-    """Replace a column of raw answers with ``pred_type`` and ``pred_severity``; junk gives nulls."""
+    """Replace a column of raw answers with ``pred_type`` and ``pred_severity``, null for junk."""
     text = stripped(F.regexp_replace(stripped(reply), FENCES, ""))
     answer = whole_object(text, "struct<incident_type: string, severity: string>", "severity")
     labels = {
@@ -42,12 +42,11 @@ def settle(responses: DataFrame, key: str) -> DataFrame:
     """
     status = F.col("http_status")
     backoff = F.pow(2.0, "attempt")
-    wait = F.when(
-        status == RATE_LIMITED, F.least(F.coalesce("retry_after", backoff), F.lit(LONGEST_RATE_WAIT))
-    ).when(status >= FIRST_SERVER_ERROR, backoff)
+    asked_wait = F.least(F.coalesce("retry_after", backoff), F.lit(LONGEST_RATE_WAIT))
+    wait = F.when(status == RATE_LIMITED, asked_wait).when(status >= FIRST_SERVER_ERROR, backoff)
     answer = F.when(status == OK, F.col("reply_text"))
     response = F.struct("reply_id", "http_status", wait.alias("wait"), answer.alias("answer"))
-    tried = [F.min(F.when(F.col("attempt") == attempt, response)) for attempt in range(MAX_ATTEMPTS)]
+    tried = [F.min(F.when(F.col("attempt") == no, response)) for no in range(MAX_ATTEMPTS)]
 
     # A response without a wait ends the exchange, as does a missing one or the end of the list.
     ends = F.array_append(F.transform("tried.wait", lambda seconds: seconds.isNull()), True)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.rounding import percent
-from sirenlake.vocabulary import CRITICAL, GOLDEN_HOUR_MINUTES
+from sirenlake.vocabulary import CRITICAL, GOLDEN_HOUR_MINUTES, SEVERITIES
 
 
 def hits(truth: str, predicted: str) -> Column:
@@ -45,9 +45,10 @@ def top_confusions(predictions: DataFrame, places: int = 5) -> DataFrame:
     """The commonest pairs of a true type and another that was predicted for it."""
     order = [F.desc("calls"), "truth", "predicted"]
     commonest = (
-        predictions.where(F.col("incident_type") != F.col("pred_type"))
-        .groupBy(F.col("incident_type").alias("truth"), F.col("pred_type").alias("predicted"))
-        .agg(F.count("*").alias("calls"))
+        predictions.withColumnsRenamed({"incident_type": "truth", "pred_type": "predicted"})
+        .groupBy("truth", "predicted")
+        .agg(F.count_if(F.col("truth") != F.col("predicted")).alias("calls"))
+        .where(F.col("calls") > 0)
         .orderBy(*order)
         .limit(places)
     )
@@ -55,6 +56,29 @@ def top_confusions(predictions: DataFrame, places: int = 5) -> DataFrame:
     return commonest.select(place.alias("place"), "*")
 
 
+def triage_errors(predictions: DataFrame) -> DataFrame:
+    """Per true severity, the calls rated right, too low, too high or not at all.
+
+    Accuracy treats these alike, but only rating a call too low delays help.
+    """
+    truth, predicted = (
+        F.array_position(F.lit(list(SEVERITIES)), F.col(name))
+        for name in ("severity", "pred_severity")
+    )
+    return (
+        predictions.where(F.col("severity").isin(*SEVERITIES))
+        .groupBy("severity")
+        .agg(
+            F.count("*").alias("calls"),
+            hits("severity", "pred_severity").alias("correct"),
+            F.count_if(predicted > truth).alias("under_triaged"),
+            F.count_if(predicted < truth).alias("over_triaged"),
+            F.count_if(predicted.isNull()).alias("unrated"),
+            percent(F.count_if(predicted > truth), F.count("*")).alias("under_triaged_pct"),
+        )
+    )
+
+
 def golden_hour_by_label(predicted_fact: DataFrame) -> DataFrame:
     """The monthly golden-hour rate on true and on predicted severities, side by side."""
     truly = F.col("severity") == CRITICAL

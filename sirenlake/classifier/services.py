@@ -13,7 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from sirenlake.classifier import client
 from sirenlake.classifier.prompt import DEFAULT_MODEL, chat_request, user_content
-from sirenlake.classifier.replies import attach_outcomes, settle
+from sirenlake.classifier.replies import ANSWERED, attach_outcomes, settle
+from sirenlake.learning.call_text import CallTextModel
 from sirenlake.operators.joins import salted_join
 from sirenlake.schemas import MODEL_RESPONSE, STRING, schema
 from sirenlake.sources.storage import stored
@@ -45,6 +46,25 @@ class RecordedService:
         return attach_outcomes(calls, responses)
 
 
+@dataclass(frozen=True)
+class TrainedService:
+    """Labels calls inside Spark with models trained on past incidents. It always answers."""
+
+    type_model: CallTextModel
+    severity_model: CallTextModel
+
+    def classify(self, calls: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+        typed = self.type_model.label(calls, "pred_type").drop("confidence")
+        labelled = self.severity_model.label(typed, "pred_severity").drop("confidence")
+        return labelled.withColumns(
+            {
+                "outcome": F.lit(ANSWERED),
+                "attempts": F.lit(1).cast("long"),
+                "wait_seconds": F.lit(0.0),
+            }
+        )
+
+
 @dataclass(frozen=True)
 class HostedService:
     """Asks a live model, over ``connections`` tasks that share ``requests_per_minute`` equally.

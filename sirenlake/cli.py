@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from sirenlake import plans
 from sirenlake.classifier.client import ChatEndpoint
 from sirenlake.classifier.prompt import DEFAULT_MODEL
-from sirenlake.classifier.services import HostedService, RecordedService, Service
+from sirenlake.classifier.services import HostedService, RecordedService, Service, TrainedService
 from sirenlake.errors import ClassificationError, DataQualityError
-from sirenlake.jobs import compaction, exports, incident_table, labelling, refresh, warehouse
+from sirenlake.jobs import (
+    compaction,
+    exports,
+    incident_table,
+    labelling,
+    refresh,
+    training,
+    warehouse,
+)
 from sirenlake.jobs.notices import Webhook
+from sirenlake.learning.call_text import CallTextModel
 from sirenlake.schemas import INCIDENT, RAW_EVENT
 from sirenlake.session import cluster_session, local_session
 from sirenlake.sources import lake
@@ -144,6 +153,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     exports.write_dashboard_extract(fact, args.output)
 
 
+def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the dashboard's panels, already aggregated, from the fact table."""
+    fact = warehouse.read_model(spark, args.warehouse, warehouse.FACT)
+    exports.write_dashboard_panels(fact, args.output)
+
+
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from an append-only table of events or closed incidents."""
     board, schema = BOARDS[args.board]
@@ -171,6 +186,13 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
     labelling.evaluate_sample(incidents, service, args.output, args.limit, args.seed, args.model)
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train classifiers of type and severity that can replace the hosted model."""
+    incidents = lake.incident_table(spark, args.incidents).read()
+    training.train_incident_type(incidents, args.held_out_from, f"{args.output}/type")
+    training.train_severity(incidents, args.held_out_from, f"{args.output}/severity")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of recorded tables."""
     result = ready_made_queries()[args.name](spark, args.data_dir)
@@ -183,6 +205,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
     if args.replies:
         return RecordedService(spark.read.parquet(args.replies))
+    if args.trained:
+        paths = [f"{args.trained}/{label}/model" for label in ("type", "severity")]
+        return TrainedService(*[CallTextModel.load(spark, path) for path in paths])
     endpoint = ChatEndpoint(args.url, args.key_variable)
     return HostedService(endpoint, args.requests_per_minute, args.connections)
 
@@ -224,6 +249,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--webhook-variable", help="environment variable with a chat webhook URL")
     command("platform", _platform, "topic", "root")
     command("extract", _extract, "warehouse", "output")
+    command("panels", _panels, "warehouse", "output")
 
     live = command("live", _live, "source", "output")
     live.add_argument("--board", choices=BOARDS, required=True)
@@ -235,6 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     evaluate = _add_service_options(command("evaluate", _evaluate, "incidents", "output"))
     evaluate.add_argument("--limit", type=int, default=100)
     evaluate.add_argument("--seed", type=int, default=42)
+    command("train", _train, "incidents", "output").add_argument(
+        "held_out_from", type=dt.date.fromisoformat, help="calls from this date on are for scoring"
+    )
 
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
@@ -253,6 +282,7 @@ def _add_service_options(parser: argparse.ArgumentParser) -> argparse.ArgumentPa
     service = parser.add_mutually_exclusive_group(required=True)
     service.add_argument("--url", help="a chat-completions endpoint")
     service.add_argument("--replies", metavar="PATH", help="a table of recorded responses")
+    service.add_argument("--trained", metavar="PATH", help="the output of the train command")
     parser.add_argument("--model", default=DEFAULT_MODEL)
     parser.add_argument("--key-variable", help="executors' environment variable with the API key")
     parser.add_argument("--requests-per-minute", type=float, default=30)

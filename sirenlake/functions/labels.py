@@ -1,5 +1,6 @@
-"""Free-form incident types and severities mapped to the canonical vocabulary."""
+"""Free-form labels and names brought to a canonical form."""
 
+import unicodedata
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -10,12 +11,26 @@ from sirenlake.vocabulary import SEVERITY_SYNONYMS, TYPE_SYNONYMS
 # Every white-space character of Unicode; the last of them is U+3000.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# Each accented Latin letter with the plain letter that it is built on.
+PLAIN_LETTERS = {
+    letter: unicodedata.normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x250))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+}
+
 
 def stripped(text: Column | str) -> Column:
     """Text without white space around it. Spark's ``trim`` would leave tabs and line breaks."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def folded(text: Column | str) -> Column:
+    """Text in lower case without padding or accents, in whichever Unicode form they came."""
+    accented, unaccented = "".join(PLAIN_LETTERS), "".join(PLAIN_LETTERS.values())
+    plain = F.translate(F.lower(stripped(text)), accented, unaccented)
+    return F.regexp_replace(plain, r"\p{M}", "")
+
+
 def canonical_type(text: Column | str) -> Column:
     """The incident type that the text names, or null. Spaces and hyphens count as underscores."""
     return _look_up(F.translate(F.lower(stripped(text)), " -", "__"), TYPE_SYNONYMS)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from sirenlake.operators import dashboard
 from sirenlake.operators.messages import encode_events, is_publishable, with_event_fields
 from sirenlake.schemas import BOOLEAN, DOUBLE, EVENT, LONG, STRING, schema
 from sirenlake.session import run_together
-from sirenlake.sources import files
+from sirenlake.sources import files, storage
 from sirenlake.sources.topics import Topic
 from sirenlake.vocabulary import CALL
 
@@ -28,6 +29,15 @@ EXTRACT = schema(
     station=STRING,
     rain=BOOLEAN,
 )
+PANELS = (
+    dashboard.kpi_summary,
+    dashboard.kpi_filter_cube,
+    dashboard.town_profile,
+    dashboard.hourly_profile,
+    dashboard.type_counts,
+    dashboard.severity_mix,
+    dashboard.station_heatmap,
+)
 
 # Spark numbers part files with five digits; any more would not sort by name.
 MOST_LOG_FILES = 100_000
@@ -77,7 +87,7 @@ def export_event_log(events: DataFrame, path: str) -> ExportCounts:
         F.count("*").alias("events"),
         F.count_if(F.col("event_type") == CALL).alias("calls"),
     )
-    counted.select(json_line(*EVENT.names)).write.mode("overwrite").text(path)
+    storage.replacing(counted.select(json_line(*EVENT.names)), path).text(path)
     counts = ExportCounts(**written.get)
     log.info("%s: exported %d events, %d of them calls", path, counts.events, counts.calls)
     return counts
@@ -118,6 +128,14 @@ def read_dashboard_extract(spark: SparkSession, path: str) -> DataFrame:
     return files.read_json(spark, path, EXTRACT)
 
 
+def write_dashboard_panels(fact: DataFrame, folder: str) -> None:
+    """Replace one small JSON table per panel, for when the extract is too large for a browser."""
+    writes = [
+        partial(files.write_json, panel(fact), f"{folder}/{panel.__name__}") for panel in PANELS
+    ]
+    run_together(fact.sparkSession, *writes)
+
+
 def log_order() -> list[Column]:
     """What an exported log is sorted by."""
     incident_key = F.coalesce("incident_id", F.lit("")).alias("incident_key")

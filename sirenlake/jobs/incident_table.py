@@ -2,14 +2,15 @@
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import midnight
+from sirenlake.functions.clock import utc_date
 from sirenlake.operators import incidents
-from sirenlake.operators.joins import broadcast_if_small
+from sirenlake.operators.joins import JoinSide, measure
 from sirenlake.sources import lake, storage
 from sirenlake.vocabulary import CALL
 
@@ -69,20 +70,21 @@ def merge(delivery: DataFrame, raw_path: str, incident_path: str) -> list[dt.dat
     spark = delivery.sparkSession
     table = lake.incident_table(spark, incident_path)
     table.recover()
-    stored = table.read()
+    current = table.read()
 
     touched = _incident_ids(delivery)
     restitched = _clean_incidents_among(lake.raw_table(spark, raw_path).read(), touched)
+    superseded = current.join(touched.rows, "incident_id", "left_semi")
     changes = storage.stored(
-        incidents.incident_changes(stored.join(touched, "incident_id", "left_semi"), restitched)
+        incidents.incident_changes(superseded, restitched)
         .where(F.col("change") != "unchanged")
         .select("incident_id", "new", F.array("old.event_date", "new.event_date").alias("dates"))
     )
     each_date = changes.select(F.explode("dates").alias("date"))
     dates = sorted(each_date.agg(F.collect_set("date")).first()[0])
     if dates:
-        changed = _incident_ids(changes)
-        kept = stored.where(lake.on_dates(dates)).join(changed, "incident_id", "left_anti")
+        changed = _incident_ids(changes).rows
+        kept = current.where(lake.on_dates(dates)).join(changed, "incident_id", "left_anti")
         added = changes.where(F.isnotnull("new")).select("new.*")
         table.rewrite_dates(kept.unionByName(added), dates)
     log.info("%s: rewrote %d dates", incident_path, len(dates))
@@ -94,24 +96,32 @@ def backfill(
 ) -> None:
     """Rebuild the call dates from ``first`` to ``last`` and leave all others as they are.
 
-    Only incidents with a call in the range are stitched, but from their events of any date: they
-    may cross midnight, or have an earlier call that moves them out of the range.
+    Only the incidents first called in the range are stitched, but from their events of any date:
+    they may cross midnight, or have events with a wrong time or none.
     """
     if last < first:
         raise ValueError(f"the last date {last} is before the first, {first}")
     events = lake.raw_table(spark, raw_path).read()
-    sent = F.col("event_ts")
-    in_range = (sent >= midnight(first)) & (sent < midnight(last + dt.timedelta(days=1)))
-    called = _incident_ids(events.where((F.col("event_type") == CALL) & in_range))
-    rows = _clean_incidents_among(events, called).where(F.col("event_date").between(first, last))
+    calls = events.where(F.col("event_type") == CALL)
+    in_range = incidents.stage_times(calls).where(utc_date("ts_call").between(first, last))
+    rows = _clean_incidents_among(events, _incident_ids(in_range))
     dates = [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
     lake.incident_table(spark, incident_path).replace_dates(rows, dates)
 
 
-def _incident_ids(rows: DataFrame) -> DataFrame:
-    return broadcast_if_small(rows.select("incident_id").dropna().distinct())
+def _incident_ids(rows: DataFrame) -> JoinSide:
+    return measure(rows.select("incident_id").dropna().distinct())
 
 
-def _clean_incidents_among(events: DataFrame, ids: DataFrame) -> DataFrame:
-    """Spark applies broadcast ids at the scan, and others after stitching has shrunk hot ids."""
-    return incidents.clean_incidents(events).join(ids, "incident_id", "left_semi")
+def _clean_incidents_among(events: DataFrame, ids: JoinSide) -> DataFrame:
+    """The clean incidents with these ids. Of raw dates without any, only the ids are read."""
+
+    def for_ids(reduce: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+        # A shuffle join has to wait until each task has reduced its rows of a hot id.
+        if ids.is_broadcast:
+            return reduce(rows.join(ids.rows, "incident_id", "left_semi"))
+        return reduce(rows).join(ids.rows, "incident_id", "left_semi")
+
+    sightings = for_ids(lambda rows: rows.select("incident_id", "event_date").distinct(), events)
+    dates = [day for (day,) in sightings.select("event_date").distinct().collect()]
+    return for_ids(incidents.clean_incidents, events.where(lake.on_dates(dates)))

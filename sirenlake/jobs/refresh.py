@@ -14,6 +14,8 @@ from sirenlake.streaming import ingest
 
 log = logging.getLogger(__name__)
 
+COVERAGE = "coverage_gaps"
+
 OK = "ok"
 FAILED = "failed"
 SKIPPED = "skipped"
@@ -78,7 +80,7 @@ class DailyRefresh:
 
     def alert(self) -> Outcome:
         """The figure is the number of towns that breach the thresholds."""
-        coverage = warehouse.read_model(self.spark, self.warehouse_path, "coverage_gaps")
+        coverage = warehouse.read_model(self.spark, self.warehouse_path, COVERAGE)
         return Outcome(OK, *raise_response_alert(coverage, f"{self.warehouse_path}/alerts"))
 
     def _with_retries(self, task: Callable[[], Outcome]) -> Outcome:
@@ -100,9 +102,8 @@ def messages_to_coverage(messages: DataFrame, root: str) -> DataFrame:
     All tables and the checkpoint lie under ``root``, and each stage reads what the last one wrote.
     """
     spark = messages.sparkSession
-    ingest.drain(messages, f"{root}/raw", f"{root}/raw_checkpoint")
-    incident_table.rebuild(spark, f"{root}/raw", f"{root}/incidents")
-    build = warehouse.build_warehouse(
-        spark, f"{root}/incidents", f"{root}/warehouse", mart_names=["coverage_gaps"]
-    )
-    return build.models["coverage_gaps"]
+    raw, incidents, models = (f"{root}/{name}" for name in ("raw", "incidents", "warehouse"))
+    ingest.drain(messages, raw, f"{root}/raw_checkpoint")
+    incident_table.rebuild(spark, raw, incidents)
+    warehouse.build_warehouse(spark, incidents, models, mart_names=[COVERAGE])
+    return warehouse.read_model(spark, models, COVERAGE)

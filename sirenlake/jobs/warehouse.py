@@ -1,4 +1,4 @@
-"""The warehouse: a staging view over the incident lake, the fact table, four marts and their checks."""
+"""The warehouse: a staging view of the incident lake, the fact table, four marts, and checks."""
 
 import datetime as dt
 import logging
@@ -99,7 +99,8 @@ def quality_report(staging: DataFrame, enforce: bool = False) -> DataFrame:
 
 def describe_failures(failed: Collection[Row]) -> str:
     return "; ".join(
-        f"{check.model}.{check.column_name} {check.check_name}: {check.failures}" for check in failed
+        f"{check.model}.{check.column_name} {check.check_name}: {check.failures}"
+        for check in failed
     )
 
 
@@ -147,7 +148,8 @@ def build_warehouse(
 
 def read_model(spark: SparkSession, warehouse_path: str, name: str) -> DataFrame:
     """The stored fact table, mart or check results of that name."""
-    return spark.read.parquet(f"{warehouse_path}/{name}")
+    rows = spark.read.parquet(f"{warehouse_path}/{name}")
+    return marts.in_listing_order(rows, name) if name in MARTS else rows
 
 
 def _failed(results: Collection[Row]) -> list[Row]:

@@ -1,4 +1,4 @@
-"""A classifier of call text that runs inside Spark, for labelling in bulk without a hosted model."""
+"""A classifier of call text that runs inside Spark, to label in bulk without a hosted model."""
 
 import json
 from collections.abc import Sequence
@@ -49,7 +49,8 @@ class CallTextModel:
             ),
             NaiveBayes(smoothing=0.5),
         ]
-        return cls(labels, Pipeline(stages=stages).fit(examples.select(_words(), label_no.alias("label"))))
+        fitted = Pipeline(stages=stages).fit(examples.select(_words(), label_no.alias("label")))
+        return cls(labels, fitted)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CallTextModel":

@@ -21,7 +21,8 @@ def hourly_calls(incidents: DataFrame, towns: DataFrame) -> DataFrame:
     """The ``observed`` calls per listed town and ``hour_start``, for the hours that had any."""
     hour_no = F.floor(F.unix_seconds("ts_call") / SECONDS_PER_HOUR)
     return (
-        incidents.groupBy("town", F.timestamp_seconds(hour_no * SECONDS_PER_HOUR).alias("hour_start"))
+        incidents.withColumn("hour_start", F.timestamp_seconds(hour_no * SECONDS_PER_HOUR))
+        .groupBy("town", "hour_start")
         .agg(F.count("*").alias("observed"))
         .join(towns, "town", "left_semi")
     )

@@ -97,7 +97,8 @@ def kpi_summary(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
     cells = _kpi_histogram(fact.withColumn("shown", view.matches()), ["shown"])
     incidents, *figures = _kpi_figures(shown)
     distinct = F.struct(
-        F.count_distinct("town").alias("towns"), F.count_distinct("ambulance_id").alias("ambulances")
+        F.count_distinct("town").alias("towns"),
+        F.count_distinct("ambulance_id").alias("ambulances"),
     )
     reach = fact.where(view.matches()).agg(distinct).scalar()
     return (
@@ -225,7 +226,10 @@ def _band() -> Column:
 
 def _per_setting(cells: DataFrame) -> DataFrame:
     """Copy each cell of one ``severity``, ``type`` and ``sky`` to the settings that include it."""
-    sets_with = [[name for name, chosen in SEVERITY_SETTINGS.items() if s in chosen] for s in SEVERITIES]
+    sets_with = [
+        [name for name, chosen in SEVERITY_SETTINGS.items() if severity in chosen]
+        for severity in SEVERITIES
+    ]
     including = F.map_from_arrays(F.lit(list(SEVERITIES)), F.lit(sets_with))[F.col("severity")]
     types = F.when(F.isnull("type"), F.lit([ANY])).otherwise(F.array("type", F.lit(ANY)))
     return (

@@ -99,7 +99,7 @@ def busy_spans(events: DataFrame) -> DataFrame:
 def fleet_utilization(
     events: DataFrame, units: DataFrame, first_day: dt.date, end_day: dt.date
 ) -> DataFrame:
-    """The busy share of each station's units per hour of day, from ``first_day`` up to ``end_day``."""
+    """Each station's busy share per hour of day, from ``first_day`` up to ``end_day``."""
     start, end = F.col("start"), F.col("end")
     spans = (
         busy_spans(events.where(F.col("event_ts") < midnight(end_day)))
@@ -226,7 +226,7 @@ def _whole_periods(micros: Column, period: int) -> Column:
 
 
 def _micros_in_hour_of_day(until: Column) -> Column:
-    """How much of the row's ``hour_of_day`` has passed, over all days from the epoch to ``until``."""
+    """How much of the row's ``hour_of_day`` has passed on all days from the epoch to ``until``."""
     into_hour = until % MICROS_PER_DAY - F.col("hour_of_day") * MICROS_PER_HOUR
     today = F.least(F.greatest(into_hour, F.lit(0)), F.lit(MICROS_PER_HOUR))
     return _whole_periods(until, MICROS_PER_DAY) * MICROS_PER_HOUR + today

@@ -1,6 +1,7 @@
 """Joins that stay safe when a side is larger, or a key hotter, than expected."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -15,7 +16,12 @@ SPLIT_ABOVE_ROWS = 10_000
 MOST_SALTS = 1024
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+class JoinSide(NamedTuple):
+    rows: DataFrame
+    is_broadcast: bool
+
+
+def measure(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> JoinSide:
     """Compute the rows once; mark them for broadcast if they are small, else for a shuffle join.
 
     Spark guesses the size of an aggregate from its input. Left alone it would shuffle the large
@@ -24,7 +30,12 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     seen = Observation()
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))).alias("bytes")
     rows = checkpointed(rows.observe(seen, size))
-    return F.broadcast(rows) if (seen.get["bytes"] or 0) <= max_bytes else rows.hint("merge")
+    is_small = (seen.get["bytes"] or 0) <= max_bytes
+    return JoinSide(F.broadcast(rows) if is_small else rows.hint("merge"), is_small)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    return measure(rows, max_bytes).rows
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], above_rows: int) -> DataFrame:

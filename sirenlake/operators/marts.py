@@ -19,7 +19,7 @@ from sirenlake.operators.quantiles import (
     tally,
 )
 from sirenlake.schemas import DURATIONS
-from sirenlake.vocabulary import CRITICAL, GOLDEN_HOUR_MINUTES, RESPONSE_TARGET_MINUTES
+from sirenlake.vocabulary import CRITICAL, GOLDEN_HOUR_MINUTES, RESPONSE_TARGET_MINUTES, SEVERITIES
 
 RESPONSE = "minutes_to_scene"
 
@@ -27,6 +27,17 @@ RESPONSE = "minutes_to_scene"
 LEAST_INCIDENTS = 5
 
 
+def in_listing_order(mart: DataFrame, name: str) -> DataFrame:
+    """Sort the mart of that name the way it is published."""
+    orders = {
+        "response_by_town": ["call_month", F.desc("median_response_min"), "town"],
+        "golden_hour": ["call_month"],
+        "station_hourly": ["station", "call_hour"],
+        "coverage_gaps": ["worst_rank", "town"],
+    }
+    return mart.orderBy(orders[name])
+
+
 def fact_incidents(incidents: DataFrame) -> DataFrame:
     """The incident table without text and positions, and with the calendar fields of the call."""
     return incidents.select(
@@ -62,7 +73,7 @@ def response_stats(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
 def response_by_town(fact: DataFrame) -> DataFrame:
     """Response per town and month, each month's slowest towns first."""
     stats = response_stats(fact, ["town", "call_month"]).drop("pct_over_15min")
-    return stats.orderBy("call_month", F.desc("median_response_min"), "town")
+    return in_listing_order(stats, "response_by_town")
 
 
 def golden_hour(fact: DataFrame, minutes: float = GOLDEN_HOUR_MINUTES) -> DataFrame:
@@ -72,28 +83,22 @@ def golden_hour(fact: DataFrame, minutes: float = GOLDEN_HOUR_MINUTES) -> DataFr
     """
     critical_total = F.when(F.col("severity") == CRITICAL, F.col("total_minutes"))
     critical = tally(F.isnotnull(DURATION))
-    return (
-        durations_by(fact, ["call_month"], critical_total)
-        .agg(
-            critical.alias("critical_incidents"),
-            percent(tally(~longer_than(minutes)), critical).alias("golden_hour_pct"),
-            rounded_quantile(MEDIAN).alias("median_critical_total_min"),
-        )
-        .orderBy("call_month")
+    months = durations_by(fact, ["call_month"], critical_total).agg(
+        critical.alias("critical_incidents"),
+        percent(tally(~longer_than(minutes)), critical).alias("golden_hour_pct"),
+        rounded_quantile(MEDIAN).alias("median_critical_total_min"),
     )
+    return in_listing_order(months, "golden_hour")
 
 
 def station_hourly(fact: DataFrame) -> DataFrame:
     """Load and mean times per station and hour of the call."""
-    return (
-        fact.groupBy("station", "call_hour")
-        .agg(
-            F.count("*").alias("dispatches"),
-            rounded_mean(RESPONSE).alias("avg_response_min"),
-            rounded_mean("total_minutes").alias("avg_total_min"),
-        )
-        .orderBy("station", "call_hour")
+    hours = fact.groupBy("station", "call_hour").agg(
+        F.count("*").alias("dispatches"),
+        rounded_mean(RESPONSE).alias("avg_response_min"),
+        rounded_mean("total_minutes").alias("avg_total_min"),
     )
+    return in_listing_order(hours, "station_hourly")
 
 
 def town_coverage(fact: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def coverage_gaps(fact: DataFrame, least_incidents: int = LEAST_INCIDENTS) -> Da
     """Towns ranked by their published median, the longest wait first."""
     towns = town_coverage(fact).where(F.col("incidents") >= least_incidents)
     ranked = rank_descending(towns, "worst_rank", F.col("median_response_min"))
-    return ranked.orderBy("worst_rank", "town")
+    return in_listing_order(ranked, "coverage_gaps")
 
 
 def slowest_town_by_month(fact: DataFrame, least_incidents: int = LEAST_INCIDENTS) -> DataFrame:
@@ -117,3 +122,14 @@ def slowest_town_by_month(fact: DataFrame, least_incidents: int = LEAST_INCIDENT
     return judged.join(slowest, ["call_month", median]).select(
         "call_month", "town", "incidents", median
     )
+
+
+def stage_breakdown(fact: DataFrame) -> DataFrame:
+    """Per known severity, the median and 90th percentile of each duration: where the time goes."""
+    known = fact.where(F.col("severity").isin(*SEVERITIES))
+    stages = known.unpivot("severity", list(DURATIONS), "stage", "minutes")
+    return durations_by(stages, ["severity", "stage"], "minutes").agg(
+        tally().alias("incidents"),
+        rounded_quantile(MEDIAN).alias("median_min"),
+        rounded_quantile(P90).alias("p90_min"),
+    )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from sirenlake.functions.clock import utc_date
 from sirenlake.functions.json_text import iso_timestamp, json_line, whole_object
@@ -71,27 +72,32 @@ def payload_violations(messages: DataFrame) -> DataFrame:
 
     Decoding forgives all of these, so this is where a faulty sender shows up.
     """
-    typed = whole_object(F.col("text"), "map<string, variant>", "event_type")
-    payloads = _doubtful_payloads(messages).select("msg_offset", typed.alias("payload"))
+    any_values = schema(**dict.fromkeys(EVENT.names, VariantType())).simpleString()
+    payloads = _doubtful_payloads(messages).withColumn(
+        "payload", whole_object(F.col("text"), any_values, "event_type")
+    )
     payload = F.col("payload")
-    unknown_keys = F.array_except(F.map_keys(payload), F.lit(EVENT.names))
+    unknown_keys = F.array_except(F.json_object_keys("text"), F.lit(EVENT.names))
     findings = F.concat(
         F.transform(unknown_keys, lambda key: _finding(key, F.lit("unknown_key"))),
         F.array(*[_finding(F.lit(name), _problem(name, payload[name])) for name in EVENT.names]),
     )
     unparseable = F.array(_finding(F.lit(""), F.lit("unparseable")))
-    listed = payloads.select("msg_offset", F.inline(F.coalesce(findings, unparseable)))
-    return listed.where(F.isnotnull("problem"))
+    listed = F.inline(F.when(payload.isNull(), unparseable).otherwise(findings))
+    return payloads.select("msg_offset", listed).where(F.isnotnull("problem"))
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per event date, how many payloads hold each key, and which event fields none holds."""
     payload = whole_object(_payload_text(), "map<string, string>", "event_type")
-    event_date = utc_date(iso_timestamp(F.col("payload.event_ts")))
+    # As in decoding, the last value of a repeated key counts.
+    times = F.filter(F.map_entries("payload"), lambda entry: entry["key"] == "event_ts")
+    event_date = utc_date(iso_timestamp(F.col("time")))
     # Senders use few different key lists, so counting those first leaves little to explode.
     key_lists = (
         messages.select(F.explode(F.array(payload)).alias("payload"))
         .where(F.isnotnull("payload"))
+        .withColumn("time", F.try_element_at(times, F.lit(-1))["value"])
         .groupBy(event_date.alias("event_date"), F.map_keys("payload").alias("keys"))
         .count()
     )

@@ -92,7 +92,8 @@ def _cube(*axes: str) -> Column:
     It is never null. For a nullable join key Spark adds a filter that computes it a second time.
     """
     indices = [F.floor(F.col(axis) / F.pow(2.0, "_level")) for axis in axes]
-    return F.zeroifnull(reduce(lambda key, index: key * AXIS_SPAN + index, indices, F.col("_level")))
+    packed = reduce(lambda key, index: key * AXIS_SPAN + index, indices, F.col("_level"))
+    return F.zeroifnull(packed)
 
 
 def _listed_by_cube(sites: DataFrame, levels: list[int]) -> DataFrame:

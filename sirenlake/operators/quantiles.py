@@ -34,7 +34,7 @@ def duration_histogram(
 
 
 def with_positions(histogram: DataFrame, keys: Sequence[str], value: str = DURATION) -> DataFrame:
-    """Add to each cell how many of its group's non-null values are below it, and how many in all."""
+    """Add to each cell how many non-null values of its group are below it, and how many in all."""
     ordered = Window.partitionBy(*keys).orderBy(value)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -12,7 +12,9 @@ from sirenlake.functions.clock import (
     micros_between,
     whole_seconds,
 )
-from sirenlake.functions.geo import km_from
+from sirenlake.functions.geo import SERVICE_AREA, Area, km_from
+from sirenlake.functions.rounding import percent
+from sirenlake.operators.joins import salted_join
 from sirenlake.operators.ordering import Timeline, after, before
 from sirenlake.operators.proximity import nearest_site, sites_within
 from sirenlake.sources.storage import checkpointed
@@ -53,6 +55,27 @@ def nearest_hospital(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
     )
 
 
+def hospital_bypass(
+    incidents: DataFrame, hospitals: DataFrame, area: Area = SERVICE_AREA
+) -> DataFrame:
+    """Per hospital, the patients nearest to it who were driven to another that is further away.
+
+    A high share points to a hospital that is full, or lacks what its neighbourhood needs.
+    """
+    destinations = hospitals.select("hospital", F.struct("lat", "lon").alias("destination"))
+    trips = incidents.where(area.contains()).join(destinations, "hospital")
+    detours = nearest_site(trips, hospitals.select("list_no", "hospital", "lat", "lon")).select(
+        "site.hospital", (km_from(F.col("destination")) - F.col("km")).alias("extra_km")
+    )
+    bypassed = F.col("extra_km") > 0
+    return detours.groupBy("hospital").agg(
+        F.count("*").alias("nearest_to"),
+        F.count_if(bypassed).alias("bypassed"),
+        percent(F.count_if(bypassed), F.count("*")).alias("bypassed_pct"),
+        F.avg(F.when(bypassed, F.col("extra_km"))).alias("avg_extra_km"),
+    )
+
+
 def earliest_arrival(
     calls: DataFrame, units: DataFrame, handling: dt.timedelta = CALL_HANDLING
 ) -> DataFrame:
@@ -124,20 +147,26 @@ def _offered_units(requests: DataFrame, units: DataFrame) -> DataFrame:
     Units already free all leave at once, so the first listed stands for them. Of those free later,
     only the next to be free in each of the three traffic conditions can win.
     """
+    instant = ["depot", "ts"]
     free_times = units.select(
         F.struct("lat", "lon").alias("depot"),
         F.col("free_at").alias("ts"),
         F.struct("list_no", "ambulance_id", "station", "free_at").alias("unit"),
     )
-    entries = requests.unionByName(free_times, allowMissingColumns=True)
-    entries = entries.withColumn("is_call", F.isnull("unit"))
-    unit_speed = F.when(~F.col("is_call"), driving.dry_speed_kmh("ts"))
+    instants = (
+        free_times.unionByName(requests.select(instant), allowMissingColumns=True)
+        .groupBy(instant)
+        .agg(F.min("unit").alias("unit"))
+    )
+    unit_speed = driving.dry_speed_kmh("unit.free_at")
     upcoming = {
         f"next_{no}": after(F.min, F.when(unit_speed == speed, F.struct("ts", "unit")))
         for no, speed in enumerate(driving.DRY_SPEEDS)
     }
-    scanned = Timeline("depot", "ts", ties=["is_call"]).scan(
-        entries, idle=before(F.min, F.col("unit")), **upcoming
+    offered = F.array(F.least("idle", "unit"), *[f"{name}.unit" for name in upcoming])
+    offers = (
+        Timeline(*instant)
+        .scan(instants, idle=before(F.min, F.col("unit")), **upcoming)
+        .select(*instant, F.array_compact(offered).alias("units"))
     )
-    offered = F.array_compact(F.array("idle", *[f"{name}.unit" for name in upcoming]))
-    return scanned.where("is_call").select(*requests.columns, F.explode(offered).alias("unit"))
+    return salted_join(requests, offers, instant).withColumn("unit", F.explode("units"))

@@ -66,7 +66,7 @@ def activity_summaries(events: DataFrame) -> DataFrame:
 
 
 def trailing_activity(summaries: DataFrame, days: int = 30) -> DataFrame:
-    """Per station and day, its events and distinct ambulances and incidents of the last ``days``."""
+    """Per station and day, the events, distinct ambulances and incidents of the last ``days``."""
     by_date = Window.partitionBy("station").orderBy(F.unix_date("event_date"))
     recent = by_date.rangeBetween(1 - days, 0)
     return summaries.select(

@@ -1,10 +1,11 @@
-"""Queries that audit the raw event log."""
+"""Queries that audit what senders deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sirenlake.operators import audits
+from sirenlake.operators import audits, spellings
 from sirenlake.plans.inputs import load_events
 from sirenlake.schemas import EVENT
+from sirenlake.sources.recorded import load
 from sirenlake.vocabulary import ACCEPTED_VALUES
 
 
@@ -42,3 +43,10 @@ def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events arrived, and how many earlier dates they reopened."""
     return audits.arrival_lag(load_events(spark, data_dir))
+
+
+def town_spelling_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted town names on closed incidents, each with the town it probably means."""
+    incidents = load(spark, data_dir, "incident_records")
+    repairs = spellings.spelling_repairs(incidents, load(spark, data_dir, "towns"), "town")
+    return repairs.withColumnRenamed("rows", "incidents")

@@ -80,3 +80,19 @@ ARRIVAL_LAG = f"""
             (epoch_us(kafka_ts) - epoch_us(event_ts)) / 1e6 as lag_s
         from {EVENTS})
     group by all"""
+
+_PLAIN = r"strip_accents(lower(regexp_replace({}, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')))"
+
+TOWN_SPELLING_REPAIRS = f"""
+    with unlisted as (
+        select town as spelling, count(*) as incidents from incident_records
+        where town is not null and town not in (select town from towns) group by all
+    ), nearest as (
+        select spelling, town,
+            levenshtein({_PLAIN.format("spelling")}, {_PLAIN.format("town")}) as edits
+        from unlisted, towns where edits <= 1
+        qualify edits = min(edits) over (partition by spelling)
+    )
+    select spelling, incidents, town as suggestion, edits
+    from unlisted left join (from nearest qualify count(*) over (partition by spelling) = 1)
+        using (spelling)"""

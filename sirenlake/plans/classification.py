@@ -38,7 +38,8 @@ def classify_sample_and_score(
     """Label a sample and report on it; return its rows, each with the sample's overall scores."""
     incidents = load(spark, data_dir, "incident_records")
     folder = work_folder(spark, "evaluation")
-    done = labelling.evaluate_sample(incidents, _service(spark, data_dir), folder, limit, seed, model)
+    service = _service(spark, data_dir)
+    done = labelling.evaluate_sample(incidents, service, folder, limit, seed, model)
     return done.predictions.select(
         F.row_number().over(Window.orderBy("incident_id")).cast("long").alias("sample_no"),
         "*",
@@ -97,6 +98,11 @@ def top_confusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_confusions(_predictions(spark, data_dir))
 
 
+def triage_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the classifier rates each severity too low or too high."""
+    return scoring.triage_errors(_predictions(spark, data_dir))
+
+
 def golden_hour_by_predicted_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the golden-hour rate moves when the classifier decides who is critical."""
     return scoring.golden_hour_by_label(_predictions(spark, data_dir))
@@ -113,4 +119,5 @@ def _service(spark: SparkSession, data_dir: str) -> RecordedService:
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replies.attach_outcomes(load_fact(spark, data_dir), load(spark, data_dir, "model_replies"))
+    responses = load(spark, data_dir, "model_replies")
+    return replies.attach_outcomes(load_fact(spark, data_dir), responses)

@@ -1,6 +1,6 @@
 """The results of the classification queries, in DuckDB SQL."""
 
-from sirenlake.plans.common_sql import FACT, rounded
+from sirenlake.plans.common_sql import FACT, SEVERITIES, rounded
 from sirenlake.vocabulary import SEVERITY_SYNONYMS, TYPE_SYNONYMS
 
 
@@ -88,6 +88,17 @@ TOP_CONFUSIONS = f"""
     from ({CALL_OUTCOMES}) where incident_type <> pred_type
     group by incident_type, pred_type qualify place <= 5"""
 
+TRIAGE_ERRORS = f"""
+    select severity, count(*) as calls, count(*) filter (milder = 0) as correct,
+        count(*) filter (milder > 0) as under_triaged, count(*) filter (milder < 0) as over_triaged,
+        count(*) - count(milder) as unrated,
+        {rounded("100 * under_triaged / calls")} as under_triaged_pct
+    from (
+        select severity, list_position(list_value{SEVERITIES}, pred_severity)
+            - list_position(list_value{SEVERITIES}, severity) as milder
+        from ({CALL_OUTCOMES}) where severity in {SEVERITIES})
+    group by severity"""
+
 _IN_TIME_PCT = "100 * avg((date_diff('second', ts_call, ts_hospital) <= 3600)::int)"
 
 GOLDEN_HOUR_BY_LABEL = f"""

@@ -7,7 +7,8 @@ TYPES = """('road_accident', 'cardiac', 'heat_stroke', 'violence', 'fall', 'resp
 SEVERITIES = "('critical', 'serious', 'moderate', 'minor')"
 
 ATTRIBUTES = (
-    "town, lat, lon, incident_type, severity, call_text, is_raining, ambulance_id, station, hospital"
+    "town, lat, lon, incident_type, severity, call_text, is_raining, ambulance_id, station, "
+    "hospital"
 )
 EVENT_FIELDS = f"event_type, event_ts, incident_id, {ATTRIBUTES}"
 TIMES = "ts_call, ts_dispatch, ts_scene, ts_depart, ts_hospital"

@@ -39,7 +39,8 @@ KPI_FILTER_CUBE = f"""
     select severities, kind as incident_type, weather, count(incident_id) as incidents,
         {MEDIAN}, {P90}, {_GOLDEN_HOUR}, count(distinct town) as towns
     from settings left join {FACT} fact on list_contains(split(severities, '+'), severity)
-        and kind in ('all', fact.incident_type) and weather in ('all', if(is_raining, 'rain', 'dry'))
+        and kind in ('all', fact.incident_type)
+        and weather in ('all', if(is_raining, 'rain', 'dry'))
     group by severities, kind, weather"""
 
 TOWN_PROFILE = f"""

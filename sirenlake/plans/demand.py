@@ -14,7 +14,7 @@ def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of incident types in and out of the heat season, its peak hours and weekend nights."""
+    """How the mix of incident types shifts in the heat season, its peak and on weekend nights."""
     return demand.type_mix_by_regime(load(spark, data_dir, "incident_records"))
 
 

@@ -58,6 +58,12 @@ def nearest_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.nearest_hospital(incidents, load(spark, data_dir, "hospitals"))
 
 
+def hospital_bypass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each hospital is passed over for one further away, and by how much."""
+    incidents = load(spark, data_dir, "incident_records")
+    return routing.hospital_bypass(incidents, load(spark, data_dir, "hospitals"))
+
+
 def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit that could reach each waiting call first."""
     calls = load(spark, data_dir, "waiting_calls")

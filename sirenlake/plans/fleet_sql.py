@@ -1,6 +1,15 @@
 """The results of the fleet queries, in DuckDB SQL. They compare all pairs, for small data only."""
 
-from sirenlake.plans.common_sql import EVENTS, INCIDENTS, in_utc, km, seconds, speed
+from sirenlake.plans.common_sql import (
+    EVENTS,
+    IN_SERVICE_AREA,
+    INCIDENTS,
+    in_utc,
+    km,
+    rounded,
+    seconds,
+    speed,
+)
 
 _REPORTS = f"(select * from {EVENTS} where event_ts is not null and ambulance_id <> '')"
 
@@ -14,7 +23,8 @@ DOUBLE_BOOKINGS = f"""
     from (
         select distinct ambulance_id, event_type, event_ts, incident_id from {_REPORTS}
         where event_type in ('ambulance_dispatched', 'ambulance_available'))
-    window unit as (partition by ambulance_id order by event_ts, event_type, incident_id nulls first)
+    window unit as (
+        partition by ambulance_id order by event_ts, event_type, incident_id nulls first)
     qualify event_type = 'ambulance_dispatched' and lag(event_type) over unit = event_type"""
 
 ON_SCENE_NORMS = f"""
@@ -93,6 +103,17 @@ NEAREST_HOSPITAL = f"""
     from incident_records scene left join hospitals ward on scene.lat + scene.lon is not null
     qualify row_number() over (partition by incident_id order by km, list_no, ward.hospital) = 1"""
 
+HOSPITAL_BYPASS = f"""
+    select nearest_hospital as hospital, count(*) as nearest_to,
+        count(*) filter (extra > 0) as bypassed,
+        {rounded("100 * avg((extra > 0)::int)")} as bypassed_pct,
+        avg(extra) filter (extra > 0) as avg_extra_km
+    from (
+        select nearest_hospital, {km("ward", "scene")} - km as extra
+        from (from incident_records where {IN_SERVICE_AREA}) scene
+        join hospitals ward using (hospital) join ({NEAREST_HOSPITAL}) using (incident_id))
+    group by nearest_hospital"""
+
 EARLIEST_ARRIVAL = f"""
     with calls as {in_utc("waiting_calls", "call_ts")}, options as (
         select call_id, ambulance_id, station, list_no,

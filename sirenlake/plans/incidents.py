@@ -34,7 +34,7 @@ def messages_to_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the platform from recorded messages to the towns that wait longest."""
     stream = replay(spark, table_path(data_dir, "dispatch_messages"), MESSAGE)
     coverage = refresh.messages_to_coverage(stream, work_folder(spark, "platform"))
-    return coverage.withColumn("alert", THRESHOLDS.breached()).orderBy("worst_rank", "town")
+    return coverage.withColumn("alert", THRESHOLDS.breached())
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def rejected_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_incident_table(
     spark: SparkSession, data_dir: str, built_on: dt.date = dt.date(2025, 4, 1)
 ) -> DataFrame:
-    """Merge all later arrivals into the table as of ``built_on``; show what each incident became."""
+    """Merge all later arrivals into the table as of ``built_on``; show each incident's change."""
     table = _table_as_of(spark, data_dir, built_on)
     before = stored(table.read())
     delivery = load_events(spark, data_dir).where(F.col("kafka_ts") >= midnight(built_on))

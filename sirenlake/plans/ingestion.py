@@ -30,7 +30,7 @@ def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_continuous(
     spark: SparkSession, data_dir: str, interval: str = "100 milliseconds", parts: int = 3
 ) -> DataFrame:
-    """Deliver the recorded messages in parts to a running stream; count what it wrote per day and type."""
+    """Deliver the messages in parts to a running stream; count what it wrote per day and type."""
     folder = work_folder(spark, "ingest")
     recorded = load(spark, data_dir, "dispatch_messages")
     topic = FolderTopic(work_folder(spark, "topic"))

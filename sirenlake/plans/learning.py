@@ -1,24 +1,15 @@
 """Queries that train on the incidents called before a date and predict the later ones."""
 
 import datetime as dt
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.classifier.scoring import hit_rate
-from sirenlake.functions.clock import midnight
+from sirenlake.jobs import training
 from sirenlake.learning import hourly_demand
-from sirenlake.learning.call_text import CallTextModel
-from sirenlake.learning.response_time import ResponseTimeModel
-from sirenlake.operators.marts import RESPONSE
-from sirenlake.operators.quantiles import MEDIAN, durations_by, quantile
 from sirenlake.plans.inputs import load_incidents
-from sirenlake.sources import storage
 from sirenlake.sources.recorded import load
-from sirenlake.vocabulary import INCIDENT_TYPES, SEVERITIES
-
-log = logging.getLogger(__name__)
+from sirenlake.sources.storage import checkpointed, work_folder
 
 HELD_OUT_FROM = dt.date(2025, 5, 1)
 
@@ -26,63 +17,29 @@ HELD_OUT_FROM = dt.date(2025, 5, 1)
 def learn_incident_type(
     spark: SparkSession, data_dir: str, held_out_from: dt.date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Train and save a classifier of incident type, and label the later calls with the saved one."""
-    folder = storage.work_folder(spark, "incident-type")
-    past, later = _split(spark, data_dir, held_out_from)
-    CallTextModel.train(past, "incident_type", INCIDENT_TYPES).save(spark, f"{folder}/model")
-    labelled = CallTextModel.load(spark, f"{folder}/model").label(later, "pred_type")
-    labelled = storage.stored(
-        labelled.select("incident_id", "incident_type", "pred_type", "confidence")
-    )
-    # The row without a type is the overall one.
-    scores = labelled.where(F.col("incident_type").isin(*INCIDENT_TYPES)).rollup("incident_type")
-    accuracy = hit_rate("incident_type", "pred_type").alias("accuracy")
-    _report(scores.agg(F.count("*").alias("calls"), accuracy), folder)
-    return labelled
+    """The later calls' incident types, as told from their text by a saved model."""
+    incidents = load_incidents(spark, data_dir)
+    return training.train_incident_type(incidents, held_out_from, work_folder(spark, "training"))
 
 
 def learn_severity(
     spark: SparkSession, data_dir: str, held_out_from: dt.date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Predict the later calls' severity from their text, beside always guessing the commonest."""
-    past, later = _split(spark, data_dir, held_out_from)
-    model = CallTextModel.train(past, "severity", SEVERITIES)
-    baseline = F.lit(model.commonest_label).alias("baseline_severity")
-    labelled = storage.stored(
-        model.label(later, "pred_severity").select(
-            "incident_id", "severity", baseline, "pred_severity"
-        )
-    )
-    scores = labelled.where(F.col("severity").isin(*SEVERITIES)).agg(
-        hit_rate("severity", "pred_severity").alias("model_accuracy"),
-        hit_rate("severity", "baseline_severity").alias("baseline_accuracy"),
-    )
-    _report(scores, storage.work_folder(spark, "severity"))
-    return labelled
+    """The later calls' severities as told from their text, beside always guessing the commonest."""
+    incidents = load_incidents(spark, data_dir)
+    return training.train_severity(incidents, held_out_from, work_folder(spark, "training"))
 
 
 def learn_response_time(
     spark: SparkSession, data_dir: str, held_out_from: dt.date = HELD_OUT_FROM
 ) -> DataFrame:
-    """Predict the later callers' waits, beside always guessing the median wait so far."""
-    past, later = _split(spark, data_dir, held_out_from)
-    model = ResponseTimeModel.train(past, load(spark, data_dir, "stations"))
-    median = durations_by(past, [], RESPONSE).agg(quantile(MEDIAN)).scalar()
-    predicted = storage.stored(
-        model.predict(later).select(
-            "incident_id",
-            F.col(RESPONSE).alias("actual_minutes"),
-            median.alias("baseline_minutes"),
-            "predicted_minutes",
-        )
-    )
-    actual = F.col("actual_minutes")
-    errors = predicted.agg(
-        F.avg(F.abs(actual - F.col("predicted_minutes"))).alias("model_mean_error"),
-        F.avg(F.abs(actual - F.col("baseline_minutes"))).alias("baseline_mean_error"),
+    """The later callers' predicted waits, beside always guessing the median wait so far."""
+    return training.train_response_time(
+        load_incidents(spark, data_dir),
+        load(spark, data_dir, "stations"),
+        held_out_from,
+        work_folder(spark, "training"),
     )
-    _report(errors, storage.work_folder(spark, "response-time"))
-    return predicted
 
 
 def forecast_hourly_demand(
@@ -92,7 +49,7 @@ def forecast_hourly_demand(
     towns = load(spark, data_dir, "towns")
     weather = load(spark, data_dir, "daily_weather")
     incidents = load(spark, data_dir, "incident_records")
-    calls = storage.checkpointed(hourly_demand.hourly_calls(incidents, towns))
+    calls = checkpointed(hourly_demand.hourly_calls(incidents, towns))
     end_day = first_day + dt.timedelta(days=days)
     forecast = hourly_demand.forecast(calls, towns, weather, first_day, end_day)
     return forecast.join(calls, ["town", "hour_start"], "left").select(

@@ -50,7 +50,8 @@ FLEET_BOARD = f"""
     ) steps (event_type, step) using (event_type)
     where event_ts is not null and ambulance_id <> ''
     qualify row_number() over (partition by ambulance_id
-        order by event_ts desc, step desc, incident_id desc nulls last, station desc nulls last) = 1"""
+        order by event_ts desc, step desc, incident_id desc nulls last, station desc nulls last
+    ) = 1"""
 
 TOWN_DAY_ALERTS = f"""
     select town, event_date as call_date, count(*) as incidents, {MEDIAN}, {OVER_TARGET},

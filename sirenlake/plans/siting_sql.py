@@ -39,8 +39,10 @@ RANKED_SITES = f"""
 def _choice(no: int) -> str:
     return f"""
     choice_{no} as materialized (
-        select {no}::bigint as round_no, site_id, count(*) filter (drive < best) as incidents_helped,
-            fsum(best - least(best, drive)) as minutes_saved, fsum(least(best, drive)) as minutes_left
+        select {no}::bigint as round_no, site_id,
+            count(*) filter (drive < best) as incidents_helped,
+            fsum(best - least(best, drive)) as minutes_saved,
+            fsum(least(best, drive)) as minutes_left
         from drives join best_{no - 1} using (incident_id) group by site_id
         having incidents_helped > 0 order by round(minutes_saved, 2) desc, site_id limit 1
     ), best_{no} as materialized (

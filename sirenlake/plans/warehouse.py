@@ -24,7 +24,7 @@ CONTROL_COLUMNS = {
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the incidents into a lake, build all six models, and return each one's control figures."""
+    """Load the incidents into a lake, build all six models, and return their control figures."""
     folder = work_folder(spark, "warehouse")
     incidents = lake.grouped_by_date(load_incidents(spark, data_dir))
     lake.incident_table(spark, f"{folder}/lake").overwrite(incidents)
@@ -71,6 +71,11 @@ def slowest_town_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.slowest_town_by_month(load_fact(spark, data_dir))
 
 
+def stage_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each stage from call to hospital takes, per severity."""
+    return marts.stage_breakdown(load_fact(spark, data_dir))
+
+
 def response_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The towns whose all-time response breaches the alert thresholds."""
     return alerts.response_alerts(marts.town_coverage(load_fact(spark, data_dir)))

@@ -42,6 +42,12 @@ SLOWEST_TOWN_BY_MONTH = f"""
     from ({RESPONSE_BY_TOWN}) where town is not null and incidents >= 5
     qualify median_response_min = max(median_response_min) over (partition by call_month)"""
 
+STAGE_BREAKDOWN = f"""
+    select severity, stage, count(*) as incidents, {rounded("median(took)")} as median_min,
+        {rounded("quantile_cont(took, 0.9)")} as p90_min
+    from (unpivot {FACT} on columns('minutes') into name stage value took)
+    where severity in {SEVERITIES} group by all"""
+
 RESPONSE_ALERTS = f"""
     select town, median_response_min, pct_over_15min from {coverage(FACT)} where {BREACHED}"""
 
@@ -83,7 +89,8 @@ CONTROL_TOTALS = " union all ".join(
 
 _ID_CHECKS = """
     select '{0}', 'incident_id', 'unique',
-        (select count(*) from (select 1 from fact group by incident_id having count(incident_id) > 1))
+        (select count(*)
+            from (select 1 from fact group by incident_id having count(incident_id) > 1))
     union all select '{0}', 'incident_id', 'not_null', count(*) - count(incident_id) from fact"""
 _NULL_CHECK = "select 'fact_incidents', '{0}', 'not_null', count(*) - count({0}) from fact"
 

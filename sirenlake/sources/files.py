@@ -3,18 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from sirenlake.sources.storage import replacing
+
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values as they are.
 CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace a CSV folder. A null is an empty field and empty text is a pair of quotes."""
-    rows.write.csv(
-        path,
-        mode="overwrite",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **CSV_DIALECT,
+    replacing(rows, path).csv(
+        path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_DIALECT
     )
 
 
@@ -26,7 +24,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Replace a JSON-lines folder. Every line has every key, null or not."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(rows, path).json(path, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -36,7 +36,7 @@ def grouped_by_date(rows: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Replace an unpartitioned Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    storage.replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -68,7 +68,8 @@ class DatedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are already ``grouped_by_date``."""
-        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        writer = storage.replacing(rows.select(self.schema.names), self.path)
+        writer.option("partitionOverwriteMode", "static").parquet(self.path, partitionBy=PARTITION)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()

@@ -3,10 +3,15 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Everything that a batch write, finished or not, leaves at the top of a table's folder.
+TABLE_ENTRIES = (
+    "{part-*,event_date=*,_SUCCESS,_temporary,__magic*,_rewrite-*,.spark-staging-*,.*.crc}"
+)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -59,6 +64,20 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer with which Spark replaces the table at the path.
+
+    Spark would wipe any folder it is given. So a path that holds anything but an earlier batch
+    table is refused, be it a mistyped parent folder or the raw table of a stream.
+    """
+    system, location = _locate(rows.sparkSession, path)
+    if system.exists(location):
+        own = system.globStatus(_locate(rows.sparkSession, f"{path}/{TABLE_ENTRIES}")[1]) or []
+        if len(own) < len(system.listStatus(location)):
+            raise FileExistsError(f"{path} holds more than a table, so it will not be replaced")
+    return rows.write.mode("overwrite")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)

@@ -68,10 +68,14 @@ class VersionedTable:
         """Store the whole content of the table at a version."""
         self._write(rows, "snapshots", version)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The current rows, or those that were current before a version was stored."""
-        snapshot = [v for v in self._versions("snapshots") if v < before][-1:]
-        changes = [v for v in self._versions("changes") if max(snapshot, default=-1) < v < before]
+    def snapshot(self, version: int) -> DataFrame:
+        """What ``replace`` stored at a version; no rows before version 0."""
+        return self._load("snapshots", [version] if version >= 0 else []).drop(VERSION)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot = self._versions("snapshots")[-1:]
+        changes = [v for v in self._versions("changes") if v > max(snapshot, default=-1)]
         rows = self._load("snapshots", snapshot).unionByName(self._load("changes", changes))
         return (self.merge(rows) if self.merge and changes else rows).select(self.schema.names)
 

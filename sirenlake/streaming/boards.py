@@ -212,7 +212,7 @@ class ResponseBreaches(LiveTable):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         incidents = (
-            changes.unionByName(self.watch_list.read(before=batch_id))
+            changes.unionByName(self.watch_list.snapshot(batch_id - 1))
             .groupBy("incident_id")
             .agg(F.min("ts_call"), F.min("ts_scene"), F.max("clock"))
             .toDF(*self.WATCHED.names)

@@ -11,7 +11,9 @@ COMMIT_INTERVAL = "30 seconds"
 
 def triggered(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
     """Commit at every interval until stopped or, without one, stop once the backlog is drained."""
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_ingest(
@@ -23,9 +25,8 @@ def start_ingest(
     the sink's commit log let a restart continue without loss or repeats, and hide the files of an
     unfinished batch from readers.
     """
-    writer = grouped_by_date(decode_messages(messages)).writeStream
-    writer = writer.format("parquet").partitionBy(PARTITION).option("checkpointLocation", checkpoint)
-    return triggered(writer, interval).start(table_path)
+    writer = triggered(grouped_by_date(decode_messages(messages)).writeStream, interval)
+    return writer.start(table_path, "parquet", partitionBy=PARTITION, checkpointLocation=checkpoint)
 
 
 def drain(messages: DataFrame, table_path: str, checkpoint: str) -> None:

@@ -1,4 +1,4 @@
-"""What all live tables share: a stateful aggregate whose changed rows are stored after each batch."""
+"""What all live tables share: a stateful aggregate whose changes are stored after each batch."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence

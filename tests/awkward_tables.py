@@ -1,4 +1,4 @@
-"""A small set of all tables, made up for the tests and dense in the cases that real data has few of.
+"""A small set of all tables, made up for the tests and dense in cases that are rare in real data.
 
 Times and positions come from coarse grids, so ties are everywhere. Any nullable value may be null,
 rows repeat, and one town, unit and incident id each hold a large share of the rows.
@@ -18,8 +18,8 @@ from sirenlake.sources.recorded import SCHEMAS
 from sirenlake.vocabulary import AVAILABLE, INCIDENT_TYPES, SEVERITIES, STAGE_TIMES
 
 DAYS = ["2025-01-31", "2025-03-17", "2025-03-30", "2025-03-31", "2025-04-05", "2025-05-31"]
-TOWNS = ["Hot"] * 6 + ["hot", " Hot", "", "Café", "Café", "\U0001f691", "Ａ"]
-TEXTS = ["chest pain", "", "  ", 'he said "hurry", twice\\', "one\r\ntwo\nthree", "\U0001f691 é"]
+TOWNS = ["Hot"] * 6 + ["hot", " Hot", "", "Caf\u00e9", "Cafe\u0301", "\U0001f691", "\uff21"]
+TEXTS = ["chest pain", "", "  ", 'he said "hurry", twice\\', "one\r\ntwo\nthree", "\U0001f691 \u00e9"]
 STATIONS = ["North", "South", "Twin", "Idle", "Unlisted"]
 UNITS = ["HIRE"] * 4 + ["", *[f"U{no}" for no in range(8)]]
 HOSPITALS = ["General", "Annex", "Far", "Unlisted"]
@@ -72,7 +72,7 @@ class AwkwardTables(random.Random):
             "fleet_units": self.units(),
             "towns": [
                 {"town": town, "lat": 24.9, "lon": 67.0, "incident_weight": 1.0}
-                for town in ("Hot", "Café", "Empty")
+                for town in ("Hot", "Caf\u00e9", "Empty")
             ],
             "stations": [
                 {"station": name, "short_code": "S", "lat": lat, "lon": lon, "ambulance_count": n}
@@ -99,7 +99,9 @@ class AwkwardTables(random.Random):
             ],
             "daily_weather": [
                 {"weather_date": dt.date.fromisoformat(day), "is_raining": rain}
-                for day, rain in zip([*DAYS[1:], "2025-07-01"], [True, False, None, True, False, True])
+                for day, rain in zip(
+                    [*DAYS[1:], "2025-07-01"], [True, False, None, True, False, True], strict=True
+                )
             ],
         }
 

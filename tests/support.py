@@ -63,7 +63,8 @@ def fact_of(spark, records: list[dict]) -> DataFrame:
 def distance_km(a: tuple[float, float], b: tuple[float, float]) -> float:
     north, east = math.radians(b[0] - a[0]) / 2, math.radians(b[1] - a[1]) / 2
     width = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0]))
-    return 2 * 6371 * math.asin(min(1, math.sqrt(math.sin(north) ** 2 + width * math.sin(east) ** 2)))
+    spread = math.sin(north) ** 2 + width * math.sin(east) ** 2
+    return 2 * 6371 * math.asin(min(1, math.sqrt(spread)))
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -1,4 +1,4 @@
-"""Requests, the live client and the labelling jobs. All calls, answers and keys here are made up."""
+"""Requests, the live client and the labelling jobs. Calls, answers and keys here are made up."""
 
 import io
 import json
@@ -138,7 +138,8 @@ def test_predictions_and_errors_are_written_even_when_errors_fail_the_job(
 ):
     incidents = load(spark, awkward_dir, "incident_records")
     with pytest.raises(ClassificationError, match="refused"):
-        labelling.label_all(incidents, WatchedService(spark, awkward_dir), str(tmp_path), enforce=True)
+        service = WatchedService(spark, awkward_dir)
+        labelling.label_all(incidents, service, str(tmp_path), enforce=True)
 
     outcomes = spark.read.parquet(f"{tmp_path}/outcomes")
     written = files.read_csv(spark, f"{tmp_path}/predictions", PREDICTION)

@@ -50,14 +50,22 @@ def test_incidents_travel_to_warehouse_and_classifier(spark, run, awkward_dir, t
     assert run("refresh @nowhere @warehouse --retry-delay 0") == 1
     assert run("extract @warehouse @extract") == 0
     assert spark.read.json(f"{tmp_path}/extract").count() == stored.count()
+    assert run("panels @warehouse @panels") == 0
+    assert spark.read.json(f"{tmp_path}/panels/kpi_filter_cube").count() == 405
 
     for job in ("label", "label-pending", "evaluate"):
         assert run(f"{job} @incidents @{job} --replies =model_replies") == 0
     assert Path(tmp_path, "evaluate", "report.md").exists()
 
+    assert run("train @incidents @models 2025-05-01") == 0
+    assert run("label @incidents @label --trained @models --enforce") == 0
+    labels = spark.read.parquet(f"{tmp_path}/label/outcomes").select("pred_type", "pred_severity")
+    assert labels.dropna().count() == stored.count()
+
 
 def test_a_ready_made_query_is_shown_or_stored(spark, run, awkward_dir, tmp_path, capsys):
     assert run(f"query severity_mix {awkward_dir}") == 0
     assert "critical" in capsys.readouterr().out
     assert run(f"query severity_mix {awkward_dir} --output @mix") == 0
-    assert rows_of(spark.read.parquet(f"{tmp_path}/mix"), "list_position") == [(1,), (2,), (3,), (4,)]
+    stored = spark.read.parquet(f"{tmp_path}/mix")
+    assert rows_of(stored, "list_position") == [(1,), (2,), (3,), (4,)]

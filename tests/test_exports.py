@@ -62,7 +62,8 @@ def test_the_exported_log_holds_the_timed_events_in_order(spark, any_dir):
     events = [parse(line.line) for line in lines]
 
     assert [line.line_no for line in lines] == list(range(1, len(lines) + 1))
-    assert [line[1:4] for line in lines] == [*map(sort_key, events)] == sorted(map(sort_key, events))
+    keys = [sort_key(event) for event in events]
+    assert [line[1:4] for line in lines] == keys == sorted(keys)
     assert as_rows(events) == events_where(any_dir, EXPORTABLE)
 
 

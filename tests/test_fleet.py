@@ -98,7 +98,7 @@ def test_an_incident_that_ends_as_another_starts_does_not_overlap_it(spark):
         ([unit("long idle", "08:00", 2), unit("first listed", "21:52:30", 1)], "first listed"),
         ([unit("in traffic", "08:00", 1), unit("after traffic", "22:00", 2)], "after traffic"),
         ([unit("near but busy", "23:59", 1, lon=67.1), unit("idle", "08:00", 2)], "idle"),
-        ([unit("on the spot", "08:00", 2, 67.1), unit("next door", "08:00", 1, 67.101)], "next door"),
+        ([unit("here", "08:00", 2, 67.1), unit("next door", "08:00", 1, 67.101)], "next door"),
         ([], None),
     ],
 )

@@ -83,7 +83,7 @@ def test_incident_types_are_normalized(spark):
     cases = {
         "Heart Attack": "cardiac",
         "Traffic-Accident": "road_accident",
-        " heatstroke\t\n": "heat_stroke",
+        "\u00a0heatstroke\t\n": "heat_stroke",
         "road  accident": None,
         "": None,
         None: None,

@@ -1,15 +1,19 @@
 import datetime as dt
+from functools import partial
+from unittest import mock
 
 import pytest
 
 from sirenlake.jobs import incident_table
 from sirenlake.operators.incidents import clean_incidents
+from sirenlake.operators.joins import measure
 from sirenlake.schemas import RAW_EVENT
 from sirenlake.sources import lake
 from tests.support import (
     Stopped,
     at,
     data_files,
+    physical_plan,
     rows_of,
     setting,
     stage_events,
@@ -76,6 +80,11 @@ def stale(spark, tmp_path):
     return Lake(spark, tmp_path)
 
 
+@pytest.fixture(params=[10**6, 0], ids=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    monkeypatch.setattr(incident_table, "measure", partial(measure, max_bytes=request.param))
+
+
 def test_a_rebuild_reports_its_counts_and_leaves_no_stale_date(spark, stale):
     first = stale.first_counts
     assert (first.incidents_in, first.written, first.dropped) == (6, 5, 1)
@@ -87,6 +96,7 @@ def test_a_rebuild_reports_its_counts_and_leaves_no_stale_date(spark, stale):
     assert len(data_files(stale.incidents.path)) == 4
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_merge_inserts_moves_and_deletes_and_spares_other_dates(stale):
     files = data_files(stale.incidents.path)
     rewritten = incident_table.merge(stale.delivery, *stale.paths)
@@ -109,6 +119,7 @@ def test_a_stopped_merge_can_be_run_again(stale):
     stale.assert_equals_full_rebuild()
 
 
+@pytest.mark.usefixtures("either_join")
 def test_a_backfill_replaces_its_range_and_nothing_else(spark, stale):
     files = data_files(stale.incidents.path)
     for _ in range(2):
@@ -117,6 +128,15 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, stale):
         assert stale.days_with_files_of(files) == {1, 7}
 
 
+def test_a_backfill_prunes_raw_dates_and_applies_its_ids_before_stitching(spark, stale):
+    with mock.patch.object(lake.DatedTable, "replace_dates") as replace:
+        incident_table.backfill(spark, *stale.paths, march(5), march(5))
+    plan = physical_plan(replace.call_args.args[0])
+    [folders] = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert [day for day in range(1, 9) if str(march(day)) in folders] == [5, 6]
+    assert plan.index(") BroadcastHashJoin") < plan.index(") SortAggregate")
+
+
 def test_a_backfill_can_leave_its_whole_range_empty(spark, stale):
     incident_table.backfill(spark, *stale.paths, march(4), march(4))
     assert stale.days() == {"untouched": 1, "moves": 3, "neighbour": 5, "resent": 7}

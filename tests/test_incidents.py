@@ -43,7 +43,8 @@ def test_durations_of_the_clean_incidents(events):
 
 
 def test_an_incident_belongs_to_the_date_of_its_call(events):
-    assert set(rows_of(incidents.clean_incidents(events), "event_date")) == {(dt.date(2025, 3, 10),)}
+    dates = rows_of(incidents.clean_incidents(events), "event_date")
+    assert set(dates) == {(dt.date(2025, 3, 10),)}
 
 
 def test_every_other_incident_is_rejected_with_a_reason(events):

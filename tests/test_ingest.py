@@ -70,7 +70,8 @@ def test_a_batch_whose_checkpoint_commit_was_lost_is_not_written_twice(feed):
 
 def test_a_running_stream_picks_up_later_messages_and_stops_cleanly(spark, feed):
     feed.send("2025-03-10")
-    query = ingest.start_ingest(feed.topic.subscribe(spark), feed.raw.path, feed.checkpoint, "1 second")
+    messages = feed.topic.subscribe(spark)
+    query = ingest.start_ingest(messages, feed.raw.path, feed.checkpoint, "1 second")
     try:
         query.processAllAvailable()
         feed.send("2025-02-01")

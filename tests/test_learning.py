@@ -95,7 +95,8 @@ def test_later_outcomes_do_not_affect_predictions(spark, awkward_dir, tmp_path,
 def test_a_model_without_history_still_predicts(spark, tmp_path, query):
     tables = AwkwardTables(7).tables()
     tables["incident_records"] = list(filter(is_held_out, tables["incident_records"]))
-    predicted = query(spark, write_tables(tmp_path, tables)).select(PREDICTIONS[query][-1]).collect()
+    data_dir = write_tables(tmp_path, tables)
+    predicted = query(spark, data_dir).select(PREDICTIONS[query][-1]).collect()
     assert predicted
     assert_usable(predicted)
 

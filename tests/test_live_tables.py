@@ -77,7 +77,8 @@ def test_a_breach_appears_as_the_clock_moves_and_is_withdrawn_by_a_late_event(sp
 def test_a_call_counts_once_and_turns_critical_once(spark, deliver):
     def counts_after(severity):
         call = stage_events("a", at("10:15"), town="t", severity=severity)
-        return rows_of(deliver(boards.CallWindows, table(spark, EVENT, call)), "calls", "critical_calls")
+        windows = deliver(boards.CallWindows, table(spark, EVENT, call))
+        return rows_of(windows, "calls", "critical_calls")
 
     assert counts_after("minor") == [(1, 0)] * 4
     assert counts_after("critical") == counts_after("critical") == [(1, 1)] * 4

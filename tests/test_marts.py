@@ -47,7 +47,8 @@ def test_the_digest_names_the_towns_strictly_over_a_threshold(towns):
 
 def test_no_breach_gives_no_digest(towns):
     lenient = alerts.Thresholds(median_minutes=30, pct_over_target=100)
-    assert alerts.alert_digest(alerts.response_alerts(marts.town_coverage(towns), lenient)).isEmpty()
+    breaching = alerts.response_alerts(marts.town_coverage(towns), lenient)
+    assert alerts.alert_digest(breaching).isEmpty()
 
 
 def test_the_two_90th_percentiles_differ(spark):
@@ -89,7 +90,8 @@ def test_the_baseline_looks_back_30_days_and_needs_more_than_40_percent(spark):
 def test_an_empty_slice_gives_zero_counts_and_no_statistics(towns):
     nothing = Slice(severities=())
     assert rows_of(dashboard.kpi_summary(towns, nothing)) == [(0, 24, None, None, None, 0, 0)]
-    assert set(rows_of(dashboard.severity_mix(towns, nothing), "incidents", "share_pct")) == {(0, None)}
+    mix = dashboard.severity_mix(towns, nothing)
+    assert rows_of(mix, "incidents", "share_pct") == [(0, None)] * 4
     assert sorted(dashboard.hourly_profile(towns, nothing).collect()) == [
         (hour, 0, None) for hour in range(24)
     ]

@@ -62,7 +62,9 @@ def test_running_aggregates_do_not_depend_on_slicing(skewed, slice_seconds, spli
     assert rows_of(found) == rows_of(skewed.withColumns(plain))
 
 
-@pytest.mark.parametrize(("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_only_a_measured_small_side_is_broadcast(skewed, max_bytes, join):
     joined = skewed.join(broadcast_if_small(skewed.groupBy("key").count(), max_bytes), "key")
     assert join in physical_plan(joined)

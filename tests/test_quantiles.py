@@ -44,7 +44,8 @@ def test_histogram_statistics_equal_exact_arithmetic(spark):
 
 def test_quantiles_stay_exact_for_trillions_of_rows(spark):
     cells = [(2000, 9 * 10**11), (2050, 10**11)]
-    histogram = with_positions(literal_table(spark, cells, schema(hundredths=LONG, weight=LONG)), [])
+    counted = literal_table(spark, cells, schema(hundredths=LONG, weight=LONG))
+    histogram = with_positions(counted, [])
     assert rows_of(histogram.agg(tally(), rounded_quantile(P90))) == [(10**12, 20.1)]
 
 

@@ -49,6 +49,7 @@ DEFINITIONS = {
     audits.lifecycle_conformance: audits_sql.LIFECYCLE_VIOLATIONS,
     audits.attribute_conflicts: audits_sql.ATTRIBUTE_CONFLICTS,
     audits.arrival_lag: audits_sql.ARRIVAL_LAG,
+    audits.town_spelling_repairs: audits_sql.TOWN_SPELLING_REPAIRS,
     warehouse.build_warehouse: warehouse_sql.CONTROL_TOTALS,
     warehouse.fact_incidents: warehouse_sql.FACT_INCIDENTS,
     warehouse.response_by_town: warehouse_sql.RESPONSE_BY_TOWN,
@@ -60,6 +61,7 @@ DEFINITIONS = {
     warehouse.alert_digest: warehouse_sql.ALERT_DIGEST,
     warehouse.baseline_alerts: warehouse_sql.BASELINE_ALERTS,
     warehouse.quality_report: warehouse_sql.CHECK_RESULTS,
+    warehouse.stage_breakdown: warehouse_sql.STAGE_BREAKDOWN,
     dashboard.dashboard_extract: dashboard_sql.EXTRACT,
     dashboard.slice_incidents: dashboard_sql.SLICED_INCIDENTS,
     dashboard.kpi_summary: dashboard_sql.KPI_SUMMARY,
@@ -78,6 +80,7 @@ DEFINITIONS = {
     classification.per_class_accuracy: classification_sql.ACCURACY_PER_TYPE,
     classification.top_confusions: classification_sql.TOP_CONFUSIONS,
     classification.golden_hour_by_predicted_severity: classification_sql.GOLDEN_HOUR_BY_LABEL,
+    classification.triage_errors: classification_sql.TRIAGE_ERRORS,
     demand.attach_weather: demand_sql.RAIN_FLAGS,
     demand.calendar_regimes: demand_sql.TYPE_MIX_BY_REGIME,
     demand.demand_vs_expected: demand_sql.DEMAND_VS_EXPECTED,
@@ -91,6 +94,7 @@ DEFINITIONS = {
     fleet.travel_estimates: fleet_sql.TRAVEL_ESTIMATES,
     fleet.nearest_hospital: fleet_sql.NEAREST_HOSPITAL,
     fleet.earliest_arrival: fleet_sql.EARLIEST_ARRIVAL,
+    fleet.hospital_bypass: fleet_sql.HOSPITAL_BYPASS,
     siting.out_of_area_dispatches: siting_sql.OUT_OF_AREA_DISPATCHES,
     siting.station_placement: siting_sql.RANKED_SITES,
     siting.station_expansion_plan: siting_sql.EXPANSION_PLAN,

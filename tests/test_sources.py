@@ -18,15 +18,27 @@ PAIR = schema(key=STRING, value=LONG)
 )
 def test_any_text_survives_exchange_files(spark, tmp_path, write, read):
     texts = [None, "", " ", " pad\t", '"', '""', 'a "b", c', "end\\", '\\"', "#1", "null", "\\N"]
-    texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "é\U0001f691 ", "long " * 10_000]
+    texts += ["a\nb", "a\r\nb", "a\rb", "\r", "\n", "\u00e9\U0001f691\u2028", "long " * 10_000]
+    texts += ["a\x00b", "\x00", "\ufeffmarked", "\x1a"]
     rows = literal_table(
-        spark, [(text, no, text) for no, text in enumerate(texts)], schema(a=STRING, n=LONG, z=STRING)
+        spark,
+        [(text, no, text) for no, text in enumerate(texts)],
+        schema(a=STRING, n=LONG, z=STRING),
     )
     write(rows.union(rows), f"{tmp_path}/out")
     write(rows, f"{tmp_path}/out")
     assert rows_of(read(spark, f"{tmp_path}/out", rows.schema)) == rows_of(rows)
 
 
+def test_a_folder_that_holds_more_than_a_table_is_not_replaced(spark, tmp_path):
+    letter = tmp_path / "letter.txt"
+    letter.write_text("keep me")
+    for path in (tmp_path, letter):
+        with pytest.raises(FileExistsError):
+            files.write_json(spark.range(1), str(path))
+    assert letter.read_text() == "keep me"
+
+
 def session_on(master: str, settings: dict):
     """A stand-in for a session whose context has no checkpoint folder yet."""
     chosen = []
@@ -65,7 +77,8 @@ def test_a_versioned_table_upserts_and_deletes(spark, tmp_path, snapshot_every):
         table.update(literal_table(spark, rows, PAIR), version)
 
     assert rows_of(table.read()) == [("a", 4), (None, 0)]
-    assert rows_of(table.read(before=1)) == [("a", 1), ("b", 2), (None, 3)]
+    if snapshot_every <= 2:
+        assert rows_of(table.snapshot(1)) == [("a", 4), (None, 3)]
 
 
 def test_a_replayed_version_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):

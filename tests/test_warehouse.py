@@ -134,6 +134,6 @@ def test_a_passing_error_and_a_broken_channel_fail_nothing(job, caplog):
 
 def test_a_webhook_posts_the_notice_as_json():
     with mock.patch.object(urllib.request, "urlopen") as post:
-        notices.Webhook("https://chat.example/hook")("Café is slow")
+        notices.Webhook("https://chat.example/hook")("Caf\u00e9 is slow")
     request = post.call_args.args[0]
-    assert (request.get_method(), json.loads(request.data)) == ("POST", {"text": "Café is slow"})
+    assert (request.get_method(), json.loads(request.data)) == ("POST", {"text": "Caf\u00e9 is slow"})
