@@ -92,7 +92,7 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a table of events as time-ordered JSON lines."""
-    exports.export_event_log(lake.raw_table(spark, args.events).read(), args.output)
+    exports.export_event_log(spark, args.events, args.output)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -71,16 +71,20 @@ def publish_events(events: DataFrame, topic: Topic, invalid_path: str) -> Publis
     return counts
 
 
-def export_event_log(events: DataFrame, path: str) -> ExportCounts:
+def export_event_log(spark: SparkSession, events_path: str, path: str) -> ExportCounts:
     """Replace a folder of JSON lines whose files, in name order, hold the events in time order.
 
-    The source partition is the last sort key. It lets the sort spread a flood of events that tie
-    on everything else over many tasks.
+    A row's place in the stored table is the last sort key. It lets the sort spread a flood of
+    events that tie on everything else over many tasks, and is the same when a task runs again.
     """
-    if int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MOST_LOG_FILES:
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MOST_LOG_FILES:
         raise ValueError(f"an ordered export needs at most {MOST_LOG_FILES} shuffle partitions")
-    timed = events.dropna(subset=["event_type", "event_ts"]).select(EVENT.names)
-    in_order = timed.withColumn("source", F.spark_partition_id()).orderBy(*log_order(), "source")
+    events = spark.read.schema(EVENT).parquet(events_path)
+    in_order = (
+        events.dropna(subset=["event_type", "event_ts"])
+        .withColumn("place", F.monotonically_increasing_id())
+        .orderBy(*log_order(), "place")
+    )
     written = Observation()
     counted = in_order.observe(
         written,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from sirenlake.functions.clock import utc_date
+from sirenlake.functions.evaluation import computed_once
 from sirenlake.functions.json_text import iso_timestamp, json_line, whole_object
 from sirenlake.schemas import (
     BOOLEAN,
@@ -95,7 +96,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     event_date = utc_date(iso_timestamp(F.col("time")))
     # Senders use few different key lists, so counting those first leaves little to explode.
     key_lists = (
-        messages.select(F.explode(F.array(payload)).alias("payload"))
+        messages.select(computed_once(payload).alias("payload"))
         .where(F.isnotnull("payload"))
         .withColumn("time", F.try_element_at(times, F.lit(-1))["value"])
         .groupBy(event_date.alias("event_date"), F.map_keys("payload").alias("keys"))
@@ -131,9 +132,8 @@ def _doubtful_payloads(messages: DataFrame) -> DataFrame:
         & (values == F.size(F.json_object_keys("text")))
         & ~F.concat_ws("", *initials).rlike(r"[-\dtf\[{]")
     )
-    # A filter would be pushed below the decoding and repeat it for every field; a generator is not.
-    doubtful = F.explode(F.when(plainly_valid, None).otherwise(F.array("text")))
-    return with_event_fields(payloads, "text").select("msg_offset", doubtful.alias("text"))
+    judged = with_event_fields(payloads, "text").withColumn("valid", computed_once(plainly_valid))
+    return judged.where(~F.col("valid").eqNullSafe(True)).select(payloads.columns)
 
 
 def _finding(field: Column, problem: Column) -> Column:

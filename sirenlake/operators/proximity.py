@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenlake.functions.evaluation import computed_once
 from sirenlake.functions.geo import EARTH_RADIUS_KM, Area, cartesian_km, km_from
 from sirenlake.operators.joins import salted_join
 from sirenlake.sources.storage import checkpointed, stored
@@ -42,9 +43,8 @@ def nearest_site(
     elif few_sites.num_rows:
         matched = _nearest_by_shortlist(points, few_sites)
     else:
-        no_site = F.lit(None).cast(sites.schema)
-        matched = points.withColumn("_nearest", _match(no_site))
-    return matched.select(*points.columns, "_nearest.site", "_nearest.km")
+        matched = points.withColumn("site", F.lit(None).cast(sites.schema))
+    return matched.select(*points.columns, "site", km_from(F.col("site")).alias("km"))
 
 
 def sites_within(
@@ -74,18 +74,14 @@ def sites_within(
 
     # The chord is never longer than the arc, and discards most neighbours without trigonometry.
     chord_km = F.sqrt(sum(F.pow(F.col(f"_{axis}") - F.col(f"_site_{axis}"), 2) for axis in "xyz"))
-    km = F.when(chord_km <= F.col("_reach") + 1e-6, km_from(F.col("site")))
     return (
-        neighbours.withColumn("km", km)
+        neighbours.where(chord_km <= F.col("_reach") + 1e-6)
+        .withColumn("km", computed_once(km_from(F.col("site"))))
         .where(F.col("km") <= F.col("_reach"))
         .select(*points.columns, "site", "km")
     )
 
 
-def _match(site: Column) -> Column:
-    return F.struct(km_from(site).alias("km"), site.alias("site"))
-
-
 def _cube(*axes: str) -> Column:
     """The level and the three cube indices packed into one number.
 
@@ -119,7 +115,7 @@ def _nearest_by_widening(points: DataFrame, sites: DataFrame, broadcast_sites: i
     found = []
     for reach in [*(2.0**level for level in LEVELS[::2]), float(WHOLE_EARTH_KM)]:
         pairs = sites_within(unmatched, sites, F.lit(reach), broadcast_sites)
-        nearest = pairs.groupBy(position).agg(F.min(F.struct("km", "site")).alias("_nearest"))
+        nearest = pairs.groupBy(position).agg(F.min(F.struct("km", "site"))["site"].alias("site"))
         found.append(checkpointed(nearest))
         unmatched = checkpointed(unmatched.join(found[-1], position, "left_anti"))
         if unmatched.isEmpty():
@@ -156,10 +152,13 @@ def _nearest_by_shortlist(points: DataFrame, sites: pa.Table) -> DataFrame:
     column = F.least(F.floor((F.col("lon") - area.west) / width), last)
     located = F.isnotnull("lat") & F.isnotnull("lon")
     cell = F.when(area.contains(), row * SHORTLIST_GRID + column).when(located, OUTSIDE_GRID)
+    shortlist = F.col("_shortlist")
+    by_distance = F.transform(shortlist, lambda site: F.struct(km_from(site), site.alias("site")))
+    site = F.when(F.size(shortlist) == 1, shortlist[0]).otherwise(F.array_min(by_distance)["site"])
     return (
         points.withColumn("_cell", cell)
         .join(F.broadcast(grid), "_cell", "left")
-        .withColumn("_nearest", F.array_min(F.transform("_shortlist", _match)))
+        .withColumn("site", computed_once(site))
     )
 
 

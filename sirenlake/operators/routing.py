@@ -12,6 +12,7 @@ from sirenlake.functions.clock import (
     micros_between,
     whole_seconds,
 )
+from sirenlake.functions.evaluation import computed_once
 from sirenlake.functions.geo import SERVICE_AREA, Area, km_from
 from sirenlake.functions.rounding import percent
 from sirenlake.operators.joins import salted_join
@@ -131,7 +132,7 @@ def _promising_depots(calls: DataFrame, units: DataFrame) -> DataFrame:
     depots = checkpointed(units.groupBy("lat", "lon").agg(F.min("free_at").alias("first_free")))
     first_start = F.greatest("ts", "site.first_free")
     bounded = nearest_site(calls, depots).select(
-        *calls.columns, (_eta_minutes(first_start) + SLACK_MINUTES).alias("deadline")
+        *calls.columns, computed_once(_eta_minutes(first_start) + SLACK_MINUTES).alias("deadline")
     )
     return (
         sites_within(bounded, depots, _reach_km(F.col("ts")))
@@ -153,7 +154,7 @@ def _offered_units(requests: DataFrame, units: DataFrame) -> DataFrame:
         F.col("free_at").alias("ts"),
         F.struct("list_no", "ambulance_id", "station", "free_at").alias("unit"),
     )
-    instants = (
+    instants = checkpointed(
         free_times.unionByName(requests.select(instant), allowMissingColumns=True)
         .groupBy(instant)
         .agg(F.min("unit").alias("unit"))

@@ -92,7 +92,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the events as time-ordered JSON lines; return the numbered lines read back."""
     path = f"{work_folder(spark, 'export')}/event_log"
-    exports.export_event_log(load_events(spark, data_dir), path)
+    exports.export_event_log(spark, table_path(data_dir, "dispatch_events"), path)
     lines = exports.read_event_log(spark, path, ["event_type", "event_ts", "incident_id"])
     return lines.select("line_no", *exports.log_order(), "line")
 

@@ -19,7 +19,7 @@ from sirenlake.vocabulary import AVAILABLE, INCIDENT_TYPES, SEVERITIES, STAGE_TI
 
 DAYS = ["2025-01-31", "2025-03-17", "2025-03-30", "2025-03-31", "2025-04-05", "2025-05-31"]
 TOWNS = ["Hot"] * 6 + ["hot", " Hot", "", "Caf\u00e9", "Cafe\u0301", "\U0001f691", "\uff21"]
-TEXTS = ["chest pain", "", "  ", 'he said "hurry", twice\\', "one\r\ntwo\nthree", "\U0001f691 \u00e9"]
+TEXTS = ["chest pain", "", "  ", 'says "hurry", now\\', "one\r\ntwo\nthree", "\U0001f691 \u00e9"]
 STATIONS = ["North", "South", "Twin", "Idle", "Unlisted"]
 UNITS = ["HIRE"] * 4 + ["", *[f"U{no}" for no in range(8)]]
 HOSPITALS = ["General", "Annex", "Far", "Unlisted"]

@@ -11,8 +11,9 @@ from sirenlake.plans import ingestion
 from sirenlake.plans.common_sql import EVENT_FIELDS, EVENT_TYPES, EVENTS, SEVERITIES, TYPES
 from sirenlake.plans.inputs import load_events, load_fact
 from sirenlake.schemas import EVENT
+from sirenlake.sources.recorded import table_path
 from sirenlake.sources.topics import FolderTopic
-from tests.support import database, in_order, setting
+from tests.support import at, database, in_order, setting, stage_events, table
 
 PUBLISHABLE = f"""event_ts is not null and event_type in {EVENT_TYPES}
     and coalesce(incident_type in {TYPES}, true) and coalesce(severity in {SEVERITIES}, true)"""
@@ -69,9 +70,9 @@ def test_the_exported_log_holds_the_timed_events_in_order(spark, any_dir):
 
 @pytest.mark.usefixtures("many_tasks")
 def test_line_numbers_follow_the_files_however_they_are_split(spark, awkward_dir, tmp_path):
-    events = load_events(spark, awkward_dir)
-    exports.export_event_log(events.union(events), f"{tmp_path}/log")
-    counts = exports.export_event_log(events, f"{tmp_path}/log")
+    for _ in range(2):
+        events_path = table_path(awkward_dir, "dispatch_events")
+        counts = exports.export_event_log(spark, events_path, f"{tmp_path}/log")
     files = sorted(Path(tmp_path, "log").glob("part-*"))
     on_disk = [line.decode() for file in files for line in file.read_bytes().splitlines()]
 
@@ -85,6 +86,15 @@ def test_line_numbers_follow_the_files_however_they_are_split(spark, awkward_dir
     assert counts.calls == sum(kind == "call_received" for _, _, kind in keys)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_flood_of_identical_events_is_spread_over_several_files(spark, tmp_path):
+    flood = table(spark, EVENT, stage_events("same", at("10:00")) * 2000)
+    flood.coalesce(1).write.parquet(f"{tmp_path}/events")
+    exports.export_event_log(spark, f"{tmp_path}/events", f"{tmp_path}/log")
+    sizes = [len(file.read_bytes().splitlines()) for file in Path(tmp_path, "log").glob("part-*")]
+    assert sum(sizes) == 2000 and max(sizes) < 500
+
+
 def test_every_line_of_the_extract_has_the_eight_keys(spark, awkward_dir, tmp_path):
     written = exports.write_dashboard_extract(load_fact(spark, awkward_dir), f"{tmp_path}/extract")
     files = Path(tmp_path, "extract").glob("part-*")

@@ -33,7 +33,7 @@ def test_violations_name_the_first_problem_of_each_field(spark):
     }
     sent = as_messages(spark, *[f"{{{REQUIRED}, {fields}}}" for fields in cases])
     expected = [(no, *found) for no, findings in enumerate(cases.values()) for found in findings]
-    assert rows_of(messages.payload_violations(sent)) == expected
+    assert sorted(messages.payload_violations(sent).collect()) == expected
 
 
 def test_an_unreadable_value_nulls_only_its_own_field(spark):

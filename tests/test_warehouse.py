@@ -136,4 +136,5 @@ def test_a_webhook_posts_the_notice_as_json():
     with mock.patch.object(urllib.request, "urlopen") as post:
         notices.Webhook("https://chat.example/hook")("Caf\u00e9 is slow")
     request = post.call_args.args[0]
-    assert (request.get_method(), json.loads(request.data)) == ("POST", {"text": "Caf\u00e9 is slow"})
+    assert request.get_method() == "POST"
+    assert json.loads(request.data) == {"text": "Caf\u00e9 is slow"}
