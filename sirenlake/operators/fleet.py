@@ -84,7 +84,8 @@ def busy_spans(events: DataFrame) -> DataFrame:
     A dispatch lasts until a strictly later report, so a unit is busy after any instant with one.
     """
     instants = (
-        _unit_events(events, DISPATCHED, AVAILABLE)
+        events.where(_is(DISPATCHED) | _is(AVAILABLE))
+        .dropna(subset=["ambulance_id", "event_ts"])
         .groupBy("ambulance_id", "event_ts")
         .agg(F.max(_is(DISPATCHED)).alias("busy"))
     )

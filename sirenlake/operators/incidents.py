@@ -1,6 +1,8 @@
 """From events to incidents: stitching, durations and the quality gate."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import minutes_between, utc_date, whole_seconds
@@ -30,19 +32,21 @@ def stage_times(events: DataFrame) -> DataFrame:
     return _per_incident(events).agg(*map(stage_time, STAGE_TIMES))
 
 
-def stitch(events: DataFrame) -> DataFrame:
+def stitch(events: DataFrame, feed: Sequence[str] = ()) -> DataFrame:
     """One row per incident with its stage times and attributes.
 
     Each attribute comes from the earliest event that has it, the smallest value on a tie. All
     aggregates are minima, so row order is irrelevant and every task reduces its share of a hot
     incident id to one row before the shuffle.
+
+    ``feed`` names columns that tell apart senders who number their incidents independently.
     """
     sent = F.coalesce(F.unix_micros("event_ts"), F.lit(AFTER_ALL_TIMES))
 
     def earliest(name: str) -> Column:
         return F.min(F.when(F.isnotnull(name), F.struct(sent, name)))[name].alias(name)
 
-    return _per_incident(events).agg(
+    return _per_incident(events, feed).agg(
         *map(earliest, ATTRIBUTES.names), *map(stage_time, STAGE_TIMES)
     )
 
@@ -124,5 +128,5 @@ def number_calls(calls: DataFrame) -> DataFrame:
     return numbered.select("call_id", "call_date", "seq_no", incident_id.alias("incident_id"))
 
 
-def _per_incident(events: DataFrame):
-    return events.where(F.isnotnull("incident_id")).groupBy("incident_id")
+def _per_incident(events: DataFrame, feed: Sequence[str] = ()) -> GroupedData:
+    return events.where(F.isnotnull("incident_id")).groupBy(*feed, "incident_id")

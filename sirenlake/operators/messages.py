@@ -60,7 +60,7 @@ def is_publishable() -> Column:
 
 
 def encode_events(events: DataFrame) -> DataFrame:
-    """One message per event. Keying by incident, else by ambulance, keeps each one's in order."""
+    """One message per event, keyed by incident or else ambulance so related ones stay together."""
     key = F.coalesce(*[F.nullif(name, F.lit("")) for name in ("incident_id", "ambulance_id")])
     return events.select(
         key.cast("binary").alias("msg_key"),

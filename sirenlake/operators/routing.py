@@ -17,7 +17,7 @@ from sirenlake.functions.geo import SERVICE_AREA, Area, km_from
 from sirenlake.functions.rounding import percent
 from sirenlake.operators.joins import salted_join
 from sirenlake.operators.ordering import Timeline, after, before
-from sirenlake.operators.proximity import nearest_site, sites_within
+from sirenlake.operators.proximity import BROADCAST_SITES, nearest_site, sites_within
 from sirenlake.sources.storage import checkpointed
 
 CALL_HANDLING = dt.timedelta(seconds=150)
@@ -131,9 +131,12 @@ def _promising_depots(calls: DataFrame, units: DataFrame) -> DataFrame:
     """Pair each call with the depots that might do as well as the first unit of its nearest."""
     depots = checkpointed(units.groupBy("lat", "lon").agg(F.min("free_at").alias("first_free")))
     first_start = F.greatest("ts", "site.first_free")
-    bounded = nearest_site(calls, depots).select(
-        *calls.columns, computed_once(_eta_minutes(first_start) + SLACK_MINUTES).alias("deadline")
-    )
+    bounded = calls.withColumn("deadline", F.lit(None).cast("double"))
+    deadline = F.least("deadline", _eta_minutes(first_start) + SLACK_MINUTES)
+    for benchmarks in _benchmark_depots(calls, depots):
+        bounded = nearest_site(bounded, benchmarks).select(
+            *calls.columns, computed_once(deadline).alias("deadline")
+        )
     return (
         sites_within(bounded, depots, _reach_km(F.col("ts")))
         .where(F.col("km") <= _reach_km(first_start))
@@ -142,6 +145,18 @@ def _promising_depots(calls: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
+def _benchmark_depots(calls: DataFrame, depots: DataFrame) -> list[DataFrame]:
+    """Sets of depots whose nearest one gives a call an arrival time that others have to beat.
+
+    In a scattered fleet the nearest unit is often busy for long, and thousands could beat it. There
+    the nearest of the depots that are free from the start gives a second, tighter time.
+    """
+    if depots.count() <= BROADCAST_SITES:
+        return [depots]
+    start = F.greatest(calls.agg(F.min("ts")).scalar(), depots.agg(F.min("first_free")).scalar())
+    return [depots, checkpointed(depots.where(F.col("first_free") <= start))]
+
+
 def _offered_units(requests: DataFrame, units: DataFrame) -> DataFrame:
     """One row per call, depot and ``unit`` of that depot which could be its best.
 

@@ -1,5 +1,6 @@
 """What all live tables share: a stateful aggregate whose changes are stored after each batch."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Those settings are the session's, so live tables take turns to start.
+_STARTING = threading.Lock()
 
 
 class LiveTable(ABC):
@@ -55,7 +58,7 @@ class LiveTable(ABC):
         """Start following the stream, or resume where an earlier run stopped."""
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
             return triggered(writer, interval).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

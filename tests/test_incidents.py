@@ -79,6 +79,12 @@ def test_attributes_come_from_the_earliest_event_that_has_them(spark):
         assert found == [("b", False, "later", "only untimed")]
 
 
+def test_equal_ids_of_different_feeds_stay_apart(events):
+    two_feeds = events.withColumn("feed", F.explode(F.lit(["east", "west"])))
+    assert incidents.stitch(two_feeds).count() == 8
+    assert incidents.stitch(two_feeds, feed=["feed"]).count() == 16
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_call_numbers_grow_past_four_digits(spark):
     calls = spark.range(12_345).select(F.col("id").alias("call_id"), F.lit(at("10:00")))

@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from sirenlake.plans import (
@@ -109,20 +111,32 @@ DEFINITIONS = {
     summaries.approx_call_hotspots: summaries_sql.CALL_HOTSPOTS,
 }
 
-each_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+# The awkward tables are read in a zone far from UTC, which no result may follow.
+SESSION_ZONES = {"recorded": "UTC", "awkward": "Asia/Kathmandu", "empty": "UTC"}
 
 
-@each_query
-def test_on_recorded_tables(spark, recorded_dir, query):
-    assert_matches_sql(query(spark, recorded_dir), DEFINITIONS[query], recorded_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, running side by side: one tiny query leaves most cores idle."""
 
+    def compare(query, data_dir, zone):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        assert_matches_sql(query(session, data_dir), DEFINITIONS[query], data_dir)
 
-@each_query
-@pytest.mark.usefixtures("foreign_time_zone")
-def test_on_awkward_tables(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), DEFINITIONS[query], awkward_dir)
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["query"], test.callspec.params["tables"]) for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (query, tables): pool.submit(
+            compare, query, request.getfixturevalue(f"{tables}_dir"), SESSION_ZONES[tables]
+        )
+        for query, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), DEFINITIONS[query], empty_dir)
+@pytest.mark.parametrize("tables", SESSION_ZONES)
+@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
