@@ -2,7 +2,7 @@
 
 import datetime as dt
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -67,6 +67,14 @@ class Build:
         return _failed(self.checks)
 
 
+@dataclass(frozen=True)
+class _Model:
+    name: str
+    rows: DataFrame
+    is_built: bool
+    checks: list[Row]
+
+
 def check_lake(spark: SparkSession, lake_path: str, enforce: bool = False) -> LakeHealth:
     """Count the incident lake from its file footers and folder names; a missing one is empty."""
     table = lake.incident_table(spark, lake_path)
@@ -78,17 +86,13 @@ def check_lake(spark: SparkSession, lake_path: str, enforce: bool = False) -> La
     return health
 
 
-def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared check of the given models."""
-    reports = [run_checks(name, models[name], CHECKS[name]) for name in CHECKS if name in models]
-    return reduce(DataFrame.unionByName, reports)
-
-
 def quality_report(staging: DataFrame, enforce: bool = False) -> DataFrame:
     """Evaluate every declared check on the models that ``staging`` gives, without storing any."""
     fact = marts.fact_incidents(staging)
     checked_marts = {name: build(fact) for name, build in MARTS.items() if name in CHECKS}
-    report = check_models({STAGING: staging, FACT: fact, **checked_marts})
+    models = {STAGING: staging, FACT: fact, **checked_marts}
+    reports = [run_checks(name, models[name], checks) for name, checks in CHECKS.items()]
+    report = reduce(DataFrame.unionByName, reports)
     if not enforce:
         return report
     results = report.collect()
@@ -116,34 +120,25 @@ def build_warehouse(
     With ``enforce``, a failed check keeps the layers after its own from being replaced, so readers
     go on seeing the last good marts. Skipped models are still checked, to report every fault.
     """
-
-    def store(name: str, rows: DataFrame) -> DataFrame:
-        return lake.save(rows, f"{warehouse_path}/{name}")
-
-    def build(name: str, rows: DataFrame, skip: bool) -> tuple[DataFrame, list[Row]]:
-        if not skip:
-            rows = built[name] = store(name, rows)
-        return rows, check_models({name: rows}).collect() if name in CHECKS else []
-
-    def blocked() -> bool:
-        return enforce and bool(_failed(results))
-
-    staging = lake.incident_table(spark, lake_path).read()
-    staging.createOrReplaceTempView(STAGING)
-    built = {STAGING: spark.table(STAGING)}
-    results = check_models(built).collect()
-
-    fact, fact_results = build(FACT, marts.fact_incidents(built[STAGING]), blocked())
-    results += fact_results
-
-    steps = [partial(build, name, MARTS[name](fact), blocked()) for name in mart_names]
-    for _, mart_results in run_together(spark, *steps):
-        results += mart_results
-
-    store(CHECK_RESULTS, literal_table(spark, results, REPORT).coalesce(1))
+    lake.incident_table(spark, lake_path).read().createOrReplaceTempView(STAGING)
+    staging = _checked(STAGING, spark.table(STAGING), is_built=True)
+
+    def derive(name: str, define: Callable[[DataFrame], DataFrame], parent: _Model) -> _Model:
+        rows = define(parent.rows)
+        if not parent.is_built or (enforce and _failed(parent.checks)):
+            return _checked(name, rows, is_built=False)
+        return _checked(name, lake.save(rows, f"{warehouse_path}/{name}"), is_built=True)
+
+    fact = derive(FACT, marts.fact_incidents, staging)
+    mart_builds = [partial(derive, name, MARTS[name], fact) for name in mart_names]
+    models = [staging, fact, *run_together(spark, *mart_builds)]
+
+    results = [check for model in models for check in model.checks]
+    report = literal_table(spark, results, REPORT).coalesce(1)
+    lake.save(report, f"{warehouse_path}/{CHECK_RESULTS}")
     if failed := _failed(results):
         log.warning("%d checks failed: %s", len(failed), describe_failures(failed))
-    return Build(built, results)
+    return Build({model.name: model.rows for model in models if model.is_built}, results)
 
 
 def read_model(spark: SparkSession, warehouse_path: str, name: str) -> DataFrame:
@@ -152,5 +147,10 @@ def read_model(spark: SparkSession, warehouse_path: str, name: str) -> DataFrame
     return marts.in_listing_order(rows, name) if name in MARTS else rows
 
 
+def _checked(name: str, rows: DataFrame, is_built: bool) -> _Model:
+    results = run_checks(name, rows, CHECKS[name]).collect() if name in CHECKS else []
+    return _Model(name, rows, is_built, results)
+
+
 def _failed(results: Collection[Row]) -> list[Row]:
     return [check for check in results if not check.passed]

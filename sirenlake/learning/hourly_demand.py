@@ -48,6 +48,7 @@ def forecast(
         "town", (F.zeroifnull("calls") + PRIOR_CALLS).alias("weight")
     )
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
+    # The city's forecast has one row per hour of the period, so it is safe to broadcast.
     return (
         weights.select("town", share.alias("share"))
         .select("*", hours)

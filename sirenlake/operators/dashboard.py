@@ -120,8 +120,10 @@ def kpi_filter_cube(fact: DataFrame) -> DataFrame:
     labelled = fact.where(DEFAULT_SLICE.matches()).withColumns(
         {"type": known_type, "sky": F.when(_rained(), "rain").otherwise("dry")}
     )
+    # The copies of a cell share its duration, so they are added up where they are made.
+    tasks = fact.sparkSession.sparkContext.defaultParallelism
     histograms = (
-        _per_setting(_kpi_histogram(labelled, cell))
+        _per_setting(_kpi_histogram(labelled, cell).repartition(tasks, DURATION))
         .groupBy(*setting, DURATION)
         .agg(*[F.sum(name).alias(name) for name in (WEIGHT, "critical", "in_time")])
     )
@@ -172,6 +174,7 @@ def hourly_profile(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
         .agg(F.count("*").alias("incidents"), rounded_mean(RESPONSE).alias("avg_response_min"))
     )
     hours = fact.sparkSession.range(0, 24, 1, 1).toDF("call_hour")
+    # The broadcast side has at most 24 rows.
     return hours.join(F.broadcast(busy_hours), "call_hour", "left").fillna(0, ["incidents"])
 
 

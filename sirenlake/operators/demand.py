@@ -64,6 +64,7 @@ def type_mix_by_regime(incidents: DataFrame) -> DataFrame:
     regime = ["heat_season", "heat_peak", "weekend_night"]
     counts = with_regimes(incidents).groupBy(*regime, "incident_type").count()
     totals = counts.groupBy(regime).agg(F.sum("count").alias("total"))
+    # Three flags make at most eight totals to broadcast.
     return counts.join(F.broadcast(totals), regime).select(
         *regime,
         "incident_type",

@@ -27,7 +27,10 @@ SLACK_MINUTES = 1e-6
 
 
 def travel_estimates(incidents: DataFrame, stations: DataFrame) -> DataFrame:
-    """The modelled drive from station to scene, beside the time the drive really took."""
+    """The modelled drive from station to scene, beside the time the drive really took.
+
+    The join has no hint: Spark broadcasts the stations if their stored size allows it.
+    """
     origins = stations.select("station", F.struct("lat", "lon").alias("origin"))
     drives = incidents.join(origins, "station", "left").withColumns(
         {"km": km_from(F.col("origin")), "speed_kmh": driving.speed_kmh("ts_dispatch")}

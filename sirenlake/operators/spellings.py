@@ -22,8 +22,10 @@ def spelling_repairs(rows: DataFrame, listed: DataFrame, column: str) -> DataFra
         .join(listed, column, "left_anti")
         .select(F.col(column).alias("spelling"), "rows", folded(column).alias("plain"))
     )
+    could_match = F.length("plain") <= names.agg(F.max(F.length("plain_name"))).scalar() + 1
     matches = (
-        unlisted.withColumn("stub", _stubs("plain"))
+        unlisted.withColumn("plain", F.when(could_match, F.col("plain")))
+        .withColumn("stub", _stubs("plain"))
         .join(names.withColumn("stub", _stubs("plain_name")), "stub", "left")
         .withColumn("edits", F.levenshtein("plain", "plain_name"))
     )
@@ -43,4 +45,4 @@ def _stubs(column: str) -> Column:
     """A generator of hashes of the text, whole and with each of its letters dropped in turn."""
     positions = F.sequence(F.lit(1), F.length(column) + 1)
     shortened = F.transform(positions, lambda at: F.xxhash64(F.overlay(column, F.lit(""), at, 1)))
-    return F.explode(F.array_distinct(shortened))
+    return F.explode_outer(F.array_distinct(shortened))

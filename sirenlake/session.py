@@ -41,6 +41,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     The last stage of a small aggregate leaves most of a cluster idle; its siblings fill the gap.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]

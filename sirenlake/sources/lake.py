@@ -56,7 +56,12 @@ class DatedTable:
         return storage.exists(self.spark, f"{self.path}/_spark_metadata")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        """The rows. Dates whose rewrite was stopped half-way come from its journal."""
+        rows = self._load(self.path)
+        for journal in self._pending_journals():
+            rewritten = on_dates(self._targets(journal)).eqNullSafe(True)
+            rows = rows.where(~rewritten).unionByName(self._load(f"{journal}/rows"))
+        return rows
 
     def files(self) -> DataFrame:
         """One row per data file, with its ``event_date`` and ``bytes``. No file is opened."""
@@ -108,14 +113,21 @@ class DatedTable:
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped after its journal was complete."""
-        pattern = f"{self.path}/{JOURNAL_PREFIX}-*"
-        for journal in storage.folders_holding(self.spark, pattern, "pending"):
+        for journal in self._pending_journals():
             self._apply(journal)
 
-    def _apply(self, journal: str) -> None:
+    def _load(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def _pending_journals(self) -> list[str]:
+        return storage.folders_holding(self.spark, f"{self.path}/{JOURNAL_PREFIX}-*", "pending")
+
+    def _targets(self, journal: str) -> dict[Day, int | None]:
         targets = json.loads(storage.read_text(self.spark, f"{journal}/pending"))
-        files = {day and dt.date.fromisoformat(day): count for day, count in targets}
-        rows = self.spark.read.schema(self.schema).parquet(f"{journal}/rows")
+        return {day and dt.date.fromisoformat(day): files for day, files in targets}
+
+    def _apply(self, journal: str) -> None:
+        rows, files = self._load(f"{journal}/rows"), self._targets(journal)
         self._swap_in(_packed(rows, files) if any(files.values()) else grouped_by_date(rows), files)
         storage.rename(self.spark, f"{journal}/pending", f"{journal}/applied")
 
@@ -148,7 +160,8 @@ def _packed(stored_rows: DataFrame, files: Mapping[Day, int]) -> DataFrame:
     """Deal each date's rows out to its number of files.
 
     Rows move in runs of neighbours from the file they are stored in. That keeps them compressible,
-    and it spreads even a flood of identical rows, which a hash of their values would not.
+    and it spreads even a flood of identical rows, which a hash of their values would not. The
+    broadcast layout has one row per date.
     """
     layout = literal_table(stored_rows.sparkSession, files.items(), schema(_day=DATE, _files=LONG))
     run = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 10))

@@ -29,9 +29,10 @@ def _stamped(stream: DataFrame) -> DataFrame:
 
 
 def _first_in_this_batch(condition: Column | None = None) -> Column:
-    """Aggregate: whether no earlier batch gave the group a row that meets the condition."""
+    """Aggregate: whether this batch, and no other, gave the group a row meeting the condition."""
     seen = F.col(BATCH_TIME) if condition is None else F.when(condition, F.col(BATCH_TIME))
-    return F.min(seen).eqNullSafe(F.max(BATCH_TIME))
+    now = F.current_timestamp()
+    return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
 
 
 class DistinctEvents(LiveTable):

@@ -1,6 +1,7 @@
 """Playing a recorded table back as a stream, to rebuild live tables or rehearse an outage."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +30,9 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1)
 
 def deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """All rows, cut by a non-null arrival time into ``count`` consecutive parts of similar size."""
-    arrived = F.unix_micros(arrival)
     fractions = [part / count for part in range(1, count)]
-    cuts = rows.select(arrived.alias("arrived")).approxQuantile("arrived", fractions, 0.01)
-    cuts_passed = sum(((arrived > cut).cast("int") for cut in cuts), F.lit(0))
-    return [rows.where(cuts_passed == part) for part in range(count)]
+    micros = rows.select(F.unix_micros(arrival).alias("at")).approxQuantile("at", fractions, 0.01)
+    cuts = [F.timestamp_micros(F.lit(int(at))) for at in micros or [0] * len(fractions)]
+    # Plain comparisons with the column let Parquet skip the row groups of other deliveries.
+    later = [F.lit(True), *[F.col(arrival) > cut for cut in cuts], F.lit(False)]
+    return [rows.where(from_here & ~from_next) for from_here, from_next in pairwise(later)]

@@ -13,6 +13,7 @@ def test_only_a_single_nearest_name_is_suggested(spark):
         "Morton": (None, None),
         "Matron": (None, None),
         "": (None, None),
+        "Marton " * 50_000: (None, None),
     }
     seen = table(spark, "towns", [{"town": town} for town in [*expected, *listed, None] * 2])
     towns = table(spark, "towns", [{"town": town} for town in listed])
