@@ -3,45 +3,49 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sirenlake.operators.joins import BROADCAST_BYTES, JoinSide, measure, salted_join
 from sirenlake.sources.storage import checkpointed
 
 
-def least_connected(links: DataFrame) -> DataFrame:
+def least_connected(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """For every linked ``node``, as ``root``, the least node that any chain of links leads to.
 
     ``links`` has ``node`` and ``neighbour``, and lists each link in both directions.
 
-    Every node points at a lesser one of its component. In each pass a node tells its neighbours and
-    its own root about the least root it has heard of, and then skips to its root's root, so a chain
-    of n nodes settles in about log n passes.
+    Every node points at a lesser one of its component. In each pass it skips to its root's root,
+    takes its neighbours' if that is less, and passes the result on to its old root. A chain of n
+    nodes settles in about log n passes.
     """
-    links = checkpointed(links)
-    roots = links.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("root"))
-    roots = checkpointed(roots)
+    own = links.select("node", F.col("node").alias("neighbour"))
+    links = checkpointed(links.unionByName(own).distinct())
+    roots = measure(links.groupBy("node").agg(F.min("neighbour").alias("root")), broadcast_bytes)
     while True:
         outcome = Observation()
-        improved = _improve(links, roots).observe(outcome, F.count_if("moved").alias("moved"))
-        roots = checkpointed(improved).drop("moved")
+        moved = F.count_if(F.col("root") < F.col("old_root")).alias("moved")
+        improved = _improve(links, roots).observe(outcome, moved)
+        roots = measure(improved.drop("old_root"), broadcast_bytes)
         if not outcome.get["moved"]:
-            return roots
+            return roots.rows
 
 
-def _improve(links: DataFrame, roots: DataFrame) -> DataFrame:
-    def root_of(column: str, name: str) -> DataFrame:
-        return roots.toDF(column, name)
+def _improve(links: DataFrame, roots: JoinSide) -> DataFrame:
+    def with_root_of(rows: DataFrame, column: str, name: str) -> DataFrame:
+        lookup = roots.rows.toDF(column, name)
+        if roots.is_broadcast:
+            return rows.join(lookup, column)
+        return salted_join(rows, lookup, [column])
 
-    jumped = roots.join(root_of("root", "grand_root"), "root")
-    heard = (
-        links.join(jumped.select(F.col("node").alias("neighbour"), "grand_root"), "neighbour")
-        .select("node", "grand_root")
-        .unionByName(jumped, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.min("grand_root").alias("offer"), F.min("root").alias("root"))
+    jumped = with_root_of(with_root_of(links, "neighbour", "root"), "root", "offer")
+    own_root = F.when(F.col("node") == F.col("neighbour"), F.col("root"))
+    heard = jumped.groupBy("node").agg(
+        F.min("offer").alias("offer"), F.min(own_root).alias("old_root")
+    )
+    to_self_and_root = F.array(
+        F.struct("node", "old_root"),
+        F.struct(F.col("old_root").alias("node"), F.lit(None).alias("old_root")),
     )
-    told_root = heard.select(F.col("root").alias("node"), "offer")
     return (
-        heard.unionByName(told_root, allowMissingColumns=True)
+        heard.select("offer", F.inline(to_self_and_root))
         .groupBy("node")
-        .agg(F.min("offer").alias("best"), F.min("root").alias("old"))
-        .select("node", F.col("best").alias("root"), (F.col("best") < F.col("old")).alias("moved"))
+        .agg(F.min("offer").alias("root"), F.min("old_root").alias("old_root"))
     )

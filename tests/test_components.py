@@ -1,15 +1,17 @@
 import random
 from itertools import pairwise
 
+import pytest
+
 from sirenlake.operators.components import least_connected
 from sirenlake.schemas import LONG, schema
 from sirenlake.sources.literals import literal_table
 
 
-def roots_of(spark, links: list[tuple[int, int]]) -> dict[int, int]:
+def roots_of(spark, links: list[tuple[int, int]], broadcast_bytes: int = 10**6) -> dict[int, int]:
     both_ways = links + [(b, a) for a, b in links]
     frame = literal_table(spark, both_ways, schema(node=LONG, neighbour=LONG))
-    return dict(least_connected(frame).collect())
+    return dict(least_connected(frame, broadcast_bytes).collect())
 
 
 def test_long_chains_in_random_order_reach_their_least_node(spark):
@@ -19,9 +21,11 @@ def test_long_chains_in_random_order_reach_their_least_node(spark):
     assert roots_of(spark, links) == {node: min(chain) for chain in chains for node in chain}
 
 
-def test_cycles_stars_and_lone_nodes(spark):
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_cycles_stars_and_lone_nodes(spark, broadcast_bytes):
     links = [(3, 2), (2, 1), (1, 3), (9, 6), (9, 7), (9, 8), (5, 5)]
-    assert roots_of(spark, links) == {1: 1, 2: 1, 3: 1, 5: 5, 6: 6, 7: 6, 8: 6, 9: 6}
+    roots = roots_of(spark, links, broadcast_bytes)
+    assert roots == {1: 1, 2: 1, 3: 1, 5: 5, 6: 6, 7: 6, 8: 6, 9: 6}
 
 
 def test_no_links(spark):
