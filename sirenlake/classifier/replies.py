@@ -12,25 +12,31 @@ from sirenlake.classifier.client import (
 )
 from sirenlake.functions.json_text import whole_object
 from sirenlake.functions.labels import canonical_severity, canonical_type, stripped
+from sirenlake.operators.joins import BROADCAST_BYTES, measure
 
 ANSWERED = "answered"
 ERROR = "error"
 NO_REPLY = "no_reply"
 EXHAUSTED = "exhausted"
 
+LABELS = ("pred_type", "pred_severity")
+ANSWER_SHAPE = "struct<incident_type: string, severity: string>"
 # The Markdown code fences that models put around JSON.
 FENCES = r"\A(?:```json)?(?:```)?|```\z"
 
 
-def with_predictions(rows: DataFrame, reply: str = "reply_text") -> DataFrame:
-    """Replace a column of raw answers with ``pred_type`` and ``pred_severity``, null for junk."""
-    text = stripped(F.regexp_replace(stripped(reply), FENCES, ""))
-    answer = whole_object(text, "struct<incident_type: string, severity: string>", "severity")
-    labels = {
-        "pred_type": canonical_type("_answer.incident_type"),
-        "pred_severity": canonical_severity("_answer.severity"),
-    }
-    return rows.withColumn("_answer", answer).withColumns(labels).drop("_answer", reply)
+def with_predictions(responses: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Replace ``reply_text`` with ``pred_type`` and ``pred_severity``, which are null for junk.
+
+    A model gives the same few answers over and over, so each is parsed once and looked up. If they
+    turn out too many to broadcast, every row is parsed where it lies.
+    """
+    answers = measure(responses.select("reply_text").distinct(), broadcast_bytes)
+    if answers.is_broadcast:
+        labelled = responses.join(F.broadcast(_parsed(answers.rows)), "reply_text", "left")
+    else:
+        labelled = _parsed(responses)
+    return labelled.drop("reply_text")
 
 
 def settle(responses: DataFrame, key: str) -> DataFrame:
@@ -44,39 +50,54 @@ def settle(responses: DataFrame, key: str) -> DataFrame:
     backoff = F.pow(2.0, "attempt")
     asked_wait = F.least(F.coalesce("retry_after", backoff), F.lit(LONGEST_RATE_WAIT))
     wait = F.when(status == RATE_LIMITED, asked_wait).when(status >= FIRST_SERVER_ERROR, backoff)
-    answer = F.when(status == OK, F.col("reply_text"))
-    response = F.struct("reply_id", "http_status", wait.alias("wait"), answer.alias("answer"))
-    tried = [F.min(F.when(F.col("attempt") == no, response)) for no in range(MAX_ATTEMPTS)]
+    response = F.struct("reply_id", "http_status", wait.alias("wait"), *LABELS)
+    tried = [f"attempt_{no}" for no in range(MAX_ATTEMPTS)]
+    logged = [
+        F.min(F.when(F.col("attempt") == no, response)).alias(name) for no, name in enumerate(tried)
+    ]
 
-    # A response without a wait ends the exchange, as does a missing one or the end of the list.
-    ends = F.array_append(F.transform("tried.wait", lambda seconds: seconds.isNull()), True)
-    retries = F.col("retries")
-    last = F.get("tried", retries)
+    # A response without a wait ends the exchange, and so does a missing one.
+    waits = [F.col(f"{name}.wait") for name in tried]
+    ends = [F.when(seconds.isNull(), no) for no, seconds in enumerate(waits)]
+    retries, last = F.col("retries"), F.col("last")
+    answered = last["http_status"] == OK
     outcome = (
         F.when(retries == MAX_ATTEMPTS, EXHAUSTED)
         .when(last.isNull(), NO_REPLY)
-        .when(last["http_status"] == OK, ANSWERED)
+        .when(answered, ANSWERED)
         .otherwise(ERROR)
     )
-    waited = F.aggregate(F.slice("tried.wait", 1, retries), F.lit(0.0), lambda a, b: a + b)
-    settled = (
-        responses.groupBy(key)
-        .agg(F.array(*tried).alias("tried"))
-        .withColumn("retries", (F.array_position(ends, True) - 1).cast("int"))
+    waited = sum(F.when(retries > no, seconds).otherwise(0) for no, seconds in enumerate(waits))
+    return (
+        with_predictions(responses)
+        .groupBy(key)
+        .agg(*logged)
+        .withColumn("retries", F.coalesce(*ends, F.lit(MAX_ATTEMPTS)))
+        .withColumn("last", F.get(F.array(*tried), retries))
         .select(
             key,
-            last["answer"].alias("reply_text"),
+            *[F.when(answered, last[label]).alias(label) for label in LABELS],
             outcome.alias("outcome"),
             (retries + last.isNotNull().cast("long")).alias("attempts"),
             waited.alias("wait_seconds"),
         )
     )
-    return with_predictions(settled).select(
-        key, "pred_type", "pred_severity", "outcome", "attempts", "wait_seconds"
-    )
 
 
 def attach_outcomes(calls: DataFrame, responses: DataFrame) -> DataFrame:
     """Every call with the settled result of its incident's responses, or ``no_reply``."""
     joined = calls.join(settle(responses, "incident_id"), "incident_id", "left")
     return joined.fillna({"outcome": NO_REPLY, "attempts": 0, "wait_seconds": 0.0})
+
+
+def _parsed(rows: DataFrame) -> DataFrame:
+    unfenced = stripped(F.regexp_replace(stripped("reply_text"), FENCES, ""))
+    return (
+        rows.withColumn("_text", unfenced)
+        .withColumn("_answer", whole_object(F.col("_text"), ANSWER_SHAPE, "severity"))
+        .select(
+            *rows.columns,
+            canonical_type("_answer.incident_type").alias("pred_type"),
+            canonical_severity("_answer.severity").alias("pred_severity"),
+        )
+    )

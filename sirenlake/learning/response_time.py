@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ class ResponseTimeModel:
     """
 
     stations: DataFrame
-    fitted: LinearRegressionModel
+    fitted: GeneralizedLinearRegressionModel
 
     @classmethod
     def train(cls, incidents: DataFrame, stations: DataFrame) -> "ResponseTimeModel":
@@ -40,7 +40,8 @@ class ResponseTimeModel:
         examples = _with_features(history, stations).select(
             "features", F.log(_plausible(F.col(RESPONSE))).alias("label")
         )
-        return cls(stations, LinearRegression(solver="normal", regParam=1e-3).fit(examples))
+        regression = GeneralizedLinearRegression(family="gaussian", regParam=1e-3)
+        return cls(stations, regression.fit(examples))
 
     def predict(self, incidents: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which every row gets whatever it lacks."""

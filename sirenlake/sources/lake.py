@@ -135,7 +135,7 @@ class DatedTable:
         seen = Observation()
         folder = F.coalesce(F.col(PARTITION).cast("string"), F.lit(UNDATED_FOLDER))
         rows = rows.observe(seen, F.collect_set(folder).alias("folders"))
-        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile="0")
         for name in {str(day or UNDATED_FOLDER) for day in dates} - set(seen.get["folders"]):
             vacated = f"{self.path}/{PARTITION}={name}"
             if storage.exists(self.spark, vacated):

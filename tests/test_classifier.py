@@ -10,6 +10,7 @@ from unittest import mock
 import pytest
 
 from sirenlake.classifier.client import ChatEndpoint, PacedClient, Response
+from sirenlake.classifier.replies import with_predictions
 from sirenlake.classifier.services import HostedService, RecordedService
 from sirenlake.errors import ClassificationError
 from sirenlake.jobs import labelling
@@ -54,6 +55,24 @@ def test_requests_quote_the_whole_call_and_name_every_label(spark, any_dir):
         }
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**6, 0], ids=["looked up", "row by row"])
+def test_answers_are_parsed_strictly_but_may_be_fenced(spark, broadcast_bytes):
+    cases = {
+        ANSWER: ("cardiac", "critical"),
+        f"\n```json\n{ANSWER}\n```\t": ("cardiac", "critical"),
+        f"```json```{ANSWER}": ("cardiac", "critical"),
+        f"```JSON\n{ANSWER}\n```": (None, None),
+        f"{ANSWER}``````": (None, None),
+        f"{ANSWER} Anything else?": (None, None),
+        '{"incident_type": ["fall"], "severity": " Low"}': (None, "minor"),
+        None: (None, None),
+    }
+    rows = [{"reply_id": no, "reply_text": text} for no, text in enumerate(cases)]
+    parsed = with_predictions(table(spark, "model_replies", rows), broadcast_bytes)
+    labels = parsed.orderBy("reply_id").select("pred_type", "pred_severity")
+    assert labels.collect() == list(cases.values())
+
+
 @pytest.mark.parametrize(
     ("script", "used", "waits"),
     [

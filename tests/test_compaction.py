@@ -7,7 +7,7 @@ from sirenlake.jobs import compaction
 from sirenlake.schemas import DATE, STRING, schema
 from sirenlake.sources.lake import DatedTable
 from sirenlake.sources.literals import literal_table
-from tests.support import Stopped, data_files, rows_of, stop_while_replacing
+from tests.support import Stopped, data_files, rows_of, setting, stop_while_replacing
 
 ROW = schema(text=STRING, event_date=DATE)
 BUSY, QUIET = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
@@ -34,6 +34,11 @@ def test_small_files_are_merged_and_rows_kept(fragmented):
     assert [name.split("/")[0] for name, _ in untouched] == [f"event_date={QUIET}"]
 
 
+def test_a_session_limit_on_rows_per_file_does_not_undo_compaction(spark, fragmented):
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "1"):
+        assert compaction.compact(fragmented)[BUSY].files == 1
+
+
 def test_a_second_compaction_changes_nothing(fragmented):
     compaction.compact(fragmented)
     files = data_files(fragmented.path)
