@@ -10,7 +10,6 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sirenlake import plans
 from sirenlake.classifier.client import ChatEndpoint
@@ -113,10 +112,8 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge recently arrived events into the incident table."""
-    since = args.since if args.since.tzinfo else args.since.replace(tzinfo=dt.UTC)
-    delivery = lake.raw_table(spark, args.raw).read().where(F.col("kafka_ts") >= since)
-    incident_table.merge(delivery, args.raw, args.incidents)
+    """Merge the events that arrived since the last merge into the incident table."""
+    incident_table.merge_new(spark, args.raw, args.incidents, args.checkpoint)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,7 +159,7 @@ def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from an append-only table of events or closed incidents."""
     board, schema = BOARDS[args.board]
-    stream = spark.readStream.schema(schema).parquet(args.source)
+    stream = lake.follow(spark, args.source, schema)
     interval = None if args.once else args.interval
     board(spark, args.output).start(stream, interval).awaitTermination()
 
@@ -233,9 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "raw", "incidents").add_argument(
         "--quarantine", metavar="PATH", help="also write the rejected incidents"
     )
-    command("merge", _merge, "raw", "incidents").add_argument(
-        "since", type=dt.datetime.fromisoformat, help="the earliest arrival time to merge"
-    )
+    command("merge", _merge, "raw", "incidents", "checkpoint")
     backfill = command("backfill", _backfill, "raw", "incidents")
     backfill.add_argument("first", type=dt.date.fromisoformat)
     backfill.add_argument("last", type=dt.date.fromisoformat)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from sirenlake.functions.clock import utc_date
 from sirenlake.operators import incidents
 from sirenlake.operators.joins import JoinSide, measure
+from sirenlake.schemas import RAW_EVENT
 from sirenlake.sources import lake, storage
+from sirenlake.sources.literals import literal_table
 from sirenlake.vocabulary import CALL
 
 log = logging.getLogger(__name__)
@@ -70,7 +72,7 @@ def merge(delivery: DataFrame, raw_path: str, incident_path: str) -> list[dt.dat
     spark = delivery.sparkSession
     table = lake.incident_table(spark, incident_path)
     table.recover()
-    current = table.read()
+    current = table.read() if table.exists() else literal_table(spark, [], table.schema)
 
     touched = _incident_ids(delivery)
     restitched = _clean_incidents_among(lake.raw_table(spark, raw_path).read(), touched)
@@ -91,6 +93,16 @@ def merge(delivery: DataFrame, raw_path: str, incident_path: str) -> list[dt.dat
     return dates
 
 
+def merge_new(spark: SparkSession, raw_path: str, incident_path: str, checkpoint: str) -> None:
+    """``merge`` whatever the raw table has gained since the last run with this checkpoint."""
+
+    def merge_batch(delivery: DataFrame, batch_id: int) -> None:
+        merge(delivery, raw_path, incident_path)
+
+    writer = lake.follow(spark, raw_path, RAW_EVENT).writeStream.foreachBatch(merge_batch)
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+
+
 def backfill(
     spark: SparkSession, raw_path: str, incident_path: str, first: dt.date, last: dt.date
 ) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.operators.joins import SPLIT_ABOVE_ROWS, broadcast_if_small, hot_keys
-from sirenlake.sources.storage import checkpointed
+from sirenlake.sources.storage import checkpointed, stored
 
 
 def number_rows(
@@ -90,8 +90,12 @@ class Timeline:
     split_above_rows: int = SPLIT_ABOVE_ROWS
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
-        """Add running aggregates to rows with a non-null key."""
-        sliced = self._sliced(rows)
+        """Add running aggregates to rows with a non-null key.
+
+        The rows are read three times: for the hot keys, the slice summaries and the windows.
+        Storing them first is cheaper than repeating the shuffle that made them.
+        """
+        sliced = self._sliced(stored(rows))
         piece = [self.key, "_slice"]
         order = [self.time, *self.ties]
 

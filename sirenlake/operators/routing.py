@@ -172,7 +172,7 @@ def _offered_units(requests: DataFrame, units: DataFrame) -> DataFrame:
         F.col("free_at").alias("ts"),
         F.struct("list_no", "ambulance_id", "station", "free_at").alias("unit"),
     )
-    instants = checkpointed(
+    instants = (
         free_times.unionByName(requests.select(instant), allowMissingColumns=True)
         .groupBy(instant)
         .agg(F.min("unit").alias("unit"))

@@ -19,6 +19,9 @@ UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Spark's readers skip folders that start with an underscore.
 JOURNAL_PREFIX = "_rewrite"
 
+# A long backlog is committed in several batches, so that a failure repeats only one of them.
+MOST_FILES_PER_BATCH = 10_000
+
 Day = dt.date | None
 
 
@@ -40,6 +43,15 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def follow(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = MOST_FILES_PER_BATCH
+) -> DataFrame:
+    """The rows of an append-only Parquet table as a stream, from its first file on."""
+    # By default a file stream ignores files dated a week before the newest it has seen.
+    reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    return reader.schema(schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class DatedTable:
     """A table with one folder per date, which any Parquet reader understands."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.schemas import MESSAGE
+from sirenlake.sources.lake import follow
 
 KAFKA_SCHEME = "kafka://"
 
@@ -28,19 +29,17 @@ class KafkaTopic:
 
     bootstrap_servers: str
     name: str
-    messages_per_batch: int | None = None
+    messages_per_batch: int = 1_000_000_000
 
     def subscription(self) -> dict[str, str]:
-        options = {
+        return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Messages are keyed, so a hot key fills one Kafka partition; read it in many tasks.
             "maxRecordsPerPartition": "1000000",
+            "maxOffsetsPerTrigger": str(self.messages_per_batch),
         }
-        if self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.readStream.load(format="kafka", **self.subscription()))
@@ -57,8 +56,7 @@ class FolderTopic:
     path: str
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        # By default a file stream ignores files dated a week before the newest it has seen.
-        return spark.readStream.schema(MESSAGE).option("maxFileAge", "36500d").parquet(self.path)
+        return follow(spark, self.path, MESSAGE)
 
     def publish(self, messages: DataFrame) -> None:
         if "kafka_ts" not in messages.columns:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirenlake.sources.lake import MOST_FILES_PER_BATCH, follow
 from sirenlake.sources.storage import work_folder
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1) -> DataFrame:
-    """A Parquet file or folder as a stream of about ``batches`` micro-batches.
+    """A Parquet file or folder as a stream of about ``batches`` micro-batches, more if it is huge.
 
     A file cannot span batches. So a table of fewer files is first copied in slices, in its stored
     order; any other is read where it lies.
@@ -24,8 +25,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1)
     files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
     # A file stream takes a folder or a pattern, but not the plain name of a single file.
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}/{{{name}}}")
+    return follow(spark, f"{parent}/{{{name}}}", schema, min(files_per_batch, MOST_FILES_PER_BATCH))
 
 
 def deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:

@@ -30,17 +30,19 @@ def test_events_travel_from_publisher_to_live_table_and_archive(spark, run, tmp_
     assert run("compact @raw --into @archive") == 0
     assert run("compact @archive") == 0
     assert run("export @archive @log") == 0
+    assert run("merge @raw @merged @merge_checkpoint") == 0
     assert run("platform @topic @all") == 0
 
     published = spark.read.parquet(f"{tmp_path}/topic").count()
     assert spark.read.text(f"{tmp_path}/log").count() == published > 0
     assert not FleetBoard(spark, f"{tmp_path}/board").read().isEmpty()
     assert not spark.read.parquet(f"{tmp_path}/all/warehouse/coverage_gaps").isEmpty()
+    merged, rebuilt = (spark.read.parquet(f"{tmp_path}/{at}") for at in ("merged", "all/incidents"))
+    assert rows_of(merged) == rows_of(rebuilt)
 
 
 def test_incidents_travel_to_warehouse_and_classifier(spark, run, awkward_dir, tmp_path):
     assert run("rebuild =dispatch_events @incidents --quarantine @rejected") == 0
-    assert run("merge =dispatch_events @incidents 2025-04-01") == 0
     assert run("backfill =dispatch_events @incidents 2025-03-30 2025-03-31") == 0
     stored = lake.incident_table(spark, f"{tmp_path}/incidents").read()
     assert_matches_sql(stored, incidents_sql.CLEAN_INCIDENTS, awkward_dir)

@@ -112,6 +112,17 @@ def test_merging_a_delivery_again_writes_nothing(stale):
     assert data_files(stale.incidents.path) == files
 
 
+def test_scheduled_merges_pick_up_only_what_is_new(spark, stale, tmp_path):
+    incident_table.merge_new(spark, *stale.paths, f"{tmp_path}/checkpoint")
+    stale.assert_equals_full_rebuild()
+
+    stale.receive(complete("new", 9))
+    with mock.patch.object(incident_table, "merge", wraps=incident_table.merge) as merge:
+        incident_table.merge_new(spark, *stale.paths, f"{tmp_path}/checkpoint")
+    assert [call.args[0].count() for call in merge.call_args_list] == [5]
+    stale.assert_equals_full_rebuild()
+
+
 def test_a_stopped_merge_can_be_run_again(stale):
     with stop_while_replacing(), pytest.raises(Stopped):
         incident_table.merge(stale.delivery, *stale.paths)

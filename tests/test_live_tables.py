@@ -9,7 +9,16 @@ from sirenlake.schemas import EVENT, INCIDENT_RECORD
 from sirenlake.sources.recorded import load
 from sirenlake.streaming import boards
 from sirenlake.streaming.live_table import STATE_SETTINGS
-from tests.support import Stopped, assert_matches_sql, at, record, rows_of, stage_events, table
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    record,
+    rows_of,
+    setting,
+    stage_events,
+    table,
+)
 
 FINAL_STATES = {
     boards.DistinctEvents: ("dispatch_events", live_sql.DISTINCT_EVENTS),
@@ -30,7 +39,9 @@ def deliver(spark, tmp_path):
         stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/source")
         return board(spark, f"{tmp_path}/board").catch_up(stream)
 
-    return run
+    # Every start opens one state store per partition, and these tests start dozens of times.
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        yield run
 
 
 @pytest.mark.parametrize("board", FINAL_STATES, ids=lambda board: board.__name__)
