@@ -36,6 +36,11 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return cluster_session({**LOCAL_SETTINGS, **sizing, **(settings or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from sirenlake.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Everything that a batch write, finished or not, leaves at the top of a table's folder.
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="sirenlake-")
     if context.getCheckpointDir() is None:

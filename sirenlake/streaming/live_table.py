@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sirenlake.session import is_local
 from sirenlake.sources.versioned import VersionedTable
 from sirenlake.streaming.ingest import triggered
 
@@ -58,7 +59,12 @@ class LiveTable(ABC):
         """Start following the stream, or resume where an earlier run stopped."""
         writer = self.changes(stream).writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        with _STARTING, _defaults(self.spark, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # Spark never merges state partitions, and its default of 200 would swamp one machine.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _STARTING, _defaults(self.spark, settings):
             return triggered(writer, interval).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
