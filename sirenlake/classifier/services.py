@@ -70,7 +70,7 @@ class HostedService:
     """Asks a live model, over ``connections`` tasks that share ``requests_per_minute`` equally.
 
     A text is sent once however many calls have it. The responses are stored before anything reads
-    them, so that neither a second action nor a lost executor pays for finished requests again.
+    them, so a second action asks nothing, and a lost executor repeats only its unfinished tasks.
     """
 
     transport: client.Transport

@@ -1,6 +1,7 @@
 """Handing data to other systems: a message topic, a replayable log and the dashboard's extract."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -39,6 +40,8 @@ PANELS = (
     dashboard.station_heatmap,
 )
 
+# A log file has up to about 128 MB of lines, and fewer if that keeps more cores busy.
+LINES_PER_LOG_FILE = 400_000
 # Spark numbers part files with five digits; any more would not sort by name.
 MOST_LOG_FILES = 100_000
 
@@ -77,13 +80,12 @@ def export_event_log(spark: SparkSession, events_path: str, path: str) -> Export
     A row's place in the stored table is the last sort key. It lets the sort spread a flood of
     events that tie on everything else over many tasks, and is the same when a task runs again.
     """
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) > MOST_LOG_FILES:
-        raise ValueError(f"an ordered export needs at most {MOST_LOG_FILES} shuffle partitions")
     events = spark.read.schema(EVENT).parquet(events_path)
     in_order = (
         events.dropna(subset=["event_type", "event_ts"])
         .withColumn("place", F.monotonically_increasing_id())
-        .orderBy(*log_order(), "place")
+        .repartitionByRange(_log_files(events), *log_order(), "place")
+        .sortWithinPartitions(*log_order())
     )
     written = Observation()
     counted = in_order.observe(
@@ -113,6 +115,7 @@ def read_event_log(
     in_file = Window.partitionBy("file_name").orderBy("file_block_start", "read_order")
     numbered = (
         lines.withColumn("read_order", F.monotonically_increasing_id())
+        .repartition(2 * len(lines.inputFiles()) or 1, "file_name")
         .withColumn("in_file", F.row_number().over(in_file))
         .join(starts, "file_name")
         .select((F.col("before") + F.col("in_file")).alias("line_no"), "line")
@@ -144,3 +147,9 @@ def log_order() -> list[Column]:
     """What an exported log is sorted by."""
     incident_key = F.coalesce("incident_id", F.lit("")).alias("incident_key")
     return [F.col("event_ts"), incident_key, F.col("event_type")]
+
+
+def _log_files(events: DataFrame) -> int:
+    """Sized by rows. Spark would go by compressed bytes, and put millions of copies in one file."""
+    needed = math.ceil(events.count() / LINES_PER_LOG_FILE)
+    return min(max(needed, events.sparkSession.sparkContext.defaultParallelism), MOST_LOG_FILES)

@@ -4,8 +4,6 @@ import datetime as dt
 import json
 from pathlib import Path
 
-import pytest
-
 from sirenlake.jobs import exports
 from sirenlake.plans import ingestion
 from sirenlake.plans.common_sql import EVENT_FIELDS, EVENT_TYPES, EVENTS, SEVERITIES, TYPES
@@ -68,7 +66,6 @@ def test_the_exported_log_holds_the_timed_events_in_order(spark, any_dir):
     assert as_rows(events) == events_where(any_dir, EXPORTABLE)
 
 
-@pytest.mark.usefixtures("many_tasks")
 def test_line_numbers_follow_the_files_however_they_are_split(spark, awkward_dir, tmp_path):
     for _ in range(2):
         events_path = table_path(awkward_dir, "dispatch_events")
@@ -86,7 +83,6 @@ def test_line_numbers_follow_the_files_however_they_are_split(spark, awkward_dir
     assert counts.calls == sum(kind == "call_received" for _, _, kind in keys)
 
 
-@pytest.mark.usefixtures("many_tasks")
 def test_a_flood_of_identical_events_is_spread_over_several_files(spark, tmp_path):
     flood = table(spark, EVENT, stage_events("same", at("10:00")) * 2000)
     flood.coalesce(1).write.parquet(f"{tmp_path}/events")
