@@ -30,10 +30,8 @@ def least_connected(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) ->
 
 def _improve(links: DataFrame, roots: JoinSide) -> DataFrame:
     def with_root_of(rows: DataFrame, column: str, name: str) -> DataFrame:
-        lookup = roots.rows.toDF(column, name)
-        if roots.is_broadcast:
-            return rows.join(lookup, column)
-        return salted_join(rows, lookup, [column])
+        lookup = roots._replace(rows=roots.rows.toDF(column, name))
+        return lookup.joined_to(rows, [column])
 
     jumped = with_root_of(with_root_of(links, "neighbour", "root"), "root", "offer")
     own_root = F.when(F.col("node") == F.col("neighbour"), F.col("root"))

@@ -10,16 +10,20 @@ from sirenlake.sources.storage import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
 
-# A key outside this many busiest ones holds under a thousandth of the rows, and needs no splitting.
-BUSIEST_KEYS = 1000
-SPLIT_ABOVE_ROWS = 10_000
-MOST_SALTS = 1024
+# One task takes this many rows of a key with ease. Every key with more is split.
+SPLIT_ABOVE_ROWS = 50_000
 
 
 class JoinSide(NamedTuple):
     rows: DataFrame
     is_broadcast: bool
 
+    def joined_to(self, rows: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+        """Look these rows up from others, whose hot keys are salted if there is a shuffle."""
+        if self.is_broadcast:
+            return rows.join(self.rows, keys, how)
+        return salted_join(rows, self.rows, keys, how)
+
 
 def measure(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> JoinSide:
     """Compute the rows once; mark them for broadcast if they are small, else for a shuffle join.
@@ -39,10 +43,9 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], above_rows: int) -> DataFrame:
-    """The keys worth splitting over several tasks, with their ``_rows``, marked for broadcast."""
+    """All keys with more than ``above_rows`` rows, with their number of ``_rows``."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    busiest = sizes.where(F.col("_rows") > above_rows).orderBy(F.desc("_rows"), *keys)
-    return F.broadcast(busiest.limit(BUSIEST_KEYS))
+    return broadcast_if_small(sizes.where(F.col("_rows") > above_rows))
 
 
 def salted_join(
@@ -58,8 +61,7 @@ def salted_join(
     to each share. All other keys are joined as they are.
     """
     hot = hot_keys(rows, keys, split_above_rows)
-    shares = F.ceil(F.coalesce("_rows", F.lit(1)) / split_above_rows)
-    salts = F.least(shares, F.lit(MOST_SALTS))
+    salts = F.ceil(F.coalesce("_rows", F.lit(1)) / split_above_rows)
     dealt = rows.join(hot, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
     )
