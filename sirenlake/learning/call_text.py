@@ -17,8 +17,9 @@ from sirenlake.sources.literals import literal_table
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# The model goes to every executor, so its size must not grow with the training data.
-VOCABULARY_SIZE = 2**18
+# The model goes to every executor, so its size must not grow with the training data. Every word is
+# therefore hashed to one of this many buckets, and the model has room for all of them.
+WORD_BUCKETS = 2**18
 
 
 @dataclass(frozen=True)
@@ -44,13 +45,11 @@ class CallTextModel:
         examples = incidents.where(F.col(target).isin(labels)).select(names.columns).union(names)
         label_no = F.array_position(F.lit(labels), F.col(target)) - 1
         stages = [
-            CountVectorizer(
-                inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-            ),
+            CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS),
             NaiveBayes(smoothing=0.5),
         ]
-        fitted = Pipeline(stages=stages).fit(examples.select(_words(), label_no.alias("label")))
-        return cls(labels, fitted)
+        examples = examples.select(_word_buckets(), label_no.alias("label"))
+        return cls(labels, Pipeline(stages=stages).fit(examples))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CallTextModel":
@@ -69,13 +68,15 @@ class CallTextModel:
 
     def label(self, calls: DataFrame, name: str) -> DataFrame:
         """Add the predicted label as ``name``, and its probability as ``confidence``."""
-        return self.fitted.transform(calls.select("*", _words())).select(
+        return self.fitted.transform(calls.select("*", _word_buckets())).select(
             *calls.columns,
             F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias(name),
             F.array_max(vector_to_array("probability")).alias("confidence"),
         )
 
 
-def _words() -> Column:
-    text = F.lower(F.coalesce("call_text", F.lit("")))
-    return F.regexp_extract_all(text, F.lit(WORD), 0).alias("words")
+def _word_buckets() -> Column:
+    """The buckets of a call's words. One that training never met is evidence for no label."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("call_text", F.lit(""))), F.lit(WORD), 0)
+    buckets = F.transform(words, lambda word: F.pmod(F.xxhash64(word), WORD_BUCKETS))
+    return F.array_distinct(buckets).cast("array<string>").alias("buckets")

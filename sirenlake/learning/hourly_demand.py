@@ -58,11 +58,18 @@ def forecast(
 
 
 def _fit_city(history: DataFrame, weather: DataFrame, end_day: dt.date):
-    """Fit on one row per hour since the first recorded day, the hours without a call included."""
+    """Fit on all 24 hours of each day that has a call, or of the last day if none has.
+
+    A whole day without a call in the city is a gap in the records, not a day without demand.
+    """
     busy_hours = history.groupBy("hour_start").agg(F.sum("observed").alias("label"))
-    first_day = F.coalesce(utc_date(F.min("hour_start")), F.date_sub(F.lit(end_day), 1))
-    all_hours = busy_hours.agg(midnight(first_day).alias("start")).select(
-        _hours(F.col("start"), midnight(end_day))
+    recorded = F.collect_set(utc_date("hour_start"))
+    days = F.when(F.size(recorded) > 0, recorded).otherwise(F.array(F.date_sub(F.lit(end_day), 1)))
+    day = F.col("day")
+    all_hours = (
+        busy_hours.agg(days.alias("days"))
+        .select(F.explode("days").alias("day"))
+        .select(_hours(midnight(day), midnight(F.date_add(day, 1))))
     )
     examples = _with_features(all_hours.join(busy_hours, "hour_start", "left").fillna(0), weather)
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-3)

@@ -15,8 +15,8 @@ from sirenlake.schemas import DOUBLE, schema
 from sirenlake.sources.literals import literal_table
 from sirenlake.vocabulary import RESPONSE_TARGET_MINUTES, SEVERITIES
 
-# Waits outside this range are clock faults. They are clamped in training and never predicted.
-PLAUSIBLE_MINUTES = (0.5, 24 * 60.0)
+# A wait of nothing or less has no logarithm, and is learned as one second.
+SHORTEST_MINUTES = 1 / 60
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class ResponseTimeModel:
         )
         history = incidents.unionByName(blank, allowMissingColumns=True)
         examples = _with_features(history, stations).select(
-            "features", F.log(_plausible(F.col(RESPONSE))).alias("label")
+            "features", F.log(F.greatest(RESPONSE, F.lit(SHORTEST_MINUTES))).alias("label")
         )
         regression = GeneralizedLinearRegression(family="gaussian", regParam=1e-3)
         return cls(stations, regression.fit(examples))
@@ -46,13 +46,7 @@ class ResponseTimeModel:
     def predict(self, incidents: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``, which every row gets whatever it lacks."""
         scored = self.fitted.transform(_with_features(incidents, self.stations))
-        minutes = _plausible(F.exp("prediction"))
-        return scored.select(*incidents.columns, minutes.alias("predicted_minutes"))
-
-
-def _plausible(minutes: Column) -> Column:
-    shortest, longest = map(F.lit, PLAUSIBLE_MINUTES)
-    return F.least(F.greatest(minutes, shortest), longest)
+        return scored.select(*incidents.columns, F.exp("prediction").alias("predicted_minutes"))
 
 
 def _with_features(incidents: DataFrame, stations: DataFrame) -> DataFrame:

@@ -55,17 +55,3 @@ def forecast_hourly_demand(
     return forecast.join(calls, ["town", "hour_start"], "left").select(
         "town", "hour_start", F.zeroifnull("observed").alias("observed"), "forecast"
     )
-
-
-def _split(spark: SparkSession, data_dir: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
-    incidents = load_incidents(spark, data_dir)
-    is_past = F.col("ts_call") < midnight(day)
-    return incidents.where(is_past), incidents.where(~is_past)
-
-
-def _report(scores: DataFrame, folder: str) -> None:
-    """Log a handful of score rows and keep them as JSON lines."""
-    lines = [line for (line,) in scores.select(F.to_json(F.struct("*"))).collect()]
-    text = "".join(f"{line}\n" for line in sorted(lines))
-    log.info("scores on held-out incidents:\n%s", text)
-    storage.write_text(scores.sparkSession, f"{folder}/scores.jsonl", text)

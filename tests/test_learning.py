@@ -5,14 +5,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sirenlake.learning.call_text import CallTextModel
+from sirenlake.learning import hourly_demand
+from sirenlake.learning.call_text import WORD_BUCKETS, CallTextModel
 from sirenlake.plans import learning
 from sirenlake.schemas import LABELLED_CALL
 from sirenlake.sources.recorded import load
 from sirenlake.vocabulary import INCIDENT_TYPES, SEVERITIES
 from tests.awkward_tables import AwkwardTables, write_tables
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, at, record, table
 
 PREDICTIONS = {
     learning.learn_incident_type: ["incident_id", "pred_type", "confidence"],
@@ -69,6 +71,20 @@ def test_the_forecast_beats_a_flat_rate_per_town(spark, recorded_dir):
     assert deviance(hours.forecast) < deviance(flat)
 
 
+def test_one_stray_early_call_does_not_drag_the_forecast_down(spark, recorded_dir):
+    incidents, towns, weather = (
+        load(spark, recorded_dir, name) for name in ("incident_records", "towns", "daily_weather")
+    )
+    stray = record("stray", call=at("10:00", "2024-12-01"), town=towns.first().town)
+    incidents = incidents.union(table(spark, "incident_records", [stray]))
+    calls = hourly_demand.hourly_calls(incidents, towns)
+
+    may = hourly_demand.forecast(calls, towns, weather, dt.date(2025, 5, 1), dt.date(2025, 6, 1))
+
+    observed = calls.where("month(hour_start) = 5").agg(F.sum("observed")).first()[0]
+    assert may.agg(F.sum("forecast")).first()[0] == pytest.approx(observed, rel=0.1)
+
+
 @each_model
 def test_later_outcomes_do_not_affect_predictions(spark, awkward_dir, tmp_path, query):
     tables = AwkwardTables(7).tables()
@@ -111,3 +127,14 @@ def test_a_saved_text_model_ignores_case_and_takes_unseen_text(spark, tmp_path):
     labelled = model.label(table(spark, LABELLED_CALL, [{"call_text": t} for t in texts]), "guess")
     assert [row.guess for row in labelled.collect()] == ["minor"] * 3 + ["critical"] * 3
     assert model.commonest_label == "critical"
+
+
+def test_the_rarest_word_counts_however_many_others_there_are(spark):
+    commoner = " ".join(f"w{no}" for no in range(WORD_BUCKETS + 10_000))
+    examples = [(commoner, "critical"), (commoner, "minor"), ("rarity", "critical"), ("", "minor")]
+    history = table(spark, LABELLED_CALL, [{"call_text": t, "severity": s} for t, s in examples])
+    model = CallTextModel.train(history, "severity", ["critical", "minor"])
+
+    calls = table(spark, LABELLED_CALL, [{"call_text": "rarity"}, {"call_text": ""}])
+    heard, silent = model.label(calls, "guess").collect()
+    assert heard.guess == "critical" and heard.confidence > silent.confidence + 0.1
