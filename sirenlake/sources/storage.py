@@ -2,6 +2,10 @@
 
 import tempfile
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -11,9 +15,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Everything that a batch write, finished or not, leaves at the top of a table's folder.
 TABLE_ENTRIES = (
-    "{part-*,event_date=*,_SUCCESS,_temporary,__magic*,_rewrite-*,.spark-staging-*,.*.crc}"
+    "{part-*,event_date=*,month=*,_SUCCESS,_temporary,__magic*,_rewrite-*,_minima,"
+    ".spark-staging-*,.*.crc}"
 )
 
+_SCRATCH_FOLDERS: ContextVar[list["NewFolder"] | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -53,12 +60,28 @@ class NewFolder:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder, which lasts as long as the application."""
+    """A new folder in the shared folder. It lasts as long as the application or the ``scratch``."""
     folder = NewFolder(spark, shared_folder(spark), purpose)
-    folder.remove_on_exit()
+    if (made := _SCRATCH_FOLDERS.get()) is None:
+        folder.remove_on_exit()
+    else:
+        made.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch() -> Iterator[None]:
+    """Remove, on leaving, the work folders and ``stored`` rows that this thread made inside."""
+    made = []
+    token = _SCRATCH_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDERS.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``checkpointed`` for large results: as Parquet they take less room and are read faster."""
     path = f"{work_folder(rows.sparkSession, 'stored')}/rows"
@@ -85,11 +108,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many paths there are of a series numbered from 0 without gaps. None of it is listed."""
+    beyond = 1
+    while exists(spark, path_of(beyond - 1)):
+        beyond *= 2
+    numbers = range(beyond - 1)
+    return bisect_left(numbers, True, beyond // 2, key=lambda no: not exists(spark, path_of(no)))
+
+
+def count_files(rows: DataFrame) -> int:
+    """How many files a scan reads. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return (status.getPath().toString() for status in system.globStatus(location) or [])
+
+
 def folders_holding(spark: SparkSession, pattern: str, marker: str) -> list[str]:
     """The folders that match a glob pattern and hold a file named ``marker``."""
-    system, location = _locate(spark, f"{pattern}/{marker}")
-    found = system.globStatus(location) or []
-    return sorted(status.getPath().getParent().toString() for status in found)
+    return sorted(path.rpartition("/")[0] for path in matching(spark, f"{pattern}/{marker}"))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -113,8 +154,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

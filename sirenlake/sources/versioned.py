@@ -1,12 +1,15 @@
 """Parquet tables that take frequent small updates without being rewritten.
 
 Each update is stored as a numbered folder of changed rows, so it costs as much as the change and
-not as much as the table. Readers merge the folders since the last snapshot. A folder counts only
-once Spark has marked it complete, and storing the same version again replaces it, which is what
-makes a replayed micro-batch or a restarted job harmless.
+not as much as the table. Every ``fan_in`` updates are merged into a run, every ``fan_in`` such runs
+into a longer one, and so on. Over n updates a row is thus written about log n times, a reader opens
+about log n folders, and which ones those are follows from n alone.
+
+A folder counts only once Spark has marked it complete, and storing the same version again replaces
+it, which is what makes a replayed micro-batch or a restarted job harmless.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +25,13 @@ VERSION = "version"
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def newest_per(*keys: str, deleted_if_null: str | None = None) -> Merge:
-    """Upsert: a key's latest row replaces its earlier ones, or deletes it if a column is null."""
+def newest_per(*keys: str) -> Merge:
+    """Upsert: a key's latest row replaces its earlier ones."""
 
     def merge(rows: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in rows.columns if name not in (*keys, VERSION)])
         newest = rows.groupBy(*keys).agg(F.max_by(values, VERSION).alias("newest"))
-        current = newest.select(*keys, "newest.*")
-        return current.where(F.isnotnull(deleted_if_null)) if deleted_if_null else current
+        return newest.select(*keys, "newest.*")
 
     return merge
 
@@ -46,54 +48,68 @@ def summed_per(*keys: str) -> Merge:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table of numbered updates. Without a ``merge`` rule, updates are appended."""
+    """A table of updates numbered from 0 without gaps. Without a ``merge`` rule they are appended.
+
+    A row with null in ``deleted_if_null`` deletes its key. With no ``fan_in`` no runs are made,
+    which suits a table of which only single versions are ever read.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     merge: Merge | None = None
-    snapshot_every: int = 100
+    deleted_if_null: str | None = None
+    fan_in: int | None = 16
 
-    def latest_version(self) -> int | None:
-        return max(self._versions("changes") + self._versions("snapshots"), default=None)
+    def versions(self) -> int:
+        """How many updates are stored, which is also the number of the next."""
+        return storage.count_numbered(self.spark, lambda no: f"{self._folder(no, 1)}/_SUCCESS")
 
     def update(self, changes: DataFrame, version: int) -> None:
-        """Store the rows that changed in a version."""
-        self._write(changes, "changes", version)
-        snapshot_due = self.merge and (version + 1) % self.snapshot_every == 0
-        if snapshot_due and version not in self._versions("snapshots"):
-            self.replace(self.read(), version)
-
-    def replace(self, rows: DataFrame, version: int) -> None:
-        """Store the whole content of the table at a version."""
-        self._write(rows, "snapshots", version)
-
-    def snapshot(self, version: int) -> DataFrame:
-        """What ``replace`` stored at a version; no rows before version 0."""
-        return self._load("snapshots", [version] if version >= 0 else []).drop(VERSION)
+        """Store the rows that changed in a version, and any runs that end with it."""
+        self._write(changes, self._folder(version, 1))
+        span = self.fan_in
+        while span and (version + 1) % span == 0:
+            first = version + 1 - span
+            if len(parts := list(self._covering(first, span, version + 1))) > 1:
+                self._write(self._merged(parts), self._folder(first, span))
+            span *= self.fan_in
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows of one update; none before version 0."""
+        return self._merged([self._folder(version, 1)] if version >= 0 else [])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot = self._versions("snapshots")[-1:]
-        changes = [v for v in self._versions("changes") if v > max(snapshot, default=-1)]
-        rows = self._load("snapshots", snapshot).unionByName(self._load("changes", changes))
-        return (self.merge(rows) if self.merge and changes else rows).select(self.schema.names)
-
-    def _folder(self, kind: str, version: int | str) -> str:
-        return f"{self.path}/{kind}/{VERSION}={version}"
-
-    def _versions(self, kind: str) -> list[int]:
-        folders = storage.folders_holding(self.spark, self._folder(kind, "*"), "_SUCCESS")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        end, span = self.versions(), 1
+        while span < end:
+            span *= self.fan_in or end
+        rows = self._merged(list(self._covering(0, span, end)) if end else [])
+        return rows.dropna(subset=self.deleted_if_null) if self.deleted_if_null else rows
+
+    def _folder(self, first: int, span: int) -> str:
+        return f"{self.path}/rows/span={span}/{VERSION}={first}"
+
+    def _covering(self, first: int, span: int, end: int) -> Iterator[str]:
+        """The fewest complete folders that hold a run's versions below ``end``."""
+        folder = self._folder(first, span)
+        if span == 1 or (first + span <= end and storage.exists(self.spark, f"{folder}/_SUCCESS")):
+            yield folder
+            return
+        step = span // (self.fan_in or span)
+        for start in range(first, min(first + span, end), step):
+            yield from self._covering(start, step, end)
+
+    def _merged(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        stored = schema(self.schema, **{VERSION: LONG})
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/rows")
+        rows = reader.parquet(*folders).select(stored.names)
+        merged = self.merge(rows) if self.merge and len(folders) > 1 else rows
+        return merged.select(self.schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+    def _write(self, rows: DataFrame, folder: str) -> None:
         writer = rows.select(self.schema.names).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(kind, version), mode="overwrite")
-
-    def _load(self, kind: str, versions: list[int]) -> DataFrame:
-        stored = schema(self.schema, **{VERSION: LONG})
-        if not versions:
-            return literal_table(self.spark, [], stored)
-        reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/{kind}")
-        return reader.parquet(*[self._folder(kind, version) for version in versions])
+        writer.parquet(folder, mode="overwrite")

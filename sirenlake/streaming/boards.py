@@ -1,6 +1,6 @@
 """The live tables of the dispatch room. Late and repeated events are all taken into account."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import minutes_between, utc_date, whole_seconds
@@ -11,6 +11,7 @@ from sirenlake.schemas import BOOLEAN, DATE, DOUBLE, EVENT, LONG, STRING, TIMES,
 from sirenlake.session import run_together
 from sirenlake.sources.versioned import VersionedTable, newest_per, summed_per
 from sirenlake.streaming.live_table import LiveTable
+from sirenlake.streaming.repeats import first_copies
 from sirenlake.vocabulary import (
     AVAILABLE,
     CALL,
@@ -20,27 +21,9 @@ from sirenlake.vocabulary import (
     STAGES,
 )
 
-BATCH_TIME = "batch_time"
-
-
-def _stamped(stream: DataFrame) -> DataFrame:
-    """Mark rows with their batch's time, which the checkpoint keeps for a replay of the batch."""
-    return stream.withColumn(BATCH_TIME, F.current_timestamp())
-
-
-def _first_in_this_batch(condition: Column | None = None) -> Column:
-    """Aggregate: whether this batch, and no other, gave the group a row meeting the condition."""
-    seen = F.col(BATCH_TIME) if condition is None else F.when(condition, F.col(BATCH_TIME))
-    now = F.current_timestamp()
-    return F.min(seen).eqNullSafe(now) & F.max(seen).eqNullSafe(now)
-
 
 class DistinctEvents(LiveTable):
-    """Each event once, however often and however late the sender repeats it.
-
-    ``dropDuplicates`` would shuffle every copy to one task. Aggregating folds a flood of copies
-    into one row per task first.
-    """
+    """Each event once, however often and however late the sender repeats it."""
 
     INPUTS = EVENT.names
 
@@ -49,8 +32,7 @@ class DistinctEvents(LiveTable):
         return VersionedTable(self.spark, self.path, EVENT)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        events = _stamped(stream).groupBy(EVENT.names).agg(_first_in_this_batch().alias("is_new"))
-        return events.where("is_new")
+        return first_copies(stream.select(EVENT.names))
 
 
 class IncidentBoard(LiveTable):
@@ -86,20 +68,15 @@ class CallWindows(LiveTable):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         call = ["incident_id", "event_ts", "town"]
-        return (
-            _stamped(stream.where(F.col("event_type") == CALL).dropna(subset=call))
-            .groupBy(call)
-            .agg(
-                _first_in_this_batch().alias("is_new"),
-                _first_in_this_batch(F.col("severity") == CRITICAL).alias("turned_critical"),
-            )
-            .where(F.col("is_new") | F.col("turned_critical"))
-        )
+        calls = stream.where(F.col("event_type") == CALL).dropna(subset=call)
+        tallies = F.when(F.col("severity") == CRITICAL, F.lit(["calls", "critical_calls"]))
+        tally = F.explode(tallies.otherwise(F.lit(["calls"]))).alias("tally")
+        return first_copies(calls.select(*call, tally))
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         additions = changes.groupBy("town", F.window("event_ts", self.LENGTH, self.SLIDE)).agg(
-            F.count_if("is_new").alias("calls"),
-            F.count_if("turned_critical").alias("critical_calls"),
+            F.count_if(F.col("tally") == "calls").alias("calls"),
+            F.count_if(F.col("tally") == "critical_calls").alias("critical_calls"),
         )
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         self.table.update(additions.withColumns(bounds), batch_id)
@@ -145,10 +122,12 @@ class FleetBoard(LiveTable):
 class TownAlerts(LiveTable):
     """The alert thresholds applied to each town's day, from a stream of closed incidents.
 
-    The state of a town-day is a count per distinct response, so the median stays exact.
+    The state of a town-day is a count per distinct response, so the median stays exact. An incident
+    counts as it was first seen, so the files of a rebuilt or merged incident table, which a stream
+    takes for new ones, add only the incidents that are new.
     """
 
-    INPUTS = ("town", "ts_call", "ts_scene")
+    INPUTS = ("incident_id", "town", "ts_call", "ts_scene")
     SCHEMA = schema(
         town=STRING,
         call_date=DATE,
@@ -167,7 +146,9 @@ class TownAlerts(LiveTable):
         late = F.count_if(response > RESPONSE_TARGET_MINUTES)
         twice_the_median = F.median(hundredths(response)) * 2
         return (
-            stream.groupBy("town", utc_date("ts_call").alias("call_date"))
+            stream.select(*self.INPUTS)
+            .dropDuplicates(["incident_id"])
+            .groupBy("town", utc_date("ts_call").alias("call_date"))
             .agg(
                 F.count("*").alias("incidents"),
                 rounded_ratio(twice_the_median, F.lit(200)).alias("median_response_min"),
@@ -198,12 +179,12 @@ class ResponseBreaches(LiveTable):
 
     @property
     def table(self) -> VersionedTable:
-        merge = newest_per("incident_id", deleted_if_null="breach")
-        return VersionedTable(self.spark, self.path, self.SCHEMA, merge)
+        merge = newest_per("incident_id")
+        return VersionedTable(self.spark, self.path, self.SCHEMA, merge, deleted_if_null="breach")
 
     @property
     def watch_list(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/watch_list", self.WATCHED)
+        return VersionedTable(self.spark, f"{self.path}/watch_list", self.WATCHED, fan_in=None)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         # Events without an incident form one group, because they move the clock as well.
@@ -213,7 +194,7 @@ class ResponseBreaches(LiveTable):
 
     def store(self, changes: DataFrame, batch_id: int) -> None:
         incidents = (
-            changes.unionByName(self.watch_list.snapshot(batch_id - 1))
+            changes.unionByName(self.watch_list.read_version(batch_id - 1))
             .groupBy("incident_id")
             .agg(F.min("ts_call"), F.min("ts_scene"), F.max("clock"))
             .toDF(*self.WATCHED.names)
@@ -241,5 +222,5 @@ class ResponseBreaches(LiveTable):
         run_together(
             incidents.sparkSession,
             lambda: self.table.update(calls, batch_id),
-            lambda: self.watch_list.replace(watched, batch_id),
+            lambda: self.watch_list.update(watched, batch_id),
         )

@@ -28,8 +28,8 @@ _STARTING = threading.Lock()
 class LiveTable(ABC):
     """A table at ``path`` that follows a stream, with its checkpoint kept beside its rows.
 
-    State is held by built-in aggregates. They combine rows in each task before the shuffle, so a
-    hot key costs no more than any other, and their result does not depend on batch boundaries.
+    State is held by built-in operators. Rows are combined in each task before the shuffle, so a
+    hot key costs no more than any other, and no result depends on batch boundaries.
     """
 
     # The columns of the stream that the table needs.

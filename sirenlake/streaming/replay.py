@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sirenlake.sources.lake import MOST_FILES_PER_BATCH, follow
-from sirenlake.sources.storage import work_folder
+from sirenlake.sources.storage import count_files, work_folder
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1) -> DataFrame:
@@ -18,11 +18,11 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int = 1)
     order; any other is read where it lies.
     """
     rows = spark.read.schema(schema).parquet(path)
-    if len(rows.inputFiles()) < batches:
+    if count_files(rows) < batches:
         path = f"{work_folder(spark, 'replay')}/slices"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
         rows = spark.read.schema(schema).parquet(path)
-    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = max(1, math.ceil(count_files(rows) / batches))
     # A file stream takes a folder or a pattern, but not the plain name of a single file.
     parent, _, name = path.rstrip("/").rpartition("/")
     return follow(spark, f"{parent}/{{{name}}}", schema, min(files_per_batch, MOST_FILES_PER_BATCH))

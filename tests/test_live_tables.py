@@ -102,5 +102,6 @@ def test_late_incidents_clear_a_towns_alert(spark, deliver, tmp_path):
 
     assert alert_after(range(30, 35)) is True
     assert alert_after(range(5, 11)) is False
+    assert alert_after(range(30, 35)) is False, "a rebuilt table's files bring the same incidents"
     assert "RocksDB" in Path(tmp_path, "board", "checkpoint", "offsets", "1").read_text()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)

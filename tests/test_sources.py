@@ -66,31 +66,58 @@ def test_work_folders_are_new_and_shared(spark):
     assert first.startswith(storage.shared_folder(spark)) and storage.exists(spark, first)
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 2, 100])
-def test_a_versioned_table_upserts_and_deletes(spark, tmp_path, snapshot_every):
-    merge = newest_per("key", deleted_if_null="value")
-    table = VersionedTable(spark, str(tmp_path), PAIR, merge, snapshot_every)
-    assert table.latest_version() is None and table.read().isEmpty()
+def test_scratch_folders_go_when_their_job_ends_and_others_stay(spark):
+    lasting = storage.work_folder(spark, "test")
+    with storage.scratch():
+        passing = storage.work_folder(spark, "test")
+        assert storage.exists(spark, passing)
+    assert storage.exists(spark, lasting) and not storage.exists(spark, passing)
 
-    updates = [[("a", 1), ("b", 2), (None, 3)], [("a", 4), ("b", None)], [(None, 0)]]
+
+@pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 8, 20])
+def test_a_numbered_series_is_counted(spark, tmp_path, count):
+    for number in range(count):
+        Path(tmp_path, str(number)).touch()
+    assert storage.count_numbered(spark, lambda number: f"{tmp_path}/{number}") == count
+
+
+@pytest.mark.parametrize("fan_in", [2, 16, None])
+def test_a_versioned_table_upserts_and_deletes(spark, tmp_path, fan_in):
+    table = VersionedTable(spark, str(tmp_path), PAIR, newest_per("key"), "value", fan_in)
+    assert table.versions() == 0 and table.read().isEmpty()
+
+    updates = [[("a", 1), ("b", 2), (None, 3)], [("a", 4)], [("b", None)], [], [(None, 0)]]
     for version, rows in enumerate(updates):
         table.update(literal_table(spark, rows, PAIR), version)
 
     assert rows_of(table.read()) == [("a", 4), (None, 0)]
-    if snapshot_every <= 2:
-        assert rows_of(table.snapshot(1)) == [("a", 4), (None, 3)]
+    assert rows_of(table.read_version(1)) == [("a", 4)]
 
 
 def test_a_replayed_version_counts_once_and_an_unfinished_one_not_at_all(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), PAIR, summed_per("key"), snapshot_every=2)
+    table = VersionedTable(spark, str(tmp_path), PAIR, summed_per("key"), fan_in=2)
     one = literal_table(spark, [("a", 1)], PAIR)
     for version in (0, 0, 1, 1, 2):
         table.update(one, version)
     assert rows_of(table.read()) == [("a", 3)]
 
-    Path(tmp_path, "changes", "version=2", "_SUCCESS").unlink()
-    assert rows_of(table.read()) == [("a", 2)]
-    assert table.latest_version() == 1
+    for unfinished in ("span=1/version=2", "span=2/version=0"):
+        Path(tmp_path, "rows", unfinished, "_SUCCESS").unlink()
+        assert rows_of(table.read()) == [("a", 2)]
+        assert table.versions() == 2
+
+
+def test_small_updates_leave_the_bulk_of_a_table_alone_and_keep_its_folders_few(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIR, newest_per("key"), fan_in=3)
+    for version in range(26):
+        keys = range(1000) if version == 0 else [version]
+        rows = literal_table(spark, [(str(key), version) for key in keys], PAIR)
+        table.update(rows.coalesce(1), version)
+
+    # The first thousand rows were written again only for the runs of 3 and of 9 updates.
+    assert spark.read.parquet(f"{tmp_path}/rows").count() < 3100
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 6
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (1000, sum(range(26)))
 
 
 def test_topic_addresses():
