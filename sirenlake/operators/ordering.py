@@ -4,14 +4,15 @@ A plain window function sorts each group in one task. These give the same answer
 order into pieces, working within each piece, and adding a small summary of the pieces before it.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.operators.joins import SPLIT_ABOVE_ROWS, broadcast_if_small, hot_keys
-from sirenlake.sources.storage import checkpointed, stored
+from sirenlake.sources.storage import exists, stored, work_folder
 
 
 def number_rows(
@@ -22,11 +23,18 @@ def number_rows(
     Spark picks the ranges from a random sample, so they are fixed before anything is counted.
     """
     piece = F.struct(*within, F.spark_partition_id())
-    placed = checkpointed(
-        rows.orderBy(*within, *order).withColumns(
-            {"_piece": piece, "_place": F.monotonically_increasing_id()}
-        )
-    )
+    return number_pieces(rows.orderBy(*within, *order), name, piece, within)
+
+
+def number_pieces(
+    rows: DataFrame, name: str, piece: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 1 as they lie, without moving them.
+
+    ``piece`` is a struct that puts runs of rows in order. A run must be read by one task, without
+    other rows in between. Counting starts anew wherever the struct's ``within`` fields change.
+    """
+    placed = stored(rows.withColumns({"_piece": piece, "_place": F.monotonically_increasing_id()}))
     pieces = placed.groupBy("_piece").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
     so_far = Window.partitionBy(*[f"_piece.{key}" for key in within]).orderBy("_piece")
     shifts = pieces.select("_piece", (F.sum("rows").over(so_far) - F.col("last")).alias("_shift"))
@@ -34,6 +42,20 @@ def number_rows(
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def equal_parts(rows: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The rows in ``count`` parts of equal size, each of which is read without the others."""
+    if count == 1:
+        yield rows
+    elif count:
+        spark, path = rows.sparkSession, f"{work_folder(rows.sparkSession, 'parts')}/rows"
+        numbered = number_pieces(rows, "part_no", F.struct(F.spark_partition_id()))
+        dealt = numbered.withColumn("part_no", (F.col("part_no") - 1) % count)
+        dealt.hint("rebalance", "part_no").write.parquet(path, partitionBy="part_no")
+        for number in range(count):
+            if exists(spark, folder := f"{path}/part_no={number}"):
+                yield spark.read.schema(rows.schema).parquet(folder)
+
+
 def rank_descending(rows: DataFrame, name: str, score: Column) -> DataFrame:
     """Rank by a rounded score, highest first; ties share a rank and leave gaps.
 
@@ -78,31 +100,45 @@ def after(aggregate: Callable[[Column], Column], value: Column) -> Running:
 class Timeline:
     """Each key's rows in order of a non-null timestamp, then of the ``ties`` columns.
 
-    The busiest keys, such as an id shared by all hired vehicles, are cut into slices of
-    ``slice_seconds`` that are sorted separately. Other keys stay in one piece. Slicing decides only
-    where the work is done, never the result.
+    Keys with more than ``split_above_rows``, such as an id shared by all hired vehicles, are cut
+    into slices of about that many rows, which are sorted separately. Other keys stay in one piece.
+    Slicing decides only where the work is done, never the result.
     """
 
     key: str
     time: str
     ties: Sequence[str] = ()
-    slice_seconds: int = 60
     split_above_rows: int = SPLIT_ABOVE_ROWS
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add running aggregates to rows with a non-null key.
 
-        The rows are read three times: for the hot keys, the slice summaries and the windows.
-        Storing them first is cheaper than repeating the shuffle that made them.
+        The rows are read more than once, so they are stored first.
         """
-        sliced = self._sliced(stored(rows))
-        piece = [self.key, "_slice"]
+        rows = stored(rows)
         order = [self.time, *self.ties]
+        hot = hot_keys(rows, [self.key], self.split_above_rows)
+        hot_rows = hot.agg(F.sum("_rows")).first()[0]
+        in_one_piece = {name: m.over(m.value, [self.key], order) for name, m in measures.items()}
+        if not hot_rows:
+            return rows.withColumns(in_one_piece)
+
+        # Spark picks the ranges from a random sample, so they are fixed before they are used.
+        sliced = stored(
+            rows.join(hot, self.key, "left_semi")
+            .repartitionByRange(math.ceil(hot_rows / self.split_above_rows), self.key, *order)
+            .withColumn("_slice", F.spark_partition_id())
+        )
+        others = rows.join(hot, self.key, "left_anti").withColumns(in_one_piece)
+        both = others.unionByName(self._scan_slices(sliced, order, measures))
+        return both.select(*rows.columns, *measures)
 
-        summaries = (
-            sliced.where(F.isnotnull("_slice"))
-            .groupBy(*piece)
-            .agg(*[m.aggregate(m.value).alias(name) for name, m in measures.items()])
+    def _scan_slices(
+        self, sliced: DataFrame, order: list[str], measures: dict[str, Running]
+    ) -> DataFrame:
+        piece = [self.key, "_slice"]
+        summaries = sliced.groupBy(*piece).agg(
+            *[m.aggregate(m.value).alias(name) for name, m in measures.items()]
         )
         other_slices = summaries.select(
             *piece,
@@ -114,15 +150,10 @@ class Timeline:
         own_slice = sliced.withColumns(
             {name: m.over(m.value, piece, order) for name, m in measures.items()}
         )
-        return own_slice.join(other_slices, piece, "left").select(
-            *rows.columns,
+        return own_slice.join(other_slices, piece).select(
+            *sliced.drop("_slice").columns,
             *[
                 m.combine(F.col(name), F.col(f"_far_{name}")).alias(name)
                 for name, m in measures.items()
             ],
         )
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        time_slice = F.floor(F.unix_seconds(self.time) / self.slice_seconds)
-        marked = rows.join(hot_keys(rows, [self.key], self.split_above_rows), self.key, "left")
-        return marked.withColumn("_slice", F.when(F.isnotnull("_rows"), time_slice))

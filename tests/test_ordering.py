@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sirenlake.operators.joins import broadcast_if_small, salted_join
+from sirenlake.operators.joins import broadcast_if_small, hot_keys, salted_join
 from sirenlake.operators.ordering import Timeline, after, before, number_rows, rank_descending
 from tests.support import physical_plan, rows_of
 
@@ -39,11 +39,9 @@ def test_ranks_equal_a_plain_window(skewed):
     assert rows_of(ranked) == rows_of(skewed.withColumn("rank", plain))
 
 
-@pytest.mark.parametrize(
-    ("slice_seconds", "split_above_rows"), [(1, 0), (60, 1000), (60, 10**6), (10**6, 0)]
-)
-def test_running_aggregates_do_not_depend_on_slicing(skewed, slice_seconds, split_above_rows):
-    timeline = Timeline("key", "ts", ["id"], slice_seconds, split_above_rows)
+@pytest.mark.parametrize("split_above_rows", [100, 1000, 10**6])
+def test_running_aggregates_do_not_depend_on_slicing(skewed, split_above_rows):
+    timeline = Timeline("key", "ts", ["id"], split_above_rows)
     ordered = Window.partitionBy("key").orderBy("ts", "id")
     frames = {
         before: ordered.rowsBetween(Window.unboundedPreceding, -1),
@@ -62,6 +60,20 @@ def test_running_aggregates_do_not_depend_on_slicing(skewed, slice_seconds, spli
     assert rows_of(found) == rows_of(skewed.withColumns(plain))
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_hot_key_is_spread_even_if_its_rows_share_one_instant(skewed):
+    instant = skewed.withColumns({"key": F.lit("hot"), "ts": F.timestamp_seconds(F.lit(0))})
+    found = Timeline("key", "ts", ["id"], 100).scan(instant, earlier=before(F.sum, F.lit(1)))
+    sizes = found.groupBy(F.spark_partition_id()).agg(F.count("earlier")).collect()
+    assert max(rows for _, rows in sizes) < 3000 / 3
+
+
+def test_every_key_above_the_limit_is_hot(spark):
+    rows = spark.range(6001).select((F.col("id") % 3000).alias("key"))
+    assert hot_keys(rows, ["key"], 1).count() == 3000
+    assert hot_keys(rows, ["key"], 2).collect() == [(0, 3)]
+
+
 @pytest.mark.parametrize(
     ("max_bytes", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")]
 )
