@@ -2,22 +2,22 @@
 
 import datetime as dt
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import utc_date
+from sirenlake.functions.clock import midnight, utc_date
 from sirenlake.operators import incidents
 from sirenlake.operators.joins import JoinSide, measure
-from sirenlake.schemas import RAW_EVENT
+from sirenlake.schemas import DATE, INCIDENT, INCIDENT_MINIMA, RAW_EVENT, schema
 from sirenlake.sources import lake, storage
-from sirenlake.sources.literals import literal_table
-from sirenlake.vocabulary import CALL
+from sirenlake.vocabulary import CALL, STAGE_TIMES
 
 log = logging.getLogger(__name__)
 
+DAY = dt.timedelta(days=1)
+
 
 @dataclass(frozen=True)
 class RebuildCounts:
@@ -29,22 +29,66 @@ class RebuildCounts:
         return self.incidents_in - self.written
 
 
+class StoredMinima:
+    """The ``incidents.minima`` of every incident, rejected ones too, so merges need no raw event.
+
+    They lie inside the incident table's folder, and so go when that is rebuilt. Rows are only ever
+    added: one that is outdated or written twice does not change a minimum. They are partitioned by
+    the week of the date in the incident's id, so that an id says where to look. Ids that hold no
+    date share one partition.
+    """
+
+    def __init__(self, spark: SparkSession, incident_path: str):
+        layout = schema(INCIDENT_MINIMA, id_week=DATE)
+        self._table = lake.DatedTable(spark, f"{incident_path}/_minima/rows", layout, "id_week")
+        self._marker = f"{incident_path}/_minima/complete"
+
+    def is_complete(self) -> bool:
+        return storage.exists(self._table.spark, self._marker)
+
+    def start_with(self, minima: DataFrame) -> None:
+        self.add(minima)
+        storage.write_text(self._table.spark, self._marker, "")
+
+    def add(self, minima: DataFrame) -> None:
+        self._table.append(minima.withColumn("id_week", self._week()))
+
+    def of(self, ids: JoinSide) -> DataFrame:
+        """All rows of these incidents."""
+        weeks = lake.on_dates(lake.dates_in(ids.rows, self._week()), "id_week")
+        return self._table.read().where(weeks).drop("id_week").join(ids.rows, "incident_id")
+
+    @staticmethod
+    def _week() -> Column:
+        parts = [F.regexp_extract("incident_id", r"(20\d\d)(\d\d)(\d\d)", n) for n in (1, 2, 3)]
+        return F.trunc(F.concat_ws("-", *parts).try_cast("date"), "week")
+
+
 def rebuild(spark: SparkSession, raw_path: str, incident_path: str) -> RebuildCounts:
     """Replace the incident table with the clean incidents of the whole raw table."""
     return rebuild_from(lake.raw_table(spark, raw_path).read(), incident_path)
 
 
-def rebuild_from(events: DataFrame, incident_path: str) -> RebuildCounts:
+@storage.scratch()
+def rebuild_from(events: DataFrame, incident_path: str, for_merges: bool = False) -> RebuildCounts:
     """Replace the incident table with the clean incidents of the events, in a single pass.
 
+    ``for_merges`` also stores the minima, which the first ``merge`` would otherwise have to make.
     Incidents are counted in the stage that writes them, where a retried task is not counted twice.
+    Rejected ones travel there as blank rows.
     """
-    seen = Observation()
-    stitched = lake.grouped_by_date(incidents.with_durations(incidents.stitch(events))).observe(
-        seen, F.count("*").alias("incidents_in"), F.count_if(incidents.is_clean()).alias("written")
+    minima = storage.stored(incidents.minima(events)) if for_merges else incidents.minima(events)
+    stitched = incidents.with_durations(incidents.with_values(minima))
+    blanked = stitched.withColumn("is_clean", incidents.is_clean()).select(
+        *[F.when(F.col("is_clean"), F.col(name)).alias(name) for name in INCIDENT.names]
+    )
+    seen, is_clean = Observation(), F.isnotnull("incident_id")
+    counted = lake.grouped_by_date(blanked).observe(
+        seen, F.count("*").alias("incidents_in"), F.count_if(is_clean).alias("written")
     )
-    table = lake.incident_table(events.sparkSession, incident_path)
-    table.overwrite(stitched.where(incidents.is_clean()))
+    lake.incident_table(events.sparkSession, incident_path).overwrite(counted.where(is_clean))
+    if for_merges:
+        StoredMinima(events.sparkSession, incident_path).start_with(minima)
     counts = RebuildCounts(**seen.get)
     log.info(
         "%s: %d incidents in, %d written, %d dropped",
@@ -62,33 +106,40 @@ def quarantine(spark: SparkSession, raw_path: str, quarantine_path: str) -> Data
     return lake.save(incidents.rejected_incidents(events), quarantine_path)
 
 
+@storage.scratch()
 def merge(delivery: DataFrame, raw_path: str, incident_path: str) -> list[dt.date]:
     """Insert, update and delete the incidents that a delivery of events touches.
 
-    The delivery must already be in the raw table. Its incidents are stitched again from all their
-    events, since a late one can complete an incident that was never stored. Only dates whose rows
-    change are rewritten, and those are returned, so merging a delivery twice writes nothing.
+    The delivery is combined with those incidents' stored minima. The raw table, which must already
+    hold it, is read only if there are none yet. Only dates whose rows change are rewritten, and
+    those are returned, so merging a delivery twice writes nothing.
     """
     spark = delivery.sparkSession
-    table = lake.incident_table(spark, incident_path)
+    table, store = lake.incident_table(spark, incident_path), StoredMinima(spark, incident_path)
     table.recover()
-    current = table.read() if table.exists() else literal_table(spark, [], table.schema)
-
-    touched = _incident_ids(delivery)
-    restitched = _clean_incidents_among(lake.raw_table(spark, raw_path).read(), touched)
-    superseded = current.join(touched.rows, "incident_id", "left_semi")
-    changes = storage.stored(
-        incidents.incident_changes(superseded, restitched)
-        .where(F.col("change") != "unchanged")
-        .select("incident_id", "new", F.array("old.event_date", "new.event_date").alias("dates"))
-    )
-    each_date = changes.select(F.explode("dates").alias("date"))
-    dates = sorted(each_date.agg(F.collect_set("date")).first()[0])
+    current = table.read_if_any()
+    if not store.is_complete():
+        everything = incidents.minima(lake.raw_table(spark, raw_path).read())
+        as_filed = current.select("incident_id", "ts_call")
+        store.start_with(everything.unionByName(as_filed, allowMissingColumns=True))
+
+    delivered = storage.stored(incidents.minima(delivery))
+    touched = measure(delivered.select("incident_id"))
+    known = storage.stored(store.of(touched))
+    merged = storage.stored(incidents.combined(known.unionByName(delivered)))
+    store.add(merged.subtract(known))
+
+    # An incident can only be filed under a call that is, or once was, its earliest known.
+    calls = delivery.where(F.col("event_type") == CALL).select("event_ts")
+    filed_on = lake.dates_in(known.select("ts_call").union(calls), utc_date("ts_call"))
+    superseded = current.where(lake.on_dates(filed_on)).join(touched.rows, "incident_id")
+    restitched = incidents.with_durations(incidents.with_values(merged).where(incidents.is_clean()))
+    changes = incidents.incident_changes(superseded, restitched).where("change != 'unchanged'")
+    either_date = F.explode(F.array_compact(F.array("old.event_date", "new.event_date")))
+    dates = sorted(lake.dates_in(changes, either_date))
     if dates:
-        changed = _incident_ids(changes).rows
-        kept = current.where(lake.on_dates(dates)).join(changed, "incident_id", "left_anti")
-        added = changes.where(F.isnotnull("new")).select("new.*")
-        table.rewrite_dates(kept.unionByName(added), dates)
+        rows = current.join(touched.rows, "incident_id", "left_anti").unionByName(restitched)
+        table.rewrite_dates(rows.where(lake.on_dates(dates)), dates)
     log.info("%s: rewrote %d dates", incident_path, len(dates))
     return dates
 
@@ -108,32 +159,28 @@ def backfill(
 ) -> None:
     """Rebuild the call dates from ``first`` to ``last`` and leave all others as they are.
 
-    Only the incidents first called in the range are stitched, but from their events of any date:
-    they may cross midnight, or have events with a wrong time or none.
+    Calls are read from those dates alone. Their incidents' other events may lie on any date, as
+    they cross midnight or have a wrong time or none, so the ids, types and times of all dates are
+    searched for them. Whole events are then read only where a clean incident of the range has one.
     """
     if last < first:
         raise ValueError(f"the last date {last} is before the first, {first}")
+    dates = [first + DAY * offset for offset in range((last - first).days + 1)]
     events = lake.raw_table(spark, raw_path).read()
-    calls = events.where(F.col("event_type") == CALL)
-    in_range = incidents.stage_times(calls).where(utc_date("ts_call").between(first, last))
-    rows = _clean_incidents_among(events, _incident_ids(in_range))
-    dates = [first + dt.timedelta(days=offset) for offset in range((last - first).days + 1)]
+    sent = F.col("event_ts")
+    in_range = (sent >= midnight(first)) & (sent < midnight(last + DAY))
+    calls = events.where(lake.on_dates([*dates, None]) & in_range & (F.col("event_type") == CALL))
+    called = measure(calls.select("incident_id").distinct())
+
+    outlines = events.select("incident_id", "event_type", "event_ts", "event_date")
+    folders = F.collect_set(F.struct("event_date")).alias("folders")
+    wanted = measure(
+        called.joined_to(outlines, ["incident_id"])
+        .groupBy("incident_id")
+        .agg(folders, *map(incidents.stage_time, STAGE_TIMES))
+        .where(utc_date("ts_call").between(first, last) & incidents.is_clean())
+        .select("incident_id", "folders")
+    )
+    nearby = events.where(lake.on_dates(lake.dates_in(wanted.rows, F.inline("folders"))))
+    rows = incidents.clean_incidents(wanted.joined_to(nearby.drop("raw_json"), ["incident_id"]))
     lake.incident_table(spark, incident_path).replace_dates(rows, dates)
-
-
-def _incident_ids(rows: DataFrame) -> JoinSide:
-    return measure(rows.select("incident_id").dropna().distinct())
-
-
-def _clean_incidents_among(events: DataFrame, ids: JoinSide) -> DataFrame:
-    """The clean incidents with these ids. Of raw dates without any, only the ids are read."""
-
-    def for_ids(reduce: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
-        # A shuffle join has to wait until each task has reduced its rows of a hot id.
-        if ids.is_broadcast:
-            return reduce(rows.join(ids.rows, "incident_id", "left_semi"))
-        return reduce(rows).join(ids.rows, "incident_id", "left_semi")
-
-    sightings = for_ids(lambda rows: rows.select("incident_id", "event_date").distinct(), events)
-    dates = [day for (day,) in sightings.select("event_date").distinct().collect()]
-    return for_ids(incidents.clean_incidents, events.where(lake.on_dates(dates)))

@@ -35,22 +35,41 @@ def stage_times(events: DataFrame) -> DataFrame:
 def stitch(events: DataFrame, feed: Sequence[str] = ()) -> DataFrame:
     """One row per incident with its stage times and attributes.
 
-    Each attribute comes from the earliest event that has it, the smallest value on a tie. All
-    aggregates are minima, so row order is irrelevant and every task reduces its share of a hot
-    incident id to one row before the shuffle.
-
+    Each attribute comes from the earliest event that has it, the smallest value on a tie.
     ``feed`` names columns that tell apart senders who number their incidents independently.
     """
-    sent = F.coalesce(F.unix_micros("event_ts"), F.lit(AFTER_ALL_TIMES))
+    return with_values(minima(events, feed))
+
+
+def minima(events: DataFrame, feed: Sequence[str] = ()) -> DataFrame:
+    """All that ``stitch`` needs of an incident's events: its stage times, and for each attribute
+    the earliest ``value`` and when that was ``sent``.
+
+    All of these are minima. Row order and repeats are therefore irrelevant, every task reduces its
+    share of a hot incident id to one row before the shuffle, and results can be ``combined``.
+    """
+    sent = F.coalesce(F.unix_micros("event_ts"), F.lit(AFTER_ALL_TIMES)).alias("sent")
 
     def earliest(name: str) -> Column:
-        return F.min(F.when(F.isnotnull(name), F.struct(sent, name)))[name].alias(name)
+        report = F.struct(sent, F.col(name).alias("value"))
+        return F.min(F.when(F.isnotnull(name), report)).alias(name)
 
     return _per_incident(events, feed).agg(
         *map(earliest, ATTRIBUTES.names), *map(stage_time, STAGE_TIMES)
     )
 
 
+def combined(parts: DataFrame) -> DataFrame:
+    """The ``minima`` of all events, from those of any sets of events that cover them."""
+    least = [F.min(name).alias(name) for name in (*ATTRIBUTES.names, *TIMES.names)]
+    return _per_incident(parts).agg(*least)
+
+
+def with_values(rows: DataFrame) -> DataFrame:
+    """Turn ``minima`` into stitched incidents."""
+    return rows.withColumns({name: F.col(f"{name}.value") for name in ATTRIBUTES.names})
+
+
 def with_durations(incidents: DataFrame) -> DataFrame:
     """The 22 columns of the incident table. An incident belongs to the date of its call."""
     durations = {name: minutes_between(*times) for name, times in DURATIONS.items()}

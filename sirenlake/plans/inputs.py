@@ -1,10 +1,17 @@
 """The derived tables that many queries start from."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sirenlake.functions.clock import midnight
+from sirenlake.jobs import incident_table
 from sirenlake.operators.incidents import with_durations
 from sirenlake.operators.marts import fact_incidents
-from sirenlake.sources.recorded import load
+from sirenlake.sources import lake
+from sirenlake.sources.recorded import load, table_path
+from sirenlake.sources.storage import work_folder
 
 
 def load_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +25,19 @@ def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_incidents(load_incidents(spark, data_dir))
+
+
+def incident_table_as_of(
+    spark: SparkSession, data_dir: str, day: dt.date, for_merges: bool = False
+) -> lake.DatedTable:
+    """A new incident table from the events that had arrived when the day began."""
+    path = f"{work_folder(spark, 'as-of')}/incidents"
+    arrived = load_events(spark, data_dir).where(F.col("kafka_ts") < midnight(day))
+    incident_table.rebuild_from(arrived, path, for_merges)
+    return lake.incident_table(spark, path)
+
+
+def merge_arrivals_since(data_dir: str, day: dt.date, table: lake.DatedTable) -> None:
+    """Merge the events that arrived on the day or later into an incident table, as one delivery."""
+    delivery = load_events(table.spark, data_dir).where(F.col("kafka_ts") >= midnight(day))
+    incident_table.merge(delivery, table_path(data_dir, "dispatch_events"), table.path)

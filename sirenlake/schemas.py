@@ -63,6 +63,11 @@ RAW_EVENT = schema(EVENT, raw_json=STRING, kafka_ts=TIMESTAMP, event_date=DATE)
 
 INCIDENT_RECORD = schema(schema(incident_id=STRING), ATTRIBUTES, TIMES)
 INCIDENT = schema(INCIDENT_RECORD, **dict.fromkeys(DURATIONS, DOUBLE), event_date=DATE)
+INCIDENT_MINIMA = schema(
+    schema(incident_id=STRING),
+    schema(**{field.name: schema(sent=LONG, value=field.dataType) for field in ATTRIBUTES}),
+    TIMES,
+)
 
 LABELLED_CALL = schema(
     incident_id=STRING, call_text=STRING, incident_type=STRING, severity=STRING, town=STRING

@@ -1,9 +1,9 @@
-"""Parquet tables of the lake, partitioned by ``event_date``. One job writes a table at a time."""
+"""Parquet tables of the lake, partitioned by a date. One job writes a table at a time."""
 
 import datetime as dt
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark's readers skip folders that start with an underscore.
 JOURNAL_PREFIX = "_rewrite"
+STAGING_PREFIX = "_staged"
+RECEIPTS = "_appended"
 
 # A long backlog is committed in several batches, so that a failure repeats only one of them.
 MOST_FILES_PER_BATCH = 10_000
@@ -25,16 +27,21 @@ MOST_FILES_PER_BATCH = 10_000
 Day = dt.date | None
 
 
-def on_dates(dates: Collection[Day]) -> Column:
+def on_dates(dates: Collection[Day], partition: str = PARTITION) -> Column:
     """A partition filter for the dates; ``None`` stands for the undated partition."""
     days = ", ".join(f"date'{day}'" for day in dates if day is not None)
-    dated = F.expr(f"{PARTITION} in ({days})") if days else F.lit(False)
-    return dated | F.col(PARTITION).isNull() if None in dates else dated
+    dated = F.expr(f"{partition} in ({days})") if days else F.lit(False)
+    return dated | F.col(partition).isNull() if None in dates else dated
 
 
-def grouped_by_date(rows: DataFrame) -> DataFrame:
+def grouped_by_date(rows: DataFrame, partition: str = PARTITION) -> DataFrame:
     """Bring each date's rows together for writing; Spark splits a date too large for one task."""
-    return rows.hint("rebalance", PARTITION)
+    return rows.hint("rebalance", partition)
+
+
+def dates_in(rows: DataFrame, date: Column | str) -> list[Day]:
+    """The distinct values of a date, which the calendar keeps few."""
+    return [day for (day,) in rows.select(date).distinct().collect()]
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -59,6 +66,7 @@ class DatedTable:
     spark: SparkSession
     path: str
     schema: StructType
+    partition: str = PARTITION
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
@@ -71,26 +79,51 @@ class DatedTable:
         """The rows. Dates whose rewrite was stopped half-way come from its journal."""
         rows = self._load(self.path)
         for journal in self._pending_journals():
-            rewritten = on_dates(self._targets(journal)).eqNullSafe(True)
+            rewritten = on_dates(self._targets(journal), self.partition).eqNullSafe(True)
             rows = rows.where(~rewritten).unionByName(self._load(f"{journal}/rows"))
         return rows
 
+    def read_if_any(self) -> DataFrame:
+        """``read``, with no rows if the table has not been written yet."""
+        return self.read() if self.exists() else literal_table(self.spark, [], self.schema)
+
     def files(self) -> DataFrame:
-        """One row per data file, with its ``event_date`` and ``bytes``. No file is opened."""
+        """One row per data file, with its date, ``bytes`` and ``name``. No file is opened."""
         listing = self.spark.read.load(self.path, format="binaryFile", pathGlobFilter="*.parquet")
-        folder = F.regexp_extract("path", f"/{PARTITION}=([^/]+)/[^/]+$", 1)
+        folder = F.regexp_extract("path", f"/{self.partition}=([^/]+)/[^/]+$", 1)
         return listing.select(
-            folder.try_cast("date").alias(PARTITION), F.col("length").alias("bytes")
+            folder.try_cast("date").alias(self.partition),
+            F.col("length").alias("bytes"),
+            F.substring_index("path", "/", -1).alias("name"),
         )
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are already ``grouped_by_date``."""
         writer = storage.replacing(rows.select(self.schema.names), self.path)
-        writer.option("partitionOverwriteMode", "static").parquet(self.path, partitionBy=PARTITION)
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, partitionBy=self.partition)
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._write(grouped_by_date(rows), "append")
+        self._write(grouped_by_date(rows, self.partition), "append")
+
+    def append_once(self, rows: DataFrame, name: str) -> None:
+        """Append rows unless that was done under this name before; finish it if it was stopped.
+
+        They are written aside first. A receipt then fixes them as the rows of that name, and only
+        after that are their files moved in.
+        """
+        receipt, staging = f"{self.path}/{RECEIPTS}/{name}", None
+        if not storage.exists(self.spark, receipt):
+            staging = storage.NewFolder(self.spark, self.path, STAGING_PREFIX)
+            replace(self, path=f"{staging.path}/rows").append(rows)
+            storage.write_text(self.spark, f"{staging.path}/draft", staging.path.rpartition("/")[2])
+            storage.rename(self.spark, f"{staging.path}/draft", receipt)
+        staged = f"{self.path}/{storage.read_text(self.spark, receipt)}/rows"
+        for file in storage.matching(self.spark, f"{staged}/*/*.parquet"):
+            storage.rename(self.spark, file, "/".join([self.path, *file.split("/")[-2:]]))
+        if staging:
+            staging.remove()
 
     def replace_dates(self, rows: DataFrame, dates: Collection[Day]) -> None:
         """Make the rows the whole content of the dates, and leave all other folders alone.
@@ -99,12 +132,7 @@ class DatedTable:
         so that a failed run can compute them again; otherwise use ``rewrite_dates``.
         """
         self.recover()
-        self._swap_in(grouped_by_date(rows), dates)
-
-    def replace_dates_packed(self, stored_rows: DataFrame, files: Mapping[Day, int]) -> None:
-        """``replace_dates`` for rows read from Parquet, in at most so many files per date."""
-        self.recover()
-        self._swap_in(_packed(stored_rows, files), files)
+        self._swap_in(grouped_by_date(rows, self.partition), dates)
 
     def rewrite_dates(
         self, rows: DataFrame, dates: Collection[Day], files: Mapping[Day, int] | None = None
@@ -140,22 +168,25 @@ class DatedTable:
 
     def _apply(self, journal: str) -> None:
         rows, files = self._load(f"{journal}/rows"), self._targets(journal)
-        self._swap_in(_packed(rows, files) if any(files.values()) else grouped_by_date(rows), files)
+        if any(files.values()):
+            self._swap_in(_packed(rows, files, self.partition), files)
+        else:
+            self._swap_in(grouped_by_date(rows, self.partition), files)
         storage.rename(self.spark, f"{journal}/pending", f"{journal}/applied")
 
     def _swap_in(self, rows: DataFrame, dates: Collection[Day]) -> None:
         seen = Observation()
-        folder = F.coalesce(F.col(PARTITION).cast("string"), F.lit(UNDATED_FOLDER))
+        folder = F.coalesce(F.col(self.partition).cast("string"), F.lit(UNDATED_FOLDER))
         rows = rows.observe(seen, F.collect_set(folder).alias("folders"))
         self._write(rows, "overwrite", partitionOverwriteMode="dynamic", maxRecordsPerFile="0")
         for name in {str(day or UNDATED_FOLDER) for day in dates} - set(seen.get["folders"]):
-            vacated = f"{self.path}/{PARTITION}={name}"
+            vacated = f"{self.path}/{self.partition}={name}"
             if storage.exists(self.spark, vacated):
-                save(literal_table(self.spark, [], self.schema).drop(PARTITION), vacated)
+                save(literal_table(self.spark, [], self.schema).drop(self.partition), vacated)
 
     def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         writer = rows.select(self.schema.names).write.options(**options)
-        writer.parquet(self.path, mode=mode, partitionBy=PARTITION)
+        writer.parquet(self.path, mode=mode, partitionBy=self.partition)
 
 
 def raw_table(spark: SparkSession, path: str) -> DatedTable:
@@ -168,7 +199,7 @@ def incident_table(spark: SparkSession, path: str) -> DatedTable:
     return DatedTable(spark, path, INCIDENT)
 
 
-def _packed(stored_rows: DataFrame, files: Mapping[Day, int]) -> DataFrame:
+def _packed(stored_rows: DataFrame, files: Mapping[Day, int], partition: str) -> DataFrame:
     """Deal each date's rows out to its number of files.
 
     Rows move in runs of neighbours from the file they are stored in. That keeps them compressible,
@@ -179,6 +210,6 @@ def _packed(stored_rows: DataFrame, files: Mapping[Day, int]) -> DataFrame:
     run = F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 10))
     return (
         stored_rows.withColumn("_run", run)
-        .join(F.broadcast(layout), F.col(PARTITION).eqNullSafe(F.col("_day")))
-        .repartition(sum(files.values()), PARTITION, F.pmod("_run", "_files"))
+        .join(F.broadcast(layout), F.col(partition).eqNullSafe(F.col("_day")))
+        .repartition(sum(files.values()), partition, F.pmod("_run", "_files"))
     )

@@ -3,15 +3,17 @@
 import datetime as dt
 import io
 import math
+from collections.abc import Callable
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from sirenlake.operators.incidents import with_durations
+from sirenlake.operators.joins import JoinSide
 from sirenlake.operators.marts import fact_incidents
 from sirenlake.sources import lake
 from sirenlake.sources.literals import literal_table
@@ -124,6 +126,40 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def whole_plan(spark, build: Callable[[], DataFrame]) -> str:
+    """The physical plans of a result and of all that was checkpointed or stored on the way."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def noted_checkpoint(frame):
+        frames.append(frame)
+        return checkpoint(frame.select("*"))
+
+    def noted_write(writer, *args, **options):
+        frames.append(writer._df)
+        write(writer, *args, **options)
+
+    with (
+        mock.patch.object(frame_type, "checkpoint", noted_checkpoint),
+        mock.patch.object(DataFrameWriter, "parquet", noted_write),
+    ):
+        frames.append(build())
+    return "\n".join(map(physical_plan, frames))
+
+
+@contextmanager
+def watched_lookups():
+    """Collects the result of every join with a measured side."""
+    results, join = [], JoinSide.joined_to
+
+    def noted_join(*args):
+        results.append(join(*args))
+        return results[-1]
+
+    with mock.patch.object(JoinSide, "joined_to", noted_join):
+        yield results
+
+
 @contextmanager
 def setting(spark, name: str, value: str):
     usual = spark.conf.get(name)
@@ -143,7 +179,7 @@ def stop_while_replacing():
 
     def lose_old_files(table, rows, dates):
         for day in dates:
-            folder = Path(table.path, f"event_date={day or lake.UNDATED_FOLDER}")
+            folder = Path(table.path, f"{table.partition}={day or lake.UNDATED_FOLDER}")
             for file in folder.glob("*.parquet"):
                 file.unlink()
         raise Stopped

@@ -1,5 +1,7 @@
 import datetime as dt
+import re
 from functools import partial
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -19,6 +21,7 @@ from tests.support import (
     stage_events,
     stop_while_replacing,
     table,
+    whole_plan,
 )
 
 
@@ -112,6 +115,35 @@ def test_merging_a_delivery_again_writes_nothing(stale):
     assert data_files(stale.incidents.path) == files
 
 
+def test_a_merge_reads_no_raw_event_and_only_the_dates_and_weeks_it_touches(spark, stale):
+    placeholder = "INC-00000000-0000"
+    stale.receive([event for day in range(1, 9) for event in complete(placeholder, day)])
+    stale.receive(complete("INC-20250311-0001", 11))
+    incident_table.rebuild_from(stale.raw.read(), stale.incidents.path, for_merges=True)
+    delivery = stale.receive([*complete(placeholder, 20), *complete("INC-20250320-0001", 20)])
+    folders = ["event_date=2025-03-0[2-9]", "event_date=2025-03-11", "id_week=2025-03-10"]
+    spared = [f for name in folders for f in Path(stale.incidents.path).rglob(f"{name}/*.parquet")]
+    contents = {file: file.read_bytes() for file in spared}
+    for file in spared:
+        file.write_bytes(b"deliberately corrupted, so that reading it fails")
+
+    rewritten = incident_table.merge(delivery, "no raw table", stale.incidents.path)
+
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert rewritten == [march(20)] and len(spared) == 5
+    stale.assert_equals_full_rebuild()
+
+
+def test_a_merge_finds_an_incident_that_a_backfill_has_filed_under_another_date(spark, stale):
+    incident_table.merge(stale.delivery, *stale.paths)
+    earlier_calls = [stage_events("resent", at("10:00", str(march(day)))) for day in (6, 4)]
+    first = stale.receive(earlier_calls[0])
+    incident_table.backfill(spark, *stale.paths, march(6), march(6))
+    incident_table.merge(first.union(stale.receive(earlier_calls[1])), *stale.paths)
+    stale.assert_equals_full_rebuild()
+
+
 def test_scheduled_merges_pick_up_only_what_is_new(spark, stale, tmp_path):
     incident_table.merge_new(spark, *stale.paths, f"{tmp_path}/checkpoint")
     stale.assert_equals_full_rebuild()
@@ -140,11 +172,16 @@ def test_a_backfill_replaces_its_range_and_nothing_else(spark, stale):
 
 
 def test_a_backfill_prunes_raw_dates_and_applies_its_ids_before_stitching(spark, stale):
-    with mock.patch.object(lake.DatedTable, "replace_dates") as replace:
-        incident_table.backfill(spark, *stale.paths, march(5), march(5))
-    plan = physical_plan(replace.call_args.args[0])
-    [folders] = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
-    assert [day for day in range(1, 9) if str(march(day)) in folders] == [5, 6]
+    def rebuilt_rows():
+        with mock.patch.object(lake.DatedTable, "replace_dates") as replace:
+            incident_table.backfill(spark, *stale.paths, march(5), march(5))
+        return replace.call_args.args[0]
+
+    stale.receive([event for day in range(1, 9) for event in complete("on every date", day)])
+    filters = re.findall("PartitionFilters.*", whole_plan(spark, rebuilt_rows))
+    days = [[day for day in range(1, 9) if str(march(day)) in folders] for folders in filters]
+    assert days == [[5], [5, 6]]
+    plan = physical_plan(rebuilt_rows())
     assert plan.index(") BroadcastHashJoin") < plan.index(") SortAggregate")
 
 
