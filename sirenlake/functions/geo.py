@@ -1,5 +1,6 @@
 """Positions and distances. Latitudes and longitudes are in degrees."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
+# Bounds on distances are widened by this much, which is far more than any rounding error.
+SLACK_KM = 1e-6
+
 
 @dataclass(frozen=True)
 class Area:
@@ -49,6 +53,43 @@ def cartesian_km() -> list[Column]:
     return [from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_KM]
 
 
+def bounding_box() -> Column:
+    """Aggregate: the ``low`` and ``high`` corner of the box in space that holds the positions."""
+    low, high = (_xyz(map(end, cartesian_km())) for end in (F.min, F.max))
+    return F.struct(low.alias("low"), high.alias("high"))
+
+
+def point_box() -> Column:
+    """The ``bounding_box`` of the row's own position."""
+    point = _xyz(cartesian_km())
+    return F.struct(point.alias("low"), point.alias("high"))
+
+
+def least_km(one: Column, other: Column) -> Column:
+    """No position in one box is nearer than this to any in the other."""
+    gaps = [F.greatest(*_offsets(one, other, axis), F.lit(0.0)) for axis in "xyz"]
+    return _arc_km(F.sqrt(sum(gap**2 for gap in gaps)) - SLACK_KM)
+
+
+def most_km(one: Column, other: Column) -> Column:
+    """No position in one box is further than this from any in the other."""
+    spans = [F.least(*_offsets(one, other, axis)) for axis in "xyz"]
+    return _arc_km(F.sqrt(sum(span**2 for span in spans)) + SLACK_KM)
+
+
 def grid_index(coordinate: str, cells_per_degree: int) -> Column:
     """The row or column of the map grid that a latitude or longitude falls in."""
     return F.floor(F.col(coordinate) * cells_per_degree)
+
+
+def _xyz(values: Iterable[Column]) -> Column:
+    return F.struct(*[value.alias(axis) for axis, value in zip("xyz", values, strict=True)])
+
+
+def _offsets(one: Column, other: Column, axis: str) -> tuple[Column, Column]:
+    return one["low"][axis] - other["high"][axis], other["low"][axis] - one["high"][axis]
+
+
+def _arc_km(chord_km: Column) -> Column:
+    sine = F.least(F.greatest(chord_km / (2 * EARTH_RADIUS_KM), F.lit(0.0)), F.lit(1.0))
+    return F.asin(sine) * (2 * EARTH_RADIUS_KM)

@@ -102,8 +102,9 @@ def fleet_utilization(
 ) -> DataFrame:
     """Each station's busy share per hour of day, from ``first_day`` up to ``end_day``."""
     start, end = F.col("start"), F.col("end")
+    listed = events.join(units, "ambulance_id", "left_semi")
     spans = (
-        busy_spans(events.where(F.col("event_ts") < midnight(end_day)))
+        busy_spans(listed.where(F.col("event_ts") < midnight(end_day)))
         .select(
             "ambulance_id",
             F.unix_micros(F.greatest("busy_from", midnight(first_day))).alias("start"),

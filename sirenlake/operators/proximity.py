@@ -6,16 +6,26 @@ the site's columns, and ``km``, the great-circle distance.
 
 import itertools
 import math
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.evaluation import computed_once
-from sirenlake.functions.geo import EARTH_RADIUS_KM, Area, cartesian_km, km_from
-from sirenlake.operators.joins import salted_join
+from sirenlake.functions.geo import (
+    EARTH_RADIUS_KM,
+    Area,
+    bounding_box,
+    cartesian_km,
+    km_from,
+    least_km,
+    most_km,
+    point_box,
+)
+from sirenlake.operators.joins import measure, salted_join
 from sirenlake.sources.storage import checkpointed, stored
 
 # Up to this many sites are sent to every executor; more are joined by shuffle.
@@ -27,7 +37,11 @@ OUTSIDE_GRID = SHORTLIST_GRID**2
 # Space is cut into cubes of 2**level km. The largest are wider than the earth.
 LEVELS = range(-3, 15)
 AXIS_SPAN = 2**18
-WHOLE_EARTH_KM = math.ceil(math.pi * EARTH_RADIUS_KM)
+
+# A search from coarse to fine goes from one cube of 2**24 metres around the earth down to cubes of
+# one metre, in steps that each multiply the number of occupied cubes by at most the fan-out.
+SEARCH_LEVELS = range(24, -1, -1)
+SEARCH_FAN_OUT = 24
 
 
 def nearest_site(
@@ -39,7 +53,7 @@ def nearest_site(
     """
     few_sites = sites.limit(broadcast_sites + 1).toArrow()
     if few_sites.num_rows > broadcast_sites:
-        matched = _nearest_by_widening(points, sites, broadcast_sites)
+        matched = _nearest_by_search(points, sites)
     elif few_sites.num_rows:
         matched = _nearest_by_shortlist(points, few_sites)
     else:
@@ -82,6 +96,61 @@ def sites_within(
     )
 
 
+def contending_places(
+    points: DataFrame,
+    key: Sequence[str],
+    sites: DataFrame,
+    summary: Column,
+    at_best: Callable[[Column], Column] = lambda km: km,
+    at_worst: Callable[[Column], Column] = lambda km: km,
+) -> DataFrame:
+    """Per point, which ``key`` names, the few positions of sites where its cheapest site can be.
+
+    Sites are gathered in ever smaller cubes, each with the aggregate ``summary`` of its sites. From
+    a point's columns, that ``summary`` and a distance, ``at_best`` gives a cost that no site of the
+    cube can beat from at least so far away, and ``at_worst`` one that some site meets from at most
+    so far. A point looks inside only those cubes whose best is no worse than every other's worst,
+    so even a point far from all sites meets few of them. By default the cost is the distance.
+
+    Returns the point's columns, the ``place`` with its ``lat`` and ``lon``, and its ``summary``.
+    """
+    metres = F.array(*[F.floor((axis + EARTH_RADIUS_KM + 1) * 1000) for axis in cartesian_km()])
+    sites = checkpointed(sites.dropna(subset=["lat", "lon"]).withColumn("_metres", metres))
+    outer = _search_cube(SEARCH_LEVELS[0])
+    frontier = points.withColumns({"_point": point_box(), "_metres": metres})
+    frontier = frontier.withColumn("_outer", outer).repartition(*key)
+    near, far = (bound(F.col("_point"), F.col("_box")) for bound in (least_km, most_km))
+    costs = {"_best": at_best(F.col("_near")), "_worst": at_worst(F.col("_far"))}
+    for inner in [*map(_search_cube, _search_levels(sites)), F.struct("lat", "lon")]:
+        cubes = sites.groupBy(outer.alias("_outer"), inner.alias("place"))
+        cubes = measure(cubes.agg(bounding_box().alias("_box"), summary.alias("summary")))
+        found = (
+            cubes.joined_to(frontier if cubes.is_broadcast else checkpointed(frontier), ["_outer"])
+            .withColumns({"_near": near, "_far": far})
+            .withColumns(costs)
+            .withColumn("_to_beat", F.min("_worst").over(Window.partitionBy(*key)))
+            .where(F.col("_best") <= F.col("_to_beat"))
+        )
+        frontier = found.select(*points.columns, "_point", F.col("place").alias("_outer"))
+        outer = inner
+    return found.select(*points.columns, "place", "summary")
+
+
+def _search_cube(level: int) -> Column:
+    return F.xxhash64(*[F.shiftright(F.col("_metres")[axis], level) for axis in range(3)])
+
+
+def _search_levels(sites: DataFrame) -> Iterator[int]:
+    cubes = [*map(_search_cube, SEARCH_LEVELS), F.xxhash64("lat", "lon")]
+    listed = sites.select(F.posexplode(F.array(*cubes)).alias("step", "cube"))
+    occupied = dict(listed.groupBy("step").agg(F.count_distinct("cube")).collect())
+    searched = 1
+    for step, level in enumerate(SEARCH_LEVELS):
+        if occupied.get(step + 1, 0) > SEARCH_FAN_OUT * searched:
+            searched = occupied[step]
+            yield level
+
+
 def _cube(*axes: str) -> Column:
     """The level and the three cube indices packed into one number.
 
@@ -108,19 +177,12 @@ def _listed_by_cube(sites: DataFrame, levels: list[int]) -> DataFrame:
     )
 
 
-def _nearest_by_widening(points: DataFrame, sites: DataFrame, broadcast_sites: int) -> DataFrame:
-    """Search ever further around the distinct positions that have found no site yet."""
+def _nearest_by_search(points: DataFrame, sites: DataFrame) -> DataFrame:
     position = ["lat", "lon"]
-    unmatched = checkpointed(points.select(position).dropna().distinct())
-    found = []
-    for reach in [*(2.0**level for level in LEVELS[::2]), float(WHOLE_EARTH_KM)]:
-        pairs = sites_within(unmatched, sites, F.lit(reach), broadcast_sites)
-        nearest = pairs.groupBy(position).agg(F.min(F.struct("km", "site"))["site"].alias("site"))
-        found.append(checkpointed(nearest))
-        unmatched = checkpointed(unmatched.join(found[-1], position, "left_anti"))
-        if unmatched.isEmpty():
-            break
-    return salted_join(points, reduce(DataFrame.unionByName, found), position, "left")
+    distinct = points.select(position).dropna().distinct()
+    places = contending_places(distinct, position, sites, F.min(F.struct(*sites.columns)))
+    nearest = F.min(F.struct(km_from(F.col("place")), "summary"))["summary"].alias("site")
+    return measure(places.groupBy(position).agg(nearest)).joined_to(points, position, "left")
 
 
 def _nearest_by_shortlist(points: DataFrame, sites: pa.Table) -> DataFrame:

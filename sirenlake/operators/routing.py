@@ -1,30 +1,22 @@
 """Drives between stations, scenes and hospitals."""
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions import driving
-from sirenlake.functions.clock import (
-    MICROS_PER_HOUR,
-    MICROS_PER_MINUTE,
-    micros_between,
-    whole_seconds,
-)
-from sirenlake.functions.evaluation import computed_once
+from sirenlake.functions.clock import MICROS_PER_MINUTE, micros_between, whole_seconds
 from sirenlake.functions.geo import SERVICE_AREA, Area, km_from
 from sirenlake.functions.rounding import percent
 from sirenlake.operators.joins import salted_join
 from sirenlake.operators.ordering import Timeline, after, before
-from sirenlake.operators.proximity import BROADCAST_SITES, nearest_site, sites_within
+from sirenlake.operators.proximity import contending_places, nearest_site
 from sirenlake.sources.storage import checkpointed
 
 CALL_HANDLING = dt.timedelta(seconds=150)
 
-# Bounds on arrival times are widened by this many minutes, so float error cannot lose a tie.
-SLACK_MINUTES = 1e-6
-
 
 def travel_estimates(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """The modelled drive from station to scene, beside the time the drive really took.
@@ -62,22 +54,27 @@ def nearest_hospital(incidents: DataFrame, hospitals: DataFrame) -> DataFrame:
 def hospital_bypass(
     incidents: DataFrame, hospitals: DataFrame, area: Area = SERVICE_AREA
 ) -> DataFrame:
-    """Per hospital, the patients nearest to it who were driven to another that is further away.
+    """For every hospital, the patients nearest to it who were driven to another further away.
 
-    A high share points to a hospital that is full, or lacks what its neighbourhood needs.
+    A high share points to a hospital that is full, or lacks what its neighbourhood needs. Only
+    positions in the area count, since the others are faulty. Patients whose hospital is missing or
+    unlisted are counted as ``destination_unknown``, and the share is of the others.
     """
     destinations = hospitals.select("hospital", F.struct("lat", "lon").alias("destination"))
-    trips = incidents.where(area.contains()).join(destinations, "hospital")
+    trips = incidents.where(area.contains()).join(destinations, "hospital", "left")
     detours = nearest_site(trips, hospitals.select("list_no", "hospital", "lat", "lon")).select(
         "site.hospital", (km_from(F.col("destination")) - F.col("km")).alias("extra_km")
     )
     bypassed = F.col("extra_km") > 0
-    return detours.groupBy("hospital").agg(
+    figures = detours.groupBy("hospital").agg(
         F.count("*").alias("nearest_to"),
+        F.count_if(F.isnull("extra_km")).alias("destination_unknown"),
         F.count_if(bypassed).alias("bypassed"),
-        percent(F.count_if(bypassed), F.count("*")).alias("bypassed_pct"),
+        percent(F.count_if(bypassed), F.count("extra_km")).alias("bypassed_pct"),
         F.avg(F.when(bypassed, F.col("extra_km"))).alias("avg_extra_km"),
     )
+    every = hospitals.select("hospital").join(figures, "hospital", "left")
+    return every.fillna(0, ["nearest_to", "destination_unknown", "bypassed"])
 
 
 def earliest_arrival(
@@ -86,8 +83,8 @@ def earliest_arrival(
     """For each call on its own, the unit that could be on scene first; the first listed on a tie.
 
     Calls and fleet both grow, so they are never paired. Units that stand at one position form a
-    depot. A call is matched to the few depots that could beat its nearest one, and each of those
-    offers at most four units.
+    depot. A search from coarse to fine leaves each call the few depots that could have its best
+    unit, and each of those offers at most four.
     """
     located = calls.dropna(subset=["lat", "lon"]).select(
         "call_id", "call_ts", "lat", "lon", "is_raining", (F.col("call_ts") + handling).alias("ts")
@@ -95,7 +92,7 @@ def earliest_arrival(
     offers = _offered_units(checkpointed(_promising_depots(located, units)), units)
     dispatch_ts = F.greatest("ts", "unit.free_at")
     choice = F.struct(
-        _eta_minutes(dispatch_ts).alias("eta_minutes"),
+        _eta_minutes(dispatch_ts, F.col("km")).alias("eta_minutes"),
         "unit.list_no",
         "unit.ambulance_id",
         "unit.station",
@@ -107,59 +104,57 @@ def earliest_arrival(
     )
 
 
-def _minutes_since_call(ts: Column | str) -> Column:
-    return micros_between("call_ts", ts) / MICROS_PER_MINUTE
-
-
-def _eta_minutes(dispatch_ts: Column) -> Column:
-    drive = driving.driving_minutes(F.col("km"), driving.speed_kmh(dispatch_ts))
-    return _minutes_since_call(dispatch_ts) + drive
+def _eta_minutes(dispatch_ts: Column, km: Column, dry_kmh: float | None = None) -> Column:
+    speed = dry_kmh * driving.weather_factor() if dry_kmh else driving.speed_kmh(dispatch_ts)
+    waiting = micros_between("call_ts", dispatch_ts) / MICROS_PER_MINUTE
+    return waiting + driving.driving_minutes(km, speed)
 
 
-def _reach_km(earliest_start: Column) -> Column:
-    """From how far a unit that leaves no sooner than ``earliest_start`` can meet ``deadline``.
+def _promising_depots(calls: DataFrame, units: DataFrame) -> DataFrame:
+    """Pair each call with the depots that might have its best unit.
 
-    It either leaves at that hour's speed, or waits for the next hour, when roads may be empty.
+    A unit leaves at once or when it is free, and one that leaves later can win in lighter traffic.
+    So an area is summed up by when its first and last unit come free in each traffic condition.
+    Among the many that reach a nearby call in the shortest drive, the first listed decides.
     """
-    minutes = F.col("deadline") - _minutes_since_call(earliest_start)
-    to_next_hour = 60 - F.pmod(F.unix_micros(earliest_start), MICROS_PER_HOUR) / MICROS_PER_MINUTE
-    top_speed = driving.weather_factor() * max(driving.DRY_SPEEDS)
-    return F.greatest(
-        driving.km_covered(minutes, driving.speed_kmh(earliest_start)),
-        driving.km_covered(minutes - to_next_hour, top_speed),
+    traffic = driving.dry_speed_kmh("free_at")
+    freed = [F.when(traffic == speed, F.col("free_at")) for speed in driving.DRY_SPEEDS]
+    periods = [F.struct(F.min(at).alias("first"), F.max(at).alias("last")) for at in freed]
+    aggregate = F.struct(
+        F.min("free_at").alias("first_free"),
+        F.min(F.struct("list_no", "free_at")).alias("first_listed"),
+        F.max("list_no").alias("last_list_no"),
+        F.array(*periods).alias("periods"),
     )
-
-
-def _promising_depots(calls: DataFrame, units: DataFrame) -> DataFrame:
-    """Pair each call with the depots that might do as well as the first unit of its nearest."""
-    depots = checkpointed(units.groupBy("lat", "lon").agg(F.min("free_at").alias("first_free")))
-    first_start = F.greatest("ts", "site.first_free")
-    bounded = calls.withColumn("deadline", F.lit(None).cast("double"))
-    deadline = F.least("deadline", _eta_minutes(first_start) + SLACK_MINUTES)
-    for benchmarks in _benchmark_depots(calls, depots):
-        bounded = nearest_site(bounded, benchmarks).select(
-            *calls.columns, computed_once(deadline).alias("deadline")
-        )
-    return (
-        sites_within(bounded, depots, _reach_km(F.col("ts")))
-        .where(F.col("km") <= _reach_km(first_start))
-        .withColumn("depot", F.struct("site.lat", "site.lon"))
-        .select("depot", "ts", "call_id", "call_ts", "is_raining", "km")
+    ts, summary = F.col("ts"), F.col("summary")
+    period_at = {speed: summary["periods"][no] for no, speed in enumerate(driving.DRY_SPEEDS)}
+
+    def cost(eta: Column, list_no: Column) -> Column:
+        return F.struct(eta.alias("eta"), list_no.alias("list_no"))
+
+    def soonest(km: Column, start_in: Callable[[Column], Column]) -> Column:
+        later = [
+            F.when(period["last"] > ts, _eta_minutes(start_in(period), km, speed))
+            for speed, period in period_at.items()
+        ]
+        return F.least(F.when(summary["first_free"] <= ts, _eta_minutes(ts, km)), *later)
+
+    def at_best(km: Column) -> Column:
+        eta = soonest(km, lambda period: F.greatest(ts, period["first"]))
+        return cost(eta, summary["first_listed"]["list_no"])
+
+    def at_worst(km: Column) -> Column:
+        eta = soonest(km, lambda p: F.when(p["first"] > ts, p["first"]).otherwise(p["last"]))
+        listed = summary["first_listed"]
+        listed_eta = _eta_minutes(F.greatest(ts, listed["free_at"]), km)
+        return F.least(cost(eta, summary["last_list_no"]), cost(listed_eta, listed["list_no"]))
+
+    depots = contending_places(calls, ["call_id"], units, aggregate, at_best, at_worst)
+    return depots.withColumns({"depot": F.col("place"), "km": km_from(F.col("place"))}).select(
+        "depot", "ts", "call_id", "call_ts", "is_raining", "km"
     )
 
 
-def _benchmark_depots(calls: DataFrame, depots: DataFrame) -> list[DataFrame]:
-    """Sets of depots whose nearest one gives a call an arrival time that others have to beat.
-
-    In a scattered fleet the nearest unit is often busy for long, and thousands could beat it. There
-    the nearest of the depots that are free from the start gives a second, tighter time.
-    """
-    if depots.count() <= BROADCAST_SITES:
-        return [depots]
-    start = F.greatest(calls.agg(F.min("ts")).scalar(), depots.agg(F.min("first_free")).scalar())
-    return [depots, checkpointed(depots.where(F.col("first_free") <= start))]
-
-
 def _offered_units(requests: DataFrame, units: DataFrame) -> DataFrame:
     """One row per call, depot and ``unit`` of that depot which could be its best.
 

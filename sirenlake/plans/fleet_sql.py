@@ -104,15 +104,17 @@ NEAREST_HOSPITAL = f"""
     qualify row_number() over (partition by incident_id order by km, list_no, ward.hospital) = 1"""
 
 HOSPITAL_BYPASS = f"""
-    select nearest_hospital as hospital, count(*) as nearest_to,
+    select hospital, count(incident_id) as nearest_to,
+        count(incident_id) - count(extra) as destination_unknown,
         count(*) filter (extra > 0) as bypassed,
         {rounded("100 * avg((extra > 0)::int)")} as bypassed_pct,
         avg(extra) filter (extra > 0) as avg_extra_km
-    from (
-        select nearest_hospital, {km("ward", "scene")} - km as extra
+    from hospitals left join (
+        select incident_id, nearest_hospital, {km("ward", "scene")} - km as extra
         from (from incident_records where {IN_SERVICE_AREA}) scene
-        join hospitals ward using (hospital) join ({NEAREST_HOSPITAL}) using (incident_id))
-    group by nearest_hospital"""
+        left join hospitals ward using (hospital) join ({NEAREST_HOSPITAL}) using (incident_id))
+    on nearest_hospital = hospital
+    group by hospital"""
 
 EARLIEST_ARRIVAL = f"""
     with calls as {in_utc("waiting_calls", "call_ts")}, options as (

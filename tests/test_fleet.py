@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 
@@ -9,7 +10,15 @@ from sirenlake.schemas import EVENT
 from sirenlake.sources.recorded import load
 from sirenlake.vocabulary import AT_HOSPITAL, AVAILABLE, DISPATCHED
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, at, record, rows_of, table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    record,
+    rows_of,
+    table,
+    watched_lookups,
+)
 
 KINDS = {"out": DISPATCHED, "back": AVAILABLE, "ward": AT_HOSPITAL}
 
@@ -110,17 +119,40 @@ def test_which_unit_arrives_first(spark, units, winner):
     assert rows_of(found, "ambulance_id") == [(winner,)]
 
 
-def test_a_scattered_fleet_too_large_to_broadcast_gives_the_brute_force_answer(spark, tmp_path):
+def test_a_scattered_fleet_gives_the_brute_force_answer_from_few_pairs(spark, tmp_path):
     rng = random.Random(5)
 
     def somewhere(time_column: str) -> dict:
         when = at("20:00") + dt.timedelta(minutes=rng.randrange(240))
         return {"lat": rng.uniform(24.7, 25.2), "lon": rng.uniform(66.8, 67.4), time_column: when}
 
-    tables = {
-        "waiting_calls": [{"call_id": no, **somewhere("call_ts")} for no in range(300)],
-        "fleet_units": [unit(f"u{no}", "00:00", no) | somewhere("free_at") for no in range(700)],
-    }
+    calls = [{"call_id": no, **somewhere("call_ts")} for no in range(300)]
+    for call in calls[:50]:
+        call.update(lat=call["lon"], lon=call["lat"])
+    for call in calls[50:100]:
+        call.update(lat=0.0, lon=0.0)
+    units = [unit(f"u{no}", "00:00", no) | somewhere("free_at") for no in range(5000)]
+    tables = {"waiting_calls": calls, "fleet_units": units}
     data_dir = write_tables(tmp_path, tables)
-    found = routing.earliest_arrival(*[load(spark, data_dir, name) for name in tables])
+
+    with watched_lookups() as lookups:
+        found = routing.earliest_arrival(*[load(spark, data_dir, name) for name in tables])
+
     assert_matches_sql(found, fleet_sql.EARLIEST_ARRIVAL, data_dir)
+    pairs = Counter(row.call_id for rows in lookups for row in rows.select("call_id").collect())
+    assert len(pairs) == 300 and max(pairs.values()) < 5000 / 10
+
+
+def test_every_hospital_and_every_patient_in_the_area_is_accounted_for(spark):
+    places = {"near": 25.0, "twin": 25.0, "far": 25.1}
+    hospitals = [
+        {"hospital": name, "lat": lat, "lon": 67.0, "list_no": no}
+        for no, (name, lat) in enumerate(places.items())
+    ]
+    trips = [record(to, hospital=to, lat=25.0, lon=67.0) for to in [*places, "unlisted", None]]
+    trips.append(record("on the edge", hospital="far", lat=24.7, lon=67.0))
+    found = routing.hospital_bypass(
+        table(spark, "incident_records", trips), table(spark, "hospitals", hospitals)
+    )
+    unused = [(name, 0, 0, 0, None, None) for name in ("twin", "far")]
+    assert_same_rows(found.collect(), [("near", 5, 2, 1, 33.3, 11.11949266), *unused])

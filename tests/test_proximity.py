@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sirenlake.operators.proximity import nearest_site, sites_within
 from sirenlake.schemas import DOUBLE, LONG, schema
 from sirenlake.sources.literals import literal_table
-from tests.support import assert_same_rows, distance_km, physical_plan, rows_of
+from tests.support import assert_same_rows, distance_km, physical_plan, rows_of, watched_lookups
 
 PLACE = schema(no=LONG, lat=DOUBLE, lon=DOUBLE)
 EXTREMES = [(0.0, 0.0), (89.99, 10.0), (-89.99, -170.0), (3.0, 179.999), (3.0, -179.999)]
@@ -65,6 +65,19 @@ def test_sites_within_reach_equal_brute_force(spark, layout, broadcast_sites):
     assert_same_rows(found.select("no", "site.no", "km").collect(), expected)
 
 
+def test_a_point_far_from_all_sites_meets_few_of_them(spark):
+    rng = random.Random(4)
+    sites = [(no, *LAYOUTS["city"](rng)) for no in range(5000)]
+    points = [(no, lon, lat) for no, lat, lon in sites[:19]] + [(19, 0.0, 0.0)]
+
+    with watched_lookups() as lookups:
+        found = nearest_site(*[literal_table(spark, rows, PLACE) for rows in (points, sites)])
+
+    expected = [(p[0], min(sites, key=lambda s: distance_km(s[1:], p[1:]))[0]) for p in points]
+    assert_same_rows(found.select("no", "site.no").collect(), expected)
+    assert sum(rows.count() for rows in lookups) < len(points) * 5000 / 20
+
+
 @pytest.mark.parametrize(("sites", "nearest"), [([], None), ([(9, 1.0, 1.0)], 9)])
 def test_nearest_of_one_site_or_none(spark, sites, nearest):
     points = literal_table(spark, [(1, 1.0, 1.0), (2, 50.0, 50.0)], PLACE)
