@@ -5,12 +5,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenlake.functions.clock import midnight
 from sirenlake.functions.rounding import hundredths
 from sirenlake.jobs import incident_table, refresh
-from sirenlake.operators import incidents
+from sirenlake.operators import emergencies, incidents
 from sirenlake.operators.alerts import THRESHOLDS
-from sirenlake.plans.inputs import load_events
+from sirenlake.plans.inputs import incident_table_as_of, load_events, merge_arrivals_since
 from sirenlake.schemas import MESSAGE
 from sirenlake.sources import lake
 from sirenlake.sources.recorded import load, table_path
@@ -52,10 +51,9 @@ def upsert_incident_table(
     spark: SparkSession, data_dir: str, built_on: dt.date = dt.date(2025, 4, 1)
 ) -> DataFrame:
     """Merge all later arrivals into the table as of ``built_on``; show each incident's change."""
-    table = _table_as_of(spark, data_dir, built_on)
+    table = incident_table_as_of(spark, data_dir, built_on, for_merges=True)
     before = stored(table.read())
-    delivery = load_events(spark, data_dir).where(F.col("kafka_ts") >= midnight(built_on))
-    incident_table.merge(delivery, table_path(data_dir, "dispatch_events"), table.path)
+    merge_arrivals_since(data_dir, built_on, table)
     shown = ["severity", "hospital", "ts_call", "minutes_to_scene", "total_minutes", "event_date"]
     changes = incidents.incident_changes(before, table.read())
     return changes.select("incident_id", "change", *[f"new.{name}" for name in shown])
@@ -69,7 +67,7 @@ def backfill_incident_dates(
     built_on: dt.date = dt.date(2025, 4, 1),
 ) -> DataFrame:
     """Rebuild a range of dates in the table as of ``built_on``; return each date's totals."""
-    table = _table_as_of(spark, data_dir, built_on)
+    table = incident_table_as_of(spark, data_dir, built_on)
     incident_table.backfill(spark, table_path(data_dir, "dispatch_events"), table.path, first, last)
     dates = table.read().groupBy("event_date")
     return dates.agg(
@@ -85,9 +83,6 @@ def daily_sequence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.number_calls(load(spark, data_dir, "waiting_calls"))
 
 
-def _table_as_of(spark: SparkSession, data_dir: str, day: dt.date) -> lake.DatedTable:
-    """A new incident table from the events that had arrived when the day began."""
-    path = f"{work_folder(spark, 'as-of')}/incidents"
-    arrived = load_events(spark, data_dir).where(F.col("kafka_ts") < midnight(day))
-    incident_table.rebuild_from(arrived, path)
-    return lake.incident_table(spark, path)
+def mass_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each incident's emergency: the calls chained to it by 200 metres and ten minutes."""
+    return emergencies.group_calls(load(spark, data_dir, "incident_records"))

@@ -4,10 +4,12 @@ from sirenlake.plans.common_sql import (
     ATTRIBUTES,
     BREACHED,
     EVENTS,
+    IN_SERVICE_AREA,
     TIMES,
     coverage,
     each,
     in_utc,
+    km,
     seconds,
     with_durations,
 )
@@ -91,3 +93,23 @@ NUMBERED_CALLS = f"""
         select call_id, call_ts::date as call_date,
             row_number() over (partition by call_ts::date order by call_ts, call_id) as seq_no
         from {in_utc("waiting_calls", "call_ts")})"""
+
+EMERGENCIES = f"""
+    with recursive calls as (
+        select incident_id, ts_call, lat, lon from {in_utc("incident_records", "ts_call")}
+    ), placed as (
+        from calls where {IN_SERVICE_AREA}
+    ), links as (
+        select a.incident_id, b.incident_id as other from placed a join placed b
+        on b.ts_call between a.ts_call - interval 10 minute and a.ts_call + interval 10 minute
+        where {km("a", "b")} <= 0.2
+    ), reached as (
+        select incident_id, incident_id as other from calls
+        union
+        select reached.incident_id, links.other
+        from reached join links on links.incident_id = reached.other
+    )
+    select reached.incident_id, first(other order by ts_call, other) as emergency_id,
+        count(*) as calls, min(ts_call) as first_call_ts, max(ts_call) as last_call_ts,
+        count(*) >= 5 as is_mass
+    from reached join calls on calls.incident_id = other group by reached.incident_id"""
