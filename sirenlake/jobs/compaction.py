@@ -64,16 +64,18 @@ def archive(
 ) -> list[Day]:
     """Bring a compact copy of an append-only table up to date, while its stream keeps running.
 
-    Rows are only ever added, so a date has changed exactly if its row count has. Those dates are
-    copied again and returned.
+    Rows are only ever added, so a date has changed exactly if its count of committed rows has.
+    Those dates are copied again, through the copy's journal so that a stop loses none of the rows
+    it had, and are returned.
     """
+    copy.recover()
     rows = source.read()
-    sizes = rows.groupBy(PARTITION).count()
-    if copy.exists():
-        sizes = sizes.subtract(copy.read().groupBy(PARTITION).count())
+    sizes = rows.groupBy(PARTITION).count().subtract(copy.read_if_any().groupBy(PARTITION).count())
     dates = [day for day, _ in sizes.collect()]
     if dates:
         layout = partition_files(source, target_bytes)
         wanted = {day: layout[day].files_needed for day in dates}
-        copy.replace_dates_packed(rows.where(on_dates(dates)), wanted)
+        copy.rewrite_dates(rows.where(on_dates(dates)), dates, wanted)
+        if max(wanted.values()) > 1:
+            compact(copy, target_bytes)
     return dates

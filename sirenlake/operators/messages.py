@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType
 
 from sirenlake.functions.clock import utc_date
 from sirenlake.functions.evaluation import computed_once
@@ -27,6 +27,14 @@ from sirenlake.vocabulary import ACCEPTED_VALUES
 # The event as it travels: its time is still text.
 PAYLOAD_TYPES = {field.name: field.dataType for field in EVENT} | {"event_ts": STRING}
 
+# Each JSON type but the string, with the Spark type that reads only it and how its text can start.
+JSON_TYPES = {
+    "number": ("double", r"^[-\d]"),
+    "boolean": ("boolean", "^[tf]"),
+    "list": ("array<string>", r"^\["),
+    "object": ("map<string, string>", r"^\{"),
+}
+
 
 def with_event_fields(
     rows: DataFrame, payload: str, fields: Sequence[str] = tuple(EVENT.names)
@@ -49,6 +57,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("event_ts")).select(RAW_EVENT.names)
 
 
+def with_added_fields(raw: DataFrame, added: StructType) -> DataFrame:
+    """Add fields that the event schema lacks to raw rows, from their kept payloads.
+
+    A field is null unless the payload is a whole object with a value of its type under its name.
+    """
+    shape = schema(added, event_type=STRING).simpleString()
+    payload = whole_object(F.col("raw_json"), shape, "event_type")
+    fields = [F.col("_payload")[name].alias(name) for name in added.names]
+    return raw.withColumn("_payload", payload).select(*raw.columns, *fields)
+
+
 def is_publishable() -> Column:
     """Whether an event has its required fields and only known labels; never null."""
     valid = F.lit(True)
@@ -73,15 +92,13 @@ def payload_violations(messages: DataFrame) -> DataFrame:
 
     Decoding forgives all of these, so this is where a faulty sender shows up.
     """
-    any_values = schema(**dict.fromkeys(EVENT.names, VariantType())).simpleString()
-    payloads = _doubtful_payloads(messages).withColumn(
-        "payload", whole_object(F.col("text"), any_values, "event_type")
-    )
+    readings = {json_type: _read_as(kind) for json_type, (kind, _) in JSON_TYPES.items()}
+    payloads = _doubtful_payloads(messages).withColumns({"payload": _read_as("string"), **readings})
     payload = F.col("payload")
     unknown_keys = F.array_except(F.json_object_keys("text"), F.lit(EVENT.names))
     findings = F.concat(
         F.transform(unknown_keys, lambda key: _finding(key, F.lit("unknown_key"))),
-        F.array(*[_finding(F.lit(name), _problem(name, payload[name])) for name in EVENT.names]),
+        F.array(*[_finding(F.lit(name), _problem(name)) for name in EVENT.names]),
     )
     unparseable = F.array(_finding(F.lit(""), F.lit("unparseable")))
     listed = F.inline(F.when(payload.isNull(), unparseable).otherwise(findings))
@@ -119,7 +136,7 @@ def _payload_text() -> Column:
 
 
 def _doubtful_payloads(messages: DataFrame) -> DataFrame:
-    """Leave out the plainly valid payloads, as finding each value's JSON type is four times slower.
+    """Leave out the plainly valid payloads, as finding each value's JSON type takes five readings.
 
     A payload is plainly valid if it decodes to a publishable event with a value for each of its
     keys, and none of its texts starts the way a number, boolean, list or object would.
@@ -140,20 +157,28 @@ def _finding(field: Column, problem: Column) -> Column:
     return F.struct(field.alias("field"), problem.alias("problem"))
 
 
-def _problem(name: str, value: Column) -> Column:
+def _read_as(kind: str) -> Column:
+    """The payload with every event field read as one Spark type, and null where it is not one."""
+    fields = "".join(f"{name}: {kind}, " for name in EVENT.names)
+    return whole_object(F.col("text"), f"struct<{fields}_seal: string>", "_seal")
+
+
+def _problem(name: str) -> Column:
     """What is wrong with one event field's JSON value, or null."""
-    expected = EVENT[name].dataType
-    kind = F.schema_of_variant(value)
-    if expected == DOUBLE:
-        well_typed = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    expected, value = EVENT[name].dataType, F.col("payload")[name]
+    is_a = {
+        json_type: value.rlike(start) & F.col(json_type)[name].isNotNull()
+        for json_type, (_, start) in JSON_TYPES.items()
+    }
+    if expected in (DOUBLE, BOOLEAN):
+        well_typed = is_a["number" if expected == DOUBLE else "boolean"]
     else:
-        well_typed = kind == ("BOOLEAN" if expected == BOOLEAN else "STRING")
+        well_typed = ~F.greatest(*is_a.values())
     if expected == TIMESTAMP:
-        well_typed &= iso_timestamp(value.cast("string")).isNotNull()
+        well_typed &= iso_timestamp(value).isNotNull()
 
-    absent = F.isnull(value) | F.is_variant_null(value)
-    problem = F.when(absent, "missing" if name in REQUIRED_EVENT_FIELDS else None)
+    problem = F.when(value.isNull(), "missing" if name in REQUIRED_EVENT_FIELDS else None)
     problem = problem.when(~well_typed, "wrong_type")
     if name in ACCEPTED_VALUES:
-        problem = problem.when(~value.cast("string").isin(*ACCEPTED_VALUES[name]), "bad_value")
+        problem = problem.when(~value.isin(*ACCEPTED_VALUES[name]), "bad_value")
     return problem

@@ -3,14 +3,14 @@
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import midnight
-from sirenlake.jobs import exports
+from sirenlake.jobs import compaction, exports, migration
 from sirenlake.operators import messages
 from sirenlake.plans.inputs import load_events
-from sirenlake.schemas import MESSAGE
+from sirenlake.schemas import LONG, MESSAGE, schema
 from sirenlake.sources.lake import raw_table
 from sirenlake.sources.recorded import load, table_path
 from sirenlake.sources.storage import checkpointed, work_folder
@@ -72,6 +72,80 @@ def ingest_restart(
     return by_date.pivot("run", list(arrivals)).sum("count").fillna(0)
 
 
+def archive_raw_table(
+    spark: SparkSession, data_dir: str, second_delivery_from: dt.date = dt.date(2025, 4, 1)
+) -> DataFrame:
+    """Archive a running stream's table after each of two deliveries, and once more.
+
+    Returns each date's archived rows after every pass, and what the archive holds in the end.
+    """
+    folder = work_folder(spark, "ingest")
+    recorded = load(spark, data_dir, "dispatch_messages")
+    topic = FolderTopic(work_folder(spark, "topic"))
+    raw = raw_table(spark, f"{folder}/raw")
+    archive = raw_table(spark, work_folder(spark, "archive"))
+    is_early = F.col("kafka_ts") < midnight(second_delivery_from)
+    passes = {
+        "rows_pass1": deliveries(recorded.where(is_early), "kafka_ts", 3),
+        "rows_pass2": [recorded.where(~is_early)],
+        "rows_pass3": [],
+    }
+
+    figures = []
+    stream = topic.subscribe(spark)
+    query = ingest.start_ingest(stream, raw.path, f"{folder}/checkpoint", "100 milliseconds")
+    try:
+        for name, batches in passes.items():
+            for batch in batches:
+                topic.publish(batch)
+                query.processAllAvailable()
+            compaction.archive(raw, archive)
+            archived = archive.read().groupBy("event_date").agg(F.count("*").alias(name))
+            figures.append(checkpointed(archived))
+    finally:
+        query.stop()
+
+    size = F.octet_length("raw_json").alias("payload_bytes")
+    figures.append(archive.read().select("event_date", size, "kafka_ts"))
+    figures.append(archive.files().select("event_date", F.col("name").alias("file")))
+    dates = _stacked(figures).groupBy("event_date")
+    return dates.agg(
+        *map(_total, (*passes, "payload_bytes")),
+        F.max("kafka_ts").alias("last_kafka_ts"),
+        F.count("file").alias("files"),
+    )
+
+
+def migrate_raw_schema(
+    spark: SparkSession, data_dir: str, adopted_on: dt.date = dt.date(2025, 5, 1)
+) -> DataFrame:
+    """Ingest until ``adopted_on``, adopt ``crew_size`` for all history, and ingest the rest.
+
+    Returns the messages per date and crew size, and how many of them came from the old table.
+    """
+    added = schema(crew_size=LONG)
+    folder = work_folder(spark, "ingest")
+    old, checkpoint = f"{folder}/old", f"{folder}/checkpoint"
+    new = migration.widened_table(spark, f"{folder}/new", added)
+    recorded = load(spark, data_dir, "dispatch_messages")
+    topic = FolderTopic(f"{folder}/topic")
+    is_early = F.col("kafka_ts") < midnight(adopted_on)
+    keys = ["event_date", *added.names]
+
+    topic.publish(recorded.where(is_early))
+    ingest.drain(topic.subscribe(spark), old, checkpoint)
+    migration.migrate(spark, old, new.path, added)
+    taken_over = checkpointed(new.read().groupBy(keys).agg(F.count("*").alias("migrated")))
+    topic.publish(recorded.where(~is_early))
+    resumed = migration.resume_ingest(topic.subscribe(spark), new.path, checkpoint, added, None)
+    resumed.awaitTermination()
+
+    incidents = F.count_distinct("incident_id").alias("incidents")
+    final = new.read().groupBy(keys).agg(F.count("*").alias("messages"), incidents)
+    groups = _stacked([final, taken_over]).groupBy(keys)
+    return groups.agg(*map(_total, ("messages", "migrated", "incidents")))
+
+
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid events to a folder topic; return the messages as a consumer reads them."""
     folder = work_folder(spark, "publish")
@@ -105,3 +179,11 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload keys seen each day, which show when senders add or drop a field."""
     return messages.schema_drift(load(spark, data_dir, "dispatch_messages"))
+
+
+def _stacked(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _total(name: str) -> Column:
+    return F.zeroifnull(F.sum(name)).alias(name)

@@ -40,6 +40,21 @@ ROWS_AFTER_EACH_RUN = f"""
         count(*) as rows_run2, count(*) as rows_run3
     from ({RAW_EVENTS}) group by all"""
 
+ROWS_AFTER_EACH_ARCHIVING = f"""
+    select event_date, count(*) filter (kafka_ts < date '2025-04-01') as rows_pass1,
+        count(*) as rows_pass2, count(*) as rows_pass3,
+        coalesce(sum(strlen(raw_json)), 0)::bigint as payload_bytes,
+        max(kafka_ts) as last_kafka_ts, 1::bigint as files
+    from ({RAW_EVENTS}) group by event_date"""
+
+MESSAGES_PER_CREW_SIZE = f"""
+    select event_ts::date as event_date,
+        case when json_type(payload, '$.crew_size') in ('BIGINT', 'UBIGINT')
+            then try_cast(payload ->> 'crew_size' as bigint) end as crew_size,
+        count(*) as messages, count(*) filter (kafka_ts < date '2025-05-01') as migrated,
+        count(distinct payload ->> 'incident_id') as incidents
+    from {PAYLOADS} group by all"""
+
 PAYLOAD_VIOLATIONS = f"""
     with fields as (
         select *, unnest(list_distinct(json_keys(payload) || ['event_type', 'event_ts'])) as field

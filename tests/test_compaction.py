@@ -93,3 +93,16 @@ def test_a_streams_table_is_archived_and_never_rewritten(spark, fragmented, tmp_
     assert compaction.archive(streamed, copy) == [QUIET]
     assert rows_of(copy.read()) == rows_of(fragmented.read())
     assert len(data_files(copy.path)) == 3
+
+
+def test_a_stopped_archiving_loses_no_archived_row(spark, fragmented, tmp_path):
+    copy = DatedTable(spark, f"{tmp_path}/archive", ROW)
+    compaction.archive(fragmented, copy)
+    fragmented.append(literal_table(spark, [("late", BUSY)], ROW))
+    with stop_while_replacing(), pytest.raises(Stopped):
+        compaction.archive(fragmented, copy)
+    assert rows_of(copy.read()) == rows_of(fragmented.read())
+
+    compaction.archive(fragmented, copy)
+
+    assert rows_of(spark.read.parquet(copy.path)) == rows_of(fragmented.read())

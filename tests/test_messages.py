@@ -23,6 +23,8 @@ def test_violations_name_the_first_problem_of_each_field(spark):
         '"town": true, "station": 7': [("station", "wrong_type"), ("town", "wrong_type")],
         '"call_text": ["a"]': [("call_text", "wrong_type")],
         '"hospital": {}': [("hospital", "wrong_type")],
+        '"town": {"a": 1, "a": 2}': [("town", "wrong_type")],
+        '"lat": [{"b": {"a": 1, "a": 2}, "c": 3}], "lon": 67': [("lat", "wrong_type")],
         '"lat": "24.9", "is_raining": 1': [("is_raining", "wrong_type"), ("lat", "wrong_type")],
         '"severity": 2': [("severity", "wrong_type")],
         '"incident_type": ""': [("incident_type", "bad_value")],
