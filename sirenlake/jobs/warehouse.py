@@ -10,8 +10,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.errors import DataQualityError
+from sirenlake.functions.clock import minutes_between, utc_date
 from sirenlake.operators import marts
-from sirenlake.operators.checks import REPORT, AcceptedValues, NotNull, Unique, run_checks
+from sirenlake.operators.checks import (
+    REPORT,
+    AcceptedValues,
+    NotNull,
+    Unique,
+    positive_response,
+    run_checks,
+)
+from sirenlake.operators.incidents import stage_times
+from sirenlake.schemas import DATE, INCIDENT, schema
 from sirenlake.session import run_together
 from sirenlake.sources import lake
 from sirenlake.sources.literals import literal_table
@@ -29,6 +39,10 @@ MARTS = {
 }
 CHECK_RESULTS = "check_results"
 
+# These are stored in a folder per month, so that one month can be restated on its own.
+MONTHLY = (FACT, "response_by_town", "golden_hour")
+MONTH = "month"
+
 CHECKS = {
     STAGING: [Unique("incident_id"), NotNull("incident_id")],
     FACT: [
@@ -101,6 +115,18 @@ def quality_report(staging: DataFrame, enforce: bool = False) -> DataFrame:
     return literal_table(staging.sparkSession, results, REPORT)
 
 
+def check_positive_response(fact: DataFrame, events: DataFrame, enforce: bool = False) -> DataFrame:
+    """Test that responses are positive: in the fact table, and ahead of the quality gate.
+
+    With ``enforce`` a failure in the fact table is an error. The others are the gate's to drop.
+    """
+    published = positive_response(FACT, fact, F.col(marts.RESPONSE))
+    if enforce and not (found := published.first()).passed:
+        raise DataQualityError(f"{FACT} has {found.failures} responses of zero or less")
+    response = minutes_between("ts_call", "ts_scene")
+    return published.union(positive_response("stitched_incidents", stage_times(events), response))
+
+
 def describe_failures(failed: Collection[Row]) -> str:
     return "; ".join(
         f"{check.model}.{check.column_name} {check.check_name}: {check.failures}"
@@ -127,7 +153,7 @@ def build_warehouse(
         rows = define(parent.rows)
         if not parent.is_built or (enforce and _failed(parent.checks)):
             return _checked(name, rows, is_built=False)
-        return _checked(name, lake.save(rows, f"{warehouse_path}/{name}"), is_built=True)
+        return _checked(name, _store(rows, warehouse_path, name), is_built=True)
 
     fact = derive(FACT, marts.fact_incidents, staging)
     mart_builds = [partial(derive, name, MARTS[name], fact) for name in mart_names]
@@ -143,10 +169,33 @@ def build_warehouse(
 
 def read_model(spark: SparkSession, warehouse_path: str, name: str) -> DataFrame:
     """The stored fact table, mart or check results of that name."""
-    rows = spark.read.parquet(f"{warehouse_path}/{name}")
+    if name in MONTHLY:
+        fact = marts.fact_incidents(literal_table(spark, [], INCIDENT))
+        blank = fact if name == FACT else MARTS[name](fact)
+        rows = monthly_table(blank, warehouse_path, name).read().drop(MONTH)
+    else:
+        rows = spark.read.parquet(f"{warehouse_path}/{name}")
     return marts.in_listing_order(rows, name) if name in MARTS else rows
 
 
+def monthly_table(like: DataFrame, warehouse_path: str, name: str) -> lake.DatedTable:
+    """The table of that name, with the columns of ``like`` and a folder per ``MONTH``."""
+    layout = schema(like.drop(MONTH).schema, **{MONTH: DATE})
+    return lake.DatedTable(like.sparkSession, f"{warehouse_path}/{name}", layout, MONTH)
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH, utc_date("call_month"))
+
+
+def _store(rows: DataFrame, warehouse_path: str, name: str) -> DataFrame:
+    if name not in MONTHLY:
+        return lake.save(rows, f"{warehouse_path}/{name}")
+    table = monthly_table(rows, warehouse_path, name)
+    table.overwrite(with_month(rows))
+    return table.read().drop(MONTH)
+
+
 def _checked(name: str, rows: DataFrame, is_built: bool) -> _Model:
     results = run_checks(name, rows, CHECKS[name]).collect() if name in CHECKS else []
     return _Model(name, rows, is_built, results)

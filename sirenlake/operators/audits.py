@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import MICROS_PER_SECOND, micros_between, utc_date
 from sirenlake.functions.geo import SERVICE_AREA, Area
-from sirenlake.operators.checks import AcceptedValues, suspect_values
+from sirenlake.operators.checks import AcceptedValues
+from sirenlake.operators.joins import measure
 from sirenlake.operators.quantiles import MEDIAN, selected_quantiles
 from sirenlake.schemas import ATTRIBUTES, STRING
 from sirenlake.vocabulary import CALL, INCIDENT_TYPES, SEVERITIES, STAGES
@@ -38,12 +39,10 @@ def null_counts(events: DataFrame, by: str, columns: Sequence[str]) -> DataFrame
 
 def unaccepted_values(events: DataFrame, accepted: Mapping[str, Collection[str]]) -> DataFrame:
     """Per column, each non-null value outside its vocabulary and the events that carry it."""
-    checks = [AcceptedValues(column, values) for column, values in accepted.items()]
-    return suspect_values(events, checks).select(
-        F.get(F.lit(list(accepted)), "check_no").alias("column_name"),
-        F.col("value").alias("bad_value"),
-        F.col("count").alias("events"),
-    )
+    strays = [AcceptedValues(column, values).stray() for column, values in accepted.items()]
+    listed = events.select(F.posexplode(F.array(*strays)).alias("column_no", "bad_value")).dropna()
+    column_name = F.get(F.lit(list(accepted)), "column_no").alias("column_name")
+    return listed.groupBy(column_name, "bad_value").agg(F.count("*").alias("events"))
 
 
 def invalid_calls(events: DataFrame, area: Area = SERVICE_AREA) -> DataFrame:
@@ -88,7 +87,11 @@ def lifecycle_violations(events: DataFrame) -> DataFrame:
 
 
 def attribute_conflicts(events: DataFrame) -> DataFrame:
-    """Per incident, the attributes on which its events disagree."""
+    """Per incident, the attributes on which its events disagree.
+
+    A first pass reduces each incident to the least and greatest hash of each attribute. Only the
+    few for which those differ have their values counted.
+    """
 
     def statement(attribute_no: int, name: str) -> Column:
         is_text = ATTRIBUTES[name].dataType == STRING
@@ -100,8 +103,13 @@ def attribute_conflicts(events: DataFrame) -> DataFrame:
 
     statements = F.array(*[statement(*numbered) for numbered in enumerate(ATTRIBUTES.names)])
     attribute = F.get(F.lit(ATTRIBUTES.names), "attribute_no")
+    reports = events.where(F.isnotnull("incident_id")).select("incident_id", *ATTRIBUTES.names)
+    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)) for name in ATTRIBUTES.names]
+    disagrees = F.greatest(*[F.min(value) != F.max(value) for value in hashes]).alias("disagrees")
+    disputed = reports.groupBy("incident_id").agg(disagrees).where("disagrees").drop("disagrees")
     return (
-        events.where(F.isnotnull("incident_id"))
+        measure(disputed)
+        .joined_to(reports, ["incident_id"])
         .select("incident_id", F.inline(statements))
         .where(F.isnotnull("text") | F.isnotnull("number"))
         .groupBy("incident_id", "attribute_no", "text", "number")

@@ -18,11 +18,10 @@ class Unique:
     column: str
     name = "unique"
 
-    def suspects(self) -> Column:
-        return F.isnotnull(self.column)
-
-    def failures(self, rows_with_value: Column) -> Column:
-        return (rows_with_value > 1).cast("long")
+    def failures(self, rows: DataFrame) -> Column:
+        """A subquery, which Spark runs once for all models that pass the column on unchanged."""
+        sizes = rows.groupBy(self.column).count()
+        return sizes.where(F.col("count") > 1).agg(F.count(self.column)).scalar()
 
 
 @dataclass(frozen=True)
@@ -32,12 +31,6 @@ class NotNull:
     column: str
     name = "not_null"
 
-    def suspects(self) -> Column:
-        return F.isnull(self.column)
-
-    def failures(self, rows_with_value: Column) -> Column:
-        return rows_with_value
-
 
 @dataclass(frozen=True)
 class AcceptedValues:
@@ -47,34 +40,46 @@ class AcceptedValues:
     values: Collection[str]
     name = "accepted_values"
 
-    def suspects(self) -> Column:
-        return ~F.col(self.column).isin(*self.values)
-
-    def failures(self, rows_with_value: Column) -> Column:
-        return F.lit(1)
+    def stray(self) -> Column:
+        """The row's value if it is outside the list."""
+        return F.when(~F.col(self.column).isin(*self.values), F.col(self.column))
 
 
 Check = Unique | NotNull | AcceptedValues
 
 
-def suspect_values(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Per ``check_no``, the ``value``s that the check has to look at and their ``count``."""
-    candidates = [
-        F.when(check.suspects(), F.struct(F.col(check.column).cast("string").alias("value")))
-        for check in checks
-    ]
-    listed = rows.select(F.posexplode(F.array(*candidates)).alias("check_no", "suspect"))
-    suspects = listed.where(F.isnotnull("suspect")).select("check_no", "suspect.value")
-    return suspects.groupBy("check_no", "value").count()
-
-
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One report row per check, passing ones included, from a single scan of the model."""
-    results = []
+    """One report row per check, passing ones included.
+
+    All but the checks of uniqueness share one scan, which keeps a row per mix of stray values.
+    """
+    strays, nulls, results = [], [], []
     for check_no, check in enumerate(checks):
-        own = F.when(F.col("check_no") == check_no, check.failures(F.col("count")))
-        failures = F.zeroifnull(F.sum(own))
+        found = f"found_{check_no}"
+        match check:
+            case Unique():
+                failures = check.failures(rows)
+            case NotNull():
+                nulls.append(F.count_if(F.isnull(check.column)).alias(found))
+                failures = F.zeroifnull(F.sum(found))
+            case AcceptedValues():
+                strays.append(check.stray().alias(found))
+                failures = F.count_distinct(found)
         labels = map(F.lit, (model, check.column, check.name))
-        results.append(F.struct(*labels, failures, failures == 0))
-    totals = suspect_values(rows, checks).agg(F.array(*results).alias("results"))
-    return totals.select(F.inline("results")).toDF(*REPORT.names)
+        results.append(F.struct(*labels, failures.alias("failures")))
+    mixes = rows.groupBy(*strays).agg(F.count("*"), *nulls)
+    totals = mixes.agg(F.count("*"), F.array(*results).alias("results"))
+    report = totals.select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
+    return report.toDF(*REPORT.names)
+
+
+def positive_response(model: str, incidents: DataFrame, response: Column) -> DataFrame:
+    """One row that tests whether every response that can be measured is above zero."""
+    return incidents.agg(
+        F.lit(model).alias("model"),
+        F.count("*").alias("incidents"),
+        F.count_if(response.isNull()).alias("unmeasured"),
+        F.count_if(response <= 0).alias("failures"),
+        F.count_if(response < 0).alias("negative_responses"),
+        F.min(response).alias("least_response_min"),
+    ).withColumn("passed", F.col("failures") == 0)

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.functions.clock import utc_hour, utc_month, weekday_name
-from sirenlake.functions.rounding import percent, rounded_mean, rounded_ratio
+from sirenlake.functions.rounding import hundredths, percent, rounded_ratio
 from sirenlake.operators.ordering import rank_descending
 from sirenlake.operators.quantiles import (
     DURATION,
     MEDIAN,
     P90,
     WEIGHT,
+    duration_histogram,
     durations_by,
     longer_than,
     rounded_quantile,
     tally,
+    with_positions,
 )
 from sirenlake.schemas import DURATIONS
 from sirenlake.vocabulary import CRITICAL, GOLDEN_HOUR_MINUTES, RESPONSE_TARGET_MINUTES, SEVERITIES
@@ -60,14 +62,7 @@ def fact_incidents(incidents: DataFrame) -> DataFrame:
 
 def response_stats(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, the number of incidents and the published figures of their response."""
-    total = F.sum(F.col(DURATION) * F.col(WEIGHT))
-    return durations_by(fact, keys, RESPONSE).agg(
-        tally().alias("incidents"),
-        rounded_quantile(MEDIAN).alias("median_response_min"),
-        rounded_quantile(P90).alias("p90_response_min"),
-        rounded_ratio(total, tally(F.isnotnull(DURATION)) * 100).alias("avg_response_min"),
-        percent(tally(longer_than(RESPONSE_TARGET_MINUTES)), tally()).alias("pct_over_15min"),
-    )
+    return _response_stats_of(duration_histogram(fact, keys, RESPONSE), keys)
 
 
 def response_by_town(fact: DataFrame) -> DataFrame:
@@ -93,10 +88,26 @@ def golden_hour(fact: DataFrame, minutes: float = GOLDEN_HOUR_MINUTES) -> DataFr
 
 def station_hourly(fact: DataFrame) -> DataFrame:
     """Load and mean times per station and hour of the call."""
-    hours = fact.groupBy("station", "call_hour").agg(
+    return station_hourly_of(station_totals(fact))
+
+
+def station_totals(fact: DataFrame, *periods: str) -> DataFrame:
+    """The counts and sums behind ``station_hourly``, apart for each value of ``periods``."""
+    return fact.groupBy(*periods, "station", "call_hour").agg(
         F.count("*").alias("dispatches"),
-        rounded_mean(RESPONSE).alias("avg_response_min"),
-        rounded_mean("total_minutes").alias("avg_total_min"),
+        F.count(RESPONSE).alias("responses"),
+        F.sum(hundredths(RESPONSE)).alias("response_sum"),
+        F.count("total_minutes").alias("totals"),
+        F.sum(hundredths("total_minutes")).alias("total_sum"),
+    )
+
+
+def station_hourly_of(totals: DataFrame) -> DataFrame:
+    """``station_hourly`` from the ``station_totals`` of any periods."""
+    hours = totals.groupBy("station", "call_hour").agg(
+        F.sum("dispatches").alias("dispatches"),
+        rounded_ratio(F.sum("response_sum"), F.sum("responses") * 100).alias("avg_response_min"),
+        rounded_ratio(F.sum("total_sum"), F.sum("totals") * 100).alias("avg_total_min"),
     )
     return in_listing_order(hours, "station_hourly")
 
@@ -108,11 +119,47 @@ def town_coverage(fact: DataFrame) -> DataFrame:
 
 def coverage_gaps(fact: DataFrame, least_incidents: int = LEAST_INCIDENTS) -> DataFrame:
     """Towns ranked by their published median, the longest wait first."""
-    towns = town_coverage(fact).where(F.col("incidents") >= least_incidents)
+    return coverage_gaps_of(town_histograms(fact), least_incidents)
+
+
+def town_histograms(fact: DataFrame, *periods: str) -> DataFrame:
+    """The counts of each response behind ``coverage_gaps``, apart for each value of ``periods``."""
+    return duration_histogram(fact, [*periods, "town"], RESPONSE)
+
+
+def coverage_gaps_of(histograms: DataFrame, least_incidents: int = LEAST_INCIDENTS) -> DataFrame:
+    """``coverage_gaps`` from the ``town_histograms`` of any periods."""
+    all_time = histograms.groupBy("town", DURATION).agg(F.sum(WEIGHT).alias(WEIGHT))
+    towns = _response_stats_of(all_time, ["town"]).drop("avg_response_min")
+    towns = towns.where(F.col("incidents") >= least_incidents)
     ranked = rank_descending(towns, "worst_rank", F.col("median_response_min"))
     return in_listing_order(ranked, "coverage_gaps")
 
 
+def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two versions of ``response_by_town``: each row's ``change`` and its figures."""
+    figures = ["incidents", "median_response_min", "p90_response_min", "avg_response_min"]
+
+    def packed(mart: DataFrame, name: str) -> DataFrame:
+        key = F.struct("town", "call_month").alias("key")
+        return mart.select(key, F.struct(*figures).alias(name))
+
+    change = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(F.col("old") == F.col("new"), "unchanged")
+        .otherwise("restated")
+    )
+    paired = packed(before, "old").join(packed(after, "new"), "key", "full")
+    return paired.select(
+        "key.*",
+        change.alias("change"),
+        F.col("old.incidents").alias("incidents_before"),
+        F.col("old.median_response_min").alias("median_before_min"),
+        "new.*",
+    )
+
+
 def slowest_town_by_month(fact: DataFrame, least_incidents: int = LEAST_INCIDENTS) -> DataFrame:
     """Each month's named towns with the highest published median."""
     judged = response_stats(fact.where(F.isnotnull("town")), ["call_month", "town"])
@@ -133,3 +180,15 @@ def stage_breakdown(fact: DataFrame) -> DataFrame:
         rounded_quantile(MEDIAN).alias("median_min"),
         rounded_quantile(P90).alias("p90_min"),
     )
+
+
+def _response_stats_of(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    total = F.sum(F.col(DURATION) * F.col(WEIGHT))
+    groups = with_positions(histogram, keys).groupBy(*keys)
+    return groups.agg(
+        tally().alias("incidents"),
+        rounded_quantile(MEDIAN).alias("median_response_min"),
+        rounded_quantile(P90).alias("p90_response_min"),
+        rounded_ratio(total, tally(F.isnotnull(DURATION)) * 100).alias("avg_response_min"),
+        percent(tally(longer_than(RESPONSE_TARGET_MINUTES)), tally()).alias("pct_over_15min"),
+    )

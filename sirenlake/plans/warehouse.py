@@ -1,14 +1,21 @@
 """Queries for the fact table, the marts, their checks and the alerts that follow from them."""
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.rounding import hundredths
-from sirenlake.jobs import notices, warehouse
+from sirenlake.jobs import notices, restatement, warehouse
 from sirenlake.operators import alerts, marts
-from sirenlake.plans.inputs import load_fact, load_incidents
+from sirenlake.plans.inputs import (
+    incident_table_as_of,
+    load_events,
+    load_fact,
+    load_incidents,
+    merge_arrivals_since,
+)
 from sirenlake.sources import lake
 from sirenlake.sources.storage import work_folder
 
@@ -41,6 +48,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
+def restate_marts(
+    spark: SparkSession, data_dir: str, built_on: dt.date = dt.date(2025, 6, 1)
+) -> DataFrame:
+    """Carry all later arrivals into the warehouse as of ``built_on``; show which figures moved."""
+    table = incident_table_as_of(spark, data_dir, built_on, for_merges=True)
+    folder = work_folder(spark, "warehouse")
+    first = restatement.restate(spark, table.path, folder)
+    merge_arrivals_since(data_dir, built_on, table)
+    second = restatement.restate(spark, table.path, folder)
+    return second.report or marts.restatements(first.report, first.report)
+
+
 def fact_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per incident with its calendar fields and five stage durations."""
     return load_fact(spark, data_dir)
@@ -96,3 +115,9 @@ def baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
     """The failures of each of the warehouse's declared checks."""
     return warehouse.quality_report(load_incidents(spark, data_dir), enforce)
+
+
+def check_positive_response(spark: SparkSession, data_dir: str, enforce: bool = False) -> DataFrame:
+    """Whether every response is above zero, in the fact table and ahead of the quality gate."""
+    fact, events = load_fact(spark, data_dir), load_events(spark, data_dir)
+    return warehouse.check_positive_response(fact, events, enforce)

@@ -2,6 +2,7 @@
 
 from sirenlake.plans.common_sql import (
     BREACHED,
+    EVENTS,
     FACT,
     MEDIAN,
     P90,
@@ -9,8 +10,10 @@ from sirenlake.plans.common_sql import (
     TYPES,
     coverage,
     each,
+    minutes,
     rounded,
 )
+from sirenlake.plans.incidents_sql import STITCHED_INCIDENTS, clean
 
 FACT_INCIDENTS = f"""
     select incident_id, town, incident_type, severity, is_raining, ambulance_id, station, hospital,
@@ -110,3 +113,33 @@ CHECK_RESULTS = f"""
         from ({RESPONSE_BY_TOWN}) where median_response_min is null
     )
     select *, failures = 0 as passed from results"""
+
+_RESPONSE_CHECK = """
+    select '{}' as model, count(*) as incidents, count(*) - count(response) as unmeasured,
+        count(*) filter (response <= 0) as failures,
+        count(*) filter (response < 0) as negative_responses,
+        min(response) as least_response_min, failures = 0 as passed
+    from (select {} as response from ({}))"""
+
+POSITIVE_RESPONSE_CHECKS = " union all ".join(
+    _RESPONSE_CHECK.format(model, minutes("ts_call", "ts_scene"), rows)
+    for model, rows in [("fact_incidents", FACT), ("stitched_incidents", STITCHED_INCIDENTS)]
+)
+
+
+def _monthly_figures(events: str) -> str:
+    return f"""(
+        select town, date_trunc('month', ts_call)::timestamp as call_month, count(*) as incidents,
+            {MEDIAN}, {P90}, {rounded("avg(minutes_to_scene)")} as avg_response_min
+        from {clean(events)} group by all)"""
+
+
+RESTATED_FIGURES = f"""
+    with a as {_monthly_figures(f"(from {EVENTS} where kafka_ts < date '2025-06-01')")},
+        b as {_monthly_figures(EVENTS)}
+    select coalesce(a.town, b.town) as town, coalesce(a.call_month, b.call_month) as call_month,
+        case when a.incidents is null then 'added' when b.incidents is null then 'removed'
+            when a is not distinct from b then 'unchanged' else 'restated' end as change,
+        a.incidents as incidents_before, a.median_response_min as median_before_min,
+        b.* exclude (town, call_month)
+    from a full join b on a.town is not distinct from b.town and a.call_month = b.call_month"""

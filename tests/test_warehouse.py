@@ -9,8 +9,9 @@ import pytest
 from sirenlake.errors import DataQualityError
 from sirenlake.jobs import notices, refresh, warehouse
 from sirenlake.operators.incidents import with_durations
+from sirenlake.schemas import EVENT
 from sirenlake.sources import lake
-from tests.support import data_files, record, rows_of, table
+from tests.support import at, data_files, record, rows_of, stage_events, table
 
 LABELS = {"town": "slow", "severity": "minor", "incident_type": "fall"}
 GOOD = [record(no, response=30, **LABELS) for no in range(5)]
@@ -63,6 +64,17 @@ def test_the_quality_report_fails_only_when_enforced(spark):
         warehouse.quality_report(incidents(spark, BAD_LABELS), enforce=True)
 
 
+def test_only_a_failure_in_the_fact_table_is_an_error_for_the_response_check(spark):
+    events = table(spark, EVENT, stage_events("a", at("10:00:00.1"), None, at("10:00:00.9")))
+    report = warehouse.check_positive_response(incidents(spark, GOOD), events, enforce=True)
+    assert rows_of(report) == [
+        ("fact_incidents", 5, 0, 0, 0, 30.0, True),
+        ("stitched_incidents", 1, 0, 1, 0, 0.0, False),
+    ]
+    with pytest.raises(DataQualityError, match="1 responses of zero or less"):
+        warehouse.check_positive_response(incidents(spark, [record(1, 0)]), events, enforce=True)
+
+
 def test_lake_health(spark, job, tmp_path):
     for path in (job.lake_path, str(tmp_path)):
         assert warehouse.check_lake(spark, path) == warehouse.LakeHealth(0, None)
