@@ -4,14 +4,14 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.functions.json_text import json_line
 from sirenlake.operators import dashboard
 from sirenlake.operators.messages import encode_events, is_publishable, with_event_fields
+from sirenlake.operators.ordering import number_pieces
 from sirenlake.schemas import BOOLEAN, DOUBLE, EVENT, LONG, STRING, schema
 from sirenlake.session import run_together
 from sirenlake.sources import files, storage
@@ -30,20 +30,12 @@ EXTRACT = schema(
     station=STRING,
     rain=BOOLEAN,
 )
-PANELS = (
-    dashboard.kpi_summary,
-    dashboard.kpi_filter_cube,
-    dashboard.town_profile,
-    dashboard.hourly_profile,
-    dashboard.type_counts,
-    dashboard.severity_mix,
-    dashboard.station_heatmap,
-)
 
 # A log file has up to about 128 MB of lines, and fewer if that keeps more cores busy.
 LINES_PER_LOG_FILE = 400_000
-# Spark numbers part files with five digits; any more would not sort by name.
-MOST_LOG_FILES = 100_000
+# Spark numbers its tasks' files with five digits; any more would not sort by name. Beyond that,
+# each task writes several files, which do.
+MOST_LOG_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +50,12 @@ class ExportCounts:
     calls: int
 
 
+@dataclass(frozen=True)
+class SliceCounts:
+    matched: int
+    incidents: int
+
+
 def publish_events(events: DataFrame, topic: Topic, invalid_path: str) -> PublishCounts:
     """Publish the valid events, and add the others to a table where they can be repaired."""
     sent, set_aside = Observation(), Observation()
@@ -84,7 +82,7 @@ def export_event_log(spark: SparkSession, events_path: str, path: str) -> Export
     in_order = (
         events.dropna(subset=["event_type", "event_ts"])
         .withColumn("place", F.monotonically_increasing_id())
-        .repartitionByRange(_log_files(events), *log_order(), "place")
+        .repartitionByRange(_log_tasks(events), *log_order(), "place")
         .sortWithinPartitions(*log_order())
     )
     written = Observation()
@@ -93,7 +91,8 @@ def export_event_log(spark: SparkSession, events_path: str, path: str) -> Export
         F.count("*").alias("events"),
         F.count_if(F.col("event_type") == CALL).alias("calls"),
     )
-    storage.replacing(counted.select(json_line(*EVENT.names)), path).text(path)
+    writer = storage.replacing(counted.select(json_line(*EVENT.names)), path)
+    writer.option("maxRecordsPerFile", LINES_PER_LOG_FILE).text(path)
     counts = ExportCounts(**written.get)
     log.info("%s: exported %d events, %d of them calls", path, counts.events, counts.calls)
     return counts
@@ -104,22 +103,11 @@ def read_event_log(
 ) -> DataFrame:
     """An exported log: each ``line`` with its ``line_no`` across the files and event ``fields``.
 
-    Lines are numbered within their file, which is one task's worth, and only the files' lengths
-    are added up in one place.
+    Lines are numbered where they are read. Only the lengths of the files' splits are shuffled.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_block_start"
-    )
-    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
-    starts = lines.groupBy("file_name").count().select("file_name", before.alias("before"))
-    in_file = Window.partitionBy("file_name").orderBy("file_block_start", "read_order")
-    numbered = (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .repartition(2 * len(lines.inputFiles()) or 1, "file_name")
-        .withColumn("in_file", F.row_number().over(in_file))
-        .join(starts, "file_name")
-        .select((F.col("before") + F.col("in_file")).alias("line_no"), "line")
-    )
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    numbered = number_pieces(lines, "line_no", split).select("line_no", "line")
     return with_event_fields(numbered, "line", fields)
 
 
@@ -135,12 +123,20 @@ def read_dashboard_extract(spark: SparkSession, path: str) -> DataFrame:
     return files.read_json(spark, path, EXTRACT)
 
 
-def write_dashboard_panels(fact: DataFrame, folder: str) -> None:
-    """Replace one small JSON table per panel, for when the extract is too large for a browser."""
-    writes = [
-        partial(files.write_json, panel(fact), f"{folder}/{panel.__name__}") for panel in PANELS
-    ]
-    run_together(fact.sparkSession, *writes)
+def write_dashboard_panels(
+    fact: DataFrame, path: str, view: dashboard.Slice = dashboard.DEFAULT_SLICE
+) -> SliceCounts:
+    """Replace the JSON rows of a slice's six panels, for when the extract would swamp a browser."""
+    totals = fact.agg(F.count_if(view.matches()), F.count("*"))
+    panels = dashboard.panels(fact, view)
+    found, _ = run_together(fact.sparkSession, totals.first, lambda: files.write_json(panels, path))
+    counts = SliceCounts(*found)
+    log.info("%s: %d of %d incidents match", path, counts.matched, counts.incidents)
+    return counts
+
+
+def read_dashboard_panels(spark: SparkSession, path: str) -> DataFrame:
+    return files.read_json(spark, path, dashboard.PANEL_ROW)
 
 
 def log_order() -> list[Column]:
@@ -149,7 +145,7 @@ def log_order() -> list[Column]:
     return [F.col("event_ts"), incident_key, F.col("event_type")]
 
 
-def _log_files(events: DataFrame) -> int:
+def _log_tasks(events: DataFrame) -> int:
     """Sized by rows. Spark would go by compressed bytes, and put millions of copies in one file."""
     needed = math.ceil(events.count() / LINES_PER_LOG_FILE)
-    return min(max(needed, events.sparkSession.sparkContext.defaultParallelism), MOST_LOG_FILES)
+    return min(max(needed, events.sparkSession.sparkContext.defaultParallelism), MOST_LOG_TASKS)

@@ -2,15 +2,15 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenlake.functions.rounding import percent, rounded_mean, rounded_ratio
 from sirenlake.operators.alerts import THRESHOLDS
 from sirenlake.operators.marts import RESPONSE, response_stats
-from sirenlake.operators.ordering import number_rows
 from sirenlake.operators.quantiles import (
     BELOW,
     DURATION,
@@ -24,7 +24,7 @@ from sirenlake.operators.quantiles import (
     tally,
     with_positions,
 )
-from sirenlake.schemas import STRING, schema
+from sirenlake.schemas import DOUBLE, LONG, STRING, schema
 from sirenlake.sources.literals import literal_table
 from sirenlake.vocabulary import (
     CRITICAL,
@@ -42,6 +42,20 @@ SEVERITY_SETTINGS = {
     for chosen in combinations(SEVERITIES, size + 1)
 }
 
+PANEL_ROW = schema(
+    panel=STRING,
+    item=STRING,
+    call_hour=LONG,
+    incidents=LONG,
+    median_response_min=DOUBLE,
+    p90_response_min=DOUBLE,
+    avg_response_min=DOUBLE,
+    golden_hour_pct=LONG,
+    towns=LONG,
+    band=STRING,
+    share_pct=DOUBLE,
+)
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -189,8 +203,9 @@ def type_counts(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
         tally(F.isnotnull(DURATION)).alias("incidents"),
         rounded_quantile(MEDIAN).alias("median_response_min"),
     )
+    position = F.row_number().over(Window.orderBy("incident_type")).cast("long")
     return (
-        number_rows(types, "list_position", ["incident_type"])
+        types.withColumn("list_position", position)
         .withColumn("label", F.translate("incident_type", "_", " "))
         .select("incident_type", "label", "list_position", "incidents", "median_response_min")
         .orderBy(F.desc("incidents"), "incident_type")
@@ -218,6 +233,27 @@ def station_heatmap(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
     return matrix.toDF("station", *[f"h{hour:02}" for hour in hours]).fillna(0).orderBy("station")
 
 
+def panels(fact: DataFrame, view: Slice = DEFAULT_SLICE) -> DataFrame:
+    """All six panels of a slice in one table of ``PANEL_ROW``, null where a panel has no figure.
+
+    ``item`` is a row's town, type, severity or station. Each panel accounts for every incident of
+    the slice, so a missing town, type or station is an item too.
+    """
+    shown = fact.where(view.matches())
+    loads = station_heatmap(fact, view)
+    each_hour = F.posexplode(F.array(*loads.columns[1:])).alias("call_hour", "incidents")
+    parts = {
+        "kpi": kpi_summary(shown, view),
+        "town": town_profile(fact, view).withColumnRenamed("town", "item"),
+        "hour": hourly_profile(fact, view),
+        "type": shown.groupBy("incident_type").count().toDF("item", "incidents"),
+        "severity": severity_mix(fact, view).withColumnRenamed("severity", "item"),
+        "station_hour": loads.select(F.col("station").alias("item"), each_hour),
+    }
+    rows = [part.withColumn("panel", F.lit(name)).to(PANEL_ROW) for name, part in parts.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def _rained() -> Column:
     return F.col("is_raining").eqNullSafe(True)
 

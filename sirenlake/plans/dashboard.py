@@ -1,13 +1,16 @@
 """Queries behind the dashboard. Panels show the default slice: incidents with a known severity."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenlake.jobs import exports
 from sirenlake.operators import dashboard
 from sirenlake.operators.dashboard import Slice
 from sirenlake.plans.inputs import load_fact
+from sirenlake.session import run_together
 from sirenlake.sources.recorded import load
 from sirenlake.sources.storage import work_folder
 
@@ -35,6 +38,21 @@ def slice_incidents(
     )
 
 
+def dashboard_panels(
+    spark: SparkSession, data_dir: str, slices: Mapping[str, Slice] = SAVED_SLICES
+) -> DataFrame:
+    """Write all six panels for each saved filter setting, and return them as read back."""
+    folder, fact = work_folder(spark, "dashboard"), load_fact(spark, data_dir)
+
+    def publish(name: str) -> DataFrame:
+        exports.write_dashboard_panels(fact, f"{folder}/{name}", slices[name])
+        written = exports.read_dashboard_panels(spark, f"{folder}/{name}")
+        return written.select(F.lit(name).alias("slice_name"), "*")
+
+    published = run_together(spark, *[partial(publish, name) for name in slices])
+    return reduce(DataFrame.unionByName, published)
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures in one row."""
     return dashboard.kpi_summary(load_fact(spark, data_dir))

@@ -11,14 +11,48 @@ EXTRACT = f"""
         minutes_to_scene as resp, total_minutes as total, station, is_raining is true as rain
     from {FACT}"""
 
+_SLICES = """(values
+    ('wet_trauma', ['critical', 'serious'], ['road_accident', 'violence', 'fall'], [true]),
+    ('dry_medical', ['moderate', 'minor'], ['cardiac', 'respiratory'], [false]),
+    ('critical_births', ['critical'], ['maternity'], [true, false]),
+    ('nothing', [], ['cardiac'], [true, false])) slices (slice_name, severities, kinds, rain)"""
+_SLICED = f"""{FACT}, {_SLICES}
+    where severity in severities and incident_type in kinds and (is_raining is true) in rain"""
+
 SLICED_INCIDENTS = f"""
     select slice_name, incident_id, town, incident_type, severity, minutes_to_scene
-    from {FACT}, (values
-        ('wet_trauma', ['critical', 'serious'], ['road_accident', 'violence', 'fall'], [true]),
-        ('dry_medical', ['moderate', 'minor'], ['cardiac', 'respiratory'], [false]),
-        ('critical_births', ['critical'], ['maternity'], [true, false]),
-        ('nothing', [], ['cardiac'], [true, false])) slices (slice_name, severities, kinds, rain)
-    where severity in severities and incident_type in kinds and (is_raining is true) in rain"""
+    from {_SLICED}"""
+
+PANELS = f"""
+    with shown as (from {_SLICED}), names as (select slice_name from {_SLICES}),
+    hours as (from range(24) clock (call_hour)), panels as (
+        select slice_name, 'kpi' as panel, count(incident_id) as incidents, {MEDIAN}, {P90},
+            {_GOLDEN_HOUR}, count(distinct town) as towns
+        from names left join shown using (slice_name) group by slice_name
+        union all by name
+        select slice_name, 'town' as panel, town as item, count(*) as incidents, {MEDIAN}, {P90},
+            if(median_response_min > 20, 'degraded', 'ok') as band
+        from shown group by slice_name, town
+        union all by name
+        select slice_name, 'hour' as panel, call_hour, count(incident_id) as incidents,
+            {rounded("avg(minutes_to_scene)")} as avg_response_min
+        from (from names, hours) left join shown using (slice_name, call_hour) group by all
+        union all by name
+        select slice_name, 'type' as panel, incident_type as item, count(*) as incidents
+        from shown group by all
+        union all by name
+        select slice_name, 'severity' as panel, severity as item, count(incident_id) as incidents,
+            100 * incidents / nullif(sum(incidents) over (partition by slice_name), 0) as share_pct
+        from (select *, unnest(list_value{SEVERITIES}) as severity from names)
+        left join shown using (slice_name, severity) group by slice_name, severity
+        union all by name
+        select slice_name, 'station_hour' as panel, station as item, hours.call_hour,
+            count(*) filter (shown.call_hour = hours.call_hour) as incidents
+        from shown, hours group by all
+    )
+    select slice_name, panel, item, call_hour, incidents, median_response_min, p90_response_min,
+        avg_response_min, golden_hour_pct, towns, band, share_pct
+    from panels"""
 
 KPI_SUMMARY = f"""
     select count(*) as incidents, (select count(*) from incident_records) as all_incidents,
