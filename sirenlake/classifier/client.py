@@ -3,6 +3,7 @@
 It depends on nothing else in the package, and is sent to executors by value.
 """
 
+import itertools
 import json
 import os
 import time
@@ -62,6 +63,24 @@ class ChatEndpoint:
             return Response(UNREACHABLE)
 
 
+class Recording:
+    """A transport that gives the recorded responses to one request, attempt by attempt.
+
+    An attempt that was not recorded, or has no status, is a failure of the network.
+    """
+
+    def __init__(self, responses: list[dict] | None):
+        self._responses = {response["attempt"]: response for response in responses or []}
+        self._attempts = itertools.count()
+
+    def __call__(self, body: str) -> Response:
+        recorded = self._responses.get(next(self._attempts))
+        if not recorded or recorded["http_status"] is None:
+            return Response(UNREACHABLE)
+        content = _message_content(recorded["response_body"] or "")
+        return Response(recorded["http_status"], recorded["retry_after"], content)
+
+
 @dataclass(frozen=True)
 class PacedClient:
     """One connection's share of the rate limit: at most one request per ``interval`` seconds."""
@@ -98,7 +117,7 @@ def _seconds(header: str | None) -> float | None:
         return None
 
 
-def _message_content(body: bytes) -> str | None:
+def _message_content(body: bytes | str) -> str | None:
     try:
         content = json.loads(body)["choices"][0]["message"]["content"]
     except (ValueError, LookupError, TypeError):

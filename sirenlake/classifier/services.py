@@ -1,13 +1,16 @@
 """Classification services. The labelling jobs work with any of them."""
 
+import math
 import time
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -15,16 +18,16 @@ from sirenlake.classifier import client
 from sirenlake.classifier.prompt import DEFAULT_MODEL, chat_request, user_content
 from sirenlake.classifier.replies import ANSWERED, attach_outcomes, settle
 from sirenlake.learning.call_text import CallTextModel
-from sirenlake.operators.joins import salted_join
+from sirenlake.operators.joins import measure
+from sirenlake.operators.ordering import equal_parts
 from sirenlake.schemas import MODEL_RESPONSE, STRING, schema
-from sirenlake.sources.storage import stored
+from sirenlake.sources import storage
+from sirenlake.sources.literals import literal_table
 
 cloudpickle.register_pickle_by_value(client)
 
-RESPONSE_LOG = schema(schema(text_key=STRING), MODEL_RESPONSE)
-
-# For up to this many calls, the log is filtered where it lies and not shuffled whole.
-FEW_CALLS = 10_000
+EXCHANGE = schema(schema(text_sha256=STRING), MODEL_RESPONSE)
+RESPONSE_LOG = schema(EXCHANGE, model=STRING, run=STRING)
 
 
 class Service(Protocol):
@@ -39,11 +42,8 @@ class RecordedService:
     responses: DataFrame
 
     def classify(self, calls: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-        responses = self.responses
-        asked = calls.select("incident_id")
-        if asked.count() <= FEW_CALLS:
-            responses = responses.join(F.broadcast(asked), "incident_id", "left_semi")
-        return attach_outcomes(calls, responses)
+        asked = self.responses.join(calls.select("incident_id"), "incident_id", "left_semi")
+        return attach_outcomes(calls, asked)
 
 
 @dataclass(frozen=True)
@@ -65,43 +65,120 @@ class TrainedService:
         )
 
 
-@dataclass(frozen=True)
-class HostedService:
-    """Asks a live model, over ``connections`` tasks that share ``requests_per_minute`` equally.
+class ChatService(ABC):
+    """Asks a chat model about each distinct text that it has not answered before.
 
-    A text is sent once however many calls have it. The responses are stored before anything reads
-    them, so a second action asks nothing, and a lost executor repeats only its unfinished tasks.
+    Texts are sent in chunks of ``texts_per_chunk``, each over ``connections`` tasks. A chunk's
+    responses are added to the log at ``log_path`` before the next is sent, so a run that is stopped
+    repeats at most one chunk. Without a path the log is a temporary one.
     """
 
+    connections: int
+    texts_per_chunk: int
+    log_path: str | None
+
+    @abstractmethod
+    def send(self, texts: DataFrame, model: str) -> DataFrame:
+        """The ``EXCHANGE`` rows for texts with their ``text_sha256`` and quoted ``content``."""
+
+    def classify(self, calls: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+        spark, run = calls.sparkSession, uuid.uuid4().hex
+        path = self.log_path or storage.work_folder(spark, "responses")
+        keyed = calls.withColumn("text_sha256", F.sha2(F.coalesce("call_text", F.lit("")), 256))
+        texts = keyed.select("text_sha256", user_content("call_text").alias("content")).distinct()
+
+        # A text's outcome is that of the earlier run that answered it, or else of this one.
+        answers = _read_log(spark, path, model).where(F.col("http_status") == client.OK)
+        answered = answers.groupBy("text_sha256").agg(F.min("run").alias("run"))
+        texts = storage.stored(texts.join(answered, "text_sha256", "left").fillna({"run": run}))
+        pending = texts.where(F.col("run") == run)
+        chunks = math.ceil(pending.count() / self.texts_per_chunk)
+        for chunk in equal_parts(pending, chunks):
+            responses = self.send(chunk.drop("run"), model)
+            logged = responses.withColumns({"model": F.lit(model), "run": F.lit(run)})
+            logged.write.parquet(path, mode="append")
+
+        responses = _read_log(spark, path, model).join(texts, ["text_sha256", "run"], "left_semi")
+        outcomes = settle(responses.withColumn("reply_id", F.col("attempt")), "text_sha256")
+        return measure(outcomes).joined_to(keyed, ["text_sha256"]).drop("text_sha256")
+
+    def _exchange(
+        self, texts: DataFrame, model: str, client_for: Callable[[dict], client.PacedClient]
+    ) -> DataFrame:
+        log_row = pa.struct(to_arrow_schema(EXCHANGE))
+
+        def exchange(batches):
+            for batch in batches:
+                log = [
+                    (row["text_sha256"], attempt, *response)
+                    for row in batch.to_pylist()
+                    for attempt, response in enumerate(client_for(row).exchange(row["body"]))
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(log, log_row))
+
+        dealt = texts.repartition(self.connections, "text_sha256")
+        requests = dealt.withColumn("body", chat_request(F.col("content"), model))
+        return requests.drop("content").mapInArrow(exchange, EXCHANGE)
+
+
+@dataclass(frozen=True)
+class HostedService(ChatService):
+    """A live model, whose ``requests_per_minute`` the connections share equally."""
+
     transport: client.Transport
     requests_per_minute: float
     connections: int = 8
     sleep: Callable[[float], None] = time.sleep
+    log_path: str | None = None
+    minutes_per_chunk: float = 5
 
-    def classify(self, calls: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
-        content = user_content("call_text")
-        requests = (
-            calls.select(content.alias("content"))
-            .distinct()
-            .repartition(self.connections, "content")
-            .select(F.sha2("content", 256), chat_request(F.col("content"), model))
-        )
-        responses = stored(self._send(requests)).withColumn("reply_id", F.col("attempt"))
-        keyed = calls.withColumn("text_key", F.sha2(content, 256))
-        return salted_join(keyed, settle(responses, "text_key"), ["text_key"]).drop("text_key")
+    @property
+    def texts_per_chunk(self) -> int:
+        return math.ceil(self.requests_per_minute * self.minutes_per_chunk)
 
-    def _send(self, requests: DataFrame) -> DataFrame:
+    def send(self, texts: DataFrame, model: str) -> DataFrame:
         interval = 60 * self.connections / self.requests_per_minute
         connection = client.PacedClient(self.transport, interval, self.sleep)
-        log_row = pa.struct(to_arrow_schema(RESPONSE_LOG))
+        return self._exchange(texts, model, lambda request: connection)
+
+
+@dataclass(frozen=True)
+class ReplayedService(ChatService):
+    """The live client without a network: a recording of whole HTTP responses answers it.
+
+    ``exchanges`` are found by the ``text_sha256`` of the call's text. Of several for one attempt,
+    the lowest ``exchange_id`` counts. No limit applies, so nothing waits and every core is used.
+    """
+
+    exchanges: DataFrame
+    log_path: str | None = None
+    texts_per_task: int = 1_000_000
+
+    @property
+    def connections(self) -> int:
+        return self.exchanges.sparkSession.sparkContext.defaultParallelism
+
+    @property
+    def texts_per_chunk(self) -> int:
+        return self.connections * self.texts_per_task
+
+    def send(self, texts: DataFrame, model: str) -> DataFrame:
+        response = F.struct("exchange_id", "attempt", "http_status", "retry_after", "response_body")
+        recordings = (
+            self.exchanges.where(F.col("attempt").between(0, client.MAX_ATTEMPTS - 1))
+            .groupBy("text_sha256", "attempt")
+            .agg(F.min(response).alias("response"))
+            .groupBy("text_sha256")
+            .agg(F.collect_list("response").alias("recording"))
+        )
+
+        def client_for(request: dict) -> client.PacedClient:
+            return client.PacedClient(client.Recording(request["recording"]), 0, lambda _: None)
+
+        return self._exchange(texts.join(recordings, "text_sha256", "left"), model, client_for)
 
-        def exchange(batches):
-            for batch in batches:
-                log = [
-                    (request["key"], attempt, *response)
-                    for request in batch.to_pylist()
-                    for attempt, response in enumerate(connection.exchange(request["body"]))
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(log, log_row))
 
-        return requests.toDF("key", "body").mapInArrow(exchange, RESPONSE_LOG)
+def _read_log(spark: SparkSession, path: str, model: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        return literal_table(spark, [], RESPONSE_LOG)
+    return spark.read.schema(RESPONSE_LOG).parquet(path).where(F.col("model") == model)

@@ -1,6 +1,7 @@
 """Jobs that send calls to a classification service and keep what it answers."""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -11,6 +12,7 @@ from sirenlake.classifier.prompt import DEFAULT_MODEL
 from sirenlake.classifier.replies import ANSWERED, ERROR
 from sirenlake.classifier.services import Service
 from sirenlake.errors import ClassificationError
+from sirenlake.operators.ordering import equal_parts
 from sirenlake.operators.sampling import seeded_sample
 from sirenlake.schemas import LABELLED_CALL, LONG, PREDICTION, STRING, schema
 from sirenlake.session import run_together
@@ -29,6 +31,11 @@ STORED_PREDICTION = schema(
     submissions=LONG,
 )
 
+# A scheduled run stores its results in parts of this size. A service may have to search its log for
+# each part, so a larger run makes the parts larger and not ever more.
+INCIDENTS_PER_COMMIT = 100_000
+MOST_COMMITS = 16
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -103,24 +110,29 @@ def evaluate_sample(
 
 
 def predictions_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Each incident's latest outcome. A version of the table is a run of ``label_pending``."""
-    return VersionedTable(
-        spark, path, STORED_PREDICTION, newest_per("incident_id"), snapshot_every=20
-    )
+    """Each incident's latest outcome."""
+    return VersionedTable(spark, path, STORED_PREDICTION, newest_per("incident_id"))
 
 
+@storage.scratch()
 def label_pending(
-    incidents: DataFrame, service: Service, table_path: str, model: str = DEFAULT_MODEL
+    incidents: DataFrame,
+    service: Service,
+    table_path: str,
+    model: str = DEFAULT_MODEL,
+    incidents_per_commit: int = INCIDENTS_PER_COMMIT,
 ) -> int:
     """Submit the incidents that have no stored answer yet, and return the number of this run.
 
-    The stored table is the job's only memory, so a restart never requests a stored answer again.
+    What is pending follows from the stored table alone, and results are stored part by part. So a
+    run that was stopped goes on under its number, with the incidents that it had not stored.
     """
-    table = predictions_table(incidents.sparkSession, table_path)
-    run = (table.latest_version() or 0) + 1
-    pending = (
+    spark = incidents.sparkSession
+    table = predictions_table(spark, table_path)
+    run = 1 + storage.count_numbered(spark, lambda earlier: f"{table_path}/finished/{earlier + 1}")
+    pending = storage.stored(
         incidents.join(table.read(), "incident_id", "left")
-        .where(~F.col("outcome").eqNullSafe(ANSWERED))
+        .where(~F.col("outcome").eqNullSafe(ANSWERED) & ~F.col("last_run").eqNullSafe(run))
         .select(
             "incident_id",
             "call_text",
@@ -129,7 +141,10 @@ def label_pending(
             (F.zeroifnull("submissions") + 1).alias("submissions"),
         )
     )
-    table.update(service.classify(storage.stored(pending), model), run)
+    commits = min(math.ceil(pending.count() / incidents_per_commit), MOST_COMMITS)
+    for part in equal_parts(pending, commits):
+        table.update(service.classify(part, model), table.versions())
+    storage.write_text(spark, f"{table_path}/finished/{run}", "")
     return run
 
 

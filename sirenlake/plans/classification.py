@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.classifier import prompt, replies, scoring
 from sirenlake.classifier.client import OK
-from sirenlake.classifier.services import RecordedService
+from sirenlake.classifier.services import RecordedService, ReplayedService
 from sirenlake.functions.clock import midnight
 from sirenlake.functions.labels import canonical_severity, canonical_type
 from sirenlake.jobs import labelling
@@ -28,6 +28,13 @@ def classify_calls(spark: SparkSession, data_dir: str, enforce: bool = False) ->
     )
 
 
+def hosted_model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every call through the live model's client, answered by its recorded exchanges."""
+    service = ReplayedService(load(spark, data_dir, "model_exchanges"))
+    incidents = load(spark, data_dir, "incident_records")
+    return labelling.label_all(incidents, service, work_folder(spark, "labels"))
+
+
 def classify_sample_and_score(
     spark: SparkSession,
     data_dir: str,

@@ -64,6 +64,24 @@ CALL_OUTCOMES = f"""
     left join ({PARSED_REPLIES}) using (reply_id)
     where outcome is not null"""
 
+_CONTENT = "try_cast(response_body as json), '$.choices[0].message.content'"
+
+# The same policy, over replies made from the exchanges. A missing one is a failure of the network.
+REPLAYED_OUTCOMES = f"""
+    with recorded as (
+        from model_exchanges
+        qualify exchange_id = min(exchange_id) over (partition by text_sha256, attempt)
+    ), model_replies as materialized (
+        select row_number() over () as reply_id, incident_id, attempt,
+            coalesce(http_status, 599) as http_status, retry_after,
+            case when json_type({_CONTENT}) = 'VARCHAR' then json_extract_string({_CONTENT}) end
+                as reply_text
+        from (select incident_id, sha256(coalesce(call_text, '')) as text_sha256,
+            unnest(range(5)) as attempt from incident_records)
+        left join recorded using (text_sha256, attempt)
+    )
+    from ({CALL_OUTCOMES})"""
+
 PREDICTIONS_AFTER_THREE_RUNS = f"""
     select incident_id, outcome, pred_type, pred_severity,
         if(ts_hospital < date '2025-04-01', 1, 2)::bigint as first_run,

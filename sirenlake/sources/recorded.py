@@ -10,6 +10,14 @@ SCHEMAS = {
     "dispatch_events": schema(schemas.EVENT, kafka_ts=TIMESTAMP),
     "incident_records": schemas.INCIDENT_RECORD,
     "model_replies": schema(schema(reply_id=LONG, incident_id=STRING), schemas.MODEL_RESPONSE),
+    "model_exchanges": schema(
+        exchange_id=LONG,
+        attempt=INT,
+        text_sha256=STRING,
+        http_status=INT,
+        retry_after=DOUBLE,
+        response_body=STRING,
+    ),
     "waiting_calls": schema(
         call_id=LONG,
         call_ts=TIMESTAMP,

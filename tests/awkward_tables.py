@@ -5,6 +5,7 @@ rows repeat, and one town, unit and incident id each hold a large share of the r
 """
 
 import datetime as dt
+import hashlib
 import json
 import random
 from pathlib import Path
@@ -37,6 +38,8 @@ BAD_PAYLOADS = [
     "{}",
     '{"event_type": null, "event_ts": "pending", "Town": "Hot", "device": {"station": "dock"}}',
     '{"event_type": 7, "event_ts": "2025-02-30T10:00:00", "lat": "24.9", "is_raining": "yes"}',
+    *[f'{{"crew_size": {size}}}' for size in (2, -1, 2.5, '"3"', "null", [4], 2**63 - 1, 2**63)],
+    '{"Crew_Size": 5, "crew": {"crew_size": 6}}',
     ' {"event_ts": "2025-04-01T02:00:00+05:00", "event_type": "x", "lat": 25, "severity": 3}\n',
 ]
 ANSWERS = [
@@ -103,6 +106,7 @@ class AwkwardTables(random.Random):
                     [*DAYS[1:], "2025-07-01"], [True, False, None, True, False, True], strict=True
                 )
             ],
+            "model_exchanges": self.exchanges(),
         }
 
     def maybe(self, value):
@@ -198,6 +202,22 @@ class AwkwardTables(random.Random):
             for reply_id, (incident_id, attempt) in enumerate(attempts)
         ]
 
+    def exchanges(self) -> list[dict]:
+        whole = [json.dumps({"choices": [{"message": {"content": a}}]}) for a in [*ANSWERS, 7]]
+        attempts = [(text, attempt) for text in TEXTS[:-1] for attempt in range(-1, 6)] * 2
+        self.shuffle(attempts)
+        return [
+            {
+                "exchange_id": exchange_id,
+                "attempt": attempt,
+                "text_sha256": hashlib.sha256(text.encode()).hexdigest(),
+                "http_status": self.choice([200, 200, 429, 429, 503, None, 401]),
+                "retry_after": self.choice([None, 2.5, 120.0]),
+                "response_body": self.choice([*whole, None, '{"choices": []}', '{"choi']),
+            }
+            for exchange_id, (text, attempt) in enumerate(attempts)
+        ]
+
     def calls(self) -> list[dict]:
         return [
             {

@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PythonException
 
 from sirenlake.classifier.client import ChatEndpoint, PacedClient, Response
 from sirenlake.classifier.replies import with_predictions
@@ -19,7 +20,7 @@ from sirenlake.schemas import LABELLED_CALL, PREDICTION
 from sirenlake.sources import files
 from sirenlake.sources.recorded import load
 from sirenlake.vocabulary import INCIDENT_TYPES, SEVERITIES
-from tests.support import database, rows_of, table
+from tests.support import Stopped, database, rows_of, table
 
 ANSWER = '{"incident_type": "heart attack", "severity": "severe"}'
 
@@ -152,6 +153,32 @@ def test_the_hosted_service_sends_each_distinct_text_once(spark, tmp_path):
     assert len(sent_log.read_text().splitlines()) == 1 + 5 + 1
 
 
+def test_a_run_stopped_half_way_repeats_at_most_one_chunk(spark, tmp_path):
+    sent_log, outage = tmp_path / "sent", tmp_path / "outage"
+    sent_log.touch()
+    outage.touch()
+
+    def transport(body):
+        if outage.exists() and len(sent_log.read_text()) == 60:
+            raise RuntimeError("stopped")
+        with sent_log.open("a") as log:
+            log.write(".")
+        return Response(200, None, ANSWER)
+
+    service = HostedService(transport, 4, 1, lambda _: None, f"{tmp_path}/responses")
+    rows = [{"incident_id": str(no), "call_text": f"call {no % 100}"} for no in range(200)]
+    calls = table(spark, LABELLED_CALL, rows)
+    with pytest.raises(PythonException, match="stopped"):
+        service.classify(calls)
+    outage.unlink()
+
+    assert rows_of(service.classify(calls), "outcome", "attempts") == [("answered", 1)] * 200
+    sent = len(sent_log.read_text())
+    assert 100 <= sent <= 100 + service.texts_per_chunk == 120
+    service.classify(calls.limit(1), "another model")
+    assert len(sent_log.read_text()) == sent + 1
+
+
 def test_predictions_and_errors_are_written_even_when_errors_fail_the_job(
     spark, awkward_dir, tmp_path
 ):
@@ -200,3 +227,21 @@ def test_a_scheduled_run_never_asks_again_about_a_stored_answer(spark, awkward_d
     unanswered = {row.incident_id for row in stored if row.outcome != "answered"}
     assert service.asked == [{row.incident_id for row in stored}, unanswered]
     assert 0 < len(unanswered) < len(stored) == 300
+
+
+def test_a_stopped_scheduled_run_keeps_its_parts_and_goes_on(spark, awkward_dir, tmp_path):
+    class StopsAtTheLastPart(WatchedService):
+        def classify(self, calls, model):
+            if len(self.asked) == 2:
+                raise Stopped
+            return super().classify(calls, model)
+
+    incidents = load(spark, awkward_dir, "incident_records")
+    stopping, resumed = StopsAtTheLastPart(spark, awkward_dir), WatchedService(spark, awkward_dir)
+    with pytest.raises(Stopped):
+        labelling.label_pending(incidents, stopping, str(tmp_path), incidents_per_commit=100)
+
+    assert labelling.label_pending(incidents, resumed, str(tmp_path)) == 1
+    assert sum(map(len, stopping.asked + resumed.asked)) == 300
+    stored = labelling.predictions_table(spark, str(tmp_path)).read()
+    assert rows_of(stored, "last_run", "submissions") == [(1, 1)] * 300
