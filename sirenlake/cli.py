@@ -10,6 +10,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sirenlake import plans
 from sirenlake.classifier.client import ChatEndpoint
@@ -21,17 +22,21 @@ from sirenlake.jobs import (
     exports,
     incident_table,
     labelling,
+    migration,
     refresh,
+    restatement,
     training,
     warehouse,
 )
 from sirenlake.jobs.notices import Webhook
 from sirenlake.learning.call_text import CallTextModel
+from sirenlake.operators import dashboard
 from sirenlake.schemas import INCIDENT, RAW_EVENT
 from sirenlake.session import cluster_session, local_session
-from sirenlake.sources import lake
+from sirenlake.sources import files, lake
 from sirenlake.sources.topics import topic_at
 from sirenlake.streaming import boards, ingest
+from sirenlake.vocabulary import SEVERITIES
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +85,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a topic's messages to the raw table."""
     interval = None if args.once else args.interval
     messages = topic_at(args.topic).subscribe(spark)
-    ingest.start_ingest(messages, args.raw, args.checkpoint, interval).awaitTermination()
+    if args.added:
+        added = StructType.fromDDL(args.added)
+        query = migration.resume_ingest(messages, args.raw, args.checkpoint, added, interval)
+    else:
+        query = ingest.start_ingest(messages, args.raw, args.checkpoint, interval)
+    query.awaitTermination()
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a stopped ingestion's raw table, reading added fields from its payloads."""
+    migration.migrate(spark, args.old_raw, args.new_raw, StructType.fromDDL(args.added))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -128,6 +143,11 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
         raise DataQualityError(warehouse.describe_failures(build.failed_checks))
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the warehouse up to date, replacing only the months that changed."""
+    restatement.restate(spark, args.incidents, args.warehouse)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily job: check the lake, rebuild the warehouse, alert on slow towns."""
     channel = Webhook(os.environ[args.webhook_variable]) if args.webhook_variable else None
@@ -153,7 +173,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _panels(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dashboard's panels, already aggregated, from the fact table."""
     fact = warehouse.read_model(spark, args.warehouse, warehouse.FACT)
-    exports.write_dashboard_panels(fact, args.output)
+    view = dashboard.Slice(args.severities, args.types, args.weather)
+    exports.write_dashboard_panels(fact, args.output, view)
+
+
+def _cube(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the dashboard's headline figures for every setting of its filters."""
+    fact = warehouse.read_model(spark, args.warehouse, warehouse.FACT)
+    files.write_json(dashboard.kpi_filter_cube(fact), args.output)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,7 +233,8 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> Service:
         paths = [f"{args.trained}/{label}/model" for label in ("type", "severity")]
         return TrainedService(*[CallTextModel.load(spark, path) for path in paths])
     endpoint = ChatEndpoint(args.url, args.key_variable)
-    return HostedService(endpoint, args.requests_per_minute, args.connections)
+    log_path = f"{args.output}/responses"
+    return HostedService(endpoint, args.requests_per_minute, args.connections, log_path=log_path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -221,7 +249,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    _add_trigger_options(command("ingest", _ingest, "topic", "raw", "checkpoint"))
+    ingestion = command("ingest", _ingest, "topic", "raw", "checkpoint")
+    ingestion.add_argument("--added", metavar="FIELDS", help="as given to the migrate command")
+    _add_trigger_options(ingestion)
+    command("migrate", _migrate, "old_raw", "new_raw").add_argument(
+        "added", metavar="fields", help='names and types, such as "crew_size long"'
+    )
     command("publish", _publish, "events", "topic", "invalid")
     command("export", _export, "events", "output")
     command("compact", _compact, "table").add_argument(
@@ -238,13 +271,18 @@ def _parser() -> argparse.ArgumentParser:
     command("warehouse", _warehouse, "incidents", "warehouse").add_argument(
         "--enforce", action="store_true", help="keep the old marts and fail if a check fails"
     )
+    command("restate", _restate, "incidents", "warehouse")
     daily = command("refresh", _refresh, "incidents", "warehouse")
     daily.add_argument("--name", default=str(dt.date.today()), help="how notices name this run")
     daily.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
     daily.add_argument("--webhook-variable", help="environment variable with a chat webhook URL")
     command("platform", _platform, "topic", "root")
     command("extract", _extract, "warehouse", "output")
-    command("panels", _panels, "warehouse", "output")
+    panels = command("panels", _panels, "warehouse", "output")
+    panels.add_argument("--severities", nargs="*", choices=SEVERITIES, default=SEVERITIES)
+    panels.add_argument("--types", nargs="*", metavar="TYPE", help="by default any type")
+    panels.add_argument("--weather", choices=dashboard.WEATHER_SETTINGS, default=dashboard.ANY)
+    command("cube", _cube, "warehouse", "output")
 
     live = command("live", _live, "source", "output")
     live.add_argument("--board", choices=BOARDS, required=True)
@@ -281,5 +319,5 @@ def _add_service_options(parser: argparse.ArgumentParser) -> argparse.ArgumentPa
     parser.add_argument("--model", default=DEFAULT_MODEL)
     parser.add_argument("--key-variable", help="executors' environment variable with the API key")
     parser.add_argument("--requests-per-minute", type=float, default=30)
-    parser.add_argument("--connections", type=int, default=1)
+    parser.add_argument("--connections", type=int, default=HostedService.connections)
     return parser

@@ -32,9 +32,12 @@ def test_events_travel_from_publisher_to_live_table_and_archive(spark, run, tmp_
     assert run("export @archive @log") == 0
     assert run("merge @raw @merged @merge_checkpoint") == 0
     assert run("platform @topic @all") == 0
+    assert run("migrate @raw @wider crew_size:long") == 0
+    assert run("ingest @topic @wider @checkpoint --added crew_size:long --once") == 0
 
     published = spark.read.parquet(f"{tmp_path}/topic").count()
     assert spark.read.text(f"{tmp_path}/log").count() == published > 0
+    assert spark.read.parquet(f"{tmp_path}/wider").where("crew_size is null").count() == published
     assert not FleetBoard(spark, f"{tmp_path}/board").read().isEmpty()
     assert not spark.read.parquet(f"{tmp_path}/all/warehouse/coverage_gaps").isEmpty()
     merged, rebuilt = (spark.read.parquet(f"{tmp_path}/{at}") for at in ("merged", "all/incidents"))
@@ -52,8 +55,13 @@ def test_incidents_travel_to_warehouse_and_classifier(spark, run, awkward_dir, t
     assert run("refresh @nowhere @warehouse --retry-delay 0") == 1
     assert run("extract @warehouse @extract") == 0
     assert spark.read.json(f"{tmp_path}/extract").count() == stored.count()
-    assert run("panels @warehouse @panels") == 0
-    assert spark.read.json(f"{tmp_path}/panels/kpi_filter_cube").count() == 405
+    assert run("restate @incidents @warehouse") == 0
+    assert run("panels @warehouse @panels --severities minor serious --weather rain") == 0
+    shown = spark.read.json(f"{tmp_path}/panels").groupBy("panel").sum("incidents").collect()
+    matched = stored.where("severity in ('minor', 'serious') and is_raining").count()
+    assert [incidents for _, incidents in shown] == [matched] * 6 and matched > 0
+    assert run("cube @warehouse @cube") == 0
+    assert spark.read.json(f"{tmp_path}/cube").count() == 405
 
     for job in ("label", "label-pending", "evaluate"):
         assert run(f"{job} @incidents @{job} --replies =model_replies") == 0
