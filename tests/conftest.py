@@ -23,6 +23,13 @@ def recorded_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Recorded tables with more nulls, repeated rows and repeated keys, where there are such."""
+    folder = f"{os.environ['TEST_DATA_DIR']}/odd"
+    return folder if os.path.isdir(folder) else None
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardTables(7).tables())

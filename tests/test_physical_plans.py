@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from functools import cache
 
 import pytest
 
@@ -20,17 +21,17 @@ from sirenlake.plans import (
 )
 from sirenlake.schemas import RAW_EVENT
 from sirenlake.sources import lake
-from tests.support import physical_plan, table
+from tests.support import physical_plan, table, whole_plan
 
 SHUFFLES = {
     warehouse.fact_incidents: 0,
     dashboard.slice_incidents: 0,
     ingestion.validate_events: 0,
-    classification.parse_replies: 0,
     demand.attach_weather: 0,
     fleet.nearest_hospital: 0,
     fleet.travel_estimates: 0,
     incidents.stitch_incidents: 1,
+    classification.parse_replies: 1,
     audits.lifecycle_conformance: 1,
     dashboard.town_profile: 2,
     incidents.reconcile_counts: 2,
@@ -44,6 +45,7 @@ JOINING_QUERIES = [
     fleet.earliest_arrival,
     fleet.fleet_utilization,
     fleet.peak_station_load,
+    incidents.mass_incidents,
     siting.out_of_area_dispatches,
     summaries.approx_call_hotspots,
 ]
@@ -53,9 +55,14 @@ def each_of(queries):
     return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
 
 
-def steps(frame) -> list[str]:
+@pytest.fixture(scope="module")
+def plan_of(spark, recorded_dir):
+    return cache(lambda query: whole_plan(spark, lambda: query(spark, recorded_dir)))
+
+
+def steps(plan: str) -> list[str]:
     """The plan's operators, from the scans upwards."""
-    return re.findall(r"^\(\d+\) (\w+)", physical_plan(frame), re.MULTILINE)
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
 @pytest.fixture
@@ -67,16 +74,28 @@ def raw(spark, tmp_path):
 
 
 @each_of(SHUFFLES)
-def test_number_of_shuffles(spark, recorded_dir, query):
-    assert steps(query(spark, recorded_dir)).count("Exchange") == SHUFFLES[query]
+def test_number_of_shuffles(plan_of, query):
+    assert steps(plan_of(query)).count("Exchange") == SHUFFLES[query]
 
 
 @each_of([*SHUFFLES, *JOINING_QUERIES])
-def test_no_pairing_of_all_rows_and_no_python(spark, recorded_dir, query):
-    used = " ".join(steps(query(spark, recorded_dir)))
+def test_no_pairing_of_all_rows_and_no_python(plan_of, query):
+    used = " ".join(steps(plan_of(query)))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", used)
 
 
+def test_exported_lines_are_read_back_once_and_never_shuffled(plan_of):
+    plan = plan_of(ingestion.export_event_log)
+    assert plan.count(") Scan text") == 1
+    assert not re.search(r"\) Exchange\nInput.*line#", plan)
+
+
+def test_two_checks_of_the_same_ids_share_their_shuffle(spark, recorded_dir):
+    report = warehouse.quality_report(spark, recorded_dir)
+    report.collect()
+    assert "ReusedSubquery" in physical_plan(report)
+
+
 def test_the_coverage_ranking_reads_three_columns(spark, recorded_dir):
     plan = physical_plan(warehouse.coverage_gaps(spark, recorded_dir))
     scans = re.findall("ReadSchema: (.*)", plan)

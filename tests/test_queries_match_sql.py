@@ -34,6 +34,8 @@ DEFINITIONS = {
     ingestion.ingest_raw_events: ingestion_sql.RAW_EVENTS,
     ingestion.ingest_continuous: ingestion_sql.MESSAGES_PER_DATE_AND_TYPE,
     ingestion.ingest_restart: ingestion_sql.ROWS_AFTER_EACH_RUN,
+    ingestion.archive_raw_table: ingestion_sql.ROWS_AFTER_EACH_ARCHIVING,
+    ingestion.migrate_raw_schema: ingestion_sql.MESSAGES_PER_CREW_SIZE,
     ingestion.validate_events: ingestion_sql.PAYLOAD_VIOLATIONS,
     ingestion.schema_drift: ingestion_sql.KEYS_PER_DATE,
     incidents.stitch_incidents: incidents_sql.STITCHED_INCIDENTS,
@@ -44,6 +46,7 @@ DEFINITIONS = {
     incidents.upsert_incident_table: incidents_sql.INCIDENT_CHANGES,
     incidents.backfill_incident_dates: incidents_sql.TOTALS_AFTER_BACKFILL,
     incidents.daily_sequence_ids: incidents_sql.NUMBERED_CALLS,
+    incidents.mass_incidents: incidents_sql.EMERGENCIES,
     audits.check_unique: audits_sql.REOPENED_INCIDENTS,
     audits.check_not_null: audits_sql.NULL_COUNTS,
     audits.check_accepted_values: audits_sql.UNACCEPTED_VALUES,
@@ -63,9 +66,12 @@ DEFINITIONS = {
     warehouse.alert_digest: warehouse_sql.ALERT_DIGEST,
     warehouse.baseline_alerts: warehouse_sql.BASELINE_ALERTS,
     warehouse.quality_report: warehouse_sql.CHECK_RESULTS,
+    warehouse.check_positive_response: warehouse_sql.POSITIVE_RESPONSE_CHECKS,
+    warehouse.restate_marts: warehouse_sql.RESTATED_FIGURES,
     warehouse.stage_breakdown: warehouse_sql.STAGE_BREAKDOWN,
     dashboard.dashboard_extract: dashboard_sql.EXTRACT,
     dashboard.slice_incidents: dashboard_sql.SLICED_INCIDENTS,
+    dashboard.dashboard_panels: dashboard_sql.PANELS,
     dashboard.kpi_summary: dashboard_sql.KPI_SUMMARY,
     dashboard.kpi_filter_cube: dashboard_sql.KPI_FILTER_CUBE,
     dashboard.town_profile: dashboard_sql.TOWN_PROFILE,
@@ -76,6 +82,7 @@ DEFINITIONS = {
     dashboard.town_response_map: dashboard_sql.TOWN_RESPONSE_MAP,
     classification.classify_calls: classification_sql.CALL_OUTCOMES,
     classification.classify_new_incidents: classification_sql.PREDICTIONS_AFTER_THREE_RUNS,
+    classification.hosted_model_labels: classification_sql.REPLAYED_OUTCOMES,
     classification.parse_replies: classification_sql.PARSED_REPLIES,
     classification.normalize_labels: classification_sql.NORMALIZED_LABELS,
     classification.classification_accuracy: classification_sql.ACCURACY,
@@ -112,7 +119,7 @@ DEFINITIONS = {
 }
 
 # The awkward tables are read in a zone far from UTC, which no result may follow.
-SESSION_ZONES = {"recorded": "UTC", "awkward": "Asia/Kathmandu", "empty": "UTC"}
+SESSION_ZONES = {"recorded": "UTC", "odd": "UTC", "awkward": "Asia/Kathmandu", "empty": "UTC"}
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +127,8 @@ def comparisons(request, spark):
     """The selected comparisons, running side by side: one tiny query leaves most cores idle."""
 
     def compare(query, data_dir, zone):
+        if not data_dir:
+            pytest.skip("these tables are optional")
         session = spark.newSession()
         session.conf.set("spark.sql.session.timeZone", zone)
         assert_matches_sql(query(session, data_dir), DEFINITIONS[query], data_dir)
