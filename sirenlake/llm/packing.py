@@ -25,7 +25,7 @@ CAPACITY = 1024
 PIECES_PER_GROUP = 2**15
 
 # The more text the encoder sees at once, the more words it meets again.
-ENCODED_BYTES = 12 * 2**20
+ENCODED_BYTES = 8 * 2**20
 
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 PLACE_COLUMNS = "sequence_id long, offset long"
