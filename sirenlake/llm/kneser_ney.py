@@ -91,6 +91,7 @@ def train(
     grams: Grams,
     modified: bool,
     max_grams: int = MAX_GRAMS,
+    least_count: int = 1,
 ) -> KneserNeyModel:
     """Estimate a model from every n-gram of every row with a ``language`` and a ``text``.
 
@@ -99,7 +100,8 @@ def train(
 
     The model stores at most ``max_grams`` n-grams, whatever the corpus. Each language and order has
     an equal part of that room. If it needs more, it keeps the n-grams that make up at least one
-    part in so many of its text, and the probability of the others goes to their back-off weights.
+    part in so many of its text. The probability of the others goes to their back-off weights, and
+    so does that of n-grams which occur fewer than ``least_count`` times.
     """
     longest = count_by_language(texts, lambda batch: grams.ending_at(*symbolize(batch)), "gram")
     counts = _all_orders(longest, grams)
@@ -111,7 +113,8 @@ def train(
 
     context = Window.partitionBy("language", "order", F.shiftright("gram", grams.bits))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    kept = F.when(F.col("occurrences") >= F.col("least"), F.col("count") - discount)
+    is_kept = F.col("occurrences") >= F.greatest("least", F.lit(least_count))
+    kept = F.when(is_kept, F.col("count") - discount)
     total = F.sum("count").over(context)
     estimates = (
         measure(orders)

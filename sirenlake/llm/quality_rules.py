@@ -88,7 +88,10 @@ class QualityRules:
             return _symbols(common, _language_of(batch), words), words.bounds
 
         grams = kneser_ney.Grams(self.order, SHAPES + self.common_one_in)
-        model = kneser_ney.train(corpus, symbolize, grams, modified=True, max_grams=self.max_grams)
+        # An n-gram that occurs once could only make its own document look predictable.
+        model = kneser_ney.train(
+            corpus, symbolize, grams, modified=True, max_grams=self.max_grams, least_count=2
+        )
 
         def score(batch):
             language, words = _language_of(batch), Words.of(batch["text"])
