@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sirenlake.llm import exact_dedup, jaccard_join, packing, queries
 from sirenlake.llm.quality_rules import QualityRules
 from sirenlake.llm.tables import load
-from sirenlake.sources.storage import stored
+from sirenlake.sources import lake, storage
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``.
 
     Each result is written to the shared folder as Parquet and read back for the next stage, so a
-    lost executor never repeats an earlier one.
+    lost executor never repeats an earlier one. A stage's working files go as soon as it is done.
     """
     docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = f"{storage.work_folder(spark, name)}/rows"
+        with storage.scratch():
+            docs = lake.save(stage(spark, docs, sf_dir), output)
     return docs
