@@ -23,8 +23,9 @@ def byte_class(members: bytes, negated: bool = False) -> bytes:
 
 NOT_WHITE_SPACE = byte_class(WHITE_SPACE.encode(), negated=True)
 
-# A word's shape says which of these kinds of bytes it has, whether it has any other, and which of
-# the lengths it reaches. Every character outside ASCII counts as a small letter.
+# A word's shape says which of these kinds of bytes it has and which of the lengths it reaches.
+# Every character outside ASCII counts as a small letter. Words with any other byte, of which prose
+# has few, all share the last shape.
 SHAPE_KINDS = (
     ascii_lowercase.encode() + bytes(range(128, 256)),
     ascii_uppercase.encode(),
@@ -32,7 +33,7 @@ SHAPE_KINDS = (
     b".,;:!?'\"()-",
 )
 SHAPE_LENGTHS = (3, 6, 10)
-SHAPES = 2 ** (len(SHAPE_KINDS) + 1) * (len(SHAPE_LENGTHS) + 1)
+SHAPES = 2 ** len(SHAPE_KINDS) * (len(SHAPE_LENGTHS) + 1) + 1
 
 _KIND_BITS = bytes(
     in_word << [*(byte in kind for kind in SHAPE_KINDS), True].index(True)
@@ -79,7 +80,7 @@ class Words:
         shapes = np.bitwise_or.reduceat(kinds, self.starts) * np.uint8(len(SHAPE_LENGTHS) + 1)
         for length in SHAPE_LENGTHS:
             shapes += self.lengths >= length
-        return shapes.astype(np.int64)
+        return np.minimum(shapes, SHAPES - 1).astype(np.int64)
 
     @cached_property
     def hashes(self) -> np.ndarray:
