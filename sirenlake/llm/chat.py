@@ -9,6 +9,7 @@ the part follows. ``unescape`` undoes that exactly.
 
 A null role, text or list of parts counts as empty. Turns are ordered by number, with null last,
 then by role and content; repeated rows are repeated turns. A null ``conv_id`` is one conversation.
+No text is shortened, other columns are left out, and no rows give no rows.
 """
 
 from collections.abc import Sequence

@@ -5,7 +5,8 @@ straight through, and only the suspects are shuffled and compared by SHA-256. Ta
 copies of a text before either shuffle, so one text may fill a third of the table.
 
 Texts are equal if their bytes are, with null as empty. Of equal texts the row with the largest
-``doc_id`` stays, and a null id is the smallest.
+``doc_id`` stays, and a null id is the smallest. Texts of any length are hashed whole, other columns
+are never looked at, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame

@@ -53,7 +53,7 @@ class LanguageIdentifier:
         ``score`` is its probability among the known ones. ``rejected`` says that the text fits it
         worse than its own texts do, and so is likely in some other language or none. A text that is
         null or has no letter, like every text if no language is known, is ``und`` with score 0 and
-        is rejected. Repeated rows are each answered.
+        is rejected. Repeated rows and null ids are each answered, and other columns are left out.
         """
         return measure_texts(docs.select("doc_id", whole_text()), self._predict, PREDICTION)
 

@@ -91,8 +91,9 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     A match has its notice's ``label`` and ``phrase``, the number of ``edits``, the number of its
     first ``word``, and its ``start`` and ``end`` in code points of the original text, all from 0.
     Every exact match is reported. An inexact one gives way to any that overlaps it and is for the
-    same notice with fewer edits, or as few and earlier. A null text has no words and no matches,
-    and repeated rows are each answered.
+    same notice with fewer edits, or as few and earlier. Texts of any length are searched whole. A
+    null one has no words and no matches. Repeated rows and null ids are each answered, other
+    columns are left out, and no rows give no rows.
     """
     if not notices:
         raise ValueError("give at least one notice")

@@ -8,7 +8,9 @@ token-weighted mean of each feature near the corpus's own. By default the one fe
 so that favouring a source does not, on the side, change how long the documents are.
 
 A document's size is its number of words between white space; a null text has none. A null source is
-a source like any other. Rows that repeat each count, and get the same number of copies.
+a source like any other. Rows that repeat each count, and get the same number of copies. Ties are
+otherwise broken by a hash of the id, which may be null, and the whole text. Columns that no feature
+names are never looked at, and no rows give no rows.
 """
 
 import math

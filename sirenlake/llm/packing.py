@@ -38,7 +38,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` among the document's ids, ``length`` and
     ``ids``. Every piece but a document's first is full. A null or empty text is the end id alone,
-    and a repeated row gives its pieces again. Only the submitting machine needs the tokenizer.
+    a null id stays null, a repeated row gives its pieces again, and other columns are left out.
+    Only the submitting machine needs the tokenizer's file.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts = docs.select("doc_id", whole_text())
@@ -53,6 +54,7 @@ def pack(
 
     A full piece is a sequence of its own and is not shuffled. The others are dealt evenly into
     groups, so that each has the corpus's mix of lengths, and each group is packed by ``arrange``.
+    All other columns are carried along, and no rows give no rows.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     # Rows of a stored table keep their numbers when a task is run again.

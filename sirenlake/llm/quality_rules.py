@@ -1,7 +1,7 @@
 """Quality rules: a few plain limits, and bands of n-gram perplexity for each language.
 
 The model is a modified Kneser-Ney word model, counted over the whole corpus. Common words stand for
-themselves, and every other word for its shape, such as "long, in capitals, with symbols". It thus
+themselves, and every other word for its shape, such as "long, in capitals, with a comma". It thus
 learns how a language's prose is built and not what it is about, and its size does not follow the
 corpus. Lists, menus, shouting and repetition are far easier to predict than prose and fall below
 the band; jumbled or foreign text is far harder and lies above it.
@@ -12,7 +12,8 @@ words under their own frequencies, is as high as usual.
 
 Words are what stands between white space. A null text has none, and so fails the plain limits and
 has no perplexity. A null ``lang`` is a language of its own. Repeated rows each count, and each get
-the same verdict; a perplexity on the edge of its band is inside it.
+the same verdict; a perplexity on the edge of its band is inside it. Texts of any length are scored
+whole, ids may be null, other columns are never looked at, and no rows give no rows.
 """
 
 import math

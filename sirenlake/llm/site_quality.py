@@ -44,7 +44,7 @@ def pool_evidence(weighed: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     A row without evidence scores 0 and says nothing about its site. A null path is a path like any
     other, but rows with a null host have no site, and get the corpus's prior. Repeated rows each
-    count and are each answered.
+    count and are each answered, other columns are left out, and no rows give no rows.
     """
     weighed = stored(weighed.select("doc_id", "host", "path", "evidence", "text_score"))
     weighed = weighed.withColumn("site", F.struct("host", "path"))

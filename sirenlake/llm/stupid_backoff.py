@@ -14,7 +14,8 @@ of a block and partition, sorted and as compressed differences. They take about
 way, where a row apiece would make the shuffle several times larger than the corpus.
 
 Words are what stands between white space, lower-cased. A null text has none. N-grams do not reach
-across documents, and repeated rows each count.
+across documents, and repeated rows each count. Texts of any length are scored whole, ids may be
+null, other columns are left out, and no rows give no rows.
 """
 
 import math
