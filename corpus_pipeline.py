@@ -2,13 +2,17 @@
 
 Each stage takes the rows that the one before it kept. All but the last return rows of
 ``documents``; the last returns every piece's token ids and its place in a sequence.
+Further columns pass through those four untouched, any value may be null, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenlake.llm import exact_dedup, jaccard_join, packing, queries
 from sirenlake.llm.quality_rules import QualityRules
 from sirenlake.llm.tables import load
+from sirenlake.session import cluster_session, local_session
 from sirenlake.sources import lake, storage
 
 
@@ -58,3 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with storage.scratch():
             docs = lake.save(stage(spark, docs, sf_dir), output)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for one Parquet row per sequence")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
+    args = parser.parse_args()
+    spark = local_session(args.local) if args.local else cluster_session()
+    packing.sequences(run(spark, args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
