@@ -141,20 +141,19 @@ def find_candidates(sets: DataFrame, search: ChosenPath) -> tuple[DataFrame, Dat
     Returns the likely pairs of small buckets, as ``node`` and a greater ``other``, and the members
     of crowds, as ``node`` and ``crowd``. A pair may be given more than once.
     """
-    # Nearly every set is alone after the first split, so only the others fetch their tokens.
-    members = _with_company(_split_roots(sets, search)).join(sets, "node")
-    found = []
+    paths, found = _split_roots(sets, search), []
     for depth in count(1):
         seen = Observation()
         fits = F.col("size") <= search.task_bucket
         tally = F.count_if(fits).alias("fitting"), F.count_if(~fits).alias("others")
-        members = stored(members.observe(seen, *tally))
+        # Nearly every set is alone after the first split, so only the others fetch their tokens.
+        members = stored(_with_company(paths).observe(seen, *tally)).join(sets, "node")
         found.append(_finish_in_tasks(members.where(fits), seen.get["fitting"], search, depth))
         if not seen.get["others"]:
             break
-        judged = _with_crowd_flag(members.where(~fits), search, depth)
+        judged = _with_crowd_flag(stored(members.where(~fits)), search, depth)
         found.append(judged.where("is_crowd").select("node", F.lit(None), "bucket"))
-        members = _with_company(_split(judged.where(~F.col("is_crowd")), search))
+        paths = _split(judged.where(~F.col("is_crowd")), search)
     found = stored(reduce(DataFrame.union, found))
     return found.select("node", "other").dropna(), found.select("node", "crowd").dropna()
 
@@ -176,10 +175,9 @@ def _split(members: DataFrame, search: ChosenPath) -> DataFrame:
         for batch in batches:
             tokens, every = as_matrix(batch["tokens"], search.tokens), np.arange(len(batch))
             buckets, rows = search.children(batch["bucket"].to_numpy(), every, tokens)
-            yield batch.take(rows).set_column(0, "bucket", pa.array(buckets))
+            yield pa.record_batch({"bucket": buckets, "node": batch["node"].take(rows)})
 
-    members = members.select("bucket", "node", "tokens")
-    return members.mapInArrow(split, members.schema)
+    return members.mapInArrow(split, "bucket long, node long")
 
 
 def _finish_in_tasks(members: DataFrame, rows: int, search: ChosenPath, depth: int) -> DataFrame:

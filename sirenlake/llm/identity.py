@@ -16,13 +16,18 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
 
+def possibly_among(listed: DataFrame) -> Column:
+    """True for every ``document`` that is in that column of ``listed``, and for few others."""
+    key = F.xxhash64("document")
+    return membership_test(listed.select(key.alias("key")))(key)
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose key is not in the ``document`` column of ``unwanted``, which is read twice.
 
     Only the rows that a Bloom filter of those keys cannot clear are shuffled for the join.
     """
-    might_go = membership_test(unwanted.select(F.xxhash64("document").alias("key")))
     keyed = docs.select(F.struct("*").alias("row"), document_key())
-    doubtful = might_go(F.xxhash64("document"))
+    doubtful = possibly_among(unwanted)
     cleared = keyed.where(doubtful).join(unwanted.select("document"), "document", "left_anti")
     return keyed.where(~doubtful).unionByName(cleared).select("row.*")

@@ -2,9 +2,7 @@
 
 1. Copies of a text become one node, with its MinHash tokens.
 2. The chosen-path search names likely pairs of nodes, and crowds of mutually similar ones.
-3. Nodes that were named together are put in cells of bounded size. Two cells that a pair or a crowd
-   connects are compared exactly, all against all, in one task and only once. So a huge crowd is
-   spread over many tasks, and links are counted without ever being listed.
+3. ``verification`` compares the texts of those nodes exactly, and counts their links.
 4. The connected components of the links are the classes.
 
 Every link is verified on the whole texts, so none is false; ``ChosenPath`` says how few are missed.
@@ -12,28 +10,22 @@ Words are what stands between white space, lower-cased. A text that is null or h
 to nothing, not even to its like. A row that is repeated is linked to its repeats.
 """
 
-from itertools import pairwise
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import as_lists
-from sirenlake.llm.batches import SLICE_BYTES, measure_texts, whole_text
+from sirenlake.llm.batches import measure_texts, whole_text
 from sirenlake.llm.chosen_path import ChosenPath, find_candidates
-from sirenlake.llm.identity import document_key, text_digest, without
-from sirenlake.llm.shingles import min_hashes, shingle_hashes, similarities
+from sirenlake.llm.identity import document_key, possibly_among, text_digest, without
+from sirenlake.llm.shingles import min_hashes, shingle_hashes
+from sirenlake.llm.verification import Comparer, homes, verified_links
 from sirenlake.operators.components import least_connected
 from sirenlake.operators.joins import measure
 from sirenlake.sources.storage import stored
 
 SHINGLE_WORDS = 5
 
-# A cell holds about this many bytes of text, and each text counts as at least so many.
-CELL_BYTES = 2**20
-LEAST_TEXT_BYTES = 2**11
-
 
 def similarity_classes(
     docs: DataFrame, search: ChosenPath = ChosenPath(), shingle_words: int = SHINGLE_WORDS
@@ -62,8 +54,7 @@ def _classify(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFr
         tokens = min_hashes(shingles, bounds, search.tokens, search.seed)
         return {"has_words": np.diff(bounds) > 0, "tokens": as_lists(tokens)}
 
-    weight = F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)).alias("weight")
-    texts = docs.select(document_key(), text_digest(), weight, whole_text())
+    texts = docs.select(document_key(), text_digest(), whole_text())
     rows = stored(measure_texts(texts, embed, "has_words boolean, tokens array<int>"))
     nodes = stored(
         rows.where("has_words")
@@ -71,21 +62,17 @@ def _classify(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFr
         .agg(
             F.count("*").alias("copies"),
             F.min("document").alias("document"),
-            *[F.any_value(name).alias(name) for name in ("weight", "tokens")],
+            F.any_value("tokens").alias("tokens"),
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
 
     pairs, crowds = find_candidates(nodes.select("node", "tokens"), search)
-    cells = _cells(nodes, pairs, crowds)
-    contents = (
-        measure(cells)
-        .joined_to(texts.select("document", "text"), ["document"])
-        .groupBy("cell")
-        .agg(F.collect_set(F.struct("node", "copies", "text")).alias("members"))
-    )
-    tiles = _tiles(stored(contents), _cell_pairs(cells, pairs, crowds))
-    linked = stored(_compare(tiles, search.similarity, shingle_words))
+    named = stored(homes(pairs, crowds).join(nodes.select("node", "document", "copies"), "node"))
+    fetched = texts.where(possibly_among(named)).select("document", "text").distinct()
+    named = named.join(fetched, "document").drop("document")
+    comparer = Comparer(search.similarity, shingle_words)
+    linked = stored(verified_links(named, pairs, crowds, comparer))
 
     shared = measure(_shared_texts(nodes, linked))
     return shared.joined_to(rows.select("document", "digest"), ["digest"], "left").select(
@@ -95,90 +82,6 @@ def _classify(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFr
     )
 
 
-def _cells(nodes: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The ``cell`` of each named node: a share of those with the same least companion."""
-    least = crowds.groupBy("crowd").agg(F.min("node").alias("home"))
-    in_crowds = crowds.join(least, "crowd").select("node", "home")
-    in_pairs = pairs.select(F.explode(F.array("node", "other")), "node")
-    homes = in_crowds.union(in_pairs).groupBy("node").agg(F.min("home").alias("home"))
-    housed = stored(homes.join(nodes.select("node", "document", "copies", "weight"), "node"))
-    sizes = housed.groupBy("home").agg(F.ceil(F.sum("weight") / CELL_BYTES).alias("shares"))
-    share = F.zeroifnull(F.pmod(F.xxhash64("document"), "shares"))
-    return (
-        measure(sizes.where(F.col("shares") > 1))
-        .joined_to(housed, ["home"], "left")
-        .select("node", "document", "copies", F.xxhash64("home", share).alias("cell"))
-    )
-
-
-def _cell_pairs(cells: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Each ``cell`` with itself, and with every greater ``other`` that it has to be compared to."""
-    cell_of = measure(cells.select("node", "cell"))
-    paired = cell_of.joined_to(pairs, ["node"]).select(F.col("other").alias("node"), "cell")
-    paired = cell_of.joined_to(paired.withColumnRenamed("cell", "other"), ["node"])
-    met = cell_of.joined_to(crowds, ["node"]).select("crowd", "cell").distinct()
-    met = met.join(met.withColumnRenamed("cell", "other"), "crowd")
-    in_order = F.least("cell", "other").alias("cell"), F.greatest("cell", "other").alias("other")
-    return paired.select(*in_order).union(met.select(*in_order)).distinct()
-
-
-def _tiles(contents: DataFrame, cell_pairs: DataFrame) -> DataFrame:
-    """The ``members`` of both cells of each pair in one list, and the ``split`` between them."""
-    same = F.col("cell") == F.col("other")
-    within = cell_pairs.where(same).join(contents, "cell")
-    between = (
-        cell_pairs.where(~same)
-        .join(contents, "cell")
-        .join(contents.toDF("other", "others"), "other")
-        .select(F.concat("members", "others"), F.size("members"))
-    )
-    return within.select("members", F.lit(0).alias("split")).union(between)
-
-
-def _compare(tiles: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
-    """Per tile and node linked in it: the rows it is linked to, and the least node they lead to."""
-
-    def compare_tiles(tiles: pa.RecordBatch) -> pa.RecordBatch:
-        members, tile_bounds = tiles["members"].flatten(), tiles["members"].offsets.to_numpy()
-        node, copies = members.field("node").to_numpy(), members.field("copies").to_numpy()
-        shingles, bounds = shingle_hashes(members.field("text"), shingle_words)
-        links, root = np.zeros(len(node), np.int64), node.copy()
-        spans = pairwise(tile_bounds - tile_bounds[0])
-        for (start, end), split in zip(spans, tiles["split"].to_pylist(), strict=True):
-            tile = slice(start, end)
-            left, right = slice(0, split or end - start), slice(split, end - start)
-            own = shingles[bounds[start] : bounds[end]], bounds[start : end + 1] - bounds[start]
-            is_link = similarities(*own, left, right) >= similarity
-            if split:
-                links[tile][right] = copies[tile][left] @ is_link
-            else:
-                np.fill_diagonal(is_link, False)
-            links[tile][left] = is_link @ copies[tile][right]
-            _spread_least(root[tile], is_link, left, right)
-        return pa.record_batch({"node": node, "links": links, "root": root}).filter(links > 0)
-
-    def compare(batches):
-        for batch in batches:
-            filled = np.cumsum(batch["bytes"].to_numpy()) // SLICE_BYTES
-            for start, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]):
-                yield compare_tiles(batch.slice(start, end - start))
-
-    sizes = F.transform("members.text", lambda text: F.octet_length(text))
-    size = F.aggregate(sizes, F.lit(0).cast("long"), lambda total, more: total + more)
-    return tiles.withColumn("bytes", size).mapInArrow(compare, "node long, links long, root long")
-
-
-def _spread_least(labels: np.ndarray, is_link: np.ndarray, left: slice, right: slice) -> None:
-    """Lower each label to the least one that links lead to."""
-    nothing = np.iinfo(labels.dtype).max
-    while True:
-        before = labels.copy()
-        labels[left] = np.minimum(labels[left], np.where(is_link, labels[right], nothing).min(1))
-        labels[right] = np.minimum(labels[right], np.where(is_link.T, labels[left], nothing).min(1))
-        if np.array_equal(labels, before):
-            return
-
-
 def _shared_texts(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """The class's ``leader`` and the ``n_links`` of each ``digest`` that has links or copies."""
     both_ways = linked.select("node", "root").union(linked.select("root", "node"))

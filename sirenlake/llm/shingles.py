@@ -36,7 +36,8 @@ def min_hashes(shingles: np.ndarray, bounds: np.ndarray, count: int, seed: int)
     for column, multiplier in zip(tokens, multipliers | 1, strict=True):
         np.multiply(values, multiplier, out=permuted)
         column[filled] = np.minimum.reduceat(permuted, bounds[filled])
-    return tokens.T.view(np.int32)
+    # A product of odd numbers is odd, so its lowest bit says nothing.
+    return (tokens >> 1).T.view(np.int32)
 
 
 def similarities(
