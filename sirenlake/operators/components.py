@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sirenlake.operators.joins import BROADCAST_BYTES, JoinSide, measure, salted_join
+from sirenlake.operators.joins import BROADCAST_BYTES, JoinSide, measure
 from sirenlake.sources.storage import checkpointed
 
 

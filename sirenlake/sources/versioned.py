@@ -3,13 +3,13 @@
 Each update is stored as a numbered folder of changed rows, so it costs as much as the change and
 not as much as the table. Every ``fan_in`` updates are merged into a run, every ``fan_in`` such runs
 into a longer one, and so on. Over n updates a row is thus written about log n times, a reader opens
-about log n folders, and which ones those are follows from n alone.
+about log n folders, and none has to be listed. Folders that a run has replaced are not read again.
 
 A folder counts only once Spark has marked it complete, and storing the same version again replaces
 it, which is what makes a replayed micro-batch or a restarted job harmless.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +21,7 @@ from sirenlake.sources import storage
 from sirenlake.sources.literals import literal_table
 
 VERSION = "version"
+MOST_VERSIONS = 2**40
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -63,53 +64,57 @@ class VersionedTable:
 
     def versions(self) -> int:
         """How many updates are stored, which is also the number of the next."""
-        return storage.count_numbered(self.spark, lambda no: f"{self._folder(no, 1)}/_SUCCESS")
+        return sum(map(len, self._longest_runs(range(MOST_VERSIONS))))
 
     def update(self, changes: DataFrame, version: int) -> None:
         """Store the rows that changed in a version, and any runs that end with it."""
-        self._write(changes, self._folder(version, 1))
-        span = self.fan_in
-        while span and (version + 1) % span == 0:
-            first = version + 1 - span
-            if len(parts := list(self._covering(first, span, version + 1))) > 1:
-                self._write(self._merged(parts), self._folder(first, span))
-            span *= self.fan_in
+        end = version + 1
+        self._write(changes, range(version, end))
+        for run in [range(end - span, end) for span in self._spans() if end % span == 0]:
+            if len(parts := self._longest_runs(run)) > 1:
+                self._write(self._merged(parts), run)
 
     def read_version(self, version: int) -> DataFrame:
         """The rows of one update; none before version 0."""
-        return self._merged([self._folder(version, 1)] if version >= 0 else [])
+        return self._merged([range(version, version + 1)] if version >= 0 else [])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        end, span = self.versions(), 1
-        while span < end:
-            span *= self.fan_in or end
-        rows = self._merged(list(self._covering(0, span, end)) if end else [])
+        rows = self._merged(self._longest_runs(range(MOST_VERSIONS)))
         return rows.dropna(subset=self.deleted_if_null) if self.deleted_if_null else rows
 
-    def _folder(self, first: int, span: int) -> str:
-        return f"{self.path}/rows/span={span}/{VERSION}={first}"
-
-    def _covering(self, first: int, span: int, end: int) -> Iterator[str]:
-        """The fewest complete folders that hold a run's versions below ``end``."""
-        folder = self._folder(first, span)
-        if span == 1 or (first + span <= end and storage.exists(self.spark, f"{folder}/_SUCCESS")):
-            yield folder
-            return
-        step = span // (self.fan_in or span)
-        for start in range(first, min(first + span, end), step):
-            yield from self._covering(start, step, end)
-
-    def _merged(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _spans(self) -> list[int]:
+        spans = [1]
+        while self.fan_in and spans[-1] < MOST_VERSIONS:
+            spans.append(spans[-1] * self.fan_in)
+        return spans
+
+    def _folder(self, run: range) -> str:
+        return f"{self.path}/rows/span={len(run)}/{VERSION}={run.start}"
+
+    def _longest_runs(self, versions: range) -> list[range]:
+        """The fewest complete runs that hold the versions, as far as these are stored."""
+        runs, start = [], versions.start
+        while True:
+            fitting = [s for s in self._spans() if start % s == 0 and start + s <= versions.stop]
+            for run in (range(start, start + span) for span in reversed(fitting)):
+                if storage.exists(self.spark, f"{self._folder(run)}/_SUCCESS"):
+                    runs.append(run)
+                    start = run.stop
+                    break
+            else:
+                return runs
+
+    def _merged(self, runs: list[range]) -> DataFrame:
+        if not runs:
             return literal_table(self.spark, [], self.schema)
         stored = schema(self.schema, **{VERSION: LONG})
         reader = self.spark.read.schema(stored).option("basePath", f"{self.path}/rows")
-        rows = reader.parquet(*folders).select(stored.names)
-        merged = self.merge(rows) if self.merge and len(folders) > 1 else rows
+        rows = reader.parquet(*map(self._folder, runs)).select(stored.names)
+        merged = self.merge(rows) if self.merge and len(runs) > 1 else rows
         return merged.select(self.schema.names)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, run: range) -> None:
         writer = rows.select(self.schema.names).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, mode="overwrite")
+        writer.parquet(self._folder(run), mode="overwrite")

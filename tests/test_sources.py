@@ -116,6 +116,9 @@ def test_small_updates_leave_the_bulk_of_a_table_alone_and_keep_its_folders_few(
 
     # The first thousand rows were written again only for the runs of 3 and of 9 updates.
     assert spark.read.parquet(f"{tmp_path}/rows").count() < 3100
+    for replaced in ("span=1/version=0", "span=3/version=9"):
+        Path(tmp_path, "rows", replaced, "_SUCCESS").unlink()
+    assert table.versions() == 26
     assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 6
     assert table.read().agg(F.count("*"), F.sum("value")).first() == (1000, sum(range(26)))
 
