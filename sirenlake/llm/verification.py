@@ -79,8 +79,8 @@ class Comparer:
 
 def homes(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     """For each named ``node``, as its ``home``, the least node within a few steps of it."""
-    least = crowds.groupBy("crowd").agg(F.min("node").alias("other"))
-    steps = pairs.union(crowds.join(least, "crowd").select("node", "other"))
+    least = measure(crowds.groupBy("crowd").agg(F.min("node").alias("other")))
+    steps = pairs.union(least.joined_to(crowds, ["crowd"]).select("node", "other"))
     steps = stored(_both_ways(steps).distinct())
     found = steps.groupBy("node").agg(F.min(F.least("node", "other")).alias("home"))
     for _ in range(HOME_STEPS - 1):
@@ -161,7 +161,7 @@ def _visits(cells: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
     of_pairs = block_of.joined_to(_both_ways(pairs), ["node"]).select("other", "block")
     met = block_of.joined_to(crowds, ["node"]).select("crowd", "block").distinct()
     neighbours = met.join(met.toDF("crowd", "visited"), "crowd").drop("crowd").distinct()
-    of_crowds = cells.join(neighbours, "block").select("node", "visited")
+    of_crowds = measure(neighbours).joined_to(cells, ["block"]).select("node", "visited")
     visits = (
         block_of.joined_to(of_crowds.union(of_pairs), ["node"])
         .where(F.col("visited") > F.col("block"))
@@ -169,7 +169,7 @@ def _visits(cells: DataFrame, pairs: DataFrame, crowds: DataFrame) -> DataFrame:
         .distinct()
     )
     hosts = cells.select("block", "cell").distinct().toDF("visited", "host")
-    return visits.join(hosts, "visited").select("node", "host")
+    return measure(hosts).joined_to(visits, ["visited"]).select("node", "host")
 
 
 def _seats(cells: DataFrame, visits: DataFrame) -> DataFrame:
