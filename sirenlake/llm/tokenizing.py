@@ -2,11 +2,13 @@
 
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from sirenlake.llm.arrays import bounds_of
@@ -14,10 +16,16 @@ from sirenlake.llm.words import byte_class
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# How a byte-level pre-tokenizer splits a text before any bytes are merged.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
+PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
 # Every byte with which the UTF-8 of a white space or control character can begin.
 BLANK_LEAD_BYTES = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-WORDS_PER_CALL = 256
+ID_LISTS = pa.list_(pa.uint32())
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -25,9 +33,10 @@ def read_tokenizer(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
 
 
-def encoder_for(definition: str) -> "TextEncoder":
+def encoder_for(definition: str) -> "TextEncoder | WordEncoder":
     """The quickest encoder that gives the ids of the definition, with no special tokens added."""
-    return (WordEncoder if WordEncoder.suits(json.loads(definition)) else TextEncoder)(definition)
+    settings = json.loads(definition)
+    return WordEncoder(settings) if WordEncoder.suits(settings) else TextEncoder(definition)
 
 
 class TextEncoder:
@@ -39,15 +48,13 @@ class TextEncoder:
         self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array([self._ids(text.as_py()) for text in texts], pa.list_(pa.uint32()))
-
-    def _ids(self, text: str) -> np.ndarray:
-        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+        encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, np.uint32) for encoding in encoded], ID_LISTS)
 
 
-class WordEncoder(TextEncoder):
-    """Encodes each distinct word of a batch once, which is several times quicker.
+class WordEncoder:
+    """Gives the same ids about five times sooner: each distinct word of a batch is encoded once,
+    and by ``tiktoken`` with the definition's own vocabulary.
 
     A plain byte-level BPE always starts a token at a space that stands before a visible character.
     The ids of a text are therefore those of its stretches between such places, joined.
@@ -56,26 +63,35 @@ class WordEncoder(TextEncoder):
     @staticmethod
     def suits(settings: dict) -> bool:
         model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+        if (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel"):
+            return False
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
         extras = [
             settings["normalizer"],
-            splitter.get("add_prefix_space"),
+            splitter["add_prefix_space"],
             not splitter.get("use_regex", True),
             *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
             *(t["lstrip"] or t["rstrip"] or t["single_word"] for t in settings["added_tokens"]),
             *(" " in token["content"] for token in settings["added_tokens"]),
         ]
-        return (model.get("type"), splitter.get("type")) == ("BPE", "ByteLevel") and not any(extras)
-
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        # A byte-level vocabulary writes each byte as one character, but added tokens as they are.
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        unsafe = BLANK_LEAD_BYTES
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
-            unsafe += token.content.encode()[:1]
+        return not any(extras) and all(early < late for early, late in pairwise(merged))
+
+    def __init__(self, settings: dict):
+        unprinted = sorted(set(range(256)) - set(PRINTED_BYTES))
+        to_byte = {0x100 + place: byte for place, byte in enumerate(unprinted)}
+        added = {token["content"]: token["id"] for token in settings["added_tokens"]}
+        ranks = {
+            token.translate(to_byte).encode("latin-1"): rank
+            for token, rank in settings["model"]["vocab"].items()
+            if token not in added
+        }
+        self._merger = tiktoken.Encoding(
+            "byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
+        )
+        spellings = ranks | {token.encode(): rank for token, rank in added.items()}
+        self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
+        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
+        unsafe = BLANK_LEAD_BYTES + bytes(token.encode()[0] for token in added)
         self._opens_word = np.frombuffer(byte_class(unsafe, negated=True), bool)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -98,15 +114,13 @@ class WordEncoder(TextEncoder):
         return words, np.searchsorted(cuts, text_bounds.astype(np.int32))
 
     def _encode_distinct(self, words: pa.Array) -> pa.ListArray:
-        """Encode many stretches in each call, and part the ids by the bytes that they spell.
-
-        A stretch that began its text may not follow another, and so always begins a call.
-        """
+        """Encode runs of stretches in one call each, and part the ids by the bytes they spell."""
         data, bounds = _bytes_of(words)
-        begins_call = ~np.isin(bounds, self._word_starts(data))
-        begins_call[::WORDS_PER_CALL] = True
-        phrases = np.split(data, bounds[begins_call])
-        ids = np.concatenate([self._ids(phrase.tobytes().decode()) for phrase in phrases])
+        breaks = bounds[~np.isin(bounds, self._word_starts(data))]
+        phrases = (data[start:end].tobytes().decode() for start, end in pairwise([0, *breaks]))
+        ids = np.concatenate(
+            [self._merger.encode_to_numpy(phrase, allowed_special="all") for phrase in phrases]
+        )
         spelled = bounds_of(self._token_bytes[ids])
         return pa.ListArray.from_arrays(np.searchsorted(spelled, bounds), ids)
 

@@ -2,6 +2,7 @@ import os
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,12 @@ def test_encoding_by_words_gives_the_tokenizers_ids(encoder, plain_ids, texts):
     assert encoded.to_pylist() == list(map(plain_ids, texts))
 
 
+def test_every_character_is_split_and_merged_as_the_tokenizer_does(encoder, plain_ids):
+    characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"a{c}'s 1{c}\n\n{c}" for c in some) for some in batched(characters, 500)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     encoder, text = encoder_for(definition), "Two  Words"
