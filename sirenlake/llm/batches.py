@@ -1,18 +1,23 @@
 """Running vectorised text measurements inside Spark tasks, a few megabytes at a time."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 * 2**20
 
+# Spark hands Python up to 64 MB at once, and holds several times that outside its heap to do so.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 7 * 2**20
+
 Measure = Callable[[pa.RecordBatch], Mapping[str, object]]
 
 
@@ -21,6 +26,12 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless the user has chosen one."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def map_texts(
     rows: DataFrame,
     measure: Measure,
@@ -35,11 +46,12 @@ def map_texts(
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
+    prefer_small_batches(rows.sparkSession)
 
     def measure_slices(batches):
-        for batch in batches:
-            for part in _slices(batch, by, slice_bytes):
-                yield pa.RecordBatch.from_pydict(measure(part), arrow_schema)
+        parts = (part for batch in batches for part in _slices(batch, by, slice_bytes))
+        yield from (pa.RecordBatch.from_pydict(measure(part), arrow_schema) for part in parts)
+        _release_memory()
 
     return rows.mapInArrow(measure_slices, schema)
 
@@ -59,12 +71,15 @@ def measure_texts(
 
 
 def _slices(batch: pa.RecordBatch, by: str | None, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    if by:
-        batch = batch.sort_by(by)
-    filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // max_bytes
-    changes = np.diff(filled) != 0
-    if by:
-        changes |= np.diff(batch[by].to_numpy()) != 0
-    for start, end in pairwise([0, *(np.flatnonzero(changes) + 1), len(batch)]):
-        if end > start:
-            yield batch.slice(start, end - start)
+    group = batch[by].to_numpy() if by else np.zeros(len(batch))
+    order = np.argsort(group, kind="stable")
+    filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy()[order]) // max_bytes
+    changes = (np.diff(filled) != 0) | (np.diff(group[order]) != 0)
+    return (batch.take(rows) for rows in np.split(order, np.flatnonzero(changes) + 1) if len(rows))
+
+
+def _release_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would otherwise hold on to their peaks."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

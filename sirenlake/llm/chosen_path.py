@@ -24,7 +24,7 @@ from sirenlake.llm.arrays import as_matrix, mix, owners, runs
 from sirenlake.operators.joins import measure
 from sirenlake.sources.storage import stored
 
-ROWS_PER_TASK = 2**16
+ROWS_PER_TASK = 2**15
 MOST_RUNS = 1000
 
 

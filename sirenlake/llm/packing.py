@@ -22,10 +22,10 @@ from sirenlake.sources.storage import stored
 CAPACITY = 1024
 
 # A group leaves about one sequence part empty, which is of no account among this many pieces.
-PIECES_PER_GROUP = 2**15
+PIECES_PER_GROUP = 2**14
 
 # The more text the encoder sees at once, the more words it meets again.
-ENCODED_BYTES = 8 * 2**20
+ENCODED_BYTES = 4 * 2**20
 
 PIECE_COLUMNS = "piece int, start long, length long, ids binary"
 PLACE_COLUMNS = "sequence_id long, offset long"

@@ -8,10 +8,11 @@ from string import ascii_lowercase, ascii_uppercase, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sirenlake.llm.arrays import GOLDEN, bounds_of, mix, owners, places, previous
+from sirenlake.llm.batches import prefer_small_batches
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -118,4 +119,5 @@ def word_count(text: Column) -> Column:
         parts = [texts.slice(start, 512) for start in range(0, len(texts), 512)]
         return pa.array(np.concatenate([Words.of(part).per_text for part in parts]))
 
+    prefer_small_batches(SparkSession.active())
     return count_words(text)
