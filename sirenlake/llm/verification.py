@@ -26,9 +26,6 @@ from sirenlake.sources.storage import stored
 CELL_BYTES = 2**20
 LEAST_TEXT_BYTES = 2**11
 
-# The further a home reaches, the fewer texts are sent to other cells. No result depends on it.
-HOME_STEPS = 3
-
 
 @dataclass(frozen=True)
 class Comparer:
@@ -78,15 +75,17 @@ class Comparer:
 
 
 def homes(pairs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """For each named ``node``, as its ``home``, the least node within a few steps of it."""
+    """For each named ``node``, as its ``home``, a low node within four steps of it.
+
+    The more nodes of a group agree on one, the fewer texts have to visit other cells.
+    """
     least = measure(crowds.groupBy("crowd").agg(F.min("node").alias("other")))
     steps = pairs.union(least.joined_to(crowds, ["crowd"]).select("node", "other"))
     steps = stored(_both_ways(steps).distinct())
-    found = steps.groupBy("node").agg(F.min(F.least("node", "other")).alias("home"))
-    for _ in range(HOME_STEPS - 1):
-        heard = measure(found.toDF("other", "home")).joined_to(steps, ["other"])
-        found = heard.groupBy("node").agg(F.min("home").alias("home"))
-    return found
+    nearest = steps.groupBy("node").agg(F.min(F.least("node", "other")))
+    heard = measure(nearest.toDF("other", "via")).joined_to(steps, ["other"])
+    halfway = stored(heard.groupBy("node").agg(F.min("via").alias("via")))
+    return measure(halfway.toDF("via", "home")).joined_to(halfway, ["via"]).select("node", "home")
 
 
 def verified_links(
