@@ -49,6 +49,7 @@ def test_corrections_reach_all_tables_and_only_their_months_even_after_a_stop(sp
         ("unchanged", 2.0, 2.0),
     ]
     files = data_files(folder)
-    assert len(february) == 3 and february.items() <= files.items()
+    assert {name.split("/")[0] for name in february} == set(warehouse.MONTHLY)
+    assert february.items() <= files.items()
     assert restate(spark, source.path, folder) == Restatement([], None)
     assert data_files(folder) == files
