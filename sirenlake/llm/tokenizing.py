@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -36,16 +37,22 @@ def read_tokenizer(path: str | None = None) -> str:
 def encoder_for(definition: str) -> "TextEncoder | WordEncoder":
     """The quickest encoder that gives the ids of the definition, with no special tokens added."""
     settings = json.loads(definition)
-    return WordEncoder(settings) if WordEncoder.suits(settings) else TextEncoder(definition)
+    plain = TextEncoder(definition)
+    return WordEncoder(settings, plain) if WordEncoder.suits(settings) else plain
 
 
 class TextEncoder:
     """Encodes text by text, with any kind of tokenizer."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._definition = definition
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         encoded = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
@@ -76,7 +83,8 @@ class WordEncoder:
         ]
         return not any(extras) and all(early < late for early, late in pairwise(merged))
 
-    def __init__(self, settings: dict):
+    def __init__(self, settings: dict, plain: TextEncoder):
+        self._plain = plain
         unprinted = sorted(set(range(256)) - set(PRINTED_BYTES))
         to_byte = {0x100 + place: byte for place, byte in enumerate(unprinted)}
         added = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -97,7 +105,12 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         words, bounds = self._cut(texts)
         words = words.dictionary_encode()
-        ids = self._encode_distinct(words.dictionary).take(words.indices)
+        try:
+            distinct = self._encode_distinct(words.dictionary)
+        except ValueError:
+            # The pattern matcher of tiktoken runs out of stack on a million blanks in a row.
+            distinct = self._plain.encode(words.dictionary)
+        ids = distinct.take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:

@@ -56,6 +56,12 @@ def test_every_character_is_split_and_merged_as_the_tokenizer_does(encoder, plai
     assert encoder.encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
 
 
+@pytest.mark.parametrize("run", [" ", "x"], ids=["blanks", "letters"])
+def test_a_run_of_over_a_million_equal_characters_is_encoded_whole(encoder, plain_ids, run):
+    texts = [f"{prose(1)}{run * 1_100_000}end <|endoftext|>", "", prose(2)]
+    assert encoder.encode(pa.array(texts)).to_pylist() == list(map(plain_ids, texts))
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     encoder, text = encoder_for(definition), "Two  Words"
