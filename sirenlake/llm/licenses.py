@@ -11,6 +11,7 @@ a run of digits, ASCII letters and characters outside ASCII. A match starts and
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -156,16 +157,25 @@ def _verified(notice: Notice, spaced: str, expected_starts: set[int]) -> list[_H
     """The best matches of a notice around the places where its seeds say that it would start."""
     reach, hits = notice.max_edits + 1, set()
     for start in expected_starts:
-        window = max(start - reach, 0), start + len(notice.phrase) + reach
-        for edits in range(notice.max_edits, -1, -1):
-            pattern = f" ((?! )(?:{regex.escape(notice.phrase)}){{e<={edits}}}(?<! )) "
-            found = list(regex.compile(pattern).finditer(spaced, *window, overlapped=True))
-            if not found:
-                break
-            hits.update(_Hit(edits, *match.span(1)) for match in found)
+        first = max(start - reach, 0)
+        found = _hits_in(spaced[first : start + len(notice.phrase) + reach], notice)
+        hits.update(_Hit(hit.edits, first + hit.start, first + hit.end) for hit in found)
     best, taken = [], set()
     for hit in sorted(hits):
         if hit.edits == 0 or taken.isdisjoint(range(hit.start, hit.end)):
             best.append(hit)
             taken.update(range(hit.start, hit.end))
     return best
+
+
+@lru_cache(maxsize=2**14)
+def _hits_in(window: str, notice: Notice) -> tuple[_Hit, ...]:
+    """All matches in a short stretch of text. Notices are boilerplate, so most stretches recur."""
+    hits = []
+    for edits in range(notice.max_edits, -1, -1):
+        pattern = f" ((?! )(?:{regex.escape(notice.phrase)}){{e<={edits}}}(?<! )) "
+        found = list(regex.finditer(pattern, window, overlapped=True))
+        if not found:
+            break
+        hits.extend(_Hit(edits, *match.span(1)) for match in found)
+    return tuple(hits)

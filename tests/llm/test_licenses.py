@@ -44,6 +44,11 @@ def test_notices_are_found_with_their_edits_and_spans(text, expected):
     assert matches(text) == expected
 
 
+def test_each_repeat_of_a_notice_is_reported_at_its_own_place():
+    expected = [("gpl", 1, 4 * no + 1, "General Public Licence") for no in range(20_000)]
+    assert matches("GNU General Public Licence. " * 20_000, [NOTICES[3]]) == expected
+
+
 def test_a_notice_inside_a_longer_one_is_reported_too():
     assert [label for label, *_ in matches("Lesser General Public License")] == ["lgpl", "gpl"]
 
