@@ -34,6 +34,8 @@ from pyspark.sql.types import StructType
 from sirenlake.llm.arrays import SortedHashes, mix, owners, places, previous, runs, sums
 from sirenlake.llm.batches import whole_text
 from sirenlake.llm.words import Words, word_count
+from sirenlake.operators.joins import broadcast_if_small
+from sirenlake.sources.storage import stored
 
 ORDER = 3
 BACKOFF = 0.4
@@ -42,6 +44,9 @@ WORDS_PER_BLOCK = 750_000
 BYTES_PER_BLOCK = 16 * 2**20
 GRAMS_PER_PARTITION = 3_000_000
 
+# The repeats of a row are a flood if together they would fill more than this share of a block.
+FLOOD_SHARE = 0.25
+
 # Hashes are as long as it takes for only this share of the n-grams to be confused with another.
 CONFUSED_SHARE = 1e-5
 KEY_BITS = range(48, 64)
@@ -86,7 +91,7 @@ def count_ngrams(
     corpus: DataFrame, order: int = ORDER, words_per_block: int = WORDS_PER_BLOCK
 ) -> CountTable:
     """The counts of all n-grams of up to ``order`` words. Store the rows to use them again."""
-    blocks, words = _deal(corpus, words_per_block)
+    blocks, words = deal(corpus, words_per_block)
     layout = _layout(corpus, order, words)
     return CountTable(_add_up(_explode(blocks, layout), least_count=1), layout)
 
@@ -98,7 +103,7 @@ def score(docs: DataFrame, table: CountTable, words_per_block: int = WORDS_PER_B
     without words. ``n_backed_off`` words gave up some context, and ``n_unseen`` are not in the
     corpus at all; these score as a word seen once, backed off once more.
     """
-    blocks, _ = _deal(docs, words_per_block)
+    blocks, _ = deal(docs, words_per_block)
     return _score(blocks, _explode(blocks, table.layout), table, is_own_corpus=False)
 
 
@@ -106,7 +111,7 @@ def score_against_others(
     docs: DataFrame, order: int = ORDER, words_per_block: int = WORDS_PER_BLOCK
 ) -> DataFrame:
     """``score`` for each row under the counts of all the other rows."""
-    blocks, words = _deal(docs, words_per_block)
+    blocks, words = deal(docs, words_per_block)
     layout = _layout(docs, order, words)
     grams = _explode(blocks, layout)
     # An n-gram that occurs once is in no other row, just like one that the table lacks.
@@ -114,23 +119,53 @@ def score_against_others(
     return _score(blocks, grams, table, is_own_corpus=True)
 
 
+def deal(docs: DataFrame, words_per_block: int = WORDS_PER_BLOCK) -> tuple[DataFrame, int]:
+    """Each row's ``doc_id``, ``text`` and ``block``, and the number of words in all.
+
+    A hash of id and text picks the block. Floods, which that would keep together, are spread too.
+    """
+    texts = docs.select("doc_id", whole_text()).withColumn("draw", F.xxhash64("doc_id", "text"))
+    sized = texts.select("draw", F.lit(1), word_count(F.col("text")), F.octet_length("text"))
+    measures = "rows", "words", "bytes"
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in measures]
+    sizes = stored(sized.toDF("draw", *measures).groupBy("draw").agg(*totals))
+
+    rows, words, size = map(F.col, measures)
+    load = F.greatest((rows + words) / words_per_block, size / BYTES_PER_BLOCK)
+    is_flood = (rows > 1) & (load > FLOOD_SHARE)
+    floods = F.count_if(is_flood).alias("floods")
+    whole = sizes.agg(*totals, floods).withColumn("load", load).first()
+    if whole.floods:
+        texts = _redraw_floods(texts, sizes.where(is_flood).select("draw"))
+    blocks = max(math.ceil(whole.load), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt = texts.select("doc_id", "text", F.pmod("draw", blocks).alias("block"))
+    return dealt.repartition("block"), whole.words
+
+
+def _redraw_floods(texts: DataFrame, floods: DataFrame) -> DataFrame:
+    """Give each repeat of a flood a ``draw`` of its own, which a task run again gives it too.
+
+    Repeats are counted where they lie and then made anew from their numbers, a range per task.
+    """
+    floods, count, first = broadcast_if_small(floods), F.col("count"), F.col("first")
+    step = F.ceil(F.sqrt(count))
+    repeats = (
+        texts.join(floods, "draw", "left_semi")
+        .groupBy(texts.columns)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), count, step)))
+        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "draw", "first")
+        .withColumn("repeat", F.explode(F.sequence(first, F.least(first + step - 1, count))))
+        .select("doc_id", "text", F.xxhash64("draw", "repeat").alias("draw"))
+    )
+    return texts.join(floods, "draw", "left_anti").unionByName(repeats)
+
+
 def _layout(corpus: DataFrame, order: int, words: int) -> Layout:
     busy_cluster = order * words // corpus.sparkSession.sparkContext.defaultParallelism + 1
     return Layout(order, words, min(GRAMS_PER_PARTITION, busy_cluster))
 
 
-def _deal(docs: DataFrame, words_per_block: int) -> tuple[DataFrame, int]:
-    """The rows with their ``block``, and the number of words in all."""
-    texts = docs.select("doc_id", whole_text())
-    sizes = texts.select(word_count(F.col("text")), F.octet_length("text")).toDF("words", "bytes")
-    totals = F.count("*"), F.sum("words"), F.sum("bytes")
-    rows, words, size = sizes.agg(*map(F.zeroifnull, totals)).first()
-    parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max((rows + words) / words_per_block, size / BYTES_PER_BLOCK, parallelism))
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
-    return dealt.repartition("block"), words
-
-
 def _explode(blocks: DataFrame, layout: Layout) -> DataFrame:
     """Per ``block`` and ``partition``: the distinct ``keys`` and their ``counts`` in the block."""
 

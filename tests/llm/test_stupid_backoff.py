@@ -69,6 +69,18 @@ def test_rows_are_scored_under_another_corpus(spark, known):
     assert_same_rows(stupid_backoff.score(documents(spark, ROWS), table).collect(), expected)
 
 
+def test_floods_of_one_row_are_spread_over_the_blocks_and_each_repeat_is_scored(spark):
+    rows = [*ROWS[:80], *[(None, prose(1, 20))] * 1500, *[(7, None)] * 5000]
+    docs, corpus = documents(spark, rows), corpus_counts(rows, 3)
+    loads = Counter()
+    for _, text, block in stupid_backoff.deal(docs, words_per_block=2000)[0].collect():
+        loads[block] += len(words_of(text)) + 1
+    assert max(loads.values()) < 3000
+
+    expected = [(row[0], *plain_scores(row[1], 3, corpus, ngram_counts(row[1], 3))) for row in rows]
+    assert_same_rows(stupid_backoff.score_against_others(docs, 3, 2000).collect(), expected)
+
+
 def test_texts_and_ngrams_are_shuffled_once_and_nothing_is_broadcast(spark):
     scores = stupid_backoff.score_against_others(documents(spark, ROWS[:20]))
     scores.collect()
