@@ -13,6 +13,11 @@ A block names an n-gram once, so a frequent one is no hot key. One shuffled row
 of a block and partition, sorted and as compressed differences. They take about four bytes each that
 way, where a row apiece would make the shuffle several times larger than the corpus.
 
+Blocks and partitions both grow with the corpus, so such runs would grow in number with its square.
+No task therefore sends more than ``max_fan_out`` of them. If there are more partitions, a block
+sends wider runs to relays, each of which merges those of many blocks and cuts them finer. The
+counts return the same way, and the scores are the same.
+
 Words are what stands between white space, lower-cased. A null text has none. N-grams do not reach
 across documents, and repeated rows each count. Texts of any length are scored whole, ids may be
 null, other columns are left out, and no rows give no rows.
@@ -44,6 +49,9 @@ WORDS_PER_BLOCK = 750_000
 BYTES_PER_BLOCK = 16 * 2**20
 GRAMS_PER_PARTITION = 3_000_000
 
+# With more runs than this a block's would be so short that handling them costs more than a relay.
+MAX_FAN_OUT = 2048
+
 # The repeats of a row are a flood if together they would fill more than this share of a block.
 FLOOD_SHARE = 0.25
 
@@ -52,6 +60,8 @@ CONFUSED_SHARE = 1e-5
 KEY_BITS = range(48, 64)
 
 SCORES = "n_words long, log10_score double, perplexity double, n_backed_off long, n_unseen long"
+RUN = "block long, partition long, keys binary, counts binary"
+ANSWER = "block long, partition long, counts binary"
 
 
 @dataclass(frozen=True)
@@ -61,6 +71,11 @@ class Layout:
     order: int
     words: int
     grams_per_partition: int = GRAMS_PER_PARTITION
+    max_fan_out: int = MAX_FAN_OUT
+
+    def __post_init__(self):
+        if self.max_fan_out < 2:
+            raise ValueError("max_fan_out must be 2 or more")
 
     @property
     def key_bits(self) -> int:
@@ -68,10 +83,23 @@ class Layout:
         return min(max(needed, KEY_BITS[0]), KEY_BITS[-1])
 
     @property
-    def partition_width(self) -> int:
-        """The number of possible hashes in a partition."""
-        partitions = math.ceil(self.order * self.words / self.grams_per_partition) or 1
-        return 2**self.key_bits // partitions + 1
+    def partitions(self) -> int:
+        return math.ceil(self.order * self.words / self.grams_per_partition) or 1
+
+    @property
+    def legs(self) -> int:
+        """How many shuffles take an n-gram from its block to its partition."""
+        return math.ceil(math.log2(self.partitions) / math.log2(self.max_fan_out)) or 1
+
+    @property
+    def fan_out(self) -> int:
+        return math.ceil(self.partitions ** (1 / self.legs))
+
+    @property
+    def widths(self) -> list[int]:
+        """The number of possible hashes in a run of each leg. The last is that of a partition."""
+        last = 2**self.key_bits // self.partitions + 1
+        return [last * self.fan_out**later for later in reversed(range(self.legs))]
 
     def keys(self, words: Words) -> list[np.ndarray]:
         """For each n, the hashes of all whole n-grams in the order of their last words."""
@@ -88,12 +116,15 @@ class CountTable:
 
 
 def count_ngrams(
-    corpus: DataFrame, order: int = ORDER, words_per_block: int = WORDS_PER_BLOCK
+    corpus: DataFrame,
+    order: int = ORDER,
+    words_per_block: int = WORDS_PER_BLOCK,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> CountTable:
     """The counts of all n-grams of up to ``order`` words. Store the rows to use them again."""
     blocks, words = deal(corpus, words_per_block)
-    layout = _layout(corpus, order, words)
-    return CountTable(_add_up(_explode(blocks, layout), least_count=1), layout)
+    layout = _layout(corpus, order, words, max_fan_out)
+    return CountTable(_add_up(_explode(blocks, layout)[-1], least_count=1), layout)
 
 
 def score(docs: DataFrame, table: CountTable, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
@@ -108,15 +139,18 @@ def score(docs: DataFrame, table: CountTable, words_per_block: int = WORDS_PER_B
 
 
 def score_against_others(
-    docs: DataFrame, order: int = ORDER, words_per_block: int = WORDS_PER_BLOCK
+    docs: DataFrame,
+    order: int = ORDER,
+    words_per_block: int = WORDS_PER_BLOCK,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """``score`` for each row under the counts of all the other rows."""
     blocks, words = deal(docs, words_per_block)
-    layout = _layout(docs, order, words)
-    grams = _explode(blocks, layout)
+    layout = _layout(docs, order, words, max_fan_out)
+    legs = _explode(blocks, layout)
     # An n-gram that occurs once is in no other row, just like one that the table lacks.
-    table = CountTable(_add_up(grams, least_count=2), layout)
-    return _score(blocks, grams, table, is_own_corpus=True)
+    table = CountTable(_add_up(legs[-1], least_count=2), layout)
+    return _score(blocks, legs, table, is_own_corpus=True)
 
 
 def deal(docs: DataFrame, words_per_block: int = WORDS_PER_BLOCK) -> tuple[DataFrame, int]:
@@ -161,42 +195,55 @@ def _redraw_floods(texts: DataFrame, floods: DataFrame) -> DataFrame:
     return texts.join(floods, "draw", "left_anti").unionByName(repeats)
 
 
-def _layout(corpus: DataFrame, order: int, words: int) -> Layout:
+def _layout(corpus: DataFrame, order: int, words: int, max_fan_out: int) -> Layout:
     busy_cluster = order * words // corpus.sparkSession.sparkContext.defaultParallelism + 1
-    return Layout(order, words, min(GRAMS_PER_PARTITION, busy_cluster))
+    return Layout(order, words, min(GRAMS_PER_PARTITION, busy_cluster), max_fan_out)
+
 
+def _explode(blocks: DataFrame, layout: Layout) -> list[DataFrame]:
+    """The runs of each leg: per ``block`` and ``partition``, distinct ``keys`` and ``counts``.
 
-def _explode(blocks: DataFrame, layout: Layout) -> DataFrame:
-    """Per ``block`` and ``partition``: the distinct ``keys`` and their ``counts`` in the block."""
+    On the next leg, a ``relay`` stands for all its blocks as if they were one.
+    """
+    widest, *finer = layout.widths
 
     def explode(block: pa.Table) -> pa.Table:
         every = np.sort(np.concatenate(layout.keys(_words_of(block))))
         bounds = runs(every)
-        keys, counts = every[bounds[:-1]], np.diff(bounds)
-        partition = (keys // layout.partition_width).view(np.int64)
-        parts = [slice(*ends) for ends in pairwise(runs(partition))]
-        return pa.table(
-            {
-                "block": pa.repeat(block["block"][0], len(parts)),
-                "partition": partition[[part.start for part in parts]],
-                "keys": pa.array([_pack_sorted(keys[part]) for part in parts], pa.binary()),
-                "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
-            }
-        )
-
-    schema = "block long, partition long, keys binary, counts binary"
-    return blocks.groupBy("block").applyInArrow(explode, schema).repartition("partition")
+        return _cut(block["block"][0], every[bounds[:-1]], np.diff(bounds), widest)
+
+    grams, legs = blocks.groupBy("block").applyInArrow(explode, RUN), []
+    relay = F.expr(f"block div {layout.fan_out}")
+    for width in finer:
+        legs.append(grams.withColumn("relay", relay).repartition("relay", "partition"))
+        grams = _pass_on(legs[-1], width)
+    return [*legs, grams.repartition("partition")]
+
+
+def _pass_on(leg: DataFrame, width: int) -> DataFrame:
+    def pass_on(rows: pa.Table) -> pa.Table:
+        return _cut(rows["relay"][0], *_merged(rows), width)
+
+    return leg.groupBy("relay", "partition").applyInArrow(pass_on, RUN)
+
+
+def _pass_back(leg: DataFrame, answers: DataFrame, fan_out: int) -> DataFrame:
+    """The answers to the runs of a leg, from the answers to what their relays passed on."""
+
+    def pass_back(asked: pa.Table, answered: pa.Table) -> pa.Table:
+        keys = np.sort(np.concatenate([_unpack_sorted(packed) for packed in asked["keys"]]))
+        return _answer(asked, SortedHashes(keys[runs(keys)[:-1]], _counts_in_order(answered)))
+
+    wider = answers.withColumn("wider", F.expr(f"partition div {fan_out}"))
+    both = leg.groupBy("relay", "partition").cogroup(wider.groupBy("block", "wider"))
+    return both.applyInArrow(pass_back, ANSWER)
 
 
 def _add_up(grams: DataFrame, least_count: int) -> DataFrame:
     def add_up(rows: pa.Table) -> pa.Table:
-        keys = np.concatenate([_unpack_sorted(packed) for packed in rows["keys"]])
-        order = np.argsort(keys)
-        keys = keys[order]
-        bounds = runs(keys)
-        counts = sums(np.concatenate([_unpack(packed) for packed in rows["counts"]])[order], bounds)
+        keys, counts = _merged(rows)
         kept = np.flatnonzero(counts >= least_count)
-        packed = {"keys": [_pack_sorted(keys[bounds[kept]])], "counts": [_pack(counts[kept])]}
+        packed = {"keys": [_pack_sorted(keys[kept])], "counts": [_pack(counts[kept])]}
         return pa.table({"partition": rows["partition"][:1], **packed})
 
     schema = "partition long, keys binary, counts binary"
@@ -204,7 +251,7 @@ def _add_up(grams: DataFrame, least_count: int) -> DataFrame:
 
 
 def _score(
-    blocks: DataFrame, grams: DataFrame, table: CountTable, is_own_corpus: bool
+    blocks: DataFrame, legs: list[DataFrame], table: CountTable, is_own_corpus: bool
 ) -> DataFrame:
     layout = table.layout
 
@@ -212,23 +259,57 @@ def _score(
         counts = SortedHashes(*np.empty((2, 0), np.uint64))
         if len(known):
             counts = SortedHashes(_unpack_sorted(known["keys"][0]), _unpack(known["counts"][0]))
-        found = [_pack(counts.get(_unpack_sorted(keys), 0)) for keys in asked["keys"]]
-        answers = asked.select(["block", "partition"])
-        return answers.append_column("counts", pa.array(found, pa.binary()))
+        return _answer(asked, counts)
 
     def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-        packed = answers.sort_by("partition")["counts"]
-        counts = np.concatenate([np.empty(0, np.uint64), *map(_unpack, packed)]).view(np.int64)
+        counts = _counts_in_order(answers)
         scores = _document_scores(_words_of(block), counts, layout, is_own_corpus)
         return pa.table({"doc_id": block["doc_id"], **scores})
 
-    joined = grams.groupBy("partition").cogroup(table.rows.groupBy("partition"))
-    answers = joined.applyInArrow(look_up, "block long, partition long, counts binary")
+    joined = legs[-1].groupBy("partition").cogroup(table.rows.groupBy("partition"))
+    answers = joined.applyInArrow(look_up, ANSWER)
+    for leg in reversed(legs[:-1]):
+        answers = _pass_back(leg, answers, layout.fan_out)
     schema = StructType([blocks.schema["doc_id"], *StructType.fromDDL(SCORES)])
     answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return answered.applyInArrow(score_block, schema)
 
 
+def _cut(block: pa.Scalar, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """Sorted keys and their counts, as one run for each range of so many hashes."""
+    partition = (keys // width).view(np.int64)
+    parts = [slice(*ends) for ends in pairwise(runs(partition))]
+    return pa.table(
+        {
+            "block": pa.repeat(block, len(parts)),
+            "partition": partition[[part.start for part in parts]],
+            "keys": pa.array([_pack_sorted(keys[part]) for part in parts], pa.binary()),
+            "counts": pa.array([_pack(counts[part]) for part in parts], pa.binary()),
+        }
+    )
+
+
+def _merged(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some runs in order, and the sums of their counts."""
+    keys = np.concatenate([_unpack_sorted(packed) for packed in rows["keys"]])
+    order = np.argsort(keys)
+    keys = keys[order]
+    bounds = runs(keys)
+    counts = sums(np.concatenate([_unpack(packed) for packed in rows["counts"]])[order], bounds)
+    return keys[bounds[:-1]], counts
+
+
+def _answer(asked: pa.Table, counts: SortedHashes) -> pa.Table:
+    found = [_pack(counts.get(_unpack_sorted(keys), 0)) for keys in asked["keys"]]
+    addresses = asked.select(["block", "partition"])
+    return addresses.append_column("counts", pa.array(found, pa.binary()))
+
+
+def _counts_in_order(answers: pa.Table) -> np.ndarray:
+    packed = answers.sort_by("partition")["counts"]
+    return np.concatenate([np.empty(0, np.uint64), *map(_unpack, packed)]).view(np.int64)
+
+
 def _document_scores(
     words: Words, corpus_counts: np.ndarray, layout: Layout, is_own_corpus: bool
 ) -> dict:

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -51,24 +52,38 @@ def test_a_score_worked_by_hand(spark):
     assert (scored.n_words, scored.n_backed_off, scored.n_unseen) == (6, 3, 1)
 
 
-@pytest.mark.parametrize(("order", "words_per_block"), [(3, 10**6), (5, 2000)])
-def test_each_row_is_scored_under_the_counts_of_all_others(spark, order, words_per_block):
+@pytest.mark.parametrize(
+    ("order", "sizes"),
+    [(3, [10**6]), (5, [2000]), (3, [2000, 2])],
+    ids=["large blocks", "small blocks", "two relays"],
+)
+def test_each_row_is_scored_under_the_counts_of_all_others(spark, order, sizes):
     corpus = corpus_counts(ROWS, order)
     expected = [
         (doc_id, *plain_scores(text, order, corpus, ngram_counts(text, order)))
         for doc_id, text, *_ in ROWS
     ]
-    found = stupid_backoff.score_against_others(documents(spark, ROWS), order, words_per_block)
+    found = stupid_backoff.score_against_others(documents(spark, ROWS), order, *sizes)
     assert_same_rows(found.collect(), expected)
 
 
-@pytest.mark.parametrize("known", [ROWS[:60], []], ids=["some", "none"])
-def test_rows_are_scored_under_another_corpus(spark, known):
-    corpus, table = corpus_counts(known, 3), stupid_backoff.count_ngrams(documents(spark, known))
+@pytest.mark.parametrize(
+    ("known", "fan_out"), [(ROWS[:60], 99), (ROWS[:60], 3), ([], 99)], ids=["some", "relay", "none"]
+)
+def test_rows_are_scored_under_another_corpus(spark, known, fan_out):
+    corpus = corpus_counts(known, 3)
+    table = stupid_backoff.count_ngrams(documents(spark, known), max_fan_out=fan_out)
     expected = [(doc_id, *plain_scores(text, 3, corpus, Counter())) for doc_id, text, *_ in ROWS]
     assert_same_rows(stupid_backoff.score(documents(spark, ROWS), table).collect(), expected)
 
 
+@pytest.mark.parametrize(("words", "legs"), [(0, 1), (10**9, 1), (10**10, 2), (3 * 10**13, 3)])
+def test_no_task_sends_more_runs_than_allowed_however_large_the_corpus(words, legs):
+    layout = stupid_backoff.Layout(3, words)
+    cuts = [wide / narrow for wide, narrow in pairwise([2**layout.key_bits, *layout.widths])]
+    assert len(cuts) == legs and max(cuts) <= stupid_backoff.MAX_FAN_OUT
+
+
 def test_floods_of_one_row_are_spread_over_the_blocks_and_each_repeat_is_scored(spark):
     rows = [*ROWS[:80], *[(None, prose(1, 20))] * 1500, *[(7, None)] * 5000]
     docs, corpus = documents(spark, rows), corpus_counts(rows, 3)
