@@ -6,7 +6,6 @@ an overfull one lets more rows through to the exact step that follows, and chang
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,9 @@ PROBES = 6
 MAX_FILTER_BYTES = 64 * 2**20
 KEYS_PER_SHARD = 2**23
 
+# A shard probes and adds this many keys at once, however short the runs in which they arrive.
+KEYS_PER_STEP = 2**12
+
 
 class BloomFilter:
     """Sets all the bits of a key in one 64-bit word, so a probe costs one memory access."""
@@ -64,30 +66,24 @@ def possible_repeats(keys: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) -> D
     def pack(batches):
         for batch in batches:
             distinct, counts = np.unique(batch["key"].to_numpy(), return_counts=True)
-            order = np.argsort(distinct % shards)
-            distinct, counts = distinct[order], counts[order]
-            parts = [slice(*ends) for ends in pairwise(runs(distinct % shards))]
-            lists = pa.list_(pa.int64())
-            yield pa.record_batch(
-                {
-                    "shard": pa.array([distinct[part.start] % shards for part in parts], "int64"),
-                    "met": pa.array([distinct[part] for part in parts], lists),
-                    "twice": pa.array([distinct[part][counts[part] > 1] for part in parts], lists),
-                }
-            )
+            met = np.repeat(distinct, np.minimum(counts, 2))
+            met = met[np.argsort(met % shards)]
+            bounds = runs(met % shards)
+            by_shard = pa.ListArray.from_arrays(bounds, met)
+            yield pa.record_batch({"shard": met[bounds[:-1]] % shards, "met": by_shard})
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, repeats = BloomFilter(np.zeros(words, np.int64)), np.empty(0, np.int64)
         for batch in batches:
-            found = [repeats, batch["twice"].flatten().to_numpy()]
-            for run in batch["met"]:
-                met = run.values.to_numpy()
-                found.append(met[seen.might_contain(met)])
+            arrived, found = batch["met"].flatten().to_numpy(), [repeats]
+            for start in range(0, len(arrived), KEYS_PER_STEP):
+                met, counts = np.unique(arrived[start : start + KEYS_PER_STEP], return_counts=True)
+                found.append(met[seen.might_contain(met) | (counts > 1)])
                 seen.add(met)
             repeats = np.unique(np.concatenate(found))
         yield pa.record_batch({"key": repeats})
 
-    packed = keys.select("key").mapInArrow(pack, "shard long, met array<long>, twice array<long>")
+    packed = keys.select("key").mapInArrow(pack, "shard long, met array<long>")
     return packed.groupBy("shard").applyInArrow(sift, "key long")
 
 
