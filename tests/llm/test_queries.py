@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sirenlake.llm import queries, queries_sql
+from sirenlake.llm import language_id, queries, queries_sql
 from sirenlake.llm.tables import SCHEMAS, load
 from sirenlake.sources.storage import stored
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose
@@ -82,6 +82,14 @@ def test_held_out_languages_are_predicted(spark, result, corpus_dir):
     assert share(both, "(lang_pred = 'und') = (text is null) and score between 0 and 1") == 1
 
 
+def test_a_language_left_out_of_training_is_rejected_in_spite_of_its_script(spark, corpus_dir):
+    docs = load(spark, corpus_dir, "documents").dropna(subset=["text", "lang"])
+    identifier = language_id.train(docs.where("doc_id % 2 = 0 and lang != 'fr'"))
+    judged = stored(identifier.identify(docs.where("doc_id % 2 = 1")).join(docs, "doc_id"))
+    assert share(judged.where("lang = 'fr'"), "rejected") >= 0.95
+    assert share(judged.where("lang != 'fr'"), "rejected") <= 0.02
+
+
 def test_packing_comes_within_a_percent_of_the_bound(result):
     totals = F.count_distinct("sequence_id"), F.sum("length"), F.count_distinct("doc_id")
     sequences, tokens, packed = result(queries.packed_pieces).agg(*totals).first()
