@@ -8,7 +8,8 @@ The formulas are those of Chen and Goodman, "An Empirical Study of Smoothing Tec
 Modeling" (1998): ``P(s | context) = weight(context s) + backoff(context) P(s | shorter context)``.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,17 +19,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenlake.llm import shards
 from sirenlake.llm.arrays import SortedHashes, mix, previous, sums
-from sirenlake.llm.batches import map_texts
+from sirenlake.llm.batches import map_texts, measure_texts
+from sirenlake.llm.stupid_backoff import WORDS_PER_BLOCK
 from sirenlake.operators.joins import measure
 from sirenlake.sources.storage import stored
 
+# So many n-grams are held in one place. A model with more is sharded, and gives the same scores.
 MAX_GRAMS = 2**21
 
 # The discounts of the counts 1, 2 and 3 or more, where the counts are too few to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 Symbolizer = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+ModelMeasure = Callable[[pa.RecordBatch, "KneserNeyModel"], Mapping[str, object]]
 
 
 @dataclass(frozen=True)
@@ -64,6 +69,20 @@ class KneserNeyModel:
     weights: SortedHashes
     backoffs: SortedHashes
 
+    def measure_texts(
+        self,
+        texts: DataFrame,
+        measure: ModelMeasure,
+        schema: str,
+        languages: np.ndarray | None = None,
+    ) -> DataFrame:
+        """Replace ``text`` with the columns of ``schema``, which ``measure`` gives for each slice.
+
+        It gets a model that can score the slice in the ``languages``, or else in its ``language``.
+        """
+        by = "language" if languages is None else None
+        return measure_texts(texts, lambda batch: measure(batch, self), schema, by)
+
     def cross_entropies(
         self, languages: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
@@ -81,10 +100,45 @@ class KneserNeyModel:
         context_of, contexts = pd.factorize(grams >> self.grams.bits)
         shorter = self.probabilities(languages, suffixes, order - 1)
         weights = self.weights.get(_keys(languages[:, None], order, grams), 0.0)
-        backoffs = self.backoffs.get(_keys(languages[:, None], order, contexts), 1.0)
+        backoffs = self.backoffs.get(_context_keys(languages[:, None], order, contexts), 1.0)
         return weights + backoffs[:, context_of] * shorter[:, suffix_of]
 
 
+@dataclass(frozen=True)
+class ShardedModel:
+    """A model too large to broadcast. Each block of texts fetches the part that it needs."""
+
+    grams: Grams
+    symbolize: Symbolizer
+    table: shards.ShardedHashes
+
+    def measure_texts(
+        self,
+        texts: DataFrame,
+        measure: ModelMeasure,
+        schema: str,
+        languages: np.ndarray | None = None,
+    ) -> DataFrame:
+        """``KneserNeyModel.measure_texts``, by a join."""
+        grams, symbolize = self.grams, self.symbolize
+
+        def keys_of(batch):
+            wanted = (batch["language"].to_numpy()[:1] if languages is None else languages)[:, None]
+            found, keys = grams.ending_at(*symbolize(batch)), []
+            for order in range(grams.order, 0, -1):
+                found = pd.unique(found & grams.mask(order))
+                contexts = pd.unique(found >> grams.bits)
+                keys += [_keys(wanted, order, found), _context_keys(wanted, order, contexts)]
+            return np.concatenate(keys, axis=None)
+
+        def measure_with(batch, part):
+            return measure(batch, KneserNeyModel(grams, part, part))
+
+        by, models = ("language", 1) if languages is None else (None, len(languages))
+        blocks, _ = shards.in_blocks(texts, math.ceil(WORDS_PER_BLOCK / models))
+        return self.table.measure_blocks(blocks, keys_of, measure_with, schema, by)
+
+
 def train(
     texts: DataFrame,
     symbolize: Symbolizer,
@@ -92,31 +146,26 @@ def train(
     modified: bool,
     max_grams: int = MAX_GRAMS,
     least_count: int = 1,
-) -> KneserNeyModel:
+) -> KneserNeyModel | ShardedModel:
     """Estimate a model from every n-gram of every row with a ``language`` and a ``text``.
 
     ``symbolize`` gives the symbols and bounds of rows of one language. Interpolated Kneser-Ney has
     one discount per order, and the ``modified`` kind has three.
 
-    The model stores at most ``max_grams`` n-grams, whatever the corpus. Each language and order has
-    an equal part of that room. If it needs more, it keeps the n-grams that make up at least one
-    part in so many of its text. The probability of the others goes to their back-off weights, and
-    so does that of n-grams which occur fewer than ``least_count`` times.
+    The model stores every n-gram that occurs ``least_count`` times or more, whatever the size of
+    the corpus; the probability of the others goes to their back-off weights. Up to ``max_grams``
+    n-grams are broadcast. More are sharded by their hashes, which changes no probability.
     """
     longest = count_by_language(texts, lambda batch: grams.ending_at(*symbolize(batch)), "gram")
     counts = _all_orders(longest, grams)
-    room = max_grams // (grams.order * (counts.select("language").distinct().count() or 1))
-    least = F.when(F.count("*") > room, F.sum("occurrences") / max(room, 0.5)).otherwise(0)
-    orders = counts.groupBy("language", "order").agg(
-        _discounts(modified).alias("discounts"), least.alias("least")
-    )
+    orders = counts.groupBy("language", "order").agg(_discounts(modified).alias("discounts"))
 
     context = Window.partitionBy("language", "order", F.shiftright("gram", grams.bits))
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
-    is_kept = F.col("occurrences") >= F.greatest("least", F.lit(least_count))
+    is_kept = F.col("occurrences") >= least_count
     kept = F.when(is_kept, F.col("count") - discount)
     total = F.sum("count").over(context)
-    estimates = (
+    estimates = stored(
         measure(orders)
         .joined_to(counts, ["language", "order"])
         .select(
@@ -128,12 +177,16 @@ def train(
         )
         .where(F.isnotnull("weight"))
     )
-    language, order, gram, weight, backoff = (c.to_numpy() for c in estimates.toArrow().columns)
-    return KneserNeyModel(
-        grams,
-        SortedHashes.of(_keys(language, order, gram), weight.astype(np.float32)),
-        SortedHashes.of(_keys(language, order, gram >> grams.bits), backoff.astype(np.float32)),
-    )
+    if (size := estimates.count()) <= max_grams:
+        return KneserNeyModel(grams, *_weights_and_backoffs(estimates.toArrow(), grams))
+
+    def entries_of(batches):
+        for table in (table for batch in batches for table in _weights_and_backoffs(batch, grams)):
+            yield pa.record_batch({"key": table.keys.view(np.int64), "value": table.values})
+
+    entries = estimates.mapInArrow(entries_of, "key long, value float")
+    table = shards.ShardedHashes.of(entries, math.ceil(size / max_grams))
+    return ShardedModel(grams, symbolize, table)
 
 
 def language_number() -> Column:
@@ -159,6 +212,22 @@ def _keys(language: np.ndarray, order: np.ndarray | int, gram: np.ndarray) -> np
     return mix(gram) ^ mix(mix(language) + np.uint64(order))
 
 
+def _context_keys(language: np.ndarray, order: np.ndarray | int, context: np.ndarray) -> np.ndarray:
+    """These differ from the keys of n-grams, so that both can share a table."""
+    return ~_keys(language, order, context)
+
+
+def _weights_and_backoffs(
+    estimates: pa.Table | pa.RecordBatch, grams: Grams
+) -> tuple[SortedHashes, SortedHashes]:
+    language, order, gram, weight, backoff = (column.to_numpy() for column in estimates.columns)
+    contexts = _context_keys(language, order, gram >> grams.bits)
+    return (
+        SortedHashes.of(_keys(language, order, gram), weight.astype(np.float32)),
+        SortedHashes.of(contexts, backoff.astype(np.float32)),
+    )
+
+
 def _all_orders(longest: DataFrame, grams: Grams) -> DataFrame:
     """Add the shorter n-grams, whose ``count`` is the number of symbols that they follow."""
     levels = [longest.withColumns({"occurrences": F.col("count"), "order": F.lit(grams.order)})]

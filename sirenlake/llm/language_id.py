@@ -4,6 +4,7 @@ A text's language is the one whose model needs the fewest bits per character for
 ignored, and every run of other characters than letters and their marks counts as one space.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm import kneser_ney
 from sirenlake.llm.arrays import as_lists, bounds_of, previous
-from sirenlake.llm.batches import measure_texts, whole_text
+from sirenlake.llm.batches import whole_text
 from sirenlake.llm.histograms import quantiles
 from sirenlake.sources.storage import stored
 
@@ -41,7 +42,7 @@ class LanguageIdentifier:
 
     names: list[str]
     numbers: np.ndarray
-    model: kneser_ney.KneserNeyModel
+    model: kneser_ney.KneserNeyModel | kneser_ney.ShardedModel
     symbol_of: np.ndarray
     limits: np.ndarray
     sharpness: float = 1.0
@@ -55,7 +56,22 @@ class LanguageIdentifier:
         null or has no letter, like every text if no language is known, is ``und`` with score 0 and
         is rejected. Repeated rows and null ids are each answered, and other columns are left out.
         """
-        return measure_texts(docs.select("doc_id", whole_text()), self._predict, PREDICTION)
+        texts = docs.select("doc_id", whole_text())
+        return self.measure_texts(texts, LanguageIdentifier._predict, PREDICTION)
+
+    def measure_texts(
+        self,
+        texts: DataFrame,
+        measure: Callable[["LanguageIdentifier", pa.RecordBatch], dict],
+        schema: str,
+    ) -> DataFrame:
+        """Measure each slice of texts with an identifier that has their n-grams at hand."""
+        bare = replace(self, model=None)
+
+        def measure_with(batch, model):
+            return measure(replace(bare, model=model), batch)
+
+        return self.model.measure_texts(texts, measure_with, schema, self.numbers)
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits per character under each language, and the evidence against each.
@@ -114,14 +130,14 @@ def train(
 def _calibrated(
     identifier: LanguageIdentifier, texts: DataFrame, false_rejections: float
 ) -> LanguageIdentifier:
-    def judge(batch):
+    def judge(identifier, batch):
         bits, evidence = identifier.cross_entropies(batch["text"])
         is_own = batch["language"].to_numpy()[:, None] == identifier.numbers
         scaled = evidence[:, :, None] * SHARPNESSES
         losses = scaled[is_own] + np.log(np.exp(-scaled).sum(axis=1))
         return {"bits": bits[is_own], "losses": as_lists(losses)}
 
-    judged = stored(measure_texts(texts, judge, "bits double, losses array<double>"))
+    judged = stored(identifier.measure_texts(texts, judge, "bits double, losses array<double>"))
     losses = judged.agg(*[F.sum(F.col("losses")[i]) for i in range(len(SHARPNESSES))]).first()
     limits = dict(quantiles(judged, "language", F.col("bits"), high=1 - false_rejections).collect())
     return replace(

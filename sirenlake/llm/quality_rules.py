@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sirenlake.llm import kneser_ney
 from sirenlake.llm.arrays import SortedHashes, mix, owners, places, runs
-from sirenlake.llm.batches import measure_texts, whole_text
+from sirenlake.llm.batches import whole_text
 from sirenlake.llm.histograms import quantiles
 from sirenlake.llm.identity import document_key, without
 from sirenlake.llm.text_statistics import STATISTICS, statistics
@@ -94,7 +94,7 @@ class QualityRules:
             corpus, symbolize, grams, modified=True, max_grams=self.max_grams, least_count=2
         )
 
-        def score(batch):
+        def score(batch, model):
             language, words = _language_of(batch), Words.of(batch["text"])
             symbols, is_empty = _symbols(common, language, words), words.per_text == 0
             bits = model.cross_entropies(language, symbols, words.bounds)[:, 0]
@@ -104,7 +104,7 @@ class QualityRules:
             }
 
         schema = f"{STATISTICS}, perplexity double, variety double"
-        return measure_texts(texts, score, schema, by="language")
+        return model.measure_texts(texts, score, schema)
 
     def _bands(self, scored: DataFrame) -> DataFrame:
         """Per language, the ``lower`` and ``upper`` perplexity and the ``least_variety``."""

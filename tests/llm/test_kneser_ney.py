@@ -18,14 +18,15 @@ def sequences_of(language: int) -> list[list[int]]:
     return [rng.choices(used, [1 / s**2 for s in used], k=length) for length in range(60)]
 
 
-def train(spark, modified: bool, max_grams: int = kneser_ney.MAX_GRAMS):
-    def symbolize(batch):
-        texts = batch["text"].to_pylist()
-        return np.array(list("".join(texts).encode()), int), bounds_of(list(map(len, texts)))
+def symbolize(batch):
+    texts = batch["text"].to_pylist()
+    return np.array(list("".join(texts).encode()), int), bounds_of(list(map(len, texts)))
 
+
+def train(spark, modified: bool, max_grams: int = kneser_ney.MAX_GRAMS, least_count: int = 1):
     rows = [{"language": n, "text": bytes(s).decode()} for n in (1, 2) for s in sequences_of(n)]
     texts = spark.createDataFrame(pa.Table.from_pylist(rows))
-    return kneser_ney.train(texts, symbolize, GRAMS, modified, max_grams)
+    return kneser_ney.train(texts, symbolize, GRAMS, modified, max_grams, least_count)
 
 
 def probabilities(model, language: int, grams: list[tuple]) -> np.ndarray:
@@ -72,9 +73,23 @@ def test_probabilities_equal_the_textbook_formulas(spark, modified):
     assert bits == pytest.approx(np.array([[0, 0], [known, np.log2(GRAMS.alphabet)]]))
 
 
-def test_a_model_with_little_room_keeps_to_it_and_still_sums_to_one(spark):
-    model = train(spark, modified=True, max_grams=180)
-    assert 0 < len(model.weights.keys) <= 180 < len(train(spark, modified=True).weights.keys)
+@pytest.mark.parametrize("least_count", [1, 2])
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, least_count):
+    def score(batch, model):
+        language = batch["language"].to_numpy()[:1]
+        return {"bits": model.cross_entropies(language, *symbolize(batch))[:, 0]}
+
+    cases = enumerate(product((1, 2, 3), [*sequences_of(1), [20, 20, 1]]))
+    rows = [{"no": no, "language": n, "text": bytes(s).decode()} for no, (n, s) in cases]
+    texts = spark.createDataFrame(pa.Table.from_pylist(rows))
+    whole, sharded = (train(spark, True, room, least_count) for room in (kneser_ney.MAX_GRAMS, 180))
+    expected, found = (m.measure_texts(texts, score, "bits double") for m in (whole, sharded))
+    assert len(whole.weights.keys) > 180 and sharded.table.rows.count() > 1
+    assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_a_model_without_its_single_ngrams_still_sums_to_one(spark):
+    model = train(spark, modified=True, least_count=2)
     for context in [(0, 0), (1, 1), (2, 9), (20, 20)]:
         following = probabilities(model, 1, [(*context, symbol) for symbol in SYMBOLS])
         assert following.sum() == pytest.approx(1, abs=1e-5) and following.min() > 0

@@ -45,6 +45,14 @@ def test_a_text_without_a_letter_is_undetermined(identify):
     assert identify([]) == []
 
 
+def test_models_too_large_to_broadcast_give_the_same_predictions(spark):
+    known = documents(spark, labelled(0, 20, 100))
+    docs = documents(spark, [*labelled(1000, 5, 30), *ODD_ROWS])
+    whole, sharded = language_id.train(known), language_id.train(known, max_grams=1000)
+    assert len(whole.model.weights.keys) > 1000
+    assert rows_of(sharded.identify(docs)) == rows_of(whole.identify(docs))
+
+
 def test_a_tie_goes_to_the_first_name_with_an_even_score(spark):
     twins = documents(spark, [(1, prose(1), "b", "web"), (2, prose(1), "a", "web")])
     predicted = language_id.train(twins).identify(twins)
