@@ -240,8 +240,12 @@ def _all_orders(longest: DataFrame, grams: Grams) -> DataFrame:
 
 
 def _discounts(modified: bool) -> Column:
-    """The discounts of the counts 1, 2 and 3 or more, from how many n-grams have each count."""
     having = {count: F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)}
+    return discounts_from(having, modified)
+
+
+def discounts_from(having: Mapping[int, Column], modified: bool) -> Column:
+    """The discounts of the counts 1, 2 and 3 or more, from how many n-grams have each count."""
     single = F.try_divide(having[1], having[1] + 2 * having[2])
 
     def discount(count: int) -> Column:

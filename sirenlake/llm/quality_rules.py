@@ -1,10 +1,13 @@
 """Quality rules: a few plain limits, and bands of n-gram perplexity for each language.
 
-The model is a modified Kneser-Ney word model, counted over the whole corpus. Common words stand for
-themselves, and every other word for its shape, such as "long, in capitals, with a comma". It thus
-learns how a language's prose is built and not what it is about, and its size does not follow the
-corpus. Lists, menus, shouting and repetition are far easier to predict than prose and fall below
-the band; jumbled or foreign text is far harder and lies above it.
+Two modified Kneser-Ney models are counted over the whole corpus. In the first, common words stand
+for themselves, and every other word for its shape, such as "long, in capitals, with a comma". It
+thus learns how a language's prose is built and not what it is about. Lists, menus, shouting and
+repetition are far easier to predict than prose and fall below the band; jumbled or foreign text is
+far harder and lies above it.
+
+Gibberish between ordinary function words has the shapes of prose. So in the second model, that of
+``word_model``, every word stands for itself, and a text must not lie above that band either.
 
 Good prose is also easy to predict if the corpus has many copies of it, and removing those is the
 work of deduplication. So a text below the band is excused if its ``variety``, the perplexity of its
@@ -24,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.llm import kneser_ney
+from sirenlake.llm import kneser_ney, word_model
 from sirenlake.llm.arrays import SortedHashes, mix, owners, places, runs
 from sirenlake.llm.batches import whole_text
 from sirenlake.llm.histograms import quantiles
@@ -40,9 +43,10 @@ MAX_COMMON_WORDS = 2**20
 @dataclass(frozen=True)
 class QualityRules:
     """A document stays if it has ``min_words``, at most ``max_repeated_percent`` of them in
-    repeated three-word windows, and a perplexity inside its language's band.
+    repeated three-word windows, a perplexity inside its language's band, and a word perplexity that
+    is not above its own band.
 
-    The band lies around the median of the distinct texts that meet the plain limits. On a log scale
+    A band lies around the median of the distinct texts that meet the plain limits. On a log scale
     it reaches ``fence`` times as far as their upper quartile, and at least a factor ``min_ratio``.
     A word is common if it is at least one in ``common_one_in`` of its language's words.
     """
@@ -57,7 +61,8 @@ class QualityRules:
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the columns of ``STATISTICS``, ``base_failed``, ``kept``,
-        ``perplexity``, the band's ``lower`` and ``upper`` ends, and ``variety``."""
+        ``perplexity``, the band's ``lower`` and ``upper`` ends, ``variety``, and the
+        ``word_perplexity`` with its limit ``word_upper``."""
         verdicts = self._verdicts(docs)
         return verdicts.select("document.doc_id", *verdicts.drop("document").columns)
 
@@ -68,19 +73,21 @@ class QualityRules:
     def _verdicts(self, docs: DataFrame) -> DataFrame:
         words, repeated = F.col("n_words"), F.col("n_repeat_words")
         failed = (words < self.min_words) | (100 * repeated > self.max_repeated_percent * words)
-        scored = stored(self._scored(docs)).withColumn("base_failed", failed)
+        texts = docs.select(document_key(), kneser_ney.language_number(), whole_text())
+        both = stored(self._scored(texts)).join(_word_perplexities(texts), ["document", "language"])
+        scored = stored(both).withColumn("base_failed", failed)
         bands = measure(self._bands(scored.where(~F.col("base_failed"))))
         perplexity = F.col("perplexity")
         too_easy = (perplexity < F.col("lower")) & (F.col("variety") < F.col("least_variety"))
-        rejected = F.col("base_failed") | too_easy | (perplexity > F.col("upper"))
+        too_hard = (perplexity > F.col("upper")) | (F.col("word_perplexity") > F.col("word_upper"))
+        rejected = F.col("base_failed") | too_easy | too_hard
         return bands.joined_to(scored, ["language"], "left").select(
-            *scored.drop("language", "perplexity", "variety").columns,
+            *scored.drop("language", "perplexity", "variety", "word_perplexity").columns,
             rejected.eqNullSafe(False).alias("kept"),
-            *["perplexity", "lower", "upper", "variety"],
+            *["perplexity", "lower", "upper", "variety", "word_perplexity", "word_upper"],
         )
 
-    def _scored(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(document_key(), kneser_ney.language_number(), whole_text())
+    def _scored(self, texts: DataFrame) -> DataFrame:
         corpus = texts.drop("document")
         common = _common_words(corpus, self.common_one_in)
 
@@ -107,22 +114,29 @@ class QualityRules:
         return model.measure_texts(texts, score, schema)
 
     def _bands(self, scored: DataFrame) -> DataFrame:
-        """Per language, the ``lower`` and ``upper`` perplexity and the ``least_variety``."""
-        measures = ["perplexity", "variety"]
+        """Per language, ``lower`` and ``upper``, the ``least_variety`` and ``word_upper``."""
+        measures = ["perplexity", "variety", "word_perplexity"]
         distinct = scored.select("language", "document.text_hash", *measures).distinct()
         values = distinct.unpivot("language", measures, "measure", "value")
         values = values.withColumn("of", F.struct("language", "measure"))
         usual = quantiles(values, "of", F.log("value"), median=0.5, quartile=0.75)
         median, least_reach = F.col("median"), F.lit(math.log(self.min_ratio))
         reach = F.greatest(self.fence * (F.col("quartile") - median), least_reach)
-        is_variety = F.col("of.measure") == "variety"
+        is_shapes, is_variety, is_words = (F.col("of.measure") == name for name in measures)
         return usual.groupBy("of.language").agg(
-            F.max(F.when(~is_variety, F.exp(median - reach))).alias("lower"),
-            F.max(F.when(~is_variety, F.exp(median + reach))).alias("upper"),
+            F.max(F.when(is_shapes, F.exp(median - reach))).alias("lower"),
+            F.max(F.when(is_shapes, F.exp(median + reach))).alias("upper"),
             F.max(F.when(is_variety, F.exp(median - reach))).alias("least_variety"),
+            F.max(F.when(is_words, F.exp(median + reach))).alias("word_upper"),
         )
 
 
+def _word_perplexities(texts: DataFrame) -> DataFrame:
+    """One row per ``document`` and ``language``, whose repeats all score the same."""
+    scored = word_model.cross_entropies(texts).groupBy("document", "language")
+    return stored(scored.agg(F.pow(2.0, F.max("word_bits")).alias("word_perplexity")))
+
+
 def _common_words(texts: DataFrame, one_in: int) -> SortedHashes:
     """The symbol of each language's common words, of which it cannot have more than ``one_in``.
 

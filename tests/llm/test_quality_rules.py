@@ -1,4 +1,7 @@
 import random
+import re
+from collections import Counter
+from string import ascii_lowercase
 
 import pytest
 
@@ -67,6 +70,24 @@ def test_monotonous_text_falls_below_the_band_and_jumble_above_it(verdict):
     assert jumbled.perplexity > jumbled.upper
 
 
+def test_prose_with_garbled_content_words_is_rejected(spark):
+    rng = random.Random(0)
+    counts = Counter(word for _, text, lang, _ in CLEAN if lang == "north" for word in text.split())
+    common = {word for word, n in counts.items() if n * RULES.common_one_in >= counts.total()}
+
+    def garbled(word: str) -> str:
+        noise = re.sub("[a-z]", lambda _: rng.choice(ascii_lowercase), word)
+        return word if word in common else noise
+
+    # Corrupted texts made up for the test: rare words keep their shapes but get random letters.
+    spoilt = {no: " ".join(map(garbled, prose(no, 150).split())) for no in range(4000, 4005)}
+    report = RULES.report(documents(spark, [*CLEAN, *spoilt.items()])).collect()
+    assert {row.doc_id for row in report if not row.kept} == spoilt.keys()
+    for row in (row for row in report if row.doc_id in spoilt):
+        assert not row.base_failed and row.lower < row.perplexity < row.upper
+        assert row.word_perplexity > row.word_upper
+
+
 def test_prose_that_is_easy_only_for_its_many_copies_stays(verdict):
     assert verdict[1000].perplexity < verdict[1000].lower and verdict[1000].kept
 
