@@ -68,9 +68,18 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds, matrix.ravel())
 
 
-def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """An Arrow column of equally long lists as a matrix."""
-    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+def as_bytes(matrix: np.ndarray) -> pa.BinaryArray:
+    """Rows of 32-bit integers as one binary value each, which Spark moves sooner than a list."""
+    bounds = np.arange(len(matrix) + 1, dtype=np.int32) * 4 * matrix.shape[1]
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(matrix.astype("<i4").tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
+
+
+def as_matrix(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """An Arrow column made by ``as_lists`` or ``as_bytes`` as a matrix."""
+    whole = pa.concat_arrays(rows.chunks if isinstance(rows, pa.ChunkedArray) else [rows])
+    if whole.type in (pa.binary(), pa.large_binary()):
+        return np.frombuffer(whole.buffers()[2], "<i4", len(whole) * width).reshape(-1, width)
     return whole.flatten().to_numpy().reshape(-1, width)
 
 

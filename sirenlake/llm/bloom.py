@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +88,10 @@ def possible_repeats(keys: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) -> D
     return packed.groupBy("shard").applyInArrow(sift, "key long")
 
 
-def membership_test(
+def broadcast_filter(
     keys: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
-) -> Callable[[Column], Column]:
-    """Broadcast a filter of the ``key`` column, as a function that tests a column of keys."""
+) -> Broadcast[BloomFilter]:
+    """A filter of the ``key`` column, for use inside tasks."""
     keys = stored(keys.select("key"))
     size = min(BloomFilter.words_for(keys.count()), max_filter_bytes // 8)
 
@@ -103,10 +104,17 @@ def membership_test(
     filled = located.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(size, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    shared = keys.sparkSession.sparkContext.broadcast(words)
+    return keys.sparkSession.sparkContext.broadcast(BloomFilter(words))
+
+
+def membership_test(
+    keys: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES
+) -> Callable[[Column], Column]:
+    """Broadcast a filter of the ``key`` column, as a function that tests a column of keys."""
+    shared = broadcast_filter(keys, max_filter_bytes)
 
     @F.arrow_udf("boolean")
     def might_contain(tested: pa.Array) -> pa.Array:
-        return pa.array(BloomFilter(shared.value).might_contain(tested.to_numpy()))
+        return pa.array(shared.value.might_contain(tested.to_numpy()))
 
     return might_contain

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenlake.llm.arrays import as_lists
+from sirenlake.llm.arrays import as_bytes
 from sirenlake.llm.batches import measure_texts, whole_text
 from sirenlake.llm.chosen_path import ChosenPath, find_candidates
 from sirenlake.llm.identity import document_key, possibly_among, text_digest, without
@@ -52,10 +52,10 @@ def _classify(docs: DataFrame, search: ChosenPath, shingle_words: int) -> DataFr
     def embed(batch):
         shingles, bounds = shingle_hashes(batch["text"], shingle_words)
         tokens = min_hashes(shingles, bounds, search.tokens, search.seed)
-        return {"has_words": np.diff(bounds) > 0, "tokens": as_lists(tokens)}
+        return {"has_words": np.diff(bounds) > 0, "tokens": as_bytes(tokens)}
 
     texts = docs.select(document_key(), text_digest(), whole_text())
-    rows = stored(measure_texts(texts, embed, "has_words boolean, tokens array<int>"))
+    rows = stored(measure_texts(texts, embed, "has_words boolean, tokens binary"))
     nodes = stored(
         rows.where("has_words")
         .groupBy("digest")

@@ -7,7 +7,7 @@ import pytest
 
 from sirenlake.llm import jaccard_join, shingles, verification
 from sirenlake.llm.arrays import as_lists, mix
-from sirenlake.llm.chosen_path import ChosenPath
+from sirenlake.llm.chosen_path import ChosenPath, find_candidates
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, words_of
 from tests.support import in_order, rows_of
 
@@ -81,6 +81,27 @@ def test_a_tight_crowd_of_most_rows_is_linked_without_comparing_it(spark, monkey
     assert rows_of(found) == in_order(expected)
 
 
+def test_splitting_large_buckets_further_does_not_read_all_sets_again(spark):
+    texts = [f"{prose(0, 80)} {prose(no, 20)}" for no in range(1, 300)]
+    tokens = shingles.min_hashes(*shingles.shingle_hashes(pa.array(texts), 5), 64, 0)
+    sets = spark.createDataFrame(pa.table({"node": range(len(texts)), "tokens": as_lists(tokens)}))
+
+    def sets_read(max_depth: int) -> int:
+        read = spark.sparkContext.accumulator(0)
+
+        def watch(batches):
+            for batch in batches:
+                read.add(len(batch))
+                yield batch
+
+        search = ChosenPath(recall=0.9999, max_depth=max_depth, small_bucket=8, task_bucket=20)
+        _, crowds = find_candidates(sets.mapInArrow(watch, sets.schema), search)
+        assert crowds.count() > 0
+        return read.value
+
+    assert sets_read(max_depth=3) == sets_read(max_depth=1)
+
+
 def test_the_least_id_of_each_class_stays(spark, brute_force):
     docs = documents(spark, ROWS)
     kept = jaccard_join.drop_near_copies(docs)
