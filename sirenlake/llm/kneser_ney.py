@@ -135,8 +135,10 @@ class ShardedModel:
             return measure(batch, KneserNeyModel(grams, part, part))
 
         by, models = ("language", 1) if languages is None else (None, len(languages))
-        blocks, _ = shards.in_blocks(texts, math.ceil(WORDS_PER_BLOCK / models))
-        return self.table.measure_blocks(blocks, keys_of, measure_with, schema, by)
+        words_per_block = math.ceil(WORDS_PER_BLOCK / models)
+        blocks, words = shards.in_blocks(texts, words_per_block)
+        block_count = math.ceil(words / words_per_block)
+        return self.table.measure_blocks(blocks, block_count, keys_of, measure_with, schema, by)
 
 
 def train(

@@ -24,6 +24,9 @@ from sirenlake.sources.storage import stored
 RUN = "block long, shard long, keys binary, values binary"
 ANSWER = "block long, shard long, values binary"
 
+# One look-up answers about as many keys as this many blocks need.
+BLOCKS_PER_LOOK_UP = 32
+
 Measured = Iterable[tuple[pa.RecordBatch, Mapping[str, object]]]
 
 
@@ -52,13 +55,19 @@ class ShardedHashes:
     def measure_blocks(
         self,
         blocks: DataFrame,
+        block_count: int,
         keys_of: Callable[[pa.RecordBatch], np.ndarray],
         measure: Callable[[pa.RecordBatch, SortedHashes], Mapping[str, object]],
         schema: str,
         by: str | None,
     ) -> DataFrame:
-        """Measure each slice of texts with a part of the map that has all ``keys_of`` it."""
+        """Measure each slice of texts with a part of the map that has all ``keys_of`` it.
+
+        The map may stay small while the corpus grows, so each shard is copied as often as it takes
+        to share out the keys of about ``block_count`` blocks.
+        """
         width = self.width
+        copies = math.ceil(block_count * width / 2**64 / BLOCKS_PER_LOOK_UP) or 1
 
         def needed(block: pa.Table) -> np.ndarray:
             keys = np.sort(np.concatenate(list(map(keys_of, slices(block, by)))))
@@ -73,7 +82,8 @@ class ShardedHashes:
             if len(known):
                 table = SortedHashes(_unpack_sorted(known["keys"][0]), _unpack(known["values"][0]))
             missing = np.float32("nan").view(np.uint32)
-            return answer(asked, (table.get(keys, missing) for keys in keys_in(asked)))
+            found = (table.get(keys, missing) for keys in keys_in(asked))
+            return answer(asked.drop_columns("copy"), found)
 
         def measure_block(block: pa.Table, answers: pa.Table) -> Measured:
             values = values_in(answers.sort_by("shard"), 1)[0].astype(np.uint32).view(np.float32)
@@ -81,7 +91,9 @@ class ShardedHashes:
             return ((batch, measure(batch, part)) for batch in slices(block, by))
 
         asked = blocks.groupBy("block").applyInArrow(ask, RUN)
-        joined = asked.groupBy("shard").cogroup(self.rows.groupBy("shard"))
+        asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), copies).cast("int"))
+        known = self.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        joined = asked.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy"))
         return measure_answered(blocks, joined.applyInArrow(look_up, ANSWER), measure_block, schema)
 
 

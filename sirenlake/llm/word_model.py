@@ -1,7 +1,7 @@
 """Each text's cross-entropy under a modified Kneser-Ney bigram model of its language's words.
 
 Every word stands for itself, however rare, so the model grows with the corpus. It exists only as
-sorted arrays in shards by hash, which blocks of texts consult twice:
+sorted arrays in shards by hash, which the ``word_blocks`` of its language consult twice:
 
 1. A block sends its pairs of adjacent words and learns their counts in the corpus. Of the blocks
    that have a pair, one is told that it owns it.
@@ -12,22 +12,26 @@ totals and discounts, but its probability goes to the back-off weight. Words bac
 share of the vocabulary. The start of a text is a context like a word, with the key 0.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sirenlake.llm import kneser_ney, shards
 from sirenlake.llm.arrays import GOLDEN, bounds_of, mix, owners, previous, runs, sums
-from sirenlake.llm.stupid_backoff import WORDS_PER_BLOCK, Layout
-from sirenlake.llm.words import Words
+from sirenlake.llm.batches import _release_memory
+from sirenlake.llm.stupid_backoff import Layout
+from sirenlake.llm.word_blocks import word_blocks, words_in
+from sirenlake.operators.joins import measure
+from sirenlake.sources.storage import stored
 
-WORDS_PER_SHARD = 1_500_000
+# Each block sends a run to each shard of its language, so both are as large as suits a task.
+WORDS_PER_BLOCK = 1_250_000
+WORDS_PER_SHARD = 3_000_000
 
 RUN = f"{shards.RUN}, language long"
 ANSWER = "block long, shard long, language long, values binary"
@@ -43,28 +47,27 @@ TALLIES = [
     *["vocabulary", "continuations"],
     *[f"{kind}_{count}" for kind in ("pairs", "words", "repeated") for count in COUNT_CLASSES],
 ]
-TALLY = ", ".join(f"{name} long" for name in ["language", *TALLIES])
+TALLY = ", ".join(f"{name} long" for name in TALLIES)
+FIGURES = ["pair_discounts", "word_discounts", "continuations", "floor"]
 
 
 @dataclass(frozen=True)
 class Pairs:
-    """The distinct ``words`` and ``pairs`` of some texts as sorted keys, and where they stand."""
+    """A block's distinct words and pairs in the order of their keys, and where they stand."""
 
     words: np.ndarray
-    pairs: np.ndarray
     context_of: np.ndarray
     word_of: np.ndarray
     pair_at: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, key_bits: int) -> "Pairs":
-        keys, pair_keys, bounds = _keys(texts, key_bits)
-        word_at, words = pd.factorize(np.append(keys, np.uint64(0)), sort=True)
+    def of(cls, block: pa.Table, key_bits: int) -> "Pairs":
+        words, word_at, pair_keys, bounds = _keys(block, key_bits)
         pairs, pair_at = np.unique(pair_keys, return_inverse=True)
         context_of, word_of = np.empty((2, len(pairs)), np.int64)
-        context_of[pair_at], word_of[pair_at] = previous(word_at[:-1], bounds), word_at[:-1]
-        return cls(words, pairs, context_of, word_of, pair_at, bounds)
+        context_of[pair_at], word_of[pair_at] = previous(word_at, bounds), word_at
+        return cls(words, context_of, word_of, pair_at, bounds)
 
 
 def cross_entropies(
@@ -72,65 +75,73 @@ def cross_entropies(
 ) -> DataFrame:
     """Replace ``text`` with its ``word_bits`` per word, or null without words, under the model of
     all the rows with its ``language``."""
-    blocks, words = shards.in_blocks(texts, words_per_block)
-    layout = Layout(1, words, words_per_shard)
-    key_bits, width = layout.key_bits, layout.widths[-1]
+    blocks = word_blocks(texts, words_per_block)
+    sizes = measure(blocks.groupBy("language").agg(F.sum("words").alias("total")))
+    key_bits = Layout(1, sizes.rows.agg(F.sum("total")).first()[0] or 0).key_bits
+    shard_count = F.floor(F.col("total") / words_per_shard) + 1
+    blocks = sizes.joined_to(blocks, ["language"]).withColumn("shards", shard_count)
+    of_pairs = _ask_about_pairs(blocks.drop("rows"), key_bits)
+    of_words = _ask_about_words(blocks.drop("rows"), of_pairs, key_bits)
+    return _scored(blocks, of_pairs, of_words, key_bits)
 
-    def send_pairs(block: pa.Table) -> pa.Table:
-        def counted(batch):
-            pairs, counts = np.unique(_keys(batch["text"], key_bits)[1], return_counts=True)
-            return pairs, counts[None]
 
-        return _runs(block, counted, width)
+def _ask_about_pairs(blocks: DataFrame, key_bits: int) -> DataFrame:
+    def send(batches):
+        for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            pairs, counts = np.unique(_keys(block, key_bits)[2], return_counts=True)
+            yield from _runs(block, pairs, counts[None], key_bits).to_batches()
 
-    def send_words(block: pa.Table, answers: pa.Table) -> pa.Table:
-        def described(batch):
-            pairs = Pairs.of(batch["text"], key_bits)
-            return pairs.words, _statistics(pairs, *shards.values_in(_to(batch, answers), 2))
+    by_shard = blocks.mapInArrow(send, RUN).groupBy("language", "shard")
+    return stored(by_shard.applyInArrow(_answer_pairs, ANSWER))
 
-        return _runs(block, described, width)
 
-    def score(block: pa.Table, answers: pa.Table) -> shards.Measured:
-        for batch in _by_language(block):
-            pairs = Pairs.of(batch["text"], key_bits)
-            yield batch, {"word_bits": _bits(pairs, _to(batch, answers))}
+def _ask_about_words(blocks: DataFrame, of_pairs: DataFrame, key_bits: int) -> DataFrame:
+    """The answers to the blocks, and from each shard a row of ``TALLIES`` with no block."""
 
-    pair_runs = blocks.groupBy("block").applyInArrow(send_pairs, RUN)
-    of_pairs = pair_runs.groupBy("language", "shard").applyInArrow(_answer_pairs, ANSWER)
-    answered = blocks.groupBy("block").cogroup(of_pairs.groupBy("block"))
-    word_shards = answered.applyInArrow(send_words, RUN).groupBy("language", "shard")
-    tallies = word_shards.applyInArrow(_tally, TALLY)
-    of_words = word_shards.applyInArrow(_answer_words, ANSWER)
-    of_words = of_words.join(F.broadcast(_per_language(tallies)), "language")
-    answers = of_words.unionByName(of_pairs, allowMissingColumns=True)
-    return shards.measure_answered(blocks, answers, score, "word_bits double")
+    def send(block: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs = Pairs.of(block, key_bits)
+        statistics = _statistics(pairs, *shards.values_in(answers.sort_by("shard"), 2))
+        return _runs(block, pairs.words, statistics, key_bits)
 
+    sent = blocks.groupBy("block").cogroup(of_pairs.groupBy("block")).applyInArrow(send, RUN)
+    by_shard = sent.groupBy("language", "shard")
+    return stored(by_shard.applyInArrow(_answer_words, f"{ANSWER}, {TALLY}"))
 
-def _keys(texts: pa.Array, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key of each word and of the pair that ends in it, and the bounds of the texts."""
-    words = Words.of(texts)
-    keys = np.maximum(words.hashes >> (64 - key_bits), 1)
-    return keys, mix(previous(keys, words.bounds) * GOLDEN + keys) >> (64 - key_bits), words.bounds
 
+def _scored(
+    blocks: DataFrame, of_pairs: DataFrame, of_words: DataFrame, key_bits: int
+) -> DataFrame:
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        language = block.select(FIGURES).to_pylist()[0]
+        bits = _bits(Pairs.of(block, key_bits), answers.sort_by("shard"), language)
+        _release_memory()
+        return pa.Table.from_struct_array(block["rows"][0].values).append_column("word_bits", bits)
+
+    def about(answers: DataFrame, words: bool) -> DataFrame:
+        return answers.select("block", "shard", "values", F.lit(words).alias("about_words"))
 
-def _by_language(block: pa.Table) -> list[pa.RecordBatch]:
-    return list(shards.slices(block, "language", max_bytes=block.nbytes + 1))
+    blocks = measure(_per_language(of_words)).joined_to(blocks, ["language"])
+    answers = about(of_pairs, False).union(about(of_words.where(F.isnotnull("block")), True))
+    schema = StructType([*blocks.schema["rows"].dataType.elementType]).add("word_bits", "double")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
-def _runs(
-    block: pa.Table, keyed: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]], width: int
-) -> pa.Table:
-    """The runs of the sorted keys and values that ``keyed`` gives for each language of a block."""
-    parts = []
-    for batch in _by_language(block):
-        part = shards.cut(block["block"][0], *keyed(batch), width)
-        parts.append(part.append_column("language", pa.repeat(batch["language"][0], len(part))))
-    return pa.concat_tables(parts)
+def _keys(block: pa.Table, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of the start and the distinct words, each word's place in them, the key of
+    the pair that ends in it, and the bounds of the texts."""
+    hashes, numbers, bounds = words_in(block)
+    shortened = np.append(np.maximum(hashes >> (64 - key_bits), 1), np.uint64(0))
+    words, places = np.unique(shortened, return_inverse=True)
+    keys = shortened[numbers]
+    pair_keys = mix(previous(keys, bounds) * GOLDEN + keys) >> (64 - key_bits)
+    return words, places[numbers], pair_keys, bounds
 
 
-def _to(batch: pa.RecordBatch, answers: pa.Table) -> pa.Table:
-    """The answers about the batch's language, in the order of their keys."""
-    return answers.filter(pc.equal(answers["language"], batch["language"][0])).sort_by("shard")
+def _runs(block: pa.Table, keys: np.ndarray, values: np.ndarray, key_bits: int) -> pa.Table:
+    """A block's sorted keys and their values, cut for the ``shards`` of its language."""
+    width = 2**key_bits // block["shards"][0].as_py() + 1
+    cut = shards.cut(block["block"][0], keys, values, width)
+    return cut.append_column("language", pa.repeat(block["language"][0], len(cut)))
 
 
 def _merged(rows: pa.Table, per_key: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -172,21 +183,23 @@ def _statistics(pairs: Pairs, counts: np.ndarray, is_owned: np.ndarray) -> np.nd
 
 def _answer_words(rows: pa.Table) -> pa.Table:
     """Each word's continuation count if it is repeated, its occurrences as a context, and how many
-    words follow it once, twice and more often."""
-    (occurrences, before, total, once, twice, *more), places = _merged(rows, WORD_STATISTICS)
+    words follow it once, twice and more often. A last row has the shard's ``_tally``."""
+    statistics, places = _merged(rows, WORD_STATISTICS)
+    occurrences, before, total, once, twice, *more = statistics
     known = np.array([before * (occurrences > 1), total, once, twice, sum(more)])
-    return shards.answer(rows, (known[:, at] for at in places))
+    answers = shards.answer(rows, (known[:, at] for at in places))
+    tally = pa.table({"language": rows["language"][:1], **_tally(statistics)})
+    return pa.concat_tables([answers, tally], promote_options="default")
 
 
-def _tally(rows: pa.Table) -> pa.Table:
+def _tally(statistics: np.ndarray) -> dict[str, list[int]]:
     """A shard's part of its language's ``TALLIES``. Words are classed by continuation count."""
-    (occurrences, before, _, *started), _ = _merged(rows, WORD_STATISTICS)
+    occurrences, before, _, *started = statistics
     classes = np.minimum(before, COUNT_CLASSES[-1])
     words = [classes == count for count in COUNT_CLASSES]
     repeated = [is_in_class & (occurrences > 1) for is_in_class in words]
     tallied = zip(TALLIES, [occurrences > 0, before, *started, *words, *repeated], strict=True)
-    totals = {name: [int(values.sum())] for name, values in tallied}
-    return pa.table({"language": rows["language"][:1], **totals})
+    return {name: [int(values.sum())] for name, values in tallied}
 
 
 def _per_language(tallies: DataFrame) -> DataFrame:
@@ -205,15 +218,13 @@ def _per_language(tallies: DataFrame) -> DataFrame:
     return totals.withColumns(both).select("language", *both, "continuations", floor)
 
 
-def _bits(pairs: Pairs, answers: pa.Table) -> pa.Array:
-    """Bits per word of each text. The answers about words carry their language's figures."""
+def _bits(pairs: Pairs, answers: pa.Table, language: dict) -> pa.Array:
+    """Bits per word of each text, from its block's answers and its language's ``FIGURES``."""
     lengths = np.diff(pairs.bounds)
     if not lengths.any():
         return pa.nulls(len(lengths), pa.float64())
-    of_words = answers.filter(pc.is_valid(answers["floor"]))
-    language = of_words.slice(0, 1).to_pylist()[0]
-    before, total, once, twice, more = shards.values_in(of_words, 5)
-    counts, _ = shards.values_in(answers.filter(pc.is_null(answers["floor"])), 2)
+    before, total, once, twice, more = shards.values_in(answers.filter(answers["about_words"]), 5)
+    counts, _ = shards.values_in(answers.filter(pc.invert(answers["about_words"])), 2)
 
     def discounted(counts: np.ndarray, discounts: list[float]) -> np.ndarray:
         return counts - np.array([0, *discounts])[np.minimum(counts, 3)]

@@ -1,10 +1,12 @@
 import random
 import re
 from collections import Counter
+from dataclasses import replace
 from string import ascii_lowercase
 
 import pytest
 
+from sirenlake.llm import kneser_ney, shards
 from sirenlake.llm.quality_rules import QualityRules
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.llm.test_words import plain_statistics
@@ -105,5 +107,20 @@ def test_applying_the_rules_keeps_the_reported_rows_whole(spark, report):
     assert rows_of(kept, "doc_id", "kept") == in_order(expected)
 
 
+def test_no_look_up_in_a_sharded_model_serves_most_blocks(spark, monkeypatch):
+    blocks, answer = 200, shards.answer
+
+    def answer_few(asked, values):
+        if len(asked) > blocks / 2:
+            raise MemoryError(f"one look-up was sent the keys of {len(asked)} blocks")
+        return answer(asked, values)
+
+    docs = documents(spark, CLEAN)
+    expected = rows_of(RULES.report(docs))
+    monkeypatch.setattr(kneser_ney, "WORDS_PER_BLOCK", 150 * len(CLEAN) // blocks)
+    monkeypatch.setattr(shards, "answer", answer_few)
+    assert rows_of(replace(RULES, max_grams=8000).report(docs)) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert RULES.report(documents(spark, [])).count() == 0

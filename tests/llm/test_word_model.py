@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from itertools import pairwise
 from statistics import mean
@@ -53,3 +54,19 @@ def test_cross_entropies_equal_the_textbook_formulas(spark, sizes):
         expected |= textbook_bits(own)
     found = word_model.cross_entropies(texts, *sizes).select("doc_id", "word_bits").collect()
     assert len(found) == len(TEXTS) and dict(found) == pytest.approx(expected, abs=1e-9)
+
+
+def test_the_texts_themselves_are_never_shuffled(spark):
+    def shuffled_so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    # Random words made up for the test, too long and irregular to be compressed away.
+    rng = random.Random(0)
+    rows = [(no, " ".join(rng.randbytes(500).hex() for _ in range(20))) for no in range(100)]
+    texts = documents(spark, rows).select("doc_id", language_number(), whole_text())
+    texts = texts.localCheckpoint()
+    before = shuffled_so_far()
+    assert len(word_model.cross_entropies(texts).dropna().collect()) == len(rows)
+    assert 0 < shuffled_so_far() - before < sum(len(text) for _, text in rows) / 5
