@@ -35,7 +35,7 @@ from sirenlake.llm.identity import document_key, without
 from sirenlake.llm.text_statistics import STATISTICS, statistics
 from sirenlake.llm.words import SHAPES, Words
 from sirenlake.operators.joins import measure
-from sirenlake.sources.storage import stored
+from sirenlake.sources.storage import stored, stored_result
 
 MAX_COMMON_WORDS = 2**20
 
@@ -74,7 +74,9 @@ class QualityRules:
         words, repeated = F.col("n_words"), F.col("n_repeat_words")
         failed = (words < self.min_words) | (100 * repeated > self.max_repeated_percent * words)
         texts = docs.select(document_key(), kneser_ney.language_number(), whole_text())
-        both = stored(self._scored(texts)).join(_word_perplexities(texts), ["document", "language"])
+        by_words = _word_perplexities(texts)
+        by_shapes = stored_result(docs.sparkSession, lambda: self._scored(texts))
+        both = by_shapes.join(by_words, ["document", "language"])
         scored = stored(both).withColumn("base_failed", failed)
         bands = measure(self._bands(scored.where(~F.col("base_failed"))))
         perplexity = F.col("perplexity")

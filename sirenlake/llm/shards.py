@@ -7,11 +7,12 @@ so a frequent key is no hot key, and gets their values back in the same order.
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from sirenlake.llm.arrays import SortedHashes, runs
 from sirenlake.llm.batches import SLICE_BYTES, _release_memory, _slices
 from sirenlake.llm.stupid_backoff import _pack, _pack_sorted, _unpack, _unpack_sorted, deal
-from sirenlake.sources.storage import stored
+from sirenlake.sources.storage import stored, stored_result
 
 RUN = "block long, shard long, keys binary, values binary"
 ANSWER = "block long, shard long, values binary"
@@ -27,9 +28,32 @@ ANSWER = "block long, shard long, values binary"
 # One look-up answers about as many keys as this many blocks need.
 BLOCKS_PER_LOOK_UP = 32
 
+MOST_TURNS = 3
+
 Measured = Iterable[tuple[pa.RecordBatch, Mapping[str, object]]]
 
 
+@dataclass(frozen=True)
+class Turns:
+    """Shuffling in ``count`` parts, one after another, so that only one part is on disk."""
+
+    spark: SparkSession
+    count: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, block_count: int) -> "Turns":
+        """No more turns than leave a block for every core in each."""
+        filled = block_count // spark.sparkContext.defaultParallelism
+        return cls(spark, min(max(filled, 1), MOST_TURNS))
+
+    def take(self, work: Callable[[Callable], DataFrame]) -> DataFrame:
+        """The stored rows of all turns. ``work`` gets a test of which numbers, in a column or an
+        array and not negative, are due in its turn."""
+        tests = [partial(_is_due, turn, self.count) for turn in range(self.count)]
+        parts = [stored_result(self.spark, partial(work, is_due)) for is_due in tests]
+        return reduce(DataFrame.union, parts)
+
+
 @dataclass(frozen=True)
 class ShardedHashes:
     """A map from 64-bit hashes to floats, with one row per ``shard`` of ``width`` hashes."""
@@ -66,8 +90,8 @@ class ShardedHashes:
         The map may stay small while the corpus grows, so each shard is copied as often as it takes
         to share out the keys of about ``block_count`` blocks.
         """
-        width = self.width
-        copies = math.ceil(block_count * width / 2**64 / BLOCKS_PER_LOOK_UP) or 1
+        width, turns = self.width, Turns.of(blocks.sparkSession, block_count)
+        copies = math.ceil(block_count / turns.count * width / 2**64 / BLOCKS_PER_LOOK_UP) or 1
 
         def needed(block: pa.Table) -> np.ndarray:
             keys = np.sort(np.concatenate(list(map(keys_of, slices(block, by)))))
@@ -90,11 +114,15 @@ class ShardedHashes:
             part = SortedHashes(needed(block)[~np.isnan(values)], values[~np.isnan(values)])
             return ((batch, measure(batch, part)) for batch in slices(block, by))
 
-        asked = blocks.groupBy("block").applyInArrow(ask, RUN)
-        asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), copies).cast("int"))
-        known = self.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        joined = asked.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy"))
-        return measure_answered(blocks, joined.applyInArrow(look_up, ANSWER), measure_block, schema)
+        def one_turn(is_due: Callable) -> DataFrame:
+            due = blocks.where(is_due(F.col("block")))
+            asked = due.groupBy("block").applyInArrow(ask, RUN)
+            asked = asked.withColumn("copy", F.pmod(F.xxhash64("block"), copies).cast("int"))
+            known = self.rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            both = asked.groupBy("shard", "copy").cogroup(known.groupBy("shard", "copy"))
+            return measure_answered(due, both.applyInArrow(look_up, ANSWER), measure_block, schema)
+
+        return turns.take(one_turn)
 
 
 def in_blocks(texts: DataFrame, words_per_block: int) -> tuple[DataFrame, int]:
@@ -163,3 +191,7 @@ def values_in(rows: pa.Table, per_key: int) -> np.ndarray:
     """The values of runs or answers side by side, with one column per key."""
     parts = [_unpack(packed).view(np.int64).reshape(per_key, -1) for packed in rows["values"]]
     return np.hstack([np.empty((per_key, 0), np.int64), *parts])
+
+
+def _is_due(turn: int, turns: int, numbers):
+    return numbers % turns == turn

@@ -12,6 +12,8 @@ totals and discounts, but its probability goes to the back-off weight. Words bac
 share of the vocabulary. The start of a text is a context like a word, with the key 0.
 """
 
+from collections.abc import Callable
+from contextvars import copy_context
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,10 +26,11 @@ from pyspark.sql.types import StructType
 from sirenlake.llm import kneser_ney, shards
 from sirenlake.llm.arrays import GOLDEN, bounds_of, mix, owners, previous, runs, sums
 from sirenlake.llm.batches import _release_memory
+from sirenlake.llm.shards import Turns
 from sirenlake.llm.stupid_backoff import Layout
 from sirenlake.llm.word_blocks import word_blocks, words_in
 from sirenlake.operators.joins import measure
-from sirenlake.sources.storage import stored
+from sirenlake.sources.storage import scratch, stored_result
 
 # Each block sends a run to each shard of its language, so both are as large as suits a task.
 WORDS_PER_BLOCK = 1_250_000
@@ -75,27 +78,41 @@ def cross_entropies(
 ) -> DataFrame:
     """Replace ``text`` with its ``word_bits`` per word, or null without words, under the model of
     all the rows with its ``language``."""
-    blocks = word_blocks(texts, words_per_block)
-    sizes = measure(blocks.groupBy("language").agg(F.sum("words").alias("total")))
-    key_bits = Layout(1, sizes.rows.agg(F.sum("total")).first()[0] or 0).key_bits
-    shard_count = F.floor(F.col("total") / words_per_shard) + 1
-    blocks = sizes.joined_to(blocks, ["language"]).withColumn("shards", shard_count)
-    of_pairs = _ask_about_pairs(blocks.drop("rows"), key_bits)
-    of_words = _ask_about_words(blocks.drop("rows"), of_pairs, key_bits)
-    return _scored(blocks, of_pairs, of_words, key_bits)
+    spark = texts.sparkSession
 
+    def work() -> DataFrame:
+        blocks = word_blocks(texts, words_per_block)
+        sizes = measure(blocks.groupBy("language").agg(F.sum("words").alias("total")))
+        words = sizes.rows.agg(F.sum("total")).first()[0] or 0
+        key_bits, turns = Layout(1, words).key_bits, Turns.of(spark, words // words_per_block)
+        shard_count = F.floor(F.col("total") / words_per_shard) + 1
+        blocks = sizes.joined_to(blocks, ["language"]).withColumn("shards", shard_count)
+        of_pairs = _ask_about_pairs(blocks.drop("rows"), key_bits, turns)
+        of_words = _ask_about_words(blocks.drop("rows"), of_pairs, key_bits, turns)
+        return _scored(blocks, of_pairs, of_words, key_bits, turns)
 
-def _ask_about_pairs(blocks: DataFrame, key_bits: int) -> DataFrame:
-    def send(batches):
-        for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            pairs, counts = np.unique(_keys(block, key_bits)[2], return_counts=True)
-            yield from _runs(block, pairs, counts[None], key_bits).to_batches()
+    return stored_result(spark, work)
 
-    by_shard = blocks.mapInArrow(send, RUN).groupBy("language", "shard")
-    return stored(by_shard.applyInArrow(_answer_pairs, ANSWER))
 
+def _ask_about_pairs(blocks: DataFrame, key_bits: int, turns: Turns) -> DataFrame:
+    def one_turn(is_due: Callable) -> DataFrame:
+        def send(batches):
+            for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                keys = _keys(block, key_bits)[2]
+                keys = keys[is_due(keys // _shard_width(block, key_bits))]
+                pairs, counts = np.unique(keys, return_counts=True)
+                yield from _runs(block, pairs, counts[None], key_bits).to_batches()
+            _release_memory()
 
-def _ask_about_words(blocks: DataFrame, of_pairs: DataFrame, key_bits: int) -> DataFrame:
+        by_shard = blocks.mapInArrow(send, RUN).groupBy("language", "shard")
+        return by_shard.applyInArrow(_answer_pairs, ANSWER)
+
+    return turns.take(one_turn)
+
+
+def _ask_about_words(
+    blocks: DataFrame, of_pairs: DataFrame, key_bits: int, turns: Turns
+) -> DataFrame:
     """The answers to the blocks, and from each shard a row of ``TALLIES`` with no block."""
 
     def send(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -103,13 +120,19 @@ def _ask_about_words(blocks: DataFrame, of_pairs: DataFrame, key_bits: int) -> D
         statistics = _statistics(pairs, *shards.values_in(answers.sort_by("shard"), 2))
         return _runs(block, pairs.words, statistics, key_bits)
 
-    sent = blocks.groupBy("block").cogroup(of_pairs.groupBy("block")).applyInArrow(send, RUN)
-    by_shard = sent.groupBy("language", "shard")
-    return stored(by_shard.applyInArrow(_answer_words, f"{ANSWER}, {TALLY}"))
+    def one_turn(is_due: Callable) -> DataFrame:
+        by_shard = sent.where(is_due(F.col("shard"))).groupBy("language", "shard")
+        return by_shard.applyInArrow(_answer_words, f"{ANSWER}, {TALLY}")
+
+    # The runs go as soon as they are answered, so the answers are stored outside their scratch.
+    outside = copy_context()
+    with scratch():
+        sent = _with_answers(blocks, of_pairs, send, RUN, turns)
+        return outside.run(turns.take, one_turn)
 
 
 def _scored(
-    blocks: DataFrame, of_pairs: DataFrame, of_words: DataFrame, key_bits: int
+    blocks: DataFrame, of_pairs: DataFrame, of_words: DataFrame, key_bits: int, turns: Turns
 ) -> DataFrame:
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         language = block.select(FIGURES).to_pylist()[0]
@@ -123,7 +146,20 @@ def _scored(
     blocks = measure(_per_language(of_words)).joined_to(blocks, ["language"])
     answers = about(of_pairs, False).union(about(of_words.where(F.isnotnull("block")), True))
     schema = StructType([*blocks.schema["rows"].dataType.elementType]).add("word_bits", "double")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    return _with_answers(blocks, answers, score, schema, turns)
+
+
+def _with_answers(
+    blocks: DataFrame, answers: DataFrame, apply: Callable, schema: str | StructType, turns: Turns
+) -> DataFrame:
+    """The rows that ``apply`` makes of each block and the answers to it."""
+
+    def one_turn(is_due: Callable) -> DataFrame:
+        due = is_due(F.col("block"))
+        both = blocks.where(due).groupBy("block").cogroup(answers.where(due).groupBy("block"))
+        return both.applyInArrow(apply, schema)
+
+    return turns.take(one_turn)
 
 
 def _keys(block: pa.Table, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -137,10 +173,13 @@ def _keys(block: pa.Table, key_bits: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return words, places[numbers], pair_keys, bounds
 
 
+def _shard_width(block: pa.Table, key_bits: int) -> int:
+    return 2**key_bits // block["shards"][0].as_py() + 1
+
+
 def _runs(block: pa.Table, keys: np.ndarray, values: np.ndarray, key_bits: int) -> pa.Table:
     """A block's sorted keys and their values, cut for the ``shards`` of its language."""
-    width = 2**key_bits // block["shards"][0].as_py() + 1
-    cut = shards.cut(block["block"][0], keys, values, width)
+    cut = shards.cut(block["block"][0], keys, values, _shard_width(block, key_bits))
     return cut.append_column("language", pa.repeat(block["language"][0], len(cut)))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from sirenlake.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Everything that a batch write, finished or not, leaves at the top of a table's folder.
 TABLE_ENTRIES = (
@@ -89,6 +90,23 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """``stored`` for the rows that ``work`` returns, without the working files behind them.
+
+    What it stored on the way is removed. Spark drops each query's shuffle files as that query
+    ends; left alone it would keep them until the JVM happens to collect its garbage.
+    """
+    path, before = f"{work_folder(spark, 'stored')}/rows", spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        with scratch():
+            rows = work()
+            rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer with which Spark replaces the table at the path.
 

@@ -1,7 +1,9 @@
 import math
 import random
+import time
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from statistics import mean
 
 import pytest
@@ -70,3 +72,21 @@ def test_the_texts_themselves_are_never_shuffled(spark):
     before = shuffled_so_far()
     assert len(word_model.cross_entropies(texts).dropna().collect()) == len(rows)
     assert 0 < shuffled_so_far() - before < sum(len(text) for _, text in rows) / 5
+
+
+def test_no_shuffle_files_outlast_the_scoring(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")}
+
+    docs = documents(spark, [(no, prose(no)) for no in range(50)])
+    before, settings = shuffle_files(), spark.conf.getAll
+    scored = word_model.cross_entropies(docs.select("doc_id", language_number(), whole_text()))
+    assert len(scored.collect()) == 50
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert shuffle_files() <= before
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    assert spark.conf.get(cleanup) == settings.get(cleanup, "false")
